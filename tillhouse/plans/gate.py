@@ -12,7 +12,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import any_of, is_listed, named
 from tillhouse.operators.constraints import duplicate_ids
-from tillhouse.operators.frames import side_by_side
+from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.plans.raw_layer import store_raw_layer
 from tillhouse.sources.csv_files import read_header
 from tillhouse.sources.extract import Extract, read_extract, source_path
@@ -64,11 +64,9 @@ def check_layouts(spark: SparkSession, source_dir: str) -> None:
 
 def gate_report(extract: Extract) -> DataFrame:
     """Per table, what would break the star if its rows were loaded without any repair, and whether it is accepted."""
-    ids = duplicate_ids({name: extract[name] for name in GATED_TABLES})
-
-    # Joined to two payments, an order would stand in its fact twice.
-    paid_twice = duplicate_ids({"sales_order": extract["payment"].select("order_id")})
-    keys = ids.unionByName(paid_twice).groupBy("table_name").agg(F.count_distinct("row_id").alias("duplicate_keys"))
+    others = duplicate_ids({name: extract[name] for name in GATED_TABLES if name != "sales_order"})
+    repeated = union_all([others, _repeated_orders(extract)])
+    keys = repeated.groupBy("table_name").agg(F.count("*").alias("duplicate_keys"))
 
     verdicts = side_by_side([keys, *(_row_defects(extract, name) for name in GATED_TABLES)], ["table_name"])
     defects = or_zero("duplicate_keys") + F.col("missing_required") + F.col("outside_calendar")
@@ -80,6 +78,17 @@ def quarantine_orders(extract: Extract, path: str) -> DataFrame:
     return store(rejected_orders(extract), path)
 
 
+def _repeated_orders(extract: Extract) -> DataFrame:
+    """The orders that would stand in their fact twice: because their row is repeated, or because their payment's is."""
+    mentions = union_all(
+        extract[name].select("order_id", F.lit(name == "sales_order").alias("is_order"))
+        for name in ("sales_order", "payment")
+    )
+    orders, payments = F.count_if("is_order"), F.count_if(~F.col("is_order"))
+    repeated = ((orders > 1) | ((orders == 1) & (payments > 1))).alias("repeated")
+    return mentions.groupBy("order_id").agg(repeated).where("repeated").select(F.lit("sales_order").alias("table_name"))
+
+
 def _row_defects(extract: Extract, name: str) -> DataFrame:
     first_day, last_day = extract.settings.first_day, extract.settings.calendar_last_day
     outside = any_of(~day_of(moment).between(first_day, last_day) for moment in CALENDAR_COLUMNS.get(name, ()))

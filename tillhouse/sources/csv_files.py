@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
-# Spark's defaults escape with a backslash and trim what they write.
+# Spark's defaults escape with a backslash, drop NUL characters inside quotes and trim what they write.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -35,6 +36,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them. Reading fails on another header or on a value that does not fit its type.
 
+    In a file whose lines end with CR LF, Spark also reads a CR LF inside a text as a plain line feed.
+
     Args:
         reader: ``spark.read`` or ``spark.readStream``.
         keep_empty_text: Read ``""`` as an empty text instead of null.

@@ -11,4 +11,4 @@ JOIN (SELECT order_id, list(quantity) AS quantities, list(discount_amount) AS di
     USING (order_id)
 LEFT JOIN dim_customer USING (customer_id)
 LEFT JOIN dim_store USING (store_id)
-LEFT JOIN dim_province USING (province_id)
+LEFT JOIN (SELECT * FROM dim_province WHERE province_key > 0) USING (province_id)
