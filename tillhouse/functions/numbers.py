@@ -72,7 +72,12 @@ def sum_where(condition: ColumnOrName, value: ColumnOrName) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates: the sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+
+
+def maxima(*names: str) -> list[Column]:
+    """Aggregates: the highest value of each column, under its own name."""
+    return [F.expr(f"max(`{name}`) AS `{name}`") for name in names]
 
 
 def decile_of_tenths(value: ColumnOrName, decile: int, frequency: Number) -> Column:

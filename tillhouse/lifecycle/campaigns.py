@@ -1,4 +1,4 @@
-"""The commercial calendar. Campaigns are conditions on a date, so tagging rows needs no join."""
+"""The commercial calendar."""
 
 from __future__ import annotations
 
@@ -11,13 +11,25 @@ from tillhouse.config import Promotion, Season, Settings, WeekdayEvent
 from tillhouse.functions.dates import date_key, day_of, iso_weekday
 from tillhouse.functions.values import any_of
 from tillhouse.operators.repeats import once
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.storage import materialize
 
 NO_CAMPAIGN = "none"
 
 
-def tag_campaigns(rows: DataFrame, day: str, settings: Settings) -> DataFrame:
-    """Repeat each row for every ``campaign`` that covers its ``day``. A row outside all campaigns stays, once."""
+def tag_campaigns(rows: DataFrame, day: str, settings: Settings, *, like: DataFrame | None = None) -> DataFrame:
+    """Repeat each row for every ``campaign`` that covers its ``day``. A row outside all campaigns stays, once.
+
+    ``like`` may be a cheaper table with the same days.
+    """
+    calendar = materialize(campaign_calendar((like or rows).select(day).distinct(), day, settings))
+    tagged = lookup(rows, calendar, day, "inner", like=like)
+    return tagged.select(*rows.columns, F.explode("campaigns").alias("campaign"))
+
+
+def campaign_calendar(days: DataFrame, day: str, settings: Settings) -> DataFrame:
+    """Add the list of each day's ``campaigns``. The rules are worked out once per day and not once per order."""
     periods = defaultdict(list)
     for promotion in settings.promotions:
         periods[promotion.name].append(during_promotion(F.col(day), promotion))
@@ -26,16 +38,15 @@ def tag_campaigns(rows: DataFrame, day: str, settings: Settings) -> DataFrame:
     for event in settings.weekday_events:
         periods[event.name].append(_during_event(F.col(day), event))
 
-    covered = {name: any_of(conditions) for name, conditions in periods.items()}
-    covered[NO_CAMPAIGN] = ~any_of(list(covered.values()))
-    tags = F.array(*(F.when(condition, name) for name, condition in covered.items()))
-    return rows.withColumn("campaign", tags).withColumn("campaign", F.explode("campaign")).dropna(subset="campaign")
+    tags = F.array_compact(F.array(*(F.when(any_of(conditions), name) for name, conditions in periods.items())))
+    return days.withColumn("campaigns", F.when(F.size(tags) > 0, tags).otherwise(F.lit([NO_CAMPAIGN])))
 
 
 def order_tags(extract: Extract) -> DataFrame:
     """Each order, of any status and channel, with the campaigns of its day."""
-    orders = once(extract["sales_order"].select("order_id", day_of("order_date").alias("order_day")))
-    return tag_campaigns(orders, "order_day", extract.settings).select("order_id", "campaign", "order_day")
+    rows = extract["sales_order"].select("order_id", day_of("order_date").alias("order_day"))
+    tagged = tag_campaigns(once(rows), "order_day", extract.settings, like=rows)
+    return tagged.select("order_id", "campaign", "order_day")
 
 
 def during_promotion(day: Column, promotion: Promotion) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import staging
+from tillhouse.functions.bitsets import bit_of
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import named
@@ -64,13 +65,12 @@ def buyer_histories(extract: Extract, cut_offs: list[date]) -> DataFrame:
             )
         )
     )
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago("started_at"))
     visits = (
         staging.logged_in_sessions(extract)
         .select("*", each_cut_off)
         .where(days_ago("started_at").between(1, _VISIT_DAYS))
         .groupBy("customer_id", "cut_off")
-        .agg(F.bit_count(F.bit_or(day_bit)).alias("visit_days"))
+        .agg(F.bit_count(F.bit_or(bit_of(days_ago("started_at")))).alias("visit_days"))
     )
     return (
         purchases.where(F.col("prior_sales") > 0)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.functions.numbers import maxima
 from tillhouse.functions.values import ColumnOrName, named
 
 
@@ -28,7 +29,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(frames: Iterable[DataFrame], on: Sequence[str] = ()) -> DataFrame:
     """Line up summaries that each have one row per ``on``: a full outer join of any number of them in one shuffle."""
     stacked = union_all(frames)
-    return stacked.groupBy(*on).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in on))
+    return stacked.groupBy(*on).agg(*maxima(*(name for name in stacked.columns if name not in on)))
 
 
 def as_rows(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:

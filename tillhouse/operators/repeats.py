@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitsets import bit_of, members, word_of
+from tillhouse.functions.numbers import maxima
+
 
 def once(rows: DataFrame) -> DataFrame:
     """One row per value of the first column, given that rows with the same value are copies.
@@ -17,7 +20,7 @@ def once(rows: DataFrame) -> DataFrame:
     ``distinct`` would read every column, used or not, and ``dropDuplicates`` shuffles two fields for each.
     """
     row_id, *others = rows.columns
-    return rows.groupBy(row_id).agg(*(F.max(name).alias(name) for name in others)) if others else rows.distinct()
+    return rows.groupBy(row_id).agg(*maxima(*others)) if others else rows.distinct()
 
 
 def first_per(rows: DataFrame, key: str, several: str) -> DataFrame:
@@ -37,9 +40,9 @@ def count_once(rows: DataFrame, by: Sequence[str], conditions: Mapping[str, Colu
     as an extract usually does, the shuffle is up to 64 times smaller than that of ``count_distinct``;
     where it does not, it has the same number of rows.
     """
-    row_id = F.col(rows.columns[0])
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), row_id.bitwiseAND(63).cast("int"))
-    words = rows.groupBy(*by, F.shiftright(row_id, 6)).agg(
-        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in conditions.items())
+    row_id = rows.columns[0]
+    bit = bit_of(row_id)
+    words = rows.groupBy(*by, word_of(row_id)).agg(
+        *(F.bit_or(F.when(condition, bit)).alias(name) for name, condition in conditions.items())
     )
-    return words.groupBy(*by).agg(*(F.coalesce(F.sum(F.bit_count(name)), F.lit(0)).alias(name) for name in conditions))
+    return words.groupBy(*by).agg(*(members(name).alias(name) for name in conditions))

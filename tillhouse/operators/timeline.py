@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, epoch_seconds
-from tillhouse.functions.values import holds, named
+from tillhouse.functions.numbers import maxima
+from tillhouse.functions.values import ColumnOrName, holds, named
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import PIECES, hot_keys, lookup, with_pieces
+from tillhouse.operators.skew import PIECES, hot_keys, is_small, lookup, with_pieces
 from tillhouse.sources.storage import materialize
 
 _IS_PROBE = "_is_probe"
@@ -43,13 +44,12 @@ def max_so_far(
         like: Cheap tables in which to look for hot values of the first key; by default the two inputs.
     """
     values = [name for name in events.columns if name not in (*keys, at)]
-    highest = [F.max(name).alias(name) for name in values]
     events = events.dropna(subset=[*keys, at])
+    timeline = union_all([events.withColumn(_IS_PROBE, F.lit(False)), probes.withColumn(_IS_PROBE, F.lit(True))])
     hot = {key: pieces for rows in like or (probes, events) for key, pieces in hot_keys(rows, keys[0]).items()}
     if not hot:
-        return _scan(_interleave(probes, events), keys, at, values).select(*probes.columns, *values)
+        return _scan(timeline, keys, at, values).select(*probes.columns, *values)
 
-    timeline = _interleave(probes, events.groupBy(*keys, at).agg(*highest))
     hour = F.when(F.col(PIECES) > 1, F.floor(epoch_seconds(at) / SECONDS_PER_HOUR)).otherwise(0)
     timeline = with_pieces(timeline, keys[0], hot).withColumn(_SLICE, hour)
 
@@ -57,7 +57,7 @@ def max_so_far(
     carried = (
         timeline.where(F.col(PIECES) > 1)
         .groupBy(*keys, _SLICE)
-        .agg(*highest)
+        .agg(*maxima(*values))
         .select(*keys, _SLICE, *(F.max(name).over(earlier_hours).alias(f"_carried_{name}") for name in values))
     )
     return (
@@ -78,7 +78,7 @@ def outside_intervals(
     like: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """The probes that no interval of their key contains. Both bounds are inclusive, and a null end never comes."""
-    begun = intervals.select(key, F.col(start).alias(at), *named(_reach=end, _any_open=F.isnull(end)))
+    begun = _starts(intervals, key, start, at, _reach=end, _any_open=F.isnull(end))
     covered = F.col("_any_open") | (F.col("_reach") >= F.col(at))
     return max_so_far(probes, begun, [key], at, like=like).where(~holds(covered)).select(*probes.columns)
 
@@ -105,64 +105,71 @@ def latest_containing(
     payload = [name for name in intervals.columns if name not in (key, start, end)]
     interval = F.struct(start, *payload, end)
     intervals = intervals.where(~holds(F.col(end) < F.col(start)))
-    begun = intervals.select(
-        key, F.col(start).alias(at), *named(_last=interval, _last_open=F.when(F.isnull(end), interval), _reach=end)
-    )
+    begun = _starts(intervals, key, start, at, _last=interval, _last_open=F.when(F.isnull(end), interval), _reach=end)
     last_has_ended = holds(F.col("_last")[end] < F.col(at))
     scanned = materialize(
         max_so_far(probes, begun, [key], at, like=like).select(
             *probes.columns,
             F.when(last_has_ended, F.col("_last_open")).otherwise(F.col("_last")).alias("_match"),
-            (last_has_ended & (F.col("_reach") >= F.col(at))).alias("_overlapped"),
+            F.when(last_has_ended & (F.col("_reach") >= F.col(at)), F.col("_reach")).alias("_reach"),
         )
     )
-    closed = intervals.dropna(subset=[key, start, end]).select(
-        interval.alias("_found"), key, *named(_from=epoch_seconds(start), _until=epoch_seconds(end) + 1)
-    )
-    searched = _search_blocks(scanned.where("_overlapped"), closed, key, at)
+    closed = intervals.dropna(subset=[key, start, end]).select(*payload, key, start, end)
+    searched = _search_blocks(scanned.where(F.isnotnull("_reach")), closed, key, at, start, end, interval)
     return (
-        union_all([scanned.where(~F.col("_overlapped")), searched])
+        union_all([scanned.where(F.isnull("_reach")), searched])
         .withColumn("_match", F.greatest("_match", "_found"))
         .where(F.isnotnull("_match"))
         .select(*probes.columns, *(F.col("_match")[name].alias(name) for name in payload))
     )
 
 
-def _search_blocks(probes: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
-    """Add the highest ``_found`` among the spans [``_from``, ``_until``) that contain each probe.
+def _starts(intervals: DataFrame, key: str, start: str, at: str, **values: ColumnOrName) -> DataFrame:
+    """The start of each interval as an event. If a great many start at the same moment, such as the copies of
+    one row, they are merged first, because no cut in time could part them."""
+    events = intervals.select(key, F.col(start).alias(at), *named(**values))
+    return events.groupBy(key, at).agg(*maxima(*values)) if hot_keys(intervals, start) else events
+
 
-    Time is divided into aligned blocks of 1, 2, 4, ... seconds. A span is tiled exactly by at most two blocks of
-    each size, and a moment lies in one block of each size. Keeping only the best span per block therefore makes
-    this an equi-join with a few dozen matches per probe at most, however many spans overlap.
+def _search_blocks(
+    probes: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, value: Column
+) -> DataFrame:
+    """Add as ``_found`` the highest value among the closed intervals that contain each probe.
+
+    Time is divided into aligned blocks of 1, 2, 4, ... seconds. An interval is tiled exactly by at most two blocks
+    of each size, and a moment lies in one block of each size. Keeping only the best interval per block therefore
+    makes this an equi-join with a few dozen matches per probe at most, however many intervals overlap.
+    A probe skips the blocks that extend beyond its ``_reach``, the latest end of any interval that contains it.
     """
     block = [key, "_level", "_block"]
 
     def block_of(second: Column) -> Column:
         return F.call_function("shiftright", second, F.col("_level"))
 
-    first, beyond = block_of(F.col("_from") - 1) + 1, block_of(F.col("_until"))
-    longest = F.ceil(F.log2(F.col("_until") - F.col("_from"))).cast("int")
-    unpaired = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(beyond.bitwiseAND(1) == 1, beyond - 1))
-    best = (
-        lookup(spans, materialize(probes.select(key).distinct()), key, "left_semi")
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), longest)))
-        .where(first < beyond)
+    def at_each_level(rows: DataFrame, first: str, last: str, top: Column) -> DataFrame:
+        in_seconds = rows.withColumns({"_from": epoch_seconds(first), "_until": epoch_seconds(last) + 1})
+        return in_seconds.withColumn("_level", F.explode(F.sequence(F.lit(0), top)))
+
+    first_whole, beyond = block_of(F.col("_from") - 1) + 1, block_of(F.col("_until"))
+    asked = materialize(
+        at_each_level(probes, at, "_reach", F.lit(_TOP_LEVEL))
+        .withColumn("_block", block_of(F.col("_from")))
+        .where(F.col("_block") < beyond)
+        .select(*probes.columns, "_level", "_block")
+    )
+
+    candidates = lookup(intervals, asked.select(key).distinct(), key, "left_semi")
+    unpaired = F.array(F.when(first_whole % 2 != 0, first_whole), F.when(beyond % 2 != 0, beyond - 1))
+    tiles = (
+        at_each_level(candidates, start, end, F.ceil(F.log2(F.col("_until") - F.col("_from"))).cast("int"))
+        .where(first_whole < beyond)
         .withColumn("_block", F.explode(unpaired))
         .dropna(subset="_block")
-        .groupBy(*block)
-        .agg(F.max("_found").alias("_found"))
-    )
-    return (
-        probes.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
-        .withColumn("_block", block_of(epoch_seconds(at)))
-        .join(best, block)
-        .groupBy(*probes.columns)
-        .agg(F.max("_found").alias("_found"))
     )
-
-
-def _interleave(probes: DataFrame, events: DataFrame) -> DataFrame:
-    return union_all([events.withColumn(_IS_PROBE, F.lit(False)), probes.withColumn(_IS_PROBE, F.lit(True))])
+    if is_small(asked.select(*block)):
+        tiles = tiles.join(asked.select(*block), block, "left_semi")
+    best = tiles.groupBy(*block).agg(F.max(value).alias("_found"))
+    return asked.join(best, block).groupBy(*probes.columns).agg(*maxima("_found"))
 
 
 def _scan(timeline: DataFrame, partition: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 # Spark's defaults escape with a backslash, drop NUL characters inside quotes and trim what they write.
 _DIALECT = {
@@ -44,8 +44,8 @@ def read_csv(
         line_breaks: Whether texts may hold line breaks. Such a file cannot be split and is read by one task,
             so a large table should either arrive as many files or be read without this.
     """
-    amounts = {field.name: field.dataType for field in schema if isinstance(field.dataType, DecimalType)}
-    as_read = StructType([StructField(field.name, StringType()) if field.name in amounts else field for field in schema])
+    own_parsers = {field.name: parse for field in schema if (parse := _PARSERS.get(type(field.dataType)))}
+    as_read = StructType([StructField(item.name, StringType()) if item.name in own_parsers else item for item in schema])
     rows = (
         reader.schema(as_read)
         .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
@@ -53,7 +53,7 @@ def read_csv(
         .option("nullValue", _NULL_SPELLING if keep_empty_text else "")
         .csv(path)
     )
-    return rows.withColumns({name: _exact_decimal(name, kind) for name, kind in amounts.items()})
+    return rows.withColumns({name: parse(schema[name]) for name, parse in own_parsers.items()})
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -69,12 +69,24 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def _exact_decimal(name: str, kind: DecimalType) -> Column:
-    """Spark's own parser would read 1,5 as 15 and quietly drop a third decimal."""
-    text = F.col(name)
-    fits = text.rlike(rf"\A[+-]?0*\d{{1,{kind.precision - kind.scale}}}(\.\d{{0,{kind.scale}}}0*)?\z")
-    refusal = F.raise_error(F.concat(F.lit(f"{name} does not fit {kind.simpleString()}: "), text))
-    return F.when(~fits, refusal).otherwise(text.cast(kind))
+def _exact_decimal(field: StructField) -> Column:
+    """The CSV reader would take 1,5 for 15 and quietly drop a third decimal."""
+    whole_digits, scale = field.dataType.precision - field.dataType.scale, field.dataType.scale
+    return _cast_or_fail(field, F.col(field.name).rlike(rf"\A[+-]?0*\d{{1,{whole_digits}}}(\.\d{{0,{scale}}}0*)?\z"))
+
+
+def _wall_clock_time(field: StructField) -> Column:
+    """A cast is several times faster than the CSV reader's patterns. The shape rules out zones and partial times."""
+    return _cast_or_fail(field, F.col(field.name).rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"))
+
+
+def _cast_or_fail(field: StructField, well_formed: Column) -> Column:
+    text = F.col(field.name)
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), text))
+    return F.coalesce(F.when(well_formed, text.try_cast(field.dataType)), F.when(text.isNotNull(), refusal))
+
+
+_PARSERS = {DecimalType: _exact_decimal, TimestampNTZType: _wall_clock_time}
 
 
 def _plain_notation(name: str) -> Column:

@@ -42,18 +42,21 @@ class KeyedTable:
         folders = self._current_folders()
         return _batch_of(folders[0]) if folders else None
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose key is in ``keys``, if given."""
-        folders = [f"{self._path}/{folder}" for folder in self._current_folders()]
-        if not folders:
-            return literal_table(self._spark, [], self._stored_schema).select(*self._columns)
-        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; if given, only those that agree with a row of ``matching``, which has key columns."""
+        folders = self._current_folders()
+        rows = self._scan(folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = top_per_group(rows, self._key, [F.desc(_BATCH)], 1)
         return rows.select(*self._columns)
 
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows that a recent batch wrote: its changes, or the whole table if it was a snapshot."""
+        folders = [folder for folder in self._current_folders() if _batch_of(folder) == batch]
+        return self._scan(folders).select(*self._columns)
+
     def upsert(self, batch: str, rows: DataFrame) -> bool:
         """Insert or replace rows, at most one per key. Returns false, and does nothing, for a replayed batch."""
         folders = self._current_folders()
@@ -71,6 +74,11 @@ class KeyedTable:
         )
         return True
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self._spark, [], self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._path}/{name}" for name in folders))
+
     def _current_folders(self) -> list[str]:
         """The complete folders, from the latest back to the last snapshot."""
         current = []

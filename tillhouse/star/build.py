@@ -13,7 +13,7 @@ from tillhouse.operators.constraints import Check, duplicate_ids, orphans, viola
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.extract import Extract, LazyTables
 from tillhouse.sources.schemas import TableSpec, foreign_keys
-from tillhouse.sources.storage import materialize, store_all
+from tillhouse.sources.storage import store_all
 from tillhouse.star import dimensions
 from tillhouse.star.facts import FactLoader
 from tillhouse.star.schemas import FACTS, STAR
@@ -25,17 +25,15 @@ class ConstraintError(RuntimeError):
 
 def lazy_star(extract: Extract, share_orders: bool = False) -> Mapping[str, DataFrame]:
     """The sixteen tables as queries over the extract. ``share_orders`` loads the orders once for all their facts."""
-    keys = dimensions.key_tables(extract)
-    orders = materialize(FactLoader(extract, keys).keyed_orders()) if share_orders else None
-    builders = _dimension_builders(extract) | _fact_builders(FactLoader(extract, keys, orders))
+    loader = FactLoader(extract)
+    builders = _dimension_builders(extract) | _fact_builders(loader.staged() if share_orders else loader)
     return LazyTables(STAR, lambda name: builders[name]())
 
 
 def store_star(extract: Extract, folder: str) -> dict[str, DataFrame]:
     """Store the dimensions, then the facts with the keys of those stored dimensions."""
     stored = store_all(extract.spark, _dimension_builders(extract), folder)
-    orders = materialize(FactLoader(extract, stored).keyed_orders())
-    return stored | store_all(extract.spark, _fact_builders(FactLoader(extract, stored, orders)), folder)
+    return stored | store_all(extract.spark, _fact_builders(FactLoader(extract, stored).staged()), folder)
 
 
 def broken_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:

@@ -6,7 +6,7 @@ rows, and a report that needs none can read them directly. Codes become numbers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import staging
@@ -22,19 +22,16 @@ from tillhouse.codes import (
     TRAFFIC_SOURCES,
 )
 from tillhouse.functions.dates import date_key, days_between, hours_between, minutes_between, seconds_between
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.numbers import maxima, or_zero
 from tillhouse.functions.values import holds, named, translate
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.storage import materialize
 
 
 def accepted_orders(extract: Extract) -> DataFrame:
-    """Orders of a listed channel and status that have exactly one payment, of a listed method, beside that payment.
-
-    For an order that is not a sale, the amounts to be summed are 0 and those to be averaged are null,
-    so that each KPI is a plain aggregate of one column.
-    """
+    """Orders of a listed channel and status that have exactly one payment, of a listed method, beside it."""
     listed = F.col("channel_id").isin(ONLINE, OFFLINE) & F.col("status").isin(*ORDER_STATUSES.codes)
     headers = extract["sales_order"].where(listed).select(
         "order_id",
@@ -51,19 +48,7 @@ def accepted_orders(extract: Extract) -> DataFrame:
         staging.is_sale(extract.settings).alias("is_sale"),
     )
     payments = _payments_by_order(extract).where(~F.col("several_payments") & F.isnotnull("payment_method_key"))
-    gross = F.when(F.col("is_sale"), F.col("total_amount"))
-    net = gross - F.col("tax_amount")
-    return once(headers).join(payments, "order_id").select(
-        "*",
-        *named(
-            order_date_key=date_key("order_date"),
-            sale_count=F.col("is_sale").cast("int"),
-            sales_amount=or_zero(gross),
-            sales_net_amount=or_zero(net),
-            ticket_amount=gross,
-            ticket_net_amount=net,
-        ),
-    )
+    return once(headers).join(payments.drop("several_payments"), "order_id").withColumns(_order_measures())
 
 
 def loaded_orders(extract: Extract) -> DataFrame:
@@ -71,6 +56,12 @@ def loaded_orders(extract: Extract) -> DataFrame:
     return accepted_orders(extract).join(_orders_with_lines(extract), "order_id")
 
 
+def stored_copy(orders: DataFrame) -> DataFrame:
+    """Compute orders once for several jobs. What follows from their other columns is not written."""
+    measures = _order_measures()
+    return materialize(orders.drop(*measures)).withColumns(measures)
+
+
 def rejected_orders(extract: Extract) -> DataFrame:
     """Every order that is not loaded, with the first reason that applies."""
     reason = (
@@ -157,6 +148,21 @@ def responses(extract: Extract) -> DataFrame:
     )
 
 
+def _order_measures() -> dict[str, Column]:
+    """For an order that is not a sale, the amounts to be summed are 0 and those to be averaged are null,
+    so that each KPI is a plain aggregate of one column."""
+    gross = F.when(F.col("is_sale"), F.col("total_amount"))
+    net = gross - F.col("tax_amount")
+    return {
+        "order_date_key": date_key("order_date"),
+        "sale_count": F.col("is_sale").cast("int"),
+        "sales_amount": or_zero(gross),
+        "sales_net_amount": or_zero(net),
+        "ticket_amount": gross,
+        "ticket_net_amount": net,
+    }
+
+
 def _orders_with_lines(extract: Extract) -> DataFrame:
     return extract["sales_order_item"].select("order_id").distinct()
 
@@ -176,6 +182,6 @@ def _payments_by_order(extract: Extract) -> DataFrame:
         ),
     )
     return payments.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in payments.columns[1:]),
+        *maxima(*payments.columns[1:]),
         (F.min("payment_id") < F.max("payment_id")).alias("several_payments"),
     )

@@ -23,8 +23,8 @@ class FactLoader:
 
     Args:
         dimensions: The dimensions to take keys from. Without them, the keys that a fact needs are computed for it.
-        orders: The result of ``keyed_orders``, usually a stored copy, for the four order facts to share.
-            Without it, each of them does only the part of that work which it needs.
+        orders: Loaded orders with all their keys, as ``staged`` keeps them. Without them, each order fact
+            does only the part of that work which it needs.
     """
 
     def __init__(
@@ -34,18 +34,14 @@ class FactLoader:
         self._dimensions = dimensions or key_tables(extract)
         self._orders = orders
 
-    def keyed_orders(self) -> DataFrame:
-        """The loaded orders with their payment, the totals of their lines and all their keys."""
-        line_totals = (
-            once(self._extract["sales_order_item"])
-            .groupBy("order_id")
-            .agg(*named(item_lines=F.count("*"), units=F.sum("quantity"), discount_amount=F.sum("discount_amount")))
-        )
-        return self._with_order_keys(conformed.accepted_orders(self._extract).join(line_totals, "order_id"))
+    def staged(self) -> FactLoader:
+        """Load and key the orders once, for the four order facts to share."""
+        resolved = ["customer_id", "store_id", "shipping_address_id", "province_id", "is_paid", "is_failed"]
+        return FactLoader(self._extract, self._dimensions, conformed.stored_copy(self._keyed_orders().drop(*resolved)))
 
     def fact_sales_order(self) -> DataFrame:
         """One row per loaded order."""
-        return FACTS["fact_sales_order"].conform(self._orders or self.keyed_orders())
+        return FACTS["fact_sales_order"].conform(self._orders or self._keyed_orders())
 
     def fact_sales_order_item(self) -> DataFrame:
         """One row per line of a known product. It inherits its order's keys, so products filter like sales."""
@@ -74,6 +70,15 @@ class FactLoader:
         responses = self._with_key(conformed.responses(self._extract), "customer", "nps_response")
         return FACTS["fact_nps_response"].conform(responses)
 
+    def _keyed_orders(self) -> DataFrame:
+        """The loaded orders with their payment, the totals of their lines and all their keys."""
+        line_totals = (
+            once(self._extract["sales_order_item"])
+            .groupBy("order_id")
+            .agg(*named(item_lines=F.count("*"), units=F.sum("quantity"), discount_amount=F.sum("discount_amount")))
+        )
+        return self._with_order_keys(conformed.accepted_orders(self._extract).join(line_totals, "order_id"))
+
     def _with_order_keys(self, orders: DataFrame) -> DataFrame:
         return self._with_key(self._with_location_keys(orders), "customer", "sales_order")
 

@@ -19,7 +19,6 @@ from tillhouse.functions.dates import month_of
 from tillhouse.operators.repeats import count_once, once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract, read_extract
-from tillhouse.sources.storage import materialize
 from tillhouse.star import conformed, dimensions
 
 
@@ -41,7 +40,7 @@ class Model(ABC):
 
     @abstractmethod
     def payments(self) -> DataFrame:
-        """Their payments, with ``is_paid`` and ``is_failed``."""
+        """Their payments: the order's date and channel keys, the method's key, ``is_paid`` and ``is_failed``."""
 
     @abstractmethod
     def shipments(self) -> DataFrame:
@@ -100,7 +99,10 @@ class SourceModel(Model):
 
     def staged(self) -> SourceModel:
         """Load and locate the orders once, for a job that computes several marts from them."""
-        return SourceModel(self._extract, materialize(self.with_province(self.orders())))
+        unused = ["store_id", "shipping_address_id", "province_id", "shipping_tariff"]
+        payment_details = ["payment_id", "payment_status", "amount", "paid_at"]
+        orders = self.with_province(self.orders()).drop(*unused, *payment_details)
+        return SourceModel(self._extract, conformed.stored_copy(orders))
 
     def orders(self) -> DataFrame:
         return self._orders or conformed.loaded_orders(self._extract)
@@ -111,7 +113,7 @@ class SourceModel(Model):
         return lookup(lines, products, "product_id", "inner", like=self._extract["sales_order_item"])
 
     def payments(self) -> DataFrame:
-        return conformed.payments_of(self.orders())
+        return self.orders()
 
     def shipments(self) -> DataFrame:
         return conformed.shipments_of(self._extract, self.orders())

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.extract import Extract, read_source, stream_source
+from tillhouse.sources.extract import Extract, read_extract, read_source, stream_source
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.storage import materialize
 
 # Used unless the session has settings of its own.
 _STATE_ON_DISK = {
@@ -23,6 +25,26 @@ _STATE_ON_DISK = {
 }
 
 
+class Layout(NamedTuple):
+    """The key and the columns of a stored table."""
+
+    key: Sequence[str]
+    ddl: str
+
+    def at(self, spark: SparkSession, path: str) -> KeyedTable:
+        return KeyedTable(spark, path, StructType.fromDDL(self.ddl), self.key)
+
+
+class Rollup(NamedTuple):
+    """A second aggregation, which a stream without a watermark cannot run itself.
+
+    The stream's rows are stored as ``parts``, and the table's rows that a batch touches are ``combine``d from them.
+    """
+
+    parts: Layout
+    combine: Callable[[DataFrame, Extract], DataFrame]
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table that a stream keeps up to date in ``output_dir/table``, with its progress in ``output_dir/checkpoint``.
@@ -32,14 +54,14 @@ class LiveTable:
 
     Args:
         streamed: The source tables that are read as streams. Any other is static.
-        updates: The streaming aggregation, with one row per ``key``.
+        updates: The streaming aggregation, with one row per key.
         present: Turns the stored rows into the published result.
     """
 
     streamed: Sequence[str]
     updates: Callable[[Extract], DataFrame]
-    key: Sequence[str]
-    stored_ddl: str
+    layout: Layout
+    rollup: Rollup | None = None
     present: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     def start(
@@ -59,9 +81,15 @@ class LiveTable:
             return read_source(spark, source_dir, name)
 
         def write_batch(changed: DataFrame, number: int) -> None:
-            if not self._table(changed.sparkSession, output_dir).upsert(f"{number:012d}", changed):
+            session, batch = changed.sparkSession, f"{number:012d}"
+            table = self._table(session, output_dir)
+            target = self.rollup.parts.at(session, f"{output_dir}/parts") if self.rollup else table
+            if not target.upsert(batch, changed):
                 # Spark commits a batch's state only while its rows are computed.
                 changed.write.format("noop").mode("overwrite").save()
+            if self.rollup:
+                touched = materialize(target.written_by(batch).select(*self.layout.key).distinct())
+                table.upsert(batch, self.rollup.combine(target.read(touched), read_extract(session, source_dir)))
 
         writer = (
             self.updates(Extract(spark, open_table))
@@ -84,7 +112,7 @@ class LiveTable:
         return self.present(self._table(spark, output_dir).read())
 
     def _table(self, spark: SparkSession, output_dir: str) -> KeyedTable:
-        return KeyedTable(spark, f"{output_dir}/table", StructType.fromDDL(self.stored_ddl), self.key)
+        return self.layout.at(spark, f"{output_dir}/table")
 
 
 @contextmanager

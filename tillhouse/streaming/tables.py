@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse import staging
 from tillhouse.codes import CHANNELS, OFFLINE, ONLINE, UNKNOWN_PROVINCE
+from tillhouse.functions.bitsets import bit_of, members, word_of
 from tillhouse.functions.dates import SECONDS_PER_HOUR, day_of, epoch_seconds, hours
-from tillhouse.functions.numbers import mean, or_zero, sum_where, total_money
+from tillhouse.functions.numbers import maxima, mean, or_zero, sum_where, total_money
 from tillhouse.functions.values import holds, named
 from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.operators.skew import stream_lookup
 from tillhouse.sources.extract import Extract
-from tillhouse.streaming.live_table import LiveTable
+from tillhouse.streaming.live_table import Layout, LiveTable, Rollup
 
 NPS_WINDOW_WEEKS = 4
 
-# Streaming deduplication has no step before its shuffle, so one customer's visits of a day first go this many ways.
-_VISIT_SALTS = 32
-
 
 def daily_sales(extract: Extract) -> DataFrame:
     """Orders and sales by day, channel and destination province. Lines and payments are not waited for."""
@@ -51,25 +49,41 @@ def daily_sales(extract: Extract) -> DataFrame:
     )
 
 
-def daily_active_users(extract: Extract) -> DataFrame:
-    """Sessions, logged-in sessions and the exact number of known customers, by the day on which a session starts."""
-    rows = extract["web_session"].select("session_id", "customer_id", day_of("started_at").alias("session_day"))
-    sessions = rows.select("session_id", "session_day", F.isnotnull("customer_id").alias("is_logged_in"))
-    visitors = (
-        rows.where(F.isnotnull("customer_id"))
-        .select("customer_id", "session_day", F.pmod(F.xxhash64("session_id"), F.lit(_VISIT_SALTS)).alias("salt"))
-        .dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
+def ids_seen_by_day(extract: Extract) -> DataFrame:
+    """The session ids and customer ids of each day on which sessions start, as words of bits.
+
+    Unlike ``dropDuplicates``, this aggregates before its shuffle, so a busy customer overloads no task,
+    and 64 neighbouring ids share one row of state.
+    """
+    is_logged_in = F.isnotnull("customer_id")
+    ids = as_rows(
+        [
+            {"of_customers": F.lit(False), "id": "session_id"},
+            {"of_customers": F.lit(True), "id": "customer_id"},
+        ]
+    )
+    return (
+        extract["web_session"]
+        .select(day_of("started_at").alias("session_day"), "customer_id", ids)
+        .where(F.isnotnull("id"))
+        .groupBy("session_day", "of_customers", word_of("id").alias("word"))
+        .agg(*named(seen=F.bit_or(bit_of("id")), logged_in=F.bit_or(F.when(is_logged_in, bit_of("id")))))
+    )
+
+
+def daily_active_users(words: DataFrame, extract: Extract) -> DataFrame:
+    """From ``ids_seen_by_day``: each day's sessions, logged-in sessions and exact number of known customers."""
+    accounts = extract["customer_account"].groupBy(word_of("customer_id").alias("word")).agg(
+        *named(of_customers=F.lit(True), known=F.bit_or(bit_of("customer_id")))
     )
-    users = visitors.join(extract["customer_account"].select("customer_id"), "customer_id")
+    of_sessions = ~F.col("of_customers")
     return (
-        union_all([sessions.dropDuplicates(["session_id"]), users])
+        words.join(accounts, ["of_customers", "word"], "left")
         .groupBy("session_day")
         .agg(
-            F.count("session_id").alias("sessions"),
-            F.count_if("is_logged_in").alias("logged_sessions"),
-            F.count("customer_id").alias("active_users"),
+            members(F.when(of_sessions, F.col("seen"))).alias("sessions"),
+            members(F.when(of_sessions, F.col("logged_in"))).alias("logged_sessions"),
+            members(F.col("seen").bitwiseAND(F.col("known"))).alias("active_users"),
         )
     )
 
@@ -113,7 +127,7 @@ def payment_deadlines(extract: Extract) -> DataFrame:
         union_all([orders, payments])
         .groupBy("order_id", "slot")
         .agg(
-            *(F.max(name).alias(name) for name in order_columns),
+            *maxima(*order_columns),
             F.max(F.when(F.col("ahead") == 0, F.col("paid_at"))).alias("last_in_slot"),
             F.min(F.when(F.col("ahead") == 1, F.col("paid_at"))).alias("first_in_next"),
         )
@@ -133,32 +147,41 @@ def _sales(amount: Column) -> Column:
 DAILY_SALES = LiveTable(
     streamed=["sales_order"],
     updates=daily_sales,
-    key=["order_day", "channel", "province"],
-    stored_ddl="""order_day DATE, channel STRING, province STRING, orders_total BIGINT, sale_orders BIGINT,
-                  sales_amount DECIMAL(22,2), sales_net_amount DECIMAL(22,2)""",
+    layout=Layout(
+        ["order_day", "channel", "province"],
+        """order_day DATE, channel STRING, province STRING, orders_total BIGINT, sale_orders BIGINT,
+           sales_amount DECIMAL(22,2), sales_net_amount DECIMAL(22,2)""",
+    ),
 )
 
 DAILY_ACTIVE_USERS = LiveTable(
     streamed=["web_session"],
-    updates=daily_active_users,
-    key=["session_day"],
-    stored_ddl="session_day DATE, sessions BIGINT, logged_sessions BIGINT, active_users BIGINT",
+    updates=ids_seen_by_day,
+    rollup=Rollup(
+        parts=Layout(
+            ["session_day", "of_customers", "word"],
+            "session_day DATE, of_customers BOOLEAN, word BIGINT, seen BIGINT, logged_in BIGINT",
+        ),
+        combine=daily_active_users,
+    ),
+    layout=Layout(["session_day"], "session_day DATE, sessions BIGINT, logged_sessions BIGINT, active_users BIGINT"),
 )
 
 ROLLING_NPS = LiveTable(
     streamed=["nps_response"],
     updates=rolling_nps,
-    key=["window_start", "channel"],
-    stored_ddl="window_start DATE, channel STRING, responses BIGINT, nps DOUBLE",
+    layout=Layout(["window_start", "channel"], "window_start DATE, channel STRING, responses BIGINT, nps DOUBLE"),
 )
 
 # An order is listed from its arrival until a payment in time arrives. Those past their deadline are overdue.
 UNPAID_ORDERS = LiveTable(
     streamed=["sales_order", "payment"],
     updates=payment_deadlines,
-    key=["order_id"],
-    stored_ddl="""order_id BIGINT, customer_id BIGINT, order_date TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ,
-                  total_amount DECIMAL(12,2), is_paid BOOLEAN""",
+    layout=Layout(
+        ["order_id"],
+        """order_id BIGINT, customer_id BIGINT, order_date TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ,
+           total_amount DECIMAL(12,2), is_paid BOOLEAN""",
+    ),
     present=lambda stored: stored.where(~F.col("is_paid")).drop("is_paid"),
 )
 
