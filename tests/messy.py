@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
-from decimal import Decimal
 from typing import Any
 
 from tests import extracts as rows
@@ -27,7 +26,10 @@ _ANCHORS = [
 ]
 _DAY = 86_400
 _GAPS = [0, 0, 1, -1, 59, 180, 300, 301, -4_320, 4_320, _DAY, 3 * _DAY, 3 * _DAY + 1, 7 * _DAY, 7 * _DAY + 4_320]
-_AMOUNTS = ["0", "0.01", "-0.50", "0.50", "10", "100", "100.01", "100.02", "-100", "131", "44999.99", "45000", "1250000"]
+_AMOUNTS = [
+    "0", "0.01", "-0.50", "0.50", "10", "100", "100.01", "100.02", "-100", "131", "44999.99", "45000", "1250000",
+]
+_USUAL_STATUSES = ["PAID", "FULFILLED", "FULFILLED", "CANCELLED", "REFUNDED"]
 _TEXTS = [
     None, "", "   ", "\t", "late", "Late", " late ", 'a "quote", a \\ and\na break', "é", "e\N{COMBINING ACUTE ACCENT}",
     "\N{FULLWIDTH TILDE}", "\N{PACKAGE}",
@@ -70,7 +72,8 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         "product_category": [rows.category(key, name=f"c{key % 5}", parent_id=up) for key, up in parents.items()],
         "product": [
             rows.product(
-                key, sku=f"s{key % 11}", name=pick(*_TEXTS[1:]), category_id={13: None, 14: 99}.get(key, pick(*parents)),
+                key, sku=f"s{key % 11}", name=pick(*_TEXTS[1:]),
+                category_id={13: None, 14: 99}.get(key, pick(*parents)),
                 list_price=pick(*_AMOUNTS), status=mostly("A", "I", "a", None),
             )
             for key in range(14, 0, -1)
@@ -78,7 +81,8 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         "store": [rows.store(key, address_id=at) for key, at in {4: 1, 2: 1, 3: 999, 1: 2, 5: 3, 6: 1001}.items()],
         "customer_account": [
             rows.customer(
-                key, email=mostly(f"{key}@example.test", None, "", "x@example.test", "X@example.test", "ñ@example.test"),
+                key,
+                email=mostly(f"{key}@example.test", None, "", "x@example.test", "X@example.test", "ñ@example.test"),
                 first_name=pick("Ana", " Ana", ""), status=pick("A", "A", "I", "i", None), created_at=sometime(),
             )
             for key in customer_ids
@@ -101,7 +105,7 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
                     order_id, customer_id=buyer, order_date=placed, channel_id=mostly(pick(1, 2), 1, 3),
                     store_id=pick(None, None, 1, 2, 3, 88), billing_address_id=mostly(None, pick(*homes.values())),
                     shipping_address_id=pick(homes[buyer], homes[buyer], pick(*address_ids), pick(1, 2, 999, 1000)),
-                    status=mostly(pick("PAID", "FULFILLED", "FULFILLED", "CANCELLED", "REFUNDED"), "CREATED", "paid", None),
+                    status=mostly(pick(*_USUAL_STATUSES), "CREATED", "paid", None),
                     currency_code=mostly("ARS", "ARS ", None), subtotal=pick(*_AMOUNTS), total_amount=pick(*_AMOUNTS),
                     tax_amount=pick("21", "21.01", "0.12", "-0.12", "9450"), shipping_fee=pick("0", "10", "100", "-10"),
                 )
@@ -109,14 +113,16 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         for _ in range(300 if is_hot else mostly(pick(1, 2, 3), 0, 1)):
             lines.append(
                 rows.line(
-                    len(lines) * 3 - 64, order_id=order_id, product_id=chance.randint(1, 15), quantity=pick(1, 1, 3, 0, -2),
+                    len(lines) * 3 - 64, order_id=order_id,
+                    product_id=chance.randint(1, 15), quantity=pick(1, 1, 3, 0, -2),
                     unit_price=pick(*_AMOUNTS), discount_amount=pick("0", "0.01"), line_total=pick(*_AMOUNTS),
                 )
             )
         for _ in range(1 if is_hot else mostly(1, 0, 1, 2, 5)):
             payments.append(
                 rows.payment(
-                    9_000 - len(payments), order_id=order_id, amount=pick(*_AMOUNTS), paid_at=mostly(after(placed), None),
+                    9_000 - len(payments), order_id=order_id,
+                    amount=pick(*_AMOUNTS), paid_at=mostly(after(placed), None),
                     method=mostly(pick("CASH", "CARD", "TRANSFER", "GATEWAY"), "CARD", "card", None),
                     status=mostly(pick("PAID", "PAID", "FAILED", "REFUNDED"), "PENDING", "PAID ", None),
                     transaction_ref=pick("T-1", "T-1", "", None), failed_at=mostly(None, after(placed)),

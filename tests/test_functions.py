@@ -103,7 +103,8 @@ def test_settings_are_overridden_from_the_session(spark):
     session.conf.set(
         SETTINGS_CONF,
         """{"tax_rate": 0.105, "snapshot": "2026-01-31 23:59:59", "holidays": ["2026-01-01"], "promotions":
-            [{"name": "sale", "first_day": "2026-01-02", "last_day": "2026-01-03", "discount": 1, "free_shipping": true}]}
+            [{"name": "sale", "first_day": "2026-01-02", "last_day": "2026-01-03",
+              "discount": 1, "free_shipping": true}]}
         """,
     )
     assert Settings.from_session(session) == Settings(

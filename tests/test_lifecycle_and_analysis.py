@@ -28,7 +28,8 @@ def test_a_delivery_after_the_cut_off_is_still_on_its_way(spark, source):
 
 def test_dispatch_is_promised_for_the_same_business_day_until_one_o_clock(spark, source):
     paid = ["2024-03-08 12:59:59", "2024-03-08 13:00:00", "2024-04-30 13:00:00", None]
-    folder = source(payment=[payment(n, paid_at=at) for n, at in enumerate(paid)], shipment=list(map(shipment, range(4))))
+    payments = [payment(n, paid_at=at) for n, at in enumerate(paid)]
+    folder = source(payment=payments, shipment=list(map(shipment, range(4))))
     promises = lifecycle.promised_delivery_dates(spark, folder)
     assert rows_of(promises.select("promised_dispatch_date", "promised_delivery_date")) == [
         (date(2024, 3, 8), date(2024, 3, 15)),
@@ -45,8 +46,8 @@ def test_discounts_are_rounded_line_by_line_and_apply_online_only(spark, source)
     ]
     lines = [line(key, order_id=key % 3 + 1) for key in range(6)]
     folder = source(**loadable(*orders, sales_order_item=lines, product=[product(1, list_price="0.30")]))
-    amounts = [[None if value is None else str(value) for value in row[1:]] for row in rows_of(lifecycle.reprice_orders(spark, folder))]
-    assert amounts == [
+    priced = rows_of(lifecycle.reprice_orders(spark, folder))
+    assert [[None if value is None else str(value) for value in row[1:]] for row in priced] == [
         ["0.10", "0.50", "0.11", "10.00", "10.61", "120.39"],
         ["0.12", "0.48", "0.10", "0.00", "0.58", "130.42"],
         ["0.00", "0.60", "0.13", None, None, None],
@@ -117,13 +118,15 @@ def test_sketches_stay_small_and_accurate_with_many_users(spark):
     )
     sketches = estimates.daily_user_sketches(Extract(spark, {"customer_account": users, "web_session": sessions}.get))
     assert sketches.agg(F.max(F.length("users"))).first()[0] < 40_000
-    assert all(abs(cell.active_users - 400_000) < 10_000 for cell in estimates.estimated_active_users(sketches).collect())
+    cells = estimates.estimated_active_users(sketches).collect()
+    assert [cell.active_users for cell in cells] == pytest.approx([400_000] * 8, abs=10_000)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 def test_delivery_quantiles_are_within_half_a_percent_of_their_rank(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
-    cells = {row[:2]: row[2] for row in database(source_dir).sql(catalog.sql_definition("sorted_delivery_times")).fetchall()}
+    times = database(source_dir).sql(catalog.sql_definition("sorted_delivery_times")).fetchall()
+    cells = {row[:2]: row[2] for row in times}
     estimated = {row[:2]: row[2:] for row in rows_of(analysis.approx_delivery_percentiles(spark, source_dir))}
     assert estimated.keys() == cells.keys()
     for cell, (count, *quantiles) in estimated.items():

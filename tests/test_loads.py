@@ -15,18 +15,17 @@ from tillhouse import cli
 from tillhouse.operators.frames import literal_table
 from tillhouse.plans import milestones
 from tillhouse.plans.gate import GATED_TABLES, publish_if_clean
-from tillhouse.plans.raw_layer import load_raw_layer, store_raw_layer
+from tillhouse.plans.raw_layer import load_raw_layer
 from tillhouse.plans.sales_cells import refresh_sales_cells
-from tillhouse.sources.csv_files import write_csv
-from tillhouse.sources.extract import read_extract
+from tillhouse.sources.csv_files import export_tables
+from tillhouse.sources.extract import read_extract, undeclared_tables
 from tillhouse.sources.schemas import SchemaMismatch
-from tillhouse.sources.storage import run_together
+from tillhouse.sources.storage import store_all
 from tillhouse.star.model import source_model
 
 
 def as_csv(spark, source_dir, folder) -> str:
-    extract = read_extract(spark, source_dir)
-    run_together(spark, lambda name: write_csv(extract[name], f"{folder}/{name}.csv"), extract)
+    export_tables(spark, read_extract(spark, source_dir), str(folder))
     return str(folder)
 
 
@@ -49,6 +48,29 @@ def test_a_missing_source_fails_the_load_before_anything_is_written(spark, tmp_p
     assert not (tmp_path / "raw").exists()
 
 
+def test_sources_are_never_loaded_onto_themselves(spark, source):
+    folder = source(**clean_tables())
+    with pytest.raises(ValueError, match="would overwrite"):
+        load_raw_layer(spark, folder, f"file://{folder}/")
+    assert read_extract(spark, folder)["sales_order"].count() == 1
+
+
+def test_a_csv_extract_may_lack_tariffs_and_reversals_and_may_hold_other_tables(spark, source, tmp_path):
+    given = read_extract(spark, source(**clean_tables()))
+    files = {
+        "province": given["province"].drop("shipping_tariff"),
+        "payment": given["payment"].drop("failed_at", "cancelled_at", "refunded_at"),
+        "customer": given["customer_account"],
+        "channel": literal_table(spark, [(1, "ONLINE")], "channel_id int, code string"),
+    }
+    export_tables(spark, files, str(tmp_path))
+    extract = read_extract(spark, str(tmp_path))
+    assert rows_of(extract["province"]) == [(1, "Norte", "BA", 1200)]
+    for name in ("payment", "customer_account"):
+        assert (extract[name].dtypes, rows_of(extract[name])) == (given[name].dtypes, rows_of(given[name]))
+    assert rows_of(undeclared_tables(spark, str(tmp_path))["channel"]) == [(1, "ONLINE")]
+
+
 @pytest.mark.parametrize("csv", [False, True])
 def test_the_gate_publishes_a_clean_extract(spark, source, tmp_path, csv):
     folder = source(**clean_tables())
@@ -68,7 +90,7 @@ def test_one_refused_table_keeps_all_from_being_published(spark, source, tmp_pat
 def test_the_gate_names_every_column_that_is_not_as_declared(spark, source, tmp_path):
     tables = dict(read_extract(spark, source(**clean_tables())))
     tables["payment"] = tables["payment"].withColumn("amount", F.lit(1.0)).withColumnRenamed("method", "means")
-    store_raw_layer(tables, str(tmp_path))
+    store_all(spark, tables, str(tmp_path))
     with pytest.raises(SchemaMismatch, match="payment.method.*payment.amount.*found double.*payment.means"):
         publish_if_clean(spark, str(tmp_path), str(tmp_path / "out"))
 
@@ -106,7 +128,8 @@ def test_milestones_survive_a_stop_and_a_replay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(milestones, "merge_batch", stop_once)
     with pytest.raises(Exception, match="delivered_at"):
         milestones.merge_feed(feed, str(tmp_path))
-    assert rows_of(milestones.milestone_table(spark, str(tmp_path)).read().select("updated_batch")) == [("2024-Q1",)] * 2
+    after_stop = milestones.milestone_table(spark, str(tmp_path)).read()
+    assert rows_of(after_stop.select("updated_batch")) == [("2024-Q1",)] * 2
 
     for _ in range(2):
         assert rows_of(milestones.merge_feed(feed, str(tmp_path))) == [

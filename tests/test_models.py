@@ -70,7 +70,10 @@ def test_repurchases_are_ranked_at_least_as_well_as_by_recency(spark, history_di
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("model", "definition"),
-    [(models.late_delivery_model, f"SELECT shipment_id, is_late FROM ({DELIVERIES})"), (models.repurchase_model, BUYERS)],
+    [
+        (models.late_delivery_model, f"SELECT shipment_id, is_late FROM ({DELIVERIES})"),
+        (models.repurchase_model, BUYERS),
+    ],
     ids=["late_delivery", "repurchase"],
 )
 def test_every_row_gets_a_probability(spark_at_scale, request, folder, model, definition):

@@ -79,7 +79,8 @@ def test_dense_keys_follow_the_natural_key_without_gaps(spark, ranges):
 
 
 def test_dense_keys_are_numbered_in_many_tasks(static_spark):
-    numbered = with_dense_key(static_spark.range(40_000).select((F.col("id") ** 3).cast("bigint").alias("id")), "id", "key")
+    cubes = static_spark.range(40_000).select((F.col("id") ** 3).cast("bigint").alias("id"))
+    numbered = with_dense_key(cubes, "id", "key")
     assert largest_partition_share(numbered.where(F.col("key") > 0)) < 0.3
 
 
@@ -156,7 +157,8 @@ def test_interval_joins_equal_comparing_every_pair(either_spark, seed):
     )
     assert_same_rows(rows_of(outside_intervals(*arguments)), [probe for probe in probes if not containing[probe]])
     assert_same_rows(
-        rows_of(latest_containing(*arguments)), [(*probe, max(found)[1]) for probe, found in containing.items() if found]
+        rows_of(latest_containing(*arguments)),
+        [(*probe, max(found)[1]) for probe, found in containing.items() if found]
     )
 
 
@@ -202,7 +204,8 @@ def test_components_of_chains_stars_and_tangles(either_spark):
         groups.update(dict.fromkeys(merged, merged))
 
     found = connected_components(either_spark.createDataFrame(edges, "one bigint, other bigint"))
-    assert_same_rows(rows_of(found), [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1])
+    expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_a_shared_value_gives_one_edge_per_member_instead_of_all_pairs(spark):

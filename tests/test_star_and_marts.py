@@ -162,7 +162,8 @@ def test_growth_is_empty_unless_both_years_have_sessions(spark, source):
 
 def test_period_list_labels_partial_years(spark, source):
     days = [date(2024 + months // 12, months % 12 + 1, 9) for months in range(21)]
-    lists = marts.mart_filter_lists(spark, source(**loadable(*(order(n, order_date=day) for n, day in enumerate(days)))))
+    orders = [order(n, order_date=day) for n, day in enumerate(days)]
+    lists = marts.mart_filter_lists(spark, source(**loadable(*orders)))
     periods = lists.where(F.col("list_name") == "mart_dim_period").orderBy("sort_order").collect()
     labels = [period.label for period in periods]
     assert labels[:4] == ["Todo el período", "2024", "2025 (ene–sep)", "Enero 2024"]

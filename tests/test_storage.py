@@ -45,7 +45,10 @@ def test_csv_is_plain_for_other_programs(spark, tmp_path):
     row = ('Río "Alto", sur', None, 146308315.5, 0.0001, Decimal("5.00"), "2024-03-10 02:30:00")
     frame = literal_table(spark, [row], "a string, b int, c double, d double, e decimal(12,2), f timestamp_ntz")
     write_csv(frame, str(tmp_path / "out"))
-    assert csv_text(tmp_path / "out") == 'a,b,c,d,e,f\n"Río ""Alto"", sur",,146308315.5,0.0001,5.00,2024-03-10 02:30:00\n'
+    assert csv_text(tmp_path / "out").splitlines() == [
+        "a,b,c,d,e,f",
+        '"Río ""Alto"", sur",,146308315.5,0.0001,5.00,2024-03-10 02:30:00',
+    ]
     assert rows_of(read_csv(spark.read, str(tmp_path / "out"), frame.schema)) == rows_of(frame)
 
 
@@ -118,7 +121,7 @@ def test_the_first_failure_of_concurrent_jobs_is_raised(spark):
 
 def test_sql_cannot_write_through_a_view(spark, tmp_path):
     session = spark.newSession()
-    register_views({"numbers": store(session.range(3), str(tmp_path / "numbers"))}, prefix="raw_")
+    register_views({"numbers": store(session.range(3), str(tmp_path), "numbers")}, prefix="raw_")
     with pytest.raises(AnalysisException):
         session.sql("INSERT OVERWRITE raw_numbers VALUES (9)")
     assert rows_of(session.table("raw_numbers")) == [(0,), (1,), (2,)]

@@ -55,7 +55,8 @@ def test_a_payment_that_arrives_late_clears_its_order(spark, tmp_path):
 
     assert unpaid_after("payment", payment(2, paid_at="2024-03-04 11:59:59")) == []
     assert unpaid_after("sales_order", order(1), order(2), order(3)) == [1, 2]
-    just_in_time, too_late = payment(1, paid_at="2024-03-07 12:00:00"), payment(9, order_id=2, paid_at="2024-03-07 12:00:01")
+    just_in_time = payment(1, paid_at="2024-03-07 12:00:00")
+    too_late = payment(9, order_id=2, paid_at="2024-03-07 12:00:01")
     assert unpaid_after("payment", just_in_time, too_late) == [2]
 
 

@@ -6,6 +6,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import UNROUNDED, assert_matches_sql, assert_same_rows, rows_of
@@ -24,8 +25,9 @@ from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.schemas import TableSpec, by_name, foreign_keys
 from tillhouse.sources.storage import run_together
-from tillhouse.star.build import broken_constraints
-from tillhouse.star.schemas import STAR
+from tillhouse.star.build import store_star
+from tillhouse.star.constraints import broken_constraints
+from tillhouse.star.schemas import FACTS, STAR
 
 REPORTS = [
     getattr(module, name)
@@ -122,19 +124,30 @@ def test_a_failed_refresh_exports_nothing_and_the_next_leaves_nothing_stale(spar
     assert read_marts(spark, mart_exports(folder))["mart_sales_kpi"].isEmpty()
 
 
-def test_each_kind_of_constraint_is_enforced(spark):
+@pytest.mark.parametrize(
+    ("parents", "children", "broken"),
+    [
+        ([(0,)], [(0, 0, "a"), (1, 0, "b"), (2, None, "c")], []),
+        ([(0,), (0,)], [(0, 0, "a")], [("parent", "primary_key")]),
+        ([(0,)], [(1, 1, "a")], [("child", "foreign_key:parent_id")]),
+        ([(0,), (None,)], [(0, 0, None)], [("child", "required:name"), ("parent", "required:id")]),
+        ([], [(1, 7, "a"), (1, None, "b")], [("child", "foreign_key:parent_id"), ("child", "primary_key")]),
+    ],
+)
+def test_each_kind_of_constraint_is_enforced(spark, parents, children, broken):
     specs = by_name(
         TableSpec("parent", "id INT NOT NULL"),
         TableSpec("child", "id INT NOT NULL, parent_id INT, name STRING NOT NULL", {"parent_id": "parent"}),
     )
-    children = [(1, 1, "a"), (1, None, "b"), (2, 7, None), (3, 8, "c")]
-    tables = {name: literal_table(spark, rows, specs[name].schema) for name, rows in zip(specs, [[(1,)], children])}
-    assert rows_of(broken_constraints(tables, specs)) == [
-        ("child", "foreign_key:parent_id", 2),
-        ("child", "primary_key", 1),
-        ("child", "required:name", 1),
-    ]
-    assert len(foreign_keys(STAR.values())) == 31
+    tables = {name: literal_table(spark, rows, specs[name].schema) for name, rows in zip(specs, [parents, children])}
+    assert broken_constraints(tables, specs) == broken
+
+
+def test_the_star_declares_all_its_foreign_keys(spark):
+    keys = [(name, column) for name in FACTS for column in FACTS[name].types if column.endswith("_key")]
+    declared = [key[:2] for key in foreign_keys(STAR.values()) if key.parent in STAR]
+    assert len(declared) == 31
+    assert set(keys) - set(declared) == {("fact_web_session", "active_customer_key")}
 
 
 @pytest.mark.parametrize(
@@ -165,7 +178,8 @@ def test_panels_follow_the_filters_that_their_marts_have(exported_marts):
     assert bar.value == float(card.sales_value)
     assert [row.active_users for row in served["audience"]] == [card.active_users]
     assert [row.avg_days_to_deliver for row in served["deliveries"]] == [month.avg_days_to_deliver]
-    assert len(served["nps_groups"]) == 3
+    assert [row[:-1] for row in served["scorecard_months"] if row.is_selected] == [tuple(card)]
+    assert (len(served["nps_groups"]), len(served["growth"])) == (3, 9)
     sold = {row.product: row.units for row in served["product_months"] if row.is_selected and row.units is not None}
     assert sold == {row.product: row.units for row in served["products"]}
 
@@ -181,7 +195,7 @@ def test_sql_sees_the_same_layers_stored_or_computed(spark, messy_dir, output_di
     assert computed and all(star_sales == mart_sales for *_, star_sales, mart_sales in computed)
 
     session = spark.newSession()
-    assert len(register_layers(read_extract(session, messy_dir), open_warehouse(session, output_dir))) == 42
+    assert len(register_layers(session, messy_dir, open_warehouse(session, output_dir))) == 42
     assert rows_of(session.sql(SALES_BY_LAYER)) == computed
 
 
@@ -193,3 +207,21 @@ def test_sql_and_query_commands_save_whole_results(spark, messy_dir, output_dir,
     saved = spark.read.parquet(own)
     assert rows_of(read_csv(spark.read, ready_made, saved.schema)) == rows_of(saved)
     assert saved.agg(F.max("responses")).first()[0] > 0
+
+
+@pytest.mark.parametrize("name", ["precious", "precious.csv"])
+def test_saving_a_result_never_replaces_an_existing_folder(spark, empty_dir, tmp_path, name):
+    (tmp_path / name).mkdir()
+    (tmp_path / name / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["query", empty_dir, "dim_province", "--save", str(tmp_path / name)], spark)
+    assert (tmp_path / name / "notes.txt").read_text() == "keep"
+
+
+def test_facts_laid_out_by_month_hold_the_same_rows(spark, warehouse, messy_dir, tmp_path):
+    star = store_star(read_extract(spark, messy_dir), str(tmp_path), partition_facts=True)
+    for name in FACTS:
+        assert star[name].dtypes == warehouse.star[name].dtypes
+        assert_same_rows(rows_of(star[name]), rows_of(warehouse.star[name]))
+    may = spark.read.parquet(str(tmp_path / "fact_shipment.parquet" / "partition_key=202505"))
+    assert {row.order_date_key // 100 for row in may.collect()} == {202505}

@@ -81,8 +81,9 @@ def linked_customer_groups(extract: Extract) -> DataFrame:
     """Accounts tied together, directly or through others, by an identical email or a shared address."""
     accounts = extract["customer_account"]
     uses = staging.customer_addresses(extract)
-    known_uses = materialize(lookup(uses.distinct().select("address_id", "customer_id"), accounts, "customer_id", "left_semi", like=uses))
-    by_address = edges_by_shared_value(known_uses, "customer_id", "address_id")
+    pairs = uses.select("address_id", "customer_id").distinct()
+    known_pairs = lookup(pairs, accounts.select("customer_id"), "customer_id", "left_semi", like=uses)
+    by_address = edges_by_shared_value(materialize(known_pairs), "customer_id", "address_id")
     by_email = edges_by_shared_value(accounts.where(is_filled("email")), "customer_id", "email")
     groups = connected_components(by_address.unionByName(by_email))
     return groups.select(*named(customer_id="node", group_id="component", group_size="size"))

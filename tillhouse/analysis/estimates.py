@@ -50,5 +50,5 @@ def delivery_percentiles(extract: Extract) -> DataFrame:
         seconds_between("order_date", "delivered_at").alias("seconds"),
     )
     quantiles = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    measures = [F.count("*").alias("shipments"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES))]
+    measures = named(shipments=F.count("*"), **{name: quantiles[index] for index, name in enumerate(QUANTILES)})
     return labelled_cube(deliveries, measures, {"carrier": ALL_MEMBERS, "province": ALL_PROVINCES})

@@ -47,7 +47,7 @@ def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one sketch per day and traffic source, and estimate every period's active users from them."""
     sketches = estimates.daily_user_sketches(read_extract(spark, source_dir))
-    return estimates.estimated_active_users(store(sketches, scratch_folder(spark, "sketches")))
+    return estimates.estimated_active_users(store(sketches, scratch_folder(spark, "sketches"), "daily_users"))
 
 
 def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

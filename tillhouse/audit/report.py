@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillhouse.functions.values import named
 from tillhouse.operators.frames import literal_table, side_by_side
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.storage import store_all, table_path
 
 RULE_SETS = (*integrity.RULE_SETS, *amounts.RULE_SETS, *lifecycle.RULE_SETS, *timing.RULE_SETS)
@@ -27,8 +27,9 @@ def audit_report(extract: Extract, findings_dir: str, rule_sets: Sequence[RuleSe
     All violations are kept in ``findings_dir``, one table per rule set, for whoever has to repair them.
     """
     spark = extract.spark
-    jobs = {rule_set.find_violations.__name__: partial(rule_set.find_violations, extract) for rule_set in rule_sets}
-    paths = [table_path(findings_dir, name) for name in store_all(spark, jobs, findings_dir)]
+    jobs = {rule_set.find_violations.__name__: rule_set.find_violations for rule_set in rule_sets}
+    store_all(spark, LazyTables(jobs, lambda name: jobs[name](extract)), findings_dir)
+    paths = [table_path(findings_dir, name) for name in jobs]
     findings = spark.read.schema("rule string, offender_id bigint").parquet(*paths)
 
     listed = [(rule, rule_set.section) for rule_set in rule_sets for rule in rule_set.rules]

@@ -7,6 +7,8 @@ FROM routed_orders WHERE is_carry_out AND (shipping_fee <> 0 OR order_id IN (SEL
 UNION SELECT 'online_not_to_store', order_id
 FROM sales_order SEMI JOIN store ON address_id = shipping_address_id WHERE channel_id = 1
 UNION SELECT 'shipping_tariff', order_id
-FROM routed_orders WHERE NOT is_carry_out AND shipping_fee <> 0 AND (subtotal >= 45000 OR shipping_fee <> shipping_tariff)
+FROM routed_orders
+WHERE NOT is_carry_out AND shipping_fee <> 0 AND (subtotal >= 45000 OR shipping_fee <> shipping_tariff)
 UNION SELECT 'paid_online_has_shipment', order_id
-FROM sales_order ANTI JOIN shipment USING (order_id) WHERE channel_id = 1 AND status IN ('PAID', 'FULFILLED', 'REFUNDED')
+FROM sales_order ANTI JOIN shipment USING (order_id)
+WHERE channel_id = 1 AND status IN ('PAID', 'FULFILLED', 'REFUNDED')

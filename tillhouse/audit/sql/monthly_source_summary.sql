@@ -16,7 +16,8 @@ revenues AS (
     FROM sales JOIN distinct_lines USING (order_id) JOIN product USING (product_id) GROUP BY ALL
 ),
 best AS (SELECT year_month, first(name ORDER BY revenue DESC, name) AS name FROM revenues GROUP BY ALL)
-SELECT year_month, ifnull(turnover.orders, 0) AS orders, ifnull(round(amount / 100000)::BIGINT, 0) / 10 AS sales_millions,
+SELECT year_month, ifnull(turnover.orders, 0) AS orders,
+       ifnull(round(amount / 100000)::BIGINT, 0) / 10 AS sales_millions,
        ifnull(round(amount / (100 * turnover.orders))::BIGINT, 0) / 10 AS ticket_thousands,
        ifnull(customers, 0) AS customers, ifnull(anonymous, 0) AS anonymous_sessions, ifnull(nps, 0) AS nps,
        ifnull(name, '-') AS top_product

@@ -46,10 +46,11 @@ def impossible_times(extract: Extract) -> DataFrame:
         ("store_hours", "order_date", (F.col("channel_id") == OFFLINE) & _stores_are_closed("order_date", settings)),
     ]
     conditions["web_session"] += [("session_end_after_start", "ended_at", F.col("ended_at") < F.col("started_at"))]
-    return union_all(
-        violations(extract[table], *(Check(rule, broken, field=F.lit(f"{table}.{name}")) for rule, name, broken in rules))
+    checks = {
+        table: [Check(rule, broken, field=F.lit(f"{table}.{name}")) for rule, name, broken in rules]
         for table, rules in conditions.items()
-    ).distinct()
+    }
+    return union_all(violations(extract[table], *table_checks) for table, table_checks in checks.items()).distinct()
 
 
 def timeline_conflicts(extract: Extract) -> DataFrame:
@@ -59,7 +60,7 @@ def timeline_conflicts(extract: Extract) -> DataFrame:
     orders = extract["sales_order"].select(*named(row_id="order_id", at="order_date"), "customer_id")
     sessions = staging.logged_in_sessions(extract).select(*named(row_id="session_id", at="started_at"), "customer_id")
     activity = orders.withColumn("is_order", F.lit(True)).unionByName(sessions.withColumn("is_order", F.lit(False)))
-    accounts = extract["customer_account"].select("customer_id", "created_at", (F.col("status") == "I").alias("inactive"))
+    accounts = extract["customer_account"].select("customer_id", "created_at", *named(inactive=F.col("status") == "I"))
 
     is_order, before_signup = F.col("is_order"), F.col("at") < F.col("created_at")
     is_recent = F.col("at") > days_before(settings.snapshot, settings.inactive_after_days)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
-    "plans", "star", "marts", "reports", "dashboard", "audit", "reconcile", "lifecycle", "analysis", "models", "streaming",
+    "plans", "star", "marts", "reports", "dashboard",
+    "audit", "reconcile", "lifecycle", "analysis", "models", "streaming",
 )
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)

@@ -24,8 +24,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.schemas import SchemaMismatch
-from tillhouse.sources.storage import materialize, scratch_folder, store
-from tillhouse.star.build import ConstraintError
+from tillhouse.sources.storage import materialize, scratch_folder
+from tillhouse.star.constraints import ConstraintError
 from tillhouse.streaming.tables import LIVE_TABLES
 
 log = logging.getLogger("tillhouse")
@@ -37,7 +37,8 @@ _SHOWN_ROWS = 100
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild, check, store and export the star and the marts."""
-    warehouse = refresh_warehouse(read_extract(spark, options.source), options.output)
+    extract = read_extract(spark, options.source)
+    warehouse = refresh_warehouse(extract, options.output, partition_facts=options.partition_facts)
     for results in (*warehouse.controls.values(), warehouse.manifest):
         _show(results)
     _show(panels.channel_summary(warehouse.marts["mart_sales_kpi"], Filters()).orderBy("channel"))
@@ -84,7 +85,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> bool:
 def sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a SQL statement over the sources, the star and the marts."""
     warehouse = open_warehouse(spark, options.warehouse) if options.warehouse else None
-    register_layers(read_extract(spark, options.source), warehouse)
+    register_layers(spark, options.source, warehouse)
     _deliver(spark.sql(options.statement), options.save)
     return True
 
@@ -131,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, help=folders[name])
         return added
 
-    add(refresh, "source", "output")
+    add(refresh, "source", "output").add_argument(
+        "--partition-facts", action="store_true", help="lay the facts out by month; worthwhile for large extracts"
+    )
     add(load, "source", "output")
     add(gate, "source", "output")
     add(audit, "source").add_argument("--findings", metavar="FOLDER", help="keep every violation here")
@@ -148,13 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     ready_made.add_argument("name", choices=catalog.queries(), metavar="name", help=", ".join(catalog.queries()))
     own = add(sql, "source")
     own.add_argument("statement")
-    own.add_argument("--warehouse", metavar="FOLDER", help="read the star and marts from here instead of computing them")
+    own.add_argument("--warehouse", metavar="FOLDER", help="read the stored star and marts instead of computing")
     for command in (ready_made, own):
-        command.add_argument("--save", metavar="PATH", help="write the whole result: CSV if PATH ends in .csv, else Parquet")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result: Parquet, or CSV if NAME.csv")
 
     live = add(stream, "source", "output")
     live.add_argument("table", choices=LIVE_TABLES)
-    live.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; by default stop when caught up")
+    live.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, stop when caught up")
     live.add_argument("--files-per-batch", type=int)
     return parser
 
@@ -169,4 +172,4 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
     elif path.endswith(".csv"):
         write_csv(rows, path)
     else:
-        store(rows, path)
+        rows.write.parquet(path)

@@ -63,6 +63,9 @@ class Settings:
     free_shipping_from: Decimal = Decimal("45000")
     amount_tolerance: Decimal = Decimal("0.01")
 
+    # The shipping tariffs of provinces 1, 2, 3 and so on, for an extract whose province table has none.
+    default_tariffs: tuple[Decimal, ...] = (Decimal("1200"), Decimal("1500"), Decimal("1500"), Decimal("1800"))
+
     # Stores. Address ids up to the limit belong to stores, higher ones to customers.
     last_store_address_id: int = 1000
     store_opening_hour: int = 10

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import ALL_MEMBERS, ALL_PROVINCES, ALL_TIME, BY_DEVICE, BY_SOURCE
+from tillhouse.config import Settings
 from tillhouse.dashboard.filters import CELL, Filters, all_choices, slice_mart
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import ColumnOrName, named, translate
@@ -50,6 +51,13 @@ def scorecard(marts: Marts, filters: Filters | None = None) -> DataFrame:
     )
 
 
+def scorecard_by_month(marts: Marts, filters: Filters) -> DataFrame:
+    """The lines behind the cards: their values in every month with orders, for the chosen channel and province."""
+    months = _months(marts["mart_sales_kpi"])
+    cards = slice_mart(scorecard({**marts, "mart_sales_kpi": months}), filters, across=["period"])
+    return cards.where(F.col("tax_included") == filters.tax_included).withColumn("is_selected", _is_selected(filters))
+
+
 def channel_summary(sales_kpi: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Sales, valid orders and the three tickets per channel and in total: for a choice, or for every period."""
     cells = slice_mart(sales_kpi, filters, across=["channel"]) if filters else at_total(sales_kpi, "province")
@@ -139,23 +147,34 @@ def _by_channel(mart: DataFrame, measure: str, **channels: str) -> DataFrame:
 
 
 def _bars(cells: DataFrame, breakdown: Column, member: ColumnOrName, value: str) -> DataFrame:
-    return cells.select("period", "channel", *named(breakdown=breakdown, member=member, value=F.col(value).cast("double")))
+    bar = named(breakdown=breakdown, member=member, value=F.col(value).cast("double"))
+    return cells.select("period", "channel", *bar)
 
 
 def _cells_of(mart: str) -> Panel:
     return Panel(lambda marts, filters: slice_mart(marts[mart], filters), (mart,))
 
 
+def _growth(marts: Marts, _: Filters) -> DataFrame:
+    """Growth compares fixed periods, so no filter applies."""
+    return growth_trend(marts["mart_growth"], Settings.from_session(marts["mart_growth"].sparkSession).stable_band)
+
+
+_CARD_MARTS = ("mart_sales_kpi", "mart_customer_kpi", "mart_nps_kpi")
+
 PANELS = {
-    "scorecard": Panel(scorecard, ("mart_sales_kpi", "mart_customer_kpi", "mart_nps_kpi")),
+    "scorecard": Panel(scorecard, _CARD_MARTS),
+    "scorecard_months": Panel(scorecard_by_month, _CARD_MARTS),
     "channels": Panel(lambda marts, filters: channel_summary(marts["mart_sales_kpi"], filters), ("mart_sales_kpi",)),
-    "months": Panel(monthly_series, ("mart_sales_kpi", "mart_customer_kpi", "mart_nps_kpi", "mart_delivery_kpi")),
+    "months": Panel(monthly_series, (*_CARD_MARTS, "mart_delivery_kpi")),
     "product_months": Panel(product_series, ("mart_sales_product", "mart_sales_kpi")),
     "rankings": Panel(
         ranked_breakdowns, ("mart_sales_kpi", "mart_order_status", "mart_payment_kpi", "mart_session_mix")
     ),
     "products": _cells_of("mart_sales_product"),
+    "product_leaders": _cells_of("mart_product_leaders"),
     "audience": _cells_of("mart_customer_kpi"),
     "nps_groups": _cells_of("mart_nps_group"),
     "deliveries": _cells_of("mart_delivery_kpi"),
+    "growth": Panel(_growth, ("mart_growth",)),
 }

@@ -3,7 +3,8 @@
 WITH years AS (SELECT DISTINCT year(order_date) AS year FROM sales_order),
 days AS (
     SELECT day, rank() OVER (PARTITION BY year(day), month(day), isodow(day) ORDER BY day) AS occurrence
-    FROM (SELECT unnest(range(make_date(year, 1, 1), make_date(year + 1, 1, 1), INTERVAL 1 DAY))::DATE AS day FROM years)
+    FROM (SELECT unnest(range(make_date(year, 1, 1), make_date(year + 1, 1, 1), INTERVAL 1 DAY))::DATE AS day
+          FROM years)
 ),
 third_sundays AS (SELECT day FROM days WHERE dayname(day) = 'Sunday' AND occurrence = 3),
 campaigns (campaign, first_day, last_day) AS (

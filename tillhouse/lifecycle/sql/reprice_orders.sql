@@ -7,7 +7,8 @@ WITH offers AS (
 ),
 baskets AS (
     SELECT order_id, ships_free, sum(round(gross * ifnull(rate, 0), 2)) AS discount, sum(gross) - discount AS net
-    FROM (SELECT order_id, quantity * list_price::DECIMAL(22, 2) AS gross FROM distinct_lines JOIN product USING (product_id))
+    FROM (SELECT order_id, quantity * list_price::DECIMAL(22, 2) AS gross
+          FROM distinct_lines JOIN product USING (product_id))
     LEFT JOIN offers USING (order_id)
     GROUP BY order_id, ships_free
 ),

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts import audience, experience, filters, growth, sales
 from tillhouse.marts.cells import at_total
-from tillhouse.sources.extract import LazyTables
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.storage import store_all
 from tillhouse.star.model import Model
 
@@ -44,10 +43,7 @@ def lazy_marts(model: Model) -> Mapping[str, DataFrame]:
     """The fourteen marts as queries over the model."""
 
     def build(name: str) -> DataFrame:
-        if name in _FROM_MODEL:
-            return _FROM_MODEL[name](model)
-        derive, parent = _FROM_MART[name]
-        return derive(marts[parent])
+        return _FROM_MODEL[name](model) if name in _FROM_MODEL else _derive(name, marts)
 
     marts = LazyTables([*_FROM_MODEL, *_FROM_MART], build)
     return marts
@@ -55,6 +51,10 @@ def lazy_marts(model: Model) -> Mapping[str, DataFrame]:
 
 def store_marts(model: Model, folder: str) -> dict[str, DataFrame]:
     """Store the fourteen marts. Those that derive from another mart read its stored copy."""
-    stored = store_all(model.spark, {name: partial(build, model) for name, build in _FROM_MODEL.items()}, folder)
-    derived = {name: partial(derive, stored[parent]) for name, (derive, parent) in _FROM_MART.items()}
-    return stored | store_all(model.spark, derived, folder)
+    stored = store_all(model.spark, LazyTables(_FROM_MODEL, lambda name: _FROM_MODEL[name](model)), folder)
+    return stored | store_all(model.spark, LazyTables(_FROM_MART, lambda name: _derive(name, stored)), folder)
+
+
+def _derive(name: str, marts: Mapping[str, DataFrame]) -> DataFrame:
+    build, parent = _FROM_MART[name]
+    return build(marts[parent])

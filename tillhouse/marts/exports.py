@@ -5,28 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from tillhouse.config import Settings
 from tillhouse.marts.schemas import mart_specs
-from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.storage import exists, run_together
+from tillhouse.sources.csv_files import export_tables, read_csv
+from tillhouse.sources.lazy_tables import LazyTables
+from tillhouse.sources.storage import exists
 
 
 def export_marts(
     spark: SparkSession, marts: Mapping[str, DataFrame], folder: str, names: Iterable[str] | None = None
 ) -> dict[str, int]:
-    """Write the named marts, by default all, as ``NAME.csv``, replacing earlier files. Returns their row counts.
-
-    A mart's size depends on the calendar and the catalogues but not on the number of transactions,
-    so each becomes a single sorted file.
-    """
-
-    def export(name: str) -> int:
-        mart = marts[name]
-        return write_csv(mart.repartition(1).sortWithinPartitions(*_display_order(mart)), f"{folder}/{name}.csv")
-
-    return run_together(spark, export, marts if names is None else names)
+    """Export the named marts, by default all, sorted for display. Returns their row counts."""
+    ordered = LazyTables(marts if names is None else names, lambda name: _in_display_order(marts[name]))
+    return export_tables(spark, ordered, folder)
 
 
 def read_marts(
@@ -40,8 +32,9 @@ def read_marts(
     return {name: read_csv(spark.read, path, specs[name].schema, keep_empty_text=True) for name, path in paths.items()}
 
 
-def _display_order(mart: DataFrame) -> list[str]:
+def _in_display_order(mart: DataFrame) -> DataFrame:
     """A list goes by its ``sort_order``, within its cell if it has one; any other mart goes by its labels."""
     if "sort_order" not in mart.columns:
-        return [field.name for field in mart.schema if isinstance(field.dataType, StringType)]
-    return ["period_type", "period", "channel", "sort_order"] if "nps_group" in mart.columns else ["sort_order"]
+        return mart.orderBy([name for name, kind in mart.dtypes if kind == "string"])
+    cell = ["period_type", "period", "channel"]
+    return mart.orderBy(*(cell if set(cell) <= set(mart.columns) else []), "sort_order")

@@ -17,7 +17,8 @@ members AS (
         ('mart_dim_period', 'Todo', 'Todo el período', 'total', NULL, 0),
         ('mart_dim_channel', 'Todos', 'Todos', NULL, NULL, 0)
     UNION ALL
-    SELECT 'mart_dim_channel', code, description, NULL, NULL, member_key FROM code_members WHERE list_name = 'dim_channel'
+    SELECT 'mart_dim_channel', code, description, NULL, NULL, member_key
+    FROM code_members WHERE list_name = 'dim_channel'
     UNION ALL
     SELECT DISTINCT 'mart_dim_province', province, province, NULL, NULL, if(province = 'Todas', 0, 1) FROM order_cells
 )

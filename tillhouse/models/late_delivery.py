@@ -45,7 +45,7 @@ def late_delivery_risk(extract: Extract, cut_off: date) -> DataFrame:
         )
     )
     history = materialize(
-        examples.where(F.col("delivered_at") < wall_clock(cut_off))
+        examples.where(F.greatest("order_date", "delivered_at") < wall_clock(cut_off))
         .groupBy(F.col("is_late").alias("label"), *categories)
         .agg(F.count("*").alias("weight"))
     )

@@ -36,7 +36,8 @@ def repurchase_likelihood(extract: Extract, cut_off: date) -> DataFrame:
         F.log1p("visit_days"),
     ]
     buyers = materialize(buyer_histories(extract, [training_cut_off, cut_off]))
-    examples = buyers.where(F.col("cut_off") == training_cut_off).select("*", *named(label="repurchased", weight=F.lit(1)))
+    earlier = buyers.where(F.col("cut_off") == training_cut_off)
+    examples = earlier.select("*", *named(label="repurchased", weight=F.lit(1)))
     scored = with_probability(buyers.where(F.col("cut_off") == cut_off), "repurchase_probability", examples, features)
     return scored.select("customer_id", "prior_sales", "days_since_last_sale", "repurchased", "repurchase_probability")
 

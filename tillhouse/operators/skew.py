@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
@@ -23,7 +23,6 @@ _HOT_KEY = "_hot_key"
 _HOT_SHARE_OF_PARTITION = 0.5
 _PIECES_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_PARTITION = 500
-_STREAM_PIECES = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -95,27 +94,9 @@ def lookup(
 
     hot = {} if is_small(like) or is_small(table) else hot_keys(like, keys[0])
     if hot:
-        rows = with_pieces(rows, keys[0], hot).withColumn(_SALT, _salt(rows, F.col(PIECES))).drop(PIECES)
-        table = with_pieces(table, keys[0], hot).withColumn(_SALT, _every_salt(F.col(PIECES))).drop(PIECES)
+        salt = F.pmod(F.xxhash64(rows.columns[0]), F.col(PIECES)).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        rows = with_pieces(rows, keys[0], hot).withColumn(_SALT, salt).drop(PIECES)
+        table = with_pieces(table, keys[0], hot).withColumn(_SALT, every_salt).drop(PIECES)
         keys.append(_SALT)
     return rows.join(table, keys, how).select(*result)
-
-
-def stream_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup`` for a stream, which cannot be sampled in advance.
-
-    Unless the table is small enough to broadcast, every key is salted a fixed number of ways.
-    """
-    result = [*rows.columns, *(name for name in table.columns if name != key)]
-    if is_small(table):
-        return rows.join(table, key, "left").select(*result)
-    salted = rows.withColumn(_SALT, _salt(rows, F.lit(_STREAM_PIECES)))
-    return salted.join(table.withColumn(_SALT, _every_salt(F.lit(_STREAM_PIECES))), [key, _SALT], "left").select(*result)
-
-
-def _salt(rows: DataFrame, pieces: Column) -> Column:
-    return F.pmod(F.xxhash64(rows.columns[0]), pieces).cast("int")
-
-
-def _every_salt(pieces: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), pieces - 1))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
+from pyspark.sql import SparkSession
+
 from tillhouse.marts.build import lazy_marts
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import read_extract, undeclared_tables
+from tillhouse.sources.storage import run_together
 from tillhouse.sources.views import register_views
 from tillhouse.star.build import lazy_star
 from tillhouse.star.model import SourceModel
@@ -36,11 +41,14 @@ SALES_BY_LAYER = """
 """
 
 
-def register_layers(extract: Extract, warehouse: Warehouse | None = None) -> list[str]:
+def register_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> list[str]:
     """Register the sources, the star and the marts as read-only views under their own names, which are returned.
 
     With a ``warehouse``, the star and marts are its stored tables. Without, they are computed when queried.
+    Any other CSV table in the source folder is registered too.
     """
+    extract = read_extract(spark, source_dir)
     star = warehouse.star if warehouse else lazy_star(extract)
     marts = warehouse.marts if warehouse else lazy_marts(SourceModel(extract))
-    return register_views({**extract, **star, **marts})
+    tables = ChainMap(extract, star, marts, undeclared_tables(spark, source_dir))
+    return register_views(run_together(spark, tables.__getitem__, tables))

@@ -13,11 +13,11 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import any_of, is_listed, named
 from tillhouse.operators.constraints import duplicate_ids
 from tillhouse.operators.frames import side_by_side, union_all
-from tillhouse.plans.raw_layer import store_raw_layer
+from tillhouse.plans.raw_layer import copy_sources
 from tillhouse.sources.csv_files import read_header
 from tillhouse.sources.extract import Extract, read_extract, source_path
 from tillhouse.sources.schemas import CALENDAR_COLUMNS, SOURCES, SchemaMismatch
-from tillhouse.sources.storage import store, table_path
+from tillhouse.sources.storage import store
 from tillhouse.star.conformed import rejected_orders
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,11 @@ GATED_TABLES = (
 def publish_if_clean(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Copy the gated tables to ``output_dir/published`` only if all of them pass, and return the stored verdicts."""
     check_layouts(spark, source_dir)
-    extract = read_extract(spark, source_dir)
-    report = store(gate_report(extract), table_path(output_dir, "gate_report"))
+    report = store(gate_report(read_extract(spark, source_dir)), output_dir, "gate_report")
     if refused := sorted(verdict.table_name for verdict in report.collect() if not verdict.accepted):
         log.warning("Nothing was published. Refused: %s", ", ".join(refused))
     else:
-        store_raw_layer({name: extract[name] for name in GATED_TABLES}, f"{output_dir}/published")
+        copy_sources(spark, source_dir, f"{output_dir}/published", GATED_TABLES)
     return report
 
 
@@ -54,7 +53,8 @@ def check_layouts(spark: SparkSession, source_dir: str) -> None:
     for name in GATED_TABLES:
         spec, path = SOURCES[name], source_path(spark, source_dir, name)
         if path.endswith(".csv"):
-            found = {column: spec.types.get(column, "string") for column in read_header(spark, path)}
+            header = [*read_header(spark, path), *spec.omissible]
+            found = {column: spec.types.get(column, "string") for column in header}
         else:
             found = dict(spark.read.parquet(path).dtypes)
         differences += spec.differences(found)
@@ -73,9 +73,9 @@ def gate_report(extract: Extract) -> DataFrame:
     return verdicts.withColumns({"duplicate_keys": or_zero("duplicate_keys"), "accepted": defects == 0})
 
 
-def quarantine_orders(extract: Extract, path: str) -> DataFrame:
+def quarantine_orders(extract: Extract, output_dir: str) -> DataFrame:
     """Store the orders that the load leaves out, each with its reason, so that none vanishes unseen."""
-    return store(rejected_orders(extract), path)
+    return store(rejected_orders(extract), output_dir, "rejected_orders")
 
 
 def _repeated_orders(extract: Extract) -> DataFrame:

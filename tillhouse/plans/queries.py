@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import console, gate
 from tillhouse.plans.warehouse import refresh_warehouse
 from tillhouse.sources.extract import read_extract
-from tillhouse.sources.storage import scratch_folder, table_path
+from tillhouse.sources.storage import scratch_folder
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,11 +23,10 @@ def strict_load_gate(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def order_load_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the orders that the load leaves out to a quarantine table, with their reasons, and return it."""
-    path = table_path(output_dir or scratch_folder(spark, "quarantine"), "rejected_orders")
-    return gate.quarantine_orders(read_extract(spark, source_dir), path)
+    return gate.quarantine_orders(read_extract(spark, source_dir), output_dir or scratch_folder(spark, "quarantine"))
 
 
 def adhoc_sql_views(spark: SparkSession, source_dir: str, statement: str = console.SALES_BY_LAYER) -> DataFrame:
     """Register every layer by name and run a statement; by default, one that follows sales through all three."""
-    console.register_layers(read_extract(spark, source_dir))
+    console.register_layers(spark, source_dir)
     return spark.sql(statement)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.sources.extract import read_extract
-from tillhouse.sources.storage import run_together, store, table_path
+from tillhouse.sources.schemas import SOURCES
+from tillhouse.sources.storage import same_place, store_all
 from tillhouse.sources.views import register_views
 
 
@@ -21,14 +22,17 @@ def load_raw_layer(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFr
     and so does, when it is reached, a value that does not fit its type. The raw layer is itself a source folder,
     and a much faster one than CSV.
     """
-    stored = store_raw_layer(dict(read_extract(spark, source_dir)), raw_dir)
+    stored = copy_sources(spark, source_dir, raw_dir, SOURCES)
     register_views(stored)
     return union_all(profile(name, rows) for name, rows in stored.items())
 
 
-def store_raw_layer(tables: Mapping[str, DataFrame], raw_dir: str) -> dict[str, DataFrame]:
-    spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, lambda name: store(tables[name], table_path(raw_dir, name)), tables)
+def copy_sources(spark: SparkSession, source_dir: str, target_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Store the named source tables in another folder, as Parquet."""
+    if same_place(spark, source_dir, target_dir):
+        raise ValueError(f"Copying the sources to {target_dir} would overwrite them")
+    extract = read_extract(spark, source_dir)
+    return store_all(spark, {name: extract[name] for name in names}, target_dir)
 
 
 def profile(table_name: str, rows: DataFrame) -> DataFrame:

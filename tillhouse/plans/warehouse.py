@@ -23,19 +23,20 @@ from tillhouse.marts.build import store_marts
 from tillhouse.marts.exports import export_marts
 from tillhouse.marts.schemas import mart_specs
 from tillhouse.operators.frames import literal_table
-from tillhouse.reconcile import controls
-from tillhouse.sources.csv_files import write_csv
-from tillhouse.sources.extract import Extract, LazyTables
+from tillhouse.reconcile.controls import CONTROLS, all_controls
+from tillhouse.sources.csv_files import export_tables
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.sources.storage import exists, run_together, store, store_all, table_path
-from tillhouse.star.build import enforce_constraints, store_star
+from tillhouse.sources.storage import exists, read_table, store, store_all, table_path
+from tillhouse.star.build import store_star
+from tillhouse.star.constraints import enforce_constraints
 from tillhouse.star.model import StarModel
 from tillhouse.star.schemas import STAR
 
 log = logging.getLogger(__name__)
 
 _MANIFEST = "table_name string, layer string, row_count bigint"
-_CONTROLS = ("star_against_sources", "measures_against_formulas", "marts_against_facts")
 
 
 class UnfinishedWarehouse(RuntimeError):
@@ -58,31 +59,26 @@ class Warehouse:
         return StarModel(self.star, self.settings)
 
 
-def refresh_warehouse(extract: Extract, output_dir: str) -> Warehouse:
+def refresh_warehouse(extract: Extract, output_dir: str, *, partition_facts: bool = False) -> Warehouse:
     """Rebuild the star and the marts, check them, and export them, replacing what an earlier run left.
 
     The first error ends the refresh. Exports are written last, so until everything has been built and checked,
-    a dashboard keeps reading those of the previous refresh.
+    a dashboard keeps reading those of the previous refresh. ``partition_facts`` lays the facts out by month.
     """
     spark = extract.spark
     _write_manifest(spark, output_dir, [])
 
-    star = store_star(extract, f"{output_dir}/star")
+    star = store_star(extract, f"{output_dir}/star", partition_facts)
     enforce_constraints(star, STAR)
     model = StarModel(star, extract.settings)
     marts = store_marts(model, f"{output_dir}/marts")
 
-    checks = {
-        "star_against_sources": lambda: controls.star_against_sources(extract, star),
-        "measures_against_formulas": lambda: controls.measures_against_formulas(model),
-        "marts_against_facts": lambda: controls.marts_against_facts(model, marts),
-    }
-    for name, results in store_all(spark, checks, f"{output_dir}/controls").items():
+    for name, results in store_all(spark, all_controls(extract, star, marts), f"{output_dir}/controls").items():
         for result in results.collect():
             log.info("%s: %s", name, ", ".join(f"{field}={value}" for field, value in result.asDict().items()))
 
     exported = {
-        "star": run_together(spark, lambda name: write_csv(star[name], f"{output_dir}/export/star/{name}.csv"), star),
+        "star": export_tables(spark, star, f"{output_dir}/export/star"),
         "marts": export_marts(spark, marts, mart_exports(output_dir)),
     }
     published = [(name, layer, rows) for layer, counts in exported.items() for name, rows in counts.items()]
@@ -99,10 +95,9 @@ def open_warehouse(spark: SparkSession, output_dir: str, settings: Settings | No
         raise UnfinishedWarehouse(f"{output_dir} holds no finished warehouse; run a refresh")
 
     def layer(name: str, specs: Mapping[str, TableSpec]) -> LazyTables:
-        folder = f"{output_dir}/{name}"
-        return LazyTables(specs, lambda table: spark.read.schema(specs[table].schema).parquet(table_path(folder, table)))
+        return LazyTables(specs, lambda table: read_table(spark, f"{output_dir}/{name}", table, specs[table].schema))
 
-    reports = LazyTables(_CONTROLS, lambda name: spark.read.parquet(table_path(f"{output_dir}/controls", name)))
+    reports = LazyTables(CONTROLS, lambda name: spark.read.parquet(table_path(f"{output_dir}/controls", name)))
     return Warehouse(manifest, layer("star", STAR), layer("marts", mart_specs(settings)), reports, settings)
 
 
@@ -112,4 +107,4 @@ def mart_exports(output_dir: str) -> str:
 
 
 def _write_manifest(spark: SparkSession, output_dir: str, rows: list[tuple[str, str, int]]) -> None:
-    store(literal_table(spark, rows, _MANIFEST).coalesce(1), table_path(output_dir, "manifest"))
+    store(literal_table(spark, rows, _MANIFEST), output_dir, "manifest")

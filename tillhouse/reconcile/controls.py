@@ -14,11 +14,25 @@ from tillhouse.functions.values import holds, named
 from tillhouse.marts.cells import at_total, channel_code
 from tillhouse.operators.frames import as_rows, side_by_side
 from tillhouse.sources.extract import Extract
-from tillhouse.star.model import Model
+from tillhouse.sources.lazy_tables import LazyTables
+from tillhouse.star.model import Model, StarModel
 
 TICKET_TOLERANCE = 0.01
 NPS_TOLERANCE = 0.0001
 
+CONTROLS = ("star_against_sources", "measures_against_formulas", "marts_against_facts")
+
+
+def all_controls(extract: Extract, star: Mapping[str, DataFrame], marts: Mapping[str, DataFrame]) -> LazyTables:
+    """The three sets of controls over a built warehouse, by name."""
+    model = StarModel(star, extract.settings)
+    builders = {
+        "star_against_sources": lambda: star_against_sources(extract, star),
+        "measures_against_formulas": lambda: measures_against_formulas(model),
+        "marts_against_facts": lambda: marts_against_facts(model, marts),
+    }
+    return LazyTables(CONTROLS, lambda name: builders[name]())
+
 
 def star_against_sources(extract: Extract, star: Mapping[str, DataFrame]) -> DataFrame:
     """Row counts and sales of the facts beside those of the sources, the use of unknown members,

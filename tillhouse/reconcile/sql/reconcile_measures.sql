@@ -8,10 +8,12 @@ WITH sides (channel_key, check_name, measure_value, formula_value, tolerance) AS
            sum(sales_amount) / nullif(sum(sale_count), 0), 0.01
     FROM fact_sales_order GROUP BY channel_key
     UNION ALL
-    SELECT channel_key, 'net_sales', sum(sales_net_amount), sum(sales_amount) - sum(if(is_sale, tax_amount, NULL)), 0.005
+    SELECT channel_key, 'net_sales', sum(sales_net_amount),
+           sum(sales_amount) - sum(if(is_sale, tax_amount, NULL)), 0.005
     FROM fact_sales_order GROUP BY channel_key
     UNION ALL
-    SELECT channel_key, 'nps', sum(nps_points) / count(nps_id), sum(is_promoter - is_detractor) * 100 / count(nps_id), 0.0001
+    SELECT channel_key, 'nps', sum(nps_points) / count(nps_id),
+           sum(is_promoter - is_detractor) * 100 / count(nps_id), 0.0001
     FROM (SELECT DISTINCT channel_key FROM fact_sales_order) LEFT JOIN fact_nps_response USING (channel_key)
     GROUP BY channel_key
 )

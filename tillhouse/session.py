@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates several hundred classes, and its jobs share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, and a class loader per session slows the compiling of generated code.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from tillhouse.sources.storage import run_together
+
 # Spark's defaults escape with a backslash, drop NUL characters inside quotes and trim what they write.
 _DIALECT = {
     "header": "true",
@@ -44,8 +48,8 @@ def read_csv(
         line_breaks: Whether texts may hold line breaks. Such a file cannot be split and is read by one task,
             so a large table should either arrive as many files or be read without this.
     """
-    own_parsers = {field.name: parse for field in schema if (parse := _PARSERS.get(type(field.dataType)))}
-    as_read = StructType([StructField(item.name, StringType()) if item.name in own_parsers else item for item in schema])
+    parsers = {field.name: parse for field in schema if (parse := _PARSERS.get(type(field.dataType)))}
+    as_read = StructType([StructField(item.name, StringType()) if item.name in parsers else item for item in schema])
     rows = (
         reader.schema(as_read)
         .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
@@ -53,22 +57,32 @@ def read_csv(
         .option("nullValue", _NULL_SPELLING if keep_empty_text else "")
         .csv(path)
     )
-    return rows.withColumns({name: parse(schema[name]) for name, parse in own_parsers.items()})
+    return rows.withColumns({name: parse(schema[name]) for name, parse in parsers.items()})
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Write a folder of CSV files, replacing earlier ones, and return the number of rows written."""
+def explore_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV table that has no declared schema. Inferring its types costs a pass over it."""
+    return spark.read.options(**_DIALECT, inferSchema=True, multiLine=True).csv(path)
+
+
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> int:
+    """Write a folder of CSV files and return the number of rows written."""
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
     written = Observation()
-    plain = rows.withColumns({name: _plain_notation(name) for name in doubles})
-    plain.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**_DIALECT).csv(path)
+    plain = rows.withColumns({name: _plain_notation(f"`{name}`") for name in doubles})
+    plain.observe(written, F.count("*").alias("rows")).write.mode(mode).options(**_DIALECT).csv(path)
     return written.get["rows"]
 
 
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write each table in a folder as ``NAME.csv``, replacing an earlier export of it, and return the row counts."""
+    return run_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv", "overwrite"), tables)
+
+
 def _exact_decimal(field: StructField) -> Column:
     """The CSV reader would take 1,5 for 15 and quietly drop a third decimal."""
     whole_digits, scale = field.dataType.precision - field.dataType.scale, field.dataType.scale
@@ -91,4 +105,5 @@ _PARSERS = {DecimalType: _exact_decimal, TimestampNTZType: _wall_clock_time}
 
 def _plain_notation(name: str) -> Column:
     text = F.col(name).cast("string")
-    return F.when(text.contains("E"), F.call_function("format_number", F.col(name), F.lit(_PLAIN_NUMBER))).otherwise(text)
+    spelled_out = F.call_function("format_number", F.col(name), F.lit(_PLAIN_NUMBER))
+    return F.when(text.contains("E"), spelled_out).otherwise(text)

@@ -2,34 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.config import Settings
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.functions.values import translate
+from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import SOURCES
-from tillhouse.sources.storage import exists
+from tillhouse.sources.storage import children, exists
 
-
-class LazyTables(Mapping[str, DataFrame]):
-    """Tables by name, each opened on first use, so that a job touches only the tables it needs."""
-
-    def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._tables: dict[str, DataFrame | None] = dict.fromkeys(names)
-        self._open_table = open_table
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if self._tables[name] is None:
-            self._tables[name] = self._open_table(name)
-        return self._tables[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
-
-    def __len__(self) -> int:
-        return len(self._tables)
+_OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
 
 class Extract(LazyTables):
@@ -50,30 +36,56 @@ class Extract(LazyTables):
 
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
     """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files."""
-    return Extract(spark, lambda name: read_source(spark, source_dir, name), settings)
+    return stream_extract(spark, source_dir, streamed=(), settings=settings)
+
+
+def stream_extract(
+    spark: SparkSession,
+    source_dir: str,
+    streamed: Sequence[str],
+    files_per_batch: int | None = None,
+    settings: Settings | None = None,
+) -> Extract:
+    """Open a source folder, reading the ``streamed`` tables as streams of the files that they have and will get."""
+    settings = settings or Settings.from_session(spark)
+
+    def open_table(name: str) -> DataFrame:
+        spec, path, reader = SOURCES[name], source_path(spark, source_dir, name), spark.read
+        is_csv = path.endswith(".csv")
+        absent = set(spec.omissible) - set(read_header(spark, path)) if is_csv and spec.omissible else set()
+        if name in streamed:
+            reader = spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+            # A stream takes a plain path only if it is a folder. Written as a pattern, it may also be a single file.
+            folder, _, file_name = path.rpartition("/")
+            path = f"{folder}/{{{file_name}}}"
+        if not is_csv:
+            return reader.schema(spec.schema).parquet(path)
+        rows = read_csv(reader, path, StructType([field for field in spec.schema if field.name not in absent]))
+        return spec.conform(rows.withColumns({column: _stand_in(column, settings) for column in absent}))
+
+    return Extract(spark, open_table, settings)
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    for path in (f"{source_dir}/{name}.parquet", f"{source_dir}/{name}.csv"):
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor {name}.csv")
-
-
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table under its declared schema."""
-    return _load(spark.read, source_path(spark, source_dir, name), name)
-
-
-def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one source table as a stream of the files that it has and will get."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    extension = source_path(spark, source_dir, name).rpartition(".")[2]
-
-    # A stream takes a plain path only if it is a folder. Written as a pattern, it may also be a single file.
-    return _load(reader, f"{source_dir}/{{{name}}}.{extension}", name)
-
-
-def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
-    schema = SOURCES[name].schema
-    return read_csv(reader, path, schema) if path.endswith(".csv") else reader.schema(schema).parquet(path)
+    file_names = [f"{name}.parquet", f"{name}.csv", *_OTHER_FILE_NAMES.get(name, ())]
+    for file_name in file_names:
+        if exists(spark, f"{source_dir}/{file_name}"):
+            return f"{source_dir}/{file_name}"
+    raise FileNotFoundError(f"{source_dir} holds none of {', '.join(file_names)}")
+
+
+def undeclared_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Any further CSV tables in a source folder, by file name, with inferred types. They are for exploring only."""
+    names = [name.removesuffix(".csv") for name in children(spark, source_dir) if name.endswith(".csv")]
+    return {
+        name: explore_csv(spark, f"{source_dir}/{name}.csv")
+        for name in names
+        if name.isidentifier() and name not in SOURCES
+    }
+
+
+def _stand_in(column: str, settings: Settings) -> Column:
+    """The value of a column that a CSV extract has left out."""
+    if column != "shipping_tariff":
+        return F.lit(None)
+    return translate("province_id", dict(enumerate(settings.default_tariffs, start=1)))

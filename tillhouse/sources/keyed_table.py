@@ -47,6 +47,9 @@ class KeyedTable:
         folders = self._current_folders()
         rows = self._scan(folders)
         if matching is not None:
+            # The lower bound reaches the scan, which can then skip the files of earlier keys.
+            leading = matching.columns[0]
+            rows = rows.where(F.col(leading) >= matching.agg(F.min(leading)).scalar())
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = top_per_group(rows, self._key, [F.desc(_BATCH)], 1)

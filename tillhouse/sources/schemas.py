@@ -18,11 +18,18 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns as DDL, its id first, and the table that each foreign key column points to."""
+    """A table's layout.
+
+    Args:
+        ddl: The columns, the id first.
+        parents: The table that each foreign key column points to.
+        omissible: Columns that not every source system records, and that a CSV extract may leave out.
+    """
 
     name: str
     ddl: str
     parents: Mapping[str, str] = field(default_factory=dict)
+    omissible: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -65,6 +72,7 @@ SOURCES = by_name(
         "province",
         """province_id BIGINT NOT NULL, name STRING NOT NULL, code STRING NOT NULL,
            shipping_tariff DECIMAL(12,2) NOT NULL""",
+        omissible=("shipping_tariff",),
     ),
     TableSpec(
         "product_category",
@@ -120,6 +128,7 @@ SOURCES = by_name(
            amount DECIMAL(12,2) NOT NULL, paid_at TIMESTAMP_NTZ, transaction_ref STRING, failed_at TIMESTAMP_NTZ,
            cancelled_at TIMESTAMP_NTZ, refunded_at TIMESTAMP_NTZ""",
         {"order_id": "sales_order"},
+        omissible=("failed_at", "cancelled_at", "refunded_at"),
     ),
     TableSpec(
         "shipment",

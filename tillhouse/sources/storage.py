@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.values import named
 
@@ -17,6 +18,7 @@ T = TypeVar("T")
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
+_PARTITION = "partition_key"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one location."""
+    located = (_locate(spark, path) for path in paths)
+    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -45,15 +53,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it as it is stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store(rows: DataFrame, folder: str, name: str, partition: Column | None = None) -> DataFrame:
+    """Write the Parquet table of that name in a folder, replacing an earlier one, and return it as it is stored.
+
+    The files can be laid out in sub-folders by a ``partition`` expression, which does not become a column.
+    """
+    writer = rows.write if partition is None else rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, name))
+    return read_table(rows.sparkSession, folder, name, rows.schema)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_path(folder, name)).drop(_PARTITION)
 
 
-def store_all(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
-    """Build independent tables side by side and ``store`` each in the folder under its name."""
-    return run_together(spark, lambda name: store(tables[name](), table_path(folder, name)), tables)
+def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``store`` independent tables side by side. Lazy tables are also built side by side."""
+    return run_together(spark, lambda name: store(tables[name], folder, name), tables)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor, and its size is known to the planner.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "stage"))
+    return store(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple[Any, ...]]:

@@ -1,72 +1,37 @@
-"""Building the whole star, and enforcing its constraints."""
+"""Building the whole star."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.values import named
-from tillhouse.operators.constraints import Check, duplicate_ids, orphans, violations
-from tillhouse.operators.frames import union_all
-from tillhouse.sources.extract import Extract, LazyTables
-from tillhouse.sources.schemas import TableSpec, foreign_keys
-from tillhouse.sources.storage import store_all
-from tillhouse.star import dimensions
+from tillhouse.functions.dates import month_of
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.lazy_tables import LazyTables
+from tillhouse.sources.storage import run_together, store, store_all
+from tillhouse.star.dimensions import BUILDERS
 from tillhouse.star.facts import FactLoader
-from tillhouse.star.schemas import FACTS, STAR
-
-
-class ConstraintError(RuntimeError):
-    """A built table breaks a primary key, a foreign key or a required column."""
+from tillhouse.star.schemas import DIMENSIONS, FACTS, STAR
 
 
 def lazy_star(extract: Extract, share_orders: bool = False) -> Mapping[str, DataFrame]:
     """The sixteen tables as queries over the extract. ``share_orders`` loads the orders once for all their facts."""
-    loader = FactLoader(extract)
-    builders = _dimension_builders(extract) | _fact_builders(loader.staged() if share_orders else loader)
-    return LazyTables(STAR, lambda name: builders[name]())
-
-
-def store_star(extract: Extract, folder: str) -> dict[str, DataFrame]:
-    """Store the dimensions, then the facts with the keys of those stored dimensions."""
-    stored = store_all(extract.spark, _dimension_builders(extract), folder)
-    return stored | store_all(extract.spark, _fact_builders(FactLoader(extract, stored).staged()), folder)
+    loader = FactLoader(extract).staged() if share_orders else FactLoader(extract)
+    return LazyTables(STAR, lambda name: loader.fact(name) if name in FACTS else BUILDERS[name](extract))
 
 
-def broken_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
-    """``table_name``, ``rule`` and number of ``violations`` of each constraint that is broken.
+def store_star(extract: Extract, folder: str, partition_facts: bool = False) -> dict[str, DataFrame]:
+    """Store the dimensions, then the facts with the keys of those stored dimensions.
 
-    Parquet enforces none, so they are checked by a job. A null in an optional foreign key passes.
+    With ``partition_facts``, each file of a fact holds one month of its first date key. That costs a sort
+    and makes more files, and lets a query on a range of dates skip the rest.
     """
-    repeated = duplicate_ids({name: tables[name] for name in specs}).withColumn("rule", F.lit("primary_key"))
-    dangling = orphans(tables, foreign_keys(specs.values()))
-    missing = [
-        violations(
-            tables[spec.name],
-            *(Check(f"required:{name}", F.isnull(name), table_name=F.lit(spec.name)) for name in spec.required),
-        )
-        for spec in specs.values()
-    ]
-    found = [repeated, dangling.withColumn("rule", F.concat(F.lit("foreign_key:"), "column_name")), *missing]
-    return (
-        union_all(rows.select("table_name", "rule") for rows in found)
-        .groupBy("table_name", "rule")
-        .agg(*named(violations=F.count("*")))
-    )
-
-
-def enforce_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> None:
-    """Raise ``ConstraintError``, naming every broken constraint, unless all hold."""
-    if broken := sorted(broken_constraints(tables, specs).collect()):
-        raise ConstraintError("; ".join(f"{table} breaks {rule} {count} time(s)" for table, rule, count in broken))
-
-
-def _dimension_builders(extract: Extract) -> dict[str, Callable[[], DataFrame]]:
-    return {name: partial(build, extract) for name, build in dimensions.BUILDERS.items()}
+    dimensions = store_all(extract.spark, LazyTables(DIMENSIONS, lambda name: BUILDERS[name](extract)), folder)
+    loader = FactLoader(extract, dimensions).staged()
 
+    def store_fact(name: str) -> DataFrame:
+        date_key = next(key for key, parent in FACTS[name].parents.items() if parent == "dim_date")
+        return store(loader.fact(name), folder, name, month_of(date_key) if partition_facts else None)
 
-def _fact_builders(loader: FactLoader) -> dict[str, Callable[[], DataFrame]]:
-    return {name: getattr(loader, name) for name in FACTS}
+    return dimensions | run_together(extract.spark, store_fact, FACTS)

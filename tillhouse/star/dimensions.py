@@ -17,7 +17,8 @@ from tillhouse.operators.keys import with_dense_key, with_unknown_member
 from tillhouse.operators.ranking import most_frequent
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import is_small, lookup
-from tillhouse.sources.extract import Extract, LazyTables
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import CALENDAR_COLUMNS
 from tillhouse.sources.storage import materialize
 from tillhouse.star.schemas import DIMENSIONS
@@ -26,7 +27,9 @@ from tillhouse.star.schemas import DIMENSIONS
 def dim_date(extract: Extract) -> DataFrame:
     """Every day of the configured calendar, widened to cover each timestamp that becomes a date key."""
     moments = union_all(
-        extract[table].select(F.col(name).alias("moment")) for table, names in CALENDAR_COLUMNS.items() for name in names
+        extract[table].select(F.col(name).alias("moment"))
+        for table, names in CALENDAR_COLUMNS.items()
+        for name in names
     )
     span = moments.agg(
         F.least(day_of(F.min("moment")), F.lit(extract.settings.first_day)).alias("first_day"),

@@ -39,6 +39,10 @@ class FactLoader:
         resolved = ["customer_id", "store_id", "shipping_address_id", "province_id", "is_paid", "is_failed"]
         return FactLoader(self._extract, self._dimensions, conformed.stored_copy(self._keyed_orders().drop(*resolved)))
 
+    def fact(self, name: str) -> DataFrame:
+        """Any of the six facts, by name."""
+        return getattr(self, FACTS[name].name)()
+
     def fact_sales_order(self) -> DataFrame:
         """One row per loaded order."""
         return FACTS["fact_sales_order"].conform(self._orders or self._keyed_orders())
@@ -46,8 +50,8 @@ class FactLoader:
     def fact_sales_order_item(self) -> DataFrame:
         """One row per line of a known product. It inherits its order's keys, so products filter like sales."""
         orders = self._orders or self._with_order_keys(conformed.accepted_orders(self._extract))
-        lines = conformed.lines_of(self._extract, orders)
-        return FACTS["fact_sales_order_item"].conform(self._with_key(lines, "product", "sales_order_item", True))
+        lines = self._with_key(conformed.lines_of(self._extract, orders), "product", "sales_order_item", required=True)
+        return FACTS["fact_sales_order_item"].conform(lines)
 
     def fact_payment(self) -> DataFrame:
         """One row per payment of a loaded order."""

@@ -7,8 +7,8 @@ SELECT order_id, strftime(order_date, '%Y%m%d')::INT AS order_date_key, ifnull(c
        tax_amount, shipping_fee, total_amount, sales_amount, is_sale::INT AS sale_count, sales_net_amount,
        if(is_sale, sales_amount, NULL) AS ticket_amount, if(is_sale, sales_net_amount, NULL) AS ticket_net_amount
 FROM located_orders
-JOIN (SELECT order_id, list(quantity) AS quantities, list(discount_amount) AS discounts FROM distinct_lines GROUP BY ALL)
-    USING (order_id)
+JOIN (SELECT order_id, list(quantity) AS quantities, list(discount_amount) AS discounts
+      FROM distinct_lines GROUP BY ALL) USING (order_id)
 LEFT JOIN dim_customer USING (customer_id)
 LEFT JOIN dim_store USING (store_id)
 LEFT JOIN (SELECT * FROM dim_province WHERE province_key > 0) USING (province_id)

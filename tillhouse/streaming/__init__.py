@@ -1,5 +1,5 @@
 """Tables that stay current while source files arrive.
 
 A repeated row counts once however far apart its copies arrive, and no row is dropped for being late. That rules
-out watermarks: the state grows with the rows seen, so it is kept on disk, and it holds ids and sums, never rows.
+out watermarks: the state grows with the rows seen, so it is kept narrow and on disk.
 """

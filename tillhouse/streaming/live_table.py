@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.extract import Extract, read_extract, read_source, stream_source
+from tillhouse.sources.extract import Extract, read_extract, stream_extract
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import materialize
 
 # Used unless the session has settings of its own.
 _STATE_ON_DISK = {
@@ -38,10 +37,12 @@ class Layout(NamedTuple):
 class Rollup(NamedTuple):
     """A second aggregation, which a stream without a watermark cannot run itself.
 
-    The stream's rows are stored as ``parts``, and the table's rows that a batch touches are ``combine``d from them.
+    The stream's rows are stored as ``parts``. For each ``period`` that a batch touches, a batch job then
+    ``combine``s all its parts into the table's rows, joining static tables as any other job would.
     """
 
     parts: Layout
+    period: str
     combine: Callable[[DataFrame, Extract], DataFrame]
 
 
@@ -53,7 +54,7 @@ class LiveTable:
     unfinished batch, and one that was already written is skipped, so nothing is lost or doubled.
 
     Args:
-        streamed: The source tables that are read as streams. Any other is static.
+        streamed: The source tables that are read as streams.
         updates: The streaming aggregation, with one row per key.
         present: Turns the stored rows into the published result.
     """
@@ -75,11 +76,6 @@ class LiveTable:
     ) -> StreamingQuery:
         """Look for new files at the interval ``every``, such as ``1 minute``; without it, stop once caught up."""
 
-        def open_table(name: str) -> DataFrame:
-            if name in self.streamed:
-                return stream_source(spark, source_dir, name, files_per_batch)
-            return read_source(spark, source_dir, name)
-
         def write_batch(changed: DataFrame, number: int) -> None:
             session, batch = changed.sparkSession, f"{number:012d}"
             table = self._table(session, output_dir)
@@ -88,11 +84,11 @@ class LiveTable:
                 # Spark commits a batch's state only while its rows are computed.
                 changed.write.format("noop").mode("overwrite").save()
             if self.rollup:
-                touched = materialize(target.written_by(batch).select(*self.layout.key).distinct())
+                touched = target.written_by(batch).select(self.rollup.period).distinct()
                 table.upsert(batch, self.rollup.combine(target.read(touched), read_extract(session, source_dir)))
 
         writer = (
-            self.updates(Extract(spark, open_table))
+            self.updates(stream_extract(spark, source_dir, self.streamed, files_per_batch))
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{output_dir}/checkpoint")

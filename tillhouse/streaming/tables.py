@@ -1,4 +1,9 @@
-"""The live tables."""
+"""The live tables.
+
+Every stream is an aggregation that repeats cannot change. Unlike ``dropDuplicates``, it aggregates before its shuffle,
+so neither a busy customer nor a flood of copies overloads a task. Where rows are only counted, 64 neighbouring ids
+share one row of state.
+"""
 
 from __future__ import annotations
 
@@ -6,38 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import staging
-from tillhouse.codes import CHANNELS, OFFLINE, ONLINE, UNKNOWN_PROVINCE
+from tillhouse.codes import CHANNELS, OFFLINE, ONLINE
 from tillhouse.functions.bitsets import bit_of, members, word_of
 from tillhouse.functions.dates import SECONDS_PER_HOUR, day_of, epoch_seconds, hours
-from tillhouse.functions.numbers import maxima, mean, or_zero, sum_where, total_money
+from tillhouse.functions.numbers import maxima, or_zero, ratio, sum_where, total_money
 from tillhouse.functions.values import holds, named
 from tillhouse.operators.frames import as_rows, union_all
-from tillhouse.operators.skew import stream_lookup
+from tillhouse.operators.repeats import once
 from tillhouse.sources.extract import Extract
 from tillhouse.streaming.live_table import Layout, LiveTable, Rollup
 
 NPS_WINDOW_WEEKS = 4
 
 
-def daily_sales(extract: Extract) -> DataFrame:
-    """Orders and sales by day, channel and destination province. Lines and payments are not waited for."""
-    orders = (
-        extract["sales_order"]
-        .where(F.col("channel_id").isin(ONLINE, OFFLINE))
-        .select(
-            "order_id",
-            "channel_id",
-            "shipping_address_id",
-            "total_amount",
-            "tax_amount",
-            *named(order_day=day_of("order_date"), is_sale=staging.is_sale(extract.settings)),
-        )
-        .dropDuplicates(["order_id"])
-    )
-    located = stream_lookup(orders, staging.shipping_provinces(extract), "shipping_address_id")
+def orders_seen(extract: Extract) -> DataFrame:
+    """Each order of a listed channel, once."""
+    listed = extract["sales_order"].where(F.col("channel_id").isin(ONLINE, OFFLINE))
+    derived = named(order_day=day_of("order_date"), is_sale=staging.is_sale(extract.settings))
+    return once(listed.select("order_id", "channel_id", "shipping_address_id", "total_amount", "tax_amount", *derived))
+
+
+def daily_sales(orders: DataFrame, extract: Extract) -> DataFrame:
+    """From ``orders_seen``: orders and sales by day, channel and destination. Lines and payments are not needed."""
     return (
-        stream_lookup(located, extract["province"].select("province_id", "name"), "province_id")
-        .groupBy("order_day", _channel(), F.coalesce("name", F.lit(UNKNOWN_PROVINCE)).alias("province"))
+        staging.with_destination(extract, orders, like=orders)
+        .groupBy("order_day", _channel(), "province")
         .agg(
             *named(
                 orders_total=F.count("*"),
@@ -49,12 +47,8 @@ def daily_sales(extract: Extract) -> DataFrame:
     )
 
 
-def ids_seen_by_day(extract: Extract) -> DataFrame:
-    """The session ids and customer ids of each day on which sessions start, as words of bits.
-
-    Unlike ``dropDuplicates``, this aggregates before its shuffle, so a busy customer overloads no task,
-    and 64 neighbouring ids share one row of state.
-    """
+def visits_seen(extract: Extract) -> DataFrame:
+    """The session ids and customer ids of each day on which sessions start, as words of bits."""
     is_logged_in = F.isnotnull("customer_id")
     ids = as_rows(
         [
@@ -72,7 +66,7 @@ def ids_seen_by_day(extract: Extract) -> DataFrame:
 
 
 def daily_active_users(words: DataFrame, extract: Extract) -> DataFrame:
-    """From ``ids_seen_by_day``: each day's sessions, logged-in sessions and exact number of known customers."""
+    """From ``visits_seen``: each day's sessions, logged-in sessions and exact number of known customers."""
     accounts = extract["customer_account"].groupBy(word_of("customer_id").alias("word")).agg(
         *named(of_customers=F.lit(True), known=F.bit_or(bit_of("customer_id")))
     )
@@ -88,22 +82,25 @@ def daily_active_users(words: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
-def rolling_nps(extract: Extract) -> DataFrame:
-    """Each channel's responses and NPS in windows of four weeks, one starting every Monday."""
-    responses = (
+def responses_seen(extract: Extract) -> DataFrame:
+    """The response ids by channel and NPS points in windows of four weeks, one starting every Monday."""
+    day = day_of("responded_at")
+    mondays = [F.date_sub(day, F.weekday(day) + weeks * 7) for weeks in range(NPS_WINDOW_WEEKS)]
+    return (
         extract["nps_response"]
         .where(F.col("channel_id").isin(ONLINE, OFFLINE))
-        .select("nps_id", "channel_id", "score", day_of("responded_at").alias("day"))
-        .dropDuplicates(["nps_id"])
-    )
-    mondays = [F.date_sub("day", F.weekday("day") + weeks * 7) for weeks in range(NPS_WINDOW_WEEKS)]
-    return (
-        responses.withColumn("window_start", F.explode(F.array(*mondays)))
-        .groupBy("window_start", _channel())
-        .agg(*named(responses=F.count("*"), nps=mean(staging.nps_points(), 1)))
+        .withColumn("window_start", F.explode(F.array(*mondays)))
+        .groupBy("window_start", "channel_id", *named(points=staging.nps_points(), word=word_of("nps_id")))
+        .agg(F.bit_or(bit_of("nps_id")).alias("seen"))
     )
 
 
+def rolling_nps(words: DataFrame) -> DataFrame:
+    """From ``responses_seen``: each window's responses and NPS per channel."""
+    responses, points = members("seen"), F.sum(F.col("points") * F.bit_count("seen"))
+    return words.groupBy("window_start", _channel()).agg(*named(responses=responses, nps=ratio(points, responses, 1)))
+
+
 def payment_deadlines(extract: Extract) -> DataFrame:
     """Every order with its payment ``deadline``, and whether a payment between the order and then has been seen.
 
@@ -146,7 +143,16 @@ def _sales(amount: Column) -> Column:
 
 DAILY_SALES = LiveTable(
     streamed=["sales_order"],
-    updates=daily_sales,
+    updates=orders_seen,
+    rollup=Rollup(
+        parts=Layout(
+            ["order_day", "order_id"],
+            """order_id BIGINT, order_day DATE, channel_id INT, shipping_address_id BIGINT, is_sale BOOLEAN,
+               total_amount DECIMAL(12,2), tax_amount DECIMAL(12,2)""",
+        ),
+        period="order_day",
+        combine=daily_sales,
+    ),
     layout=Layout(
         ["order_day", "channel", "province"],
         """order_day DATE, channel STRING, province STRING, orders_total BIGINT, sale_orders BIGINT,
@@ -156,12 +162,13 @@ DAILY_SALES = LiveTable(
 
 DAILY_ACTIVE_USERS = LiveTable(
     streamed=["web_session"],
-    updates=ids_seen_by_day,
+    updates=visits_seen,
     rollup=Rollup(
         parts=Layout(
             ["session_day", "of_customers", "word"],
             "session_day DATE, of_customers BOOLEAN, word BIGINT, seen BIGINT, logged_in BIGINT",
         ),
+        period="session_day",
         combine=daily_active_users,
     ),
     layout=Layout(["session_day"], "session_day DATE, sessions BIGINT, logged_sessions BIGINT, active_users BIGINT"),
@@ -169,7 +176,15 @@ DAILY_ACTIVE_USERS = LiveTable(
 
 ROLLING_NPS = LiveTable(
     streamed=["nps_response"],
-    updates=rolling_nps,
+    updates=responses_seen,
+    rollup=Rollup(
+        parts=Layout(
+            ["window_start", "channel_id", "points", "word"],
+            "window_start DATE, channel_id INT, points INT, word BIGINT, seen BIGINT",
+        ),
+        period="window_start",
+        combine=lambda words, _: rolling_nps(words),
+    ),
     layout=Layout(["window_start", "channel"], "window_start DATE, channel STRING, responses BIGINT, nps DOUBLE"),
 )
 
