@@ -16,7 +16,7 @@ from tillhouse.operators.frames import literal_table
 from tillhouse.plans import milestones
 from tillhouse.plans.gate import GATED_TABLES, publish_if_clean
 from tillhouse.plans.raw_layer import load_raw_layer
-from tillhouse.plans.sales_cells import refresh_sales_cells
+from tillhouse.plans.sales_cells import read_sales_cells, refresh_sales_cells
 from tillhouse.sources.csv_files import export_tables
 from tillhouse.sources.extract import read_extract, undeclared_tables
 from tillhouse.sources.schemas import SchemaMismatch
@@ -116,7 +116,7 @@ def test_milestones_survive_a_stop_and_a_replay(spark, tmp_path, monkeypatch):
         ("2024-Q3", 1, "delivered_at", "2024-07-01 00:00:00"),
         ("2024-Q3", 2, "ordered_at", "2024-07-01 00:00:00"),
     ]
-    feed = literal_table(spark, events, "batch string, order_id bigint, milestone string, happened_at timestamp_ntz")
+    feed = literal_table(spark, events, milestones.FEED_COLUMNS)
     merge_batch, attempts = milestones.merge_batch, []
 
     def stop_once(table, batch, rows):
@@ -163,3 +163,27 @@ def test_sales_cells_are_rewritten_only_in_months_that_changed(spark, source, tm
     assert refresh(2, january, refunded, april) == after
     assert [change for *_, change in refresh(3, january, refunded, april)] == ["unchanged"] * 3
     assert files() == second
+
+
+def test_a_narrow_refresh_looks_only_at_months_with_new_or_reversed_orders(spark, source, tmp_path):
+    january, february, june = (order(month, order_date=date(2024, month, 1)) for month in (1, 2, 6))
+    assert cli.main(["cells", source(**loadable(january, february)), str(tmp_path)], spark) == 0
+
+    payments = [payment(1), payment(2, refunded_at="2024-06-01"), payment(6)]
+    later = source(**loadable(january | {"total_amount": 7}, february | {"status": "REFUNDED"}, june, payment=payments))
+
+    def sales_after(*options):
+        assert cli.main(["cells", later, str(tmp_path), *options], spark) == 0
+        return dict(read_sales_cells(spark, str(tmp_path), date.max).select("period", "sales_amount").collect())
+
+    assert sales_after("--changed-since", "2030-01-01") == {"2024-01": 131, "2024-02": 131}
+    assert sales_after("--changed-since", "2024-06-01") == {"2024-01": 131, "2024-02": 0, "2024-06": 131}
+    assert sales_after() == {"2024-01": 7, "2024-02": 0, "2024-06": 131}
+
+
+def test_milestones_command_merges_a_stored_feed(spark, tmp_path):
+    feed = literal_table(spark, [("2024-03-04", 7, "paid_at", "2024-03-04 12:00:00")], milestones.FEED_COLUMNS)
+    feed.write.parquet(str(tmp_path / "feed"))
+    assert cli.main(["milestones", str(tmp_path / "feed"), str(tmp_path)], spark) == 0
+    merged = milestones.milestone_table(spark, str(tmp_path)).read()
+    assert rows_of(merged.select("paid_at", "updated_batch")) == [(datetime(2024, 3, 4, 12), "2024-03-04")]

@@ -55,6 +55,18 @@ def test_lookup_spreads_hot_keys_over_all_partitions(static_spark):
     assert largest_partition_share(lookup(rows, table, "key")) < 0.2
 
 
+def test_a_flood_of_copies_is_split_even_when_the_table_is_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    copies = session.range(0, 300_000, numPartitions=8).select(F.least("id", F.lit(50)).alias("id"))
+    table = session.range(100).groupBy(F.col("id").alias("key")).count()
+    joined = lookup(copies.withColumn("key", F.col("id")), table, "key").agg(F.sum("count"))
+    assert joined.collect() == [(300_000,)]
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark_at_scale, how):
     rows = lopsided_rows(spark_at_scale, 900)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -45,19 +48,21 @@ def test_nothing_is_lost_or_doubled_by_late_files_and_stops(spark, tmp_path, mon
     assert_matches_sql(result, catalog.sql_definition(f"stream_{name}"), folder)
 
 
-def test_a_payment_that_arrives_late_clears_its_order(spark, tmp_path):
+def test_a_payment_clears_its_order_however_late_and_old_its_file(spark, tmp_path):
     early_bird = payment(3, paid_at="2024-03-04 12:00:00")
     folder, output = write_extract(tmp_path / "source", payment=[early_bird]), str(tmp_path / "output")
 
-    def unpaid_after(table, *rows):
+    def unpaid_after(table, *rows, days_old=0):
         write_rows(tmp_path / "source" / f"{table}.parquet", table, list(rows))
+        modified = time.time() - days_old * 86_400
+        os.utime(max((tmp_path / "source" / f"{table}.parquet").iterdir()), (modified, modified))
         return sorted(row.order_id for row in stream_unpaid_orders(spark, folder, output).collect())
 
     assert unpaid_after("payment", payment(2, paid_at="2024-03-04 11:59:59")) == []
     assert unpaid_after("sales_order", order(1), order(2), order(3)) == [1, 2]
     just_in_time = payment(1, paid_at="2024-03-07 12:00:00")
     too_late = payment(9, order_id=2, paid_at="2024-03-07 12:00:01")
-    assert unpaid_after("payment", just_in_time, too_late) == [2]
+    assert unpaid_after("payment", just_in_time, too_late, days_old=400) == [2]
 
 
 def test_stream_command_reads_a_csv_file_and_leaves_the_session_as_it_was(spark, tmp_path):

@@ -98,6 +98,9 @@ def test_a_failed_refresh_exports_nothing_and_the_next_leaves_nothing_stale(spar
     folder = shutil.copytree(output_dir, str(tmp_path / "warehouse"))
     before = exported_files(folder)
 
+    assert cli.main(["refresh", str(tmp_path / "nowhere"), folder], spark) == 1
+    assert open_warehouse(spark, folder).manifest.count() == 30
+
     same_id_twice = clean_tables() | {"customer_account": [customer(1), customer(1, first_name="Eva")]}
     assert cli.main(["refresh", source(**same_id_twice), folder], spark) == 1
     assert exported_files(folder) == before

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from tillhouse.dashboard.filters import Filters
 from tillhouse.marts.exports import read_marts
 from tillhouse.plans.console import register_layers
 from tillhouse.plans.gate import publish_if_clean
+from tillhouse.plans.milestones import FEED_COLUMNS, merge_feed
 from tillhouse.plans.raw_layer import load_raw_layer
+from tillhouse.plans.sales_cells import refresh_from_extract
 from tillhouse.plans.warehouse import UnfinishedWarehouse, mart_exports, open_warehouse, refresh_warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import write_csv
@@ -68,6 +71,19 @@ def gate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return verdicts.where("NOT accepted").isEmpty()
 
 
+def cells(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bring the stored monthly sales cells up to date, and show those that changed."""
+    refreshed = refresh_from_extract(read_extract(spark, options.source), options.output, options.changed_since)
+    _show(refreshed.where("change <> 'unchanged'").orderBy("period", "channel", "province"))
+    return True
+
+
+def milestones(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge the new batches of a change feed into the table of order milestones."""
+    _show(merge_feed(spark.read.schema(FEED_COLUMNS).parquet(options.feed), options.output))
+    return True
+
+
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show a dashboard panel for one choice of filters, from a warehouse's exported marts."""
     filters = Filters(options.year, options.month, options.channel, options.province, not options.without_tax)
@@ -121,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     folders = {
         "source": "folder of the source tables",
+        "feed": f"Parquet table with the columns {FEED_COLUMNS}",
         "output": "folder to write to",
         "warehouse": "output folder of a refresh",
     }
@@ -137,6 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(load, "source", "output")
     add(gate, "source", "output")
+    add(milestones, "feed", "output")
+    add(cells, "source", "output").add_argument(
+        "--changed-since", type=date.fromisoformat, metavar="DAY", help="look only at months that changed since then"
+    )
     add(audit, "source").add_argument("--findings", metavar="FOLDER", help="keep every violation here")
 
     served = add(dashboard, "warehouse")

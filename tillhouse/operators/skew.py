@@ -74,7 +74,8 @@ def lookup(
 
     A small table is left for Spark to broadcast. Otherwise the rows of each hot key are salted by a hash of their
     first column, which should be their id, and only those keys' table rows are copied for each salt. The salt is the
-    same when a task is run again. Without hot keys this is a plain join, which can reuse an existing partitioning.
+    same when a task is run again. Copies of one row share a salt, but the salted join has the shape that adaptive
+    execution can split further. Without hot keys this is a plain join, which can reuse an existing partitioning.
 
     Args:
         on: The join columns. Hot keys are sought in the first.

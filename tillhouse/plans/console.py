@@ -51,4 +51,4 @@ def register_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     star = warehouse.star if warehouse else lazy_star(extract)
     marts = warehouse.marts if warehouse else lazy_marts(SourceModel(extract))
     tables = ChainMap(extract, star, marts, undeclared_tables(spark, source_dir))
-    return register_views(run_together(spark, tables.__getitem__, tables))
+    return register_views(run_together(spark, lambda name: tables[name], tables))

@@ -12,6 +12,7 @@ from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.storage import scratch_folder
 
 MILESTONES = ("ordered_at", "paid_at", "shipped_at", "delivered_at")
+FEED_COLUMNS = "batch STRING, order_id BIGINT, milestone STRING, happened_at TIMESTAMP_NTZ"
 
 ORDER_MILESTONES = TableSpec(
     "order_milestones",
@@ -20,19 +21,19 @@ ORDER_MILESTONES = TableSpec(
 )
 
 
-def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ORDER_MILESTONES.schema, ["order_id"])
+def milestone_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/{ORDER_MILESTONES.name}", ORDER_MILESTONES.schema, ["order_id"])
 
 
-def merge_feed(feed: DataFrame, path: str) -> DataFrame:
-    """Merge a change feed into the table at ``path``, batch by batch in ascending order, and return the table.
+def merge_feed(feed: DataFrame, output_dir: str) -> DataFrame:
+    """Merge a change feed into the stored table, batch by batch in ascending order, and return the table.
 
-    The feed has the columns ``batch``, ``order_id``, ``milestone`` (one of ``MILESTONES``) and ``happened_at``.
+    The feed has the ``FEED_COLUMNS``, and each ``milestone`` is one of the ``MILESTONES``.
     Batches that the table already holds are skipped, so a restart goes on with the first unfinished one.
     The feed is read once and laid out by batch, so that each merge reads only its own events.
     """
     spark = feed.sparkSession
-    table = milestone_table(spark, path)
+    table = milestone_table(spark, output_dir)
     last_batch = table.last_batch()
     pending = feed if last_batch is None else feed.where(F.col("batch") > last_batch)
 
@@ -52,9 +53,11 @@ def merge_batch(table: KeyedTable, batch: str, events: DataFrame) -> None:
     arrived = events.groupBy("order_id").agg(
         *(F.min(F.when(F.col("milestone") == name, F.col("happened_at"))).alias(f"new_{name}") for name in MILESTONES)
     )
+    # Where ids rise with time, this bound keeps the scan away from the orders that were settled long ago.
+    stored = table.read().where(F.col("order_id") >= events.agg(F.min("order_id")).scalar())
     merged = {name: F.least(name, f"new_{name}") for name in MILESTONES}
     changes = (
-        arrived.join(table.read(), "order_id", "left")
+        arrived.join(stored, "order_id", "left")
         .where(any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items()))
         .select(
             "order_id",

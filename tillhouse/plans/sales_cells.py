@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label, month_of
+from tillhouse.functions.dates import month_key, month_label, month_of, wall_clock
 from tillhouse.functions.numbers import or_zero, sum_where
 from tillhouse.functions.values import any_of, named
 from tillhouse.marts.cells import channel_code
 from tillhouse.operators.frames import literal_table, side_by_side
+from tillhouse.operators.skew import lookup
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.sources.storage import exists, materialize
+from tillhouse.sources.storage import exists, materialize, read_table, table_path
+from tillhouse.star.model import SourceModel
 
 _CELL = ("period", "channel", "province")
 _MEASURES = ("orders_total", "sale_orders", "sales_amount")
@@ -25,24 +29,50 @@ SALES_CELLS = TableSpec(
 )
 
 
-def refresh_sales_cells(orders: DataFrame, path: str, as_of: date) -> DataFrame:
-    """Bring the table at ``path``, which is partitioned by month, up to date with an extract, and return it.
+def refresh_from_extract(extract: Extract, output_dir: str, changed_since: date | None = None) -> DataFrame:
+    """Refresh the cells from an extract: all months, or only those with orders that have ``changed_since`` a day.
 
-    A refund changes a month that was closed long ago, and the sources do not mark what changed. So all cells are
-    computed in one pass and compared with the stored ones, and only months that differ are replaced, each as a whole.
-    Running a refresh again, also after a stop, writes only what is still missing.
+    The narrow refresh cannot see a row that arrives long after its own date, so run a full one from time to time.
+    """
+    model = SourceModel(extract)
+    months = None if changed_since is None else changed_months(extract, changed_since)
+    orders = model.with_province(model.orders())
+    return refresh_sales_cells(orders, output_dir, extract.settings.snapshot.date(), months)
+
+
+def changed_months(extract: Extract, since: date) -> list[int]:
+    """The months (yyyyMM) of the orders that were placed, cancelled or refunded on or after a day."""
+    orders, start = extract["sales_order"], wall_clock(since)
+    reversals = extract["payment"].where((F.col("cancelled_at") >= start) | (F.col("refunded_at") >= start))
+    reversed_orders = lookup(orders, reversals.select("order_id").distinct(), "order_id", "left_semi")
+    changed = orders.where(F.col("order_date") >= start).unionByName(reversed_orders)
+    return sorted(month for (month,) in changed.select(month_key("order_date")).distinct().collect())
+
+
+def refresh_sales_cells(
+    orders: DataFrame, output_dir: str, as_of: date, months: Sequence[int] | None = None
+) -> DataFrame:
+    """Bring the stored cells, which are partitioned by month, up to date, and return them all.
+
+    The cells are computed afresh and compared with the stored ones, and only months that differ are replaced,
+    each as a whole. Running a refresh again, also after a stop, writes only what is still missing.
 
     Args:
-        orders: All loaded orders, with their ``province``, as a ``Model`` gives them.
+        orders: The loaded orders with their ``province``, as a ``Model`` gives them.
         as_of: The day of the extract. ``change`` and ``previous_sales_amount`` describe what its refresh did.
+        months: The only months to look at, if the others are known not to have changed.
     """
     spark = orders.sparkSession
-    stored = _stored_cells(spark, path).select(*_CELL, *(F.col(name).alias(f"previous_{name}") for name in _MEASURES))
+    stored = _stored_cells(spark, output_dir)
+    if months is not None:
+        orders = orders.where(month_of("order_date_key").isin(list(months)))
+        stored = stored.where(F.translate("period", "-", "").cast("int").isin(list(months)))
+    stored = stored.select(*_CELL, *(F.col(name).alias(f"previous_{name}") for name in _MEASURES))
     differs = any_of(F.col(name) != F.col(f"previous_{name}") for name in _MEASURES)
     change = F.when(F.isnull("previous_orders_total"), "inserted").when(differs, "updated").otherwise("unchanged")
 
     # A cell that has lost its last order is written with zeros, so that a month can also be emptied.
-    changed_months = (
+    replacements = (
         side_by_side([monthly_cells(orders), stored], _CELL)
         .withColumns({name: or_zero(name) for name in _MEASURES})
         .withColumns({"change": change, "as_of": F.lit(as_of)})
@@ -50,21 +80,22 @@ def refresh_sales_cells(orders: DataFrame, path: str, as_of: date) -> DataFrame:
         .where("month_changed")
     )
     (
-        materialize(SALES_CELLS.conform(changed_months))
+        materialize(SALES_CELLS.conform(replacements))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "DYNAMIC")
         .partitionBy("period")
-        .parquet(path)
+        .parquet(table_path(output_dir, SALES_CELLS.name))
     )
-    return read_sales_cells(spark, path, as_of)
+    return read_sales_cells(spark, output_dir, as_of)
 
 
-def read_sales_cells(spark: SparkSession, path: str, as_of: date) -> DataFrame:
+def read_sales_cells(spark: SparkSession, output_dir: str, as_of: date) -> DataFrame:
     """The stored cells. Those in months that the refresh of ``as_of`` left alone read as unchanged."""
     rewritten = F.col("as_of") == as_of
     previous = F.when(rewritten, F.col("previous_sales_amount")).otherwise(F.col("sales_amount"))
     change = F.when(rewritten, F.col("change")).otherwise("unchanged")
-    return _stored_cells(spark, path).select(*_CELL, *_MEASURES, *named(previous_sales_amount=previous, change=change))
+    cells = _stored_cells(spark, output_dir)
+    return cells.select(*_CELL, *_MEASURES, *named(previous_sales_amount=previous, change=change))
 
 
 def monthly_cells(orders: DataFrame) -> DataFrame:
@@ -77,7 +108,7 @@ def monthly_cells(orders: DataFrame) -> DataFrame:
     return cells.select(month_label("month").alias("period"), "channel", "province", *_MEASURES)
 
 
-def _stored_cells(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
+def _stored_cells(spark: SparkSession, output_dir: str) -> DataFrame:
+    if not exists(spark, table_path(output_dir, SALES_CELLS.name)):
         return literal_table(spark, [], SALES_CELLS.schema)
-    return spark.read.schema(SALES_CELLS.schema).parquet(path).where(F.col("orders_total") > 0)
+    return read_table(spark, output_dir, SALES_CELLS.name, SALES_CELLS.schema).where(F.col("orders_total") > 0)

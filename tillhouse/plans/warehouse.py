@@ -62,10 +62,12 @@ class Warehouse:
 def refresh_warehouse(extract: Extract, output_dir: str, *, partition_facts: bool = False) -> Warehouse:
     """Rebuild the star and the marts, check them, and export them, replacing what an earlier run left.
 
-    The first error ends the refresh. Exports are written last, so until everything has been built and checked,
-    a dashboard keeps reading those of the previous refresh. ``partition_facts`` lays the facts out by month.
+    The first error ends the refresh, and a missing source does so before the output is touched. Exports are
+    written last, so until everything has been built and checked, a dashboard keeps reading the previous ones.
+    ``partition_facts`` lays the facts out by month.
     """
     spark = extract.spark
+    extract.open_all()
     _write_manifest(spark, output_dir, [])
 
     star = store_star(extract, f"{output_dir}/star", partition_facts)

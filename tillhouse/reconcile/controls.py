@@ -21,6 +21,10 @@ TICKET_TOLERANCE = 0.01
 NPS_TOLERANCE = 0.0001
 
 CONTROLS = ("star_against_sources", "measures_against_formulas", "marts_against_facts")
+CONTROLLED_MARTS = (
+    "mart_sales_kpi", "mart_order_status", "mart_sales_product", "mart_customer_kpi", "mart_session_mix",
+    "mart_nps_kpi", "mart_nps_group", "mart_delivery_kpi", "mart_payment_kpi",
+)
 
 
 def all_controls(extract: Extract, star: Mapping[str, DataFrame], marts: Mapping[str, DataFrame]) -> LazyTables:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.marts.build import lazy_marts
 from tillhouse.reconcile import controls
 from tillhouse.sources.extract import read_extract
+from tillhouse.sources.storage import run_together
 from tillhouse.star.build import lazy_star
 from tillhouse.star.model import source_model
 
@@ -25,4 +26,5 @@ def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven controls that tie the marts' totals to the facts."""
     model = source_model(spark, source_dir).staged()
-    return controls.marts_against_facts(model, lazy_marts(model))
+    marts = lazy_marts(model)
+    return controls.marts_against_facts(model, run_together(spark, lambda name: marts[name], controls.CONTROLLED_MARTS))

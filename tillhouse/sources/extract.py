@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillhouse.config import Settings
@@ -13,7 +14,7 @@ from tillhouse.functions.values import translate
 from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import SOURCES
-from tillhouse.sources.storage import children, exists
+from tillhouse.sources.storage import children, exists, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
@@ -33,6 +34,10 @@ class Extract(LazyTables):
         self.spark = spark
         self.settings = settings or Settings.from_session(spark)
 
+    def open_all(self) -> None:
+        """Open every table now, so that a long job fails at once if one is missing."""
+        run_together(self.spark, lambda name: self[name], self)
+
 
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
     """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files."""
@@ -54,14 +59,11 @@ def stream_extract(
         is_csv = path.endswith(".csv")
         absent = set(spec.omissible) - set(read_header(spark, path)) if is_csv and spec.omissible else set()
         if name in streamed:
-            reader = spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-            # A stream takes a plain path only if it is a folder. Written as a pattern, it may also be a single file.
-            folder, _, file_name = path.rpartition("/")
-            path = f"{folder}/{{{file_name}}}"
+            reader, path = _stream_reader(spark, files_per_batch), _as_pattern(path)
         if not is_csv:
             return reader.schema(spec.schema).parquet(path)
         rows = read_csv(reader, path, StructType([field for field in spec.schema if field.name not in absent]))
-        return spec.conform(rows.withColumns({column: _stand_in(column, settings) for column in absent}))
+        return spec.conform(rows.withColumns({column: _default_value(column, settings) for column in absent}))
 
     return Extract(spark, open_table, settings)
 
@@ -84,7 +86,19 @@ def undeclared_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     }
 
 
-def _stand_in(column: str, settings: Settings) -> Column:
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """By default, a stream would ignore a file that was last modified a week before the newest one."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _as_pattern(path: str) -> str:
+    """A stream takes a plain path only if it is a folder. Written as a pattern, it may also be a single file."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
+def _default_value(column: str, settings: Settings) -> Column:
     """The value of a column that a CSV extract has left out."""
     if column != "shipping_tariff":
         return F.lit(None)

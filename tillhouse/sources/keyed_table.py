@@ -42,15 +42,10 @@ class KeyedTable:
         folders = self._current_folders()
         return _batch_of(folders[0]) if folders else None
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only those that agree with a row of ``matching``, which has key columns."""
+    def read(self) -> DataFrame:
+        """The current rows. A filter on key columns reaches the files."""
         folders = self._current_folders()
         rows = self._scan(folders)
-        if matching is not None:
-            # The lower bound reaches the scan, which can then skip the files of earlier keys.
-            leading = matching.columns[0]
-            rows = rows.where(F.col(leading) >= matching.agg(F.min(leading)).scalar())
-            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = top_per_group(rows, self._key, [F.desc(_BATCH)], 1)
         return rows.select(*self._columns)

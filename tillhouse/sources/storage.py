@@ -59,7 +59,7 @@ def store(rows: DataFrame, folder: str, name: str, partition: Column | None = No
     The files can be laid out in sub-folders by a ``partition`` expression, which does not become a column.
     """
     writer = rows.write if partition is None else rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, name))
+    writer.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(table_path(folder, name))
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 

@@ -37,14 +37,19 @@ class Layout(NamedTuple):
 class Rollup(NamedTuple):
     """A second aggregation, which a stream without a watermark cannot run itself.
 
-    The stream's rows are stored as ``parts``. For each ``period`` that a batch touches, a batch job then
-    ``combine``s all its parts into the table's rows, joining static tables as any other job would.
+    The stream's rows are stored as ``parts``. For each value of their ``day`` column that a batch touches, a batch
+    job then ``combine``s all its parts into the table's rows, joining static tables as any other job would.
     """
 
     parts: Layout
-    period: str
+    day: str
     combine: Callable[[DataFrame, Extract], DataFrame]
 
+    def changed_totals(self, parts: KeyedTable, batch: str, static: Extract) -> DataFrame:
+        """The touched days are listed as constants, so that the scan can skip the files of all others."""
+        days = [f"DATE '{day}'" for (day,) in parts.written_by(batch).select(self.day).distinct().collect()]
+        return self.combine(parts.read().where(f"{self.day} IN ({', '.join(days)})" if days else "false"), static)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -77,15 +82,16 @@ class LiveTable:
         """Look for new files at the interval ``every``, such as ``1 minute``; without it, stop once caught up."""
 
         def write_batch(changed: DataFrame, number: int) -> None:
-            session, batch = changed.sparkSession, f"{number:012d}"
-            table = self._table(session, output_dir)
-            target = self.rollup.parts.at(session, f"{output_dir}/parts") if self.rollup else table
-            if not target.upsert(batch, changed):
+            batch = f"{number:012d}"
+            layout, folder = (self.rollup.parts, "parts") if self.rollup else (self.layout, "table")
+            if not layout.at(changed.sparkSession, f"{output_dir}/{folder}").upsert(batch, changed):
                 # Spark commits a batch's state only while its rows are computed.
                 changed.write.format("noop").mode("overwrite").save()
             if self.rollup:
-                touched = target.written_by(batch).select(self.rollup.period).distinct()
-                table.upsert(batch, self.rollup.combine(target.read(touched), read_extract(session, source_dir)))
+                # The stream's own session has adaptive execution turned off, so this runs in the caller's.
+                parts = layout.at(spark, f"{output_dir}/{folder}")
+                totals = self.rollup.changed_totals(parts, batch, read_extract(spark, source_dir))
+                self._table(spark, output_dir).upsert(batch, totals)
 
         writer = (
             self.updates(stream_extract(spark, source_dir, self.streamed, files_per_batch))

@@ -150,7 +150,7 @@ DAILY_SALES = LiveTable(
             """order_id BIGINT, order_day DATE, channel_id INT, shipping_address_id BIGINT, is_sale BOOLEAN,
                total_amount DECIMAL(12,2), tax_amount DECIMAL(12,2)""",
         ),
-        period="order_day",
+        day="order_day",
         combine=daily_sales,
     ),
     layout=Layout(
@@ -168,7 +168,7 @@ DAILY_ACTIVE_USERS = LiveTable(
             ["session_day", "of_customers", "word"],
             "session_day DATE, of_customers BOOLEAN, word BIGINT, seen BIGINT, logged_in BIGINT",
         ),
-        period="session_day",
+        day="session_day",
         combine=daily_active_users,
     ),
     layout=Layout(["session_day"], "session_day DATE, sessions BIGINT, logged_sessions BIGINT, active_users BIGINT"),
@@ -182,7 +182,7 @@ ROLLING_NPS = LiveTable(
             ["window_start", "channel_id", "points", "word"],
             "window_start DATE, channel_id INT, points INT, word BIGINT, seen BIGINT",
         ),
-        period="window_start",
+        day="window_start",
         combine=lambda words, _: rolling_nps(words),
     ),
     layout=Layout(["window_start", "channel"], "window_start DATE, channel STRING, responses BIGINT, nps DOUBLE"),
