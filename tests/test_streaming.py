@@ -16,16 +16,18 @@ from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming.queries import stream_unpaid_orders
 from tillhouse.streaming.tables import LIVE_TABLES
 
+ARRIVING = ("sales_order", "payment", "web_session", "nps_response")
+
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_nothing_is_lost_or_doubled_by_late_files_and_stops(spark, tmp_path, monkeypatch, name):
     table, rows = LIVE_TABLES[name], messy_tables(seed=2)
-    static = {source: part for source, part in rows.items() if source not in table.streamed}
+    static = {source: part for source, part in rows.items() if source not in ARRIVING}
     folder, output = write_extract(tmp_path / "source", **static), str(tmp_path / "output")
     upsert = KeyedTable.upsert
 
     def arrive(third):
-        for source in table.streamed:
+        for source in ARRIVING:
             write_rows(tmp_path / "source" / f"{source}.parquet", source, rows[source][third::3])
 
     def stop_before_writing(*_):

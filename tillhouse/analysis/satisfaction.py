@@ -56,7 +56,7 @@ def score_delay_regression(extract: Extract) -> DataFrame:
     rated = rated_deliveries(extract).where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
     score, days = F.col("score").cast("double"), F.col("days_to_door")
 
-    # A computed variance of equal values need not be exactly 0, so variation is judged by the extremes.
+    # A computed variance of equal values need not be exactly 0, so the extremes tell whether values vary.
     days_vary, scores_vary = F.min(days) < F.max(days), F.min(score) < F.max(score)
     fit = named(
         responses=F.count("*"),

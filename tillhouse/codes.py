@@ -88,8 +88,9 @@ class CodeList:
 
 # The sources name a channel by its key.
 ONLINE, OFFLINE = 1, 2
-CHANNELS = CodeList({"ONLINE": "Tienda online", "OFFLINE": "Tiendas físicas"})
 
+# The codes of each dimension with their published labels, in the order of their keys.
+CHANNELS = CodeList({"ONLINE": "Tienda online", "OFFLINE": "Tiendas físicas"})
 ORDER_STATUSES = CodeList(
     {
         "CREATED": "Creado, sin pagar",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ _HOT_SHARE_OF_PARTITION = 0.5
 _PIECES_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_PARTITION = 500
 
+# A job joins the same source on the same column many times, but needs to sample it only once.
+_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[object, int]]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -43,16 +47,10 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     The shares come from a sample of the one column. They steer where rows go and never which rows there are.
     By their definition, there are at most about two hot keys per shuffle partition.
     """
-    if is_small(rows):
-        return {}
-    partitions = shuffle_partitions(rows.sparkSession)
-    total = rows.count()
-    if total == 0:
-        return {}
-    per_partition = min(total / partitions, _SAMPLED_ROWS_PER_PARTITION)
-    sample = rows.select(key).sample(min(1.0, per_partition * partitions / total), seed=0)
-    heavy = sample.groupBy(key).count().where(F.col("count") > max(1, per_partition * _HOT_SHARE_OF_PARTITION))
-    return {value: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for value, count in heavy.collect()}
+    sampled = _sampled.setdefault(rows, {})
+    if key not in sampled:
+        sampled[key] = {} if is_small(rows) else _sample_hot_keys(rows, key)
+    return sampled[key]
 
 
 def with_pieces(rows: DataFrame, key: str, hot: dict[object, int]) -> DataFrame:
@@ -101,3 +99,14 @@ def lookup(
         table = with_pieces(table, keys[0], hot).withColumn(_SALT, every_salt).drop(PIECES)
         keys.append(_SALT)
     return rows.join(table, keys, how).select(*result)
+
+
+def _sample_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    partitions = shuffle_partitions(rows.sparkSession)
+    total = rows.count()
+    if total == 0:
+        return {}
+    per_partition = min(total / partitions, _SAMPLED_ROWS_PER_PARTITION)
+    sample = rows.select(key).sample(min(1.0, per_partition * partitions / total), seed=0)
+    heavy = sample.groupBy(key).count().where(F.col("count") > max(1, per_partition * _HOT_SHARE_OF_PARTITION))
+    return {value: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for value, count in heavy.collect()}

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from tillhouse.config import Settings
 from tillhouse.functions.values import translate
 from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
 from tillhouse.sources.lazy_tables import LazyTables
-from tillhouse.sources.schemas import SOURCES
+from tillhouse.sources.schemas import SOURCES, TableSpec
 from tillhouse.sources.storage import children, exists, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
@@ -41,29 +41,21 @@ class Extract(LazyTables):
 
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
     """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files."""
-    return stream_extract(spark, source_dir, streamed=(), settings=settings)
+    settings = settings or Settings.from_session(spark)
 
+    def open_table(name: str) -> DataFrame:
+        return _load(spark, spark.read, source_path(spark, source_dir, name), SOURCES[name], settings)
 
-def stream_extract(
-    spark: SparkSession,
-    source_dir: str,
-    streamed: Sequence[str],
-    files_per_batch: int | None = None,
-    settings: Settings | None = None,
-) -> Extract:
-    """Open a source folder, reading the ``streamed`` tables as streams of the files that they have and will get."""
-    settings = settings or Settings.from_session(spark)
+    return Extract(spark, open_table, settings)
+
+
+def stream_extract(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> Extract:
+    """Open a source folder with each table as a stream of the files that it has and will get."""
+    settings = Settings.from_session(spark)
 
     def open_table(name: str) -> DataFrame:
-        spec, path, reader = SOURCES[name], source_path(spark, source_dir, name), spark.read
-        is_csv = path.endswith(".csv")
-        absent = set(spec.omissible) - set(read_header(spark, path)) if is_csv and spec.omissible else set()
-        if name in streamed:
-            reader, path = _stream_reader(spark, files_per_batch), _as_pattern(path)
-        if not is_csv:
-            return reader.schema(spec.schema).parquet(path)
-        rows = read_csv(reader, path, StructType([field for field in spec.schema if field.name not in absent]))
-        return spec.conform(rows.withColumns({column: _default_value(column, settings) for column in absent}))
+        pattern = _as_pattern(source_path(spark, source_dir, name))
+        return _load(spark, _stream_reader(spark, files_per_batch), pattern, SOURCES[name], settings)
 
     return Extract(spark, open_table, settings)
 
@@ -86,6 +78,16 @@ def undeclared_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     }
 
 
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec, settings: Settings
+) -> DataFrame:
+    if not path.endswith(".csv"):
+        return reader.schema(spec.schema).parquet(path)
+    absent = set(spec.omissible) - set(read_header(spark, path)) if spec.omissible else set()
+    rows = read_csv(reader, path, StructType([field for field in spec.schema if field.name not in absent]))
+    return spec.conform(rows.withColumns({column: _default_value(column, settings) for column in absent}))
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """By default, a stream would ignore a file that was last modified a week before the newest one."""
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -94,8 +96,9 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
 
 def _as_pattern(path: str) -> str:
     """A stream takes a plain path only if it is a folder. Written as a pattern, it may also be a single file."""
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/{{{name}}}"
+    folder, _, file_name = path.rpartition("/")
+    table, _, extension = file_name.rpartition(".")
+    return f"{folder}/{{{table}}}.{extension}"
 
 
 def _default_value(column: str, settings: Settings) -> Column:

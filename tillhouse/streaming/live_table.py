@@ -59,12 +59,10 @@ class LiveTable:
     unfinished batch, and one that was already written is skipped, so nothing is lost or doubled.
 
     Args:
-        streamed: The source tables that are read as streams.
-        updates: The streaming aggregation, with one row per key.
+        updates: The aggregation over the streamed sources, with one row per key.
         present: Turns the stored rows into the published result.
     """
 
-    streamed: Sequence[str]
     updates: Callable[[Extract], DataFrame]
     layout: Layout
     rollup: Rollup | None = None
@@ -94,7 +92,7 @@ class LiveTable:
                 self._table(spark, output_dir).upsert(batch, totals)
 
         writer = (
-            self.updates(stream_extract(spark, source_dir, self.streamed, files_per_batch))
+            self.updates(stream_extract(spark, source_dir, files_per_batch))
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{output_dir}/checkpoint")

@@ -142,7 +142,6 @@ def _sales(amount: Column) -> Column:
 
 
 DAILY_SALES = LiveTable(
-    streamed=["sales_order"],
     updates=orders_seen,
     rollup=Rollup(
         parts=Layout(
@@ -161,7 +160,6 @@ DAILY_SALES = LiveTable(
 )
 
 DAILY_ACTIVE_USERS = LiveTable(
-    streamed=["web_session"],
     updates=visits_seen,
     rollup=Rollup(
         parts=Layout(
@@ -175,7 +173,6 @@ DAILY_ACTIVE_USERS = LiveTable(
 )
 
 ROLLING_NPS = LiveTable(
-    streamed=["nps_response"],
     updates=responses_seen,
     rollup=Rollup(
         parts=Layout(
@@ -190,7 +187,6 @@ ROLLING_NPS = LiveTable(
 
 # An order is listed from its arrival until a payment in time arrives. Those past their deadline are overdue.
 UNPAID_ORDERS = LiveTable(
-    streamed=["sales_order", "payment"],
     updates=payment_deadlines,
     layout=Layout(
         ["order_id"],
