@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -29,8 +30,10 @@ from tillhouse.marts.cells import at_total
 from tillhouse.marts.growth import growth
 from tillhouse.plans.queries import order_load_rejects
 from tillhouse.reports import queries as reports
+from tillhouse.reports.experience import top_detractor_comments_over
 from tillhouse.sources.extract import read_extract
 from tillhouse.star import queries as star
+from tillhouse.star.conformed import loaded_orders
 from tillhouse.star.model import SourceModel
 
 
@@ -124,6 +127,14 @@ def test_empty_nps_groups_stay_in_the_mart_but_not_in_the_report(spark, source):
     assert rows_of(star.fact_nps_response(spark, folder).select("nps_id", "has_comment")) == [(1, False), (2, True)]
 
 
+def test_complaints_are_ranked_over_the_chosen_months_together(spark, source):
+    said = [(7, "slow"), (7, "torn"), (7, "torn"), (8, "slow"), (8, "slow"), (8, "Slow"), (9, "torn"), (9, "torn")]
+    rows = [response(n, score=0, comment=text, responded_at=date(2024, at, 1)) for n, (at, text) in enumerate(said)]
+    model = SourceModel(read_extract(spark, source(nps_response=rows)))
+    top = top_detractor_comments_over(model, ["2024-07", "2024-08"], count=2)
+    assert rows_of(top) == [("ONLINE", 1, "slow", 3), ("ONLINE", 2, "torn", 2)]
+
+
 def two_years(source, session_years):
     """Orders of 131 in 2030, and of 131 and 50 in 2031. Those after June are outside the compared months."""
     return source(
@@ -181,3 +192,9 @@ def test_period_list_labels_partial_years(spark, source):
 def test_scans_read_only_the_columns_that_a_query_needs(spark, sample_dir, capsys, query, read):
     query(spark, sample_dir).explain("formatted")
     assert f"ReadSchema: {read}" in capsys.readouterr().out
+
+
+def test_loading_orders_shuffles_each_of_its_three_tables_once_and_broadcasts_none(spark, sample_dir, capsys):
+    loaded_orders(read_extract(spark, sample_dir)).explain()
+    exchanges = re.findall(r"\w*Exchange \w+\([A-Za-z_]+", capsys.readouterr().out)
+    assert exchanges == ["Exchange hashpartitioning(order_id"] * 3

@@ -9,7 +9,7 @@ from tillhouse.audit.rule_set import RuleSet
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import named
 from tillhouse.operators.constraints import Check, violations
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
@@ -39,7 +39,7 @@ def wrong_amounts(extract: Extract) -> DataFrame:
 
     line_sums = once(lines).groupBy("order_id").agg(F.sum("line_total").alias("line_sum"))
     by_order = violations(
-        once(extract["sales_order"]).join(line_sums, "order_id", "left"),
+        zip_on("order_id", once(extract["sales_order"]), line_sums, how="left"),
         Check("order_has_items", F.isnull("line_sum")),
         Check("subtotal", is_off("subtotal", or_zero("line_sum"))),
         Check("tax", is_off("tax_amount", F.round(F.col("subtotal") * settings.tax_rate, 2))),

@@ -11,6 +11,7 @@ from tillhouse.codes import OFFLINE, ONLINE
 from tillhouse.functions.dates import seconds_between
 from tillhouse.functions.values import any_of, holds, is_filled, is_listed
 from tillhouse.operators.constraints import Check, violations
+from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
@@ -44,7 +45,7 @@ def fulfilment_conflicts(extract: Extract) -> DataFrame:
     source = extract["sales_order"]
     shipped = extract["shipment"].select("order_id").distinct().withColumn("has_shipment", F.lit(True))
     at_stores = staging.store_addresses(extract).withColumn("sent_to_store", F.lit(True))
-    orders = staging.with_carry_out(extract, once(source).join(shipped, "order_id", "left"))
+    orders = staging.with_carry_out(extract, zip_on("order_id", once(source), shipped, how="left"))
     orders = staging.with_destination(extract, lookup(orders, at_stores, "shipping_address_id", like=source))
 
     online, carry_out, has_shipment = F.col("channel_id") == ONLINE, F.col("is_carry_out"), holds("has_shipment")
@@ -64,12 +65,9 @@ def fulfilment_conflicts(extract: Extract) -> DataFrame:
 
 def state_conflicts(extract: Extract) -> DataFrame:
     """Orders with the wrong number of payments or shipments, or with statuses that contradict each other."""
-    orders = (
-        once(extract["sales_order"].select("order_id", "status"))
-        .withColumn("order_exists", F.lit(True))
-        .join(staging.first_payments(extract), "order_id", "left")
-        .join(staging.first_shipments(extract), "order_id", "full")
-    )
+    orders = once(extract["sales_order"].select("order_id", "status")).withColumn("order_exists", F.lit(True))
+    orders = zip_on("order_id", orders, staging.first_payments(extract), how="left")
+    orders = zip_on("order_id", orders, staging.first_shipments(extract), how="full")
     is_valid = any_of(
         (F.col("status") == order_status)
         & (F.col("payment_status") == payment_status)

@@ -12,7 +12,7 @@ from tillhouse.config import Settings
 from tillhouse.functions.dates import day_of, days_before, iso_weekday, wall_clock
 from tillhouse.functions.values import holds, named
 from tillhouse.operators.constraints import Check, violations
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.timeline import outside_intervals
@@ -108,9 +108,9 @@ def early_responses(extract: Extract) -> DataFrame:
     eligible_from = F.when(
         F.isnull("shipment_id"), F.date_add(day_of("order_date"), settings.survey_days_after_carry_out)
     ).otherwise(F.date_add(day_of("delivered_at"), settings.survey_days_after_delivery))
+    completed = once(extract["sales_order"].where(F.col("status").isin("FULFILLED", "REFUNDED")))
     first_dates = (
-        once(extract["sales_order"].where(F.col("status").isin("FULFILLED", "REFUNDED")))
-        .join(staging.first_shipments(extract), "order_id", "left")
+        zip_on("order_id", completed, staging.first_shipments(extract), how="left")
         .groupBy("customer_id", "channel_id")
         .agg(F.min(eligible_from).alias("first_eligible_date"))
     )

@@ -11,6 +11,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import total_money
 from tillhouse.functions.values import any_of
 from tillhouse.lifecycle.campaigns import during_promotion
+from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
@@ -34,7 +35,7 @@ def reprice(extract: Extract) -> DataFrame:
             *(F.sum(F.round(gross * rate, 2)).alias(f"discount_{position}") for position, rate in enumerate(rates)),
         )
     )
-    orders = staging.with_carry_out(extract, once(extract["sales_order"]).join(baskets, "order_id"))
+    orders = staging.with_carry_out(extract, zip_on("order_id", once(extract["sales_order"]), baskets))
 
     applies = {
         promotion: (F.col("channel_id") == ONLINE) & during_promotion(day_of("order_date"), promotion)

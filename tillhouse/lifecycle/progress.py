@@ -11,6 +11,7 @@ from tillhouse import staging
 from tillhouse.functions.business_days import BusinessCalendar
 from tillhouse.functions.dates import day_of, days_before, hours, wall_clock
 from tillhouse.functions.values import holds, named
+from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
@@ -114,9 +115,5 @@ def dormant_customers(extract: Extract) -> DataFrame:
 
 def _with_milestones(extract: Extract, orders: DataFrame) -> DataFrame:
     """Each order once, beside its first payment and first shipment."""
-    joined = (
-        once(orders)
-        .join(staging.first_payments(extract), "order_id", "left")
-        .join(staging.first_shipments(extract), "order_id", "left")
-    )
-    return staging.with_carry_out(extract, joined)
+    payments, shipments = staging.first_payments(extract), staging.first_shipments(extract)
+    return staging.with_carry_out(extract, zip_on("order_id", once(orders), payments, shipments, how="left"))

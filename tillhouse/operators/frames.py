@@ -32,6 +32,15 @@ def side_by_side(frames: Iterable[DataFrame], on: Sequence[str] = ()) -> DataFra
     return stacked.groupBy(*on).agg(*maxima(*(name for name in stacked.columns if name not in on)))
 
 
+def zip_on(key: str, first: DataFrame, *others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join tables that have each just been aggregated by ``key``.
+
+    They are already partitioned alike and have no hot key, so they are merged where they lie. A broadcast
+    would save no shuffle, and is ruled out however small the planner takes one of them to be.
+    """
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), key, how), others, first)
+
+
 def as_rows(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:
     """A generator for ``select`` that turns each input row into several, each given as its columns by name."""
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,16 @@ def nps_distribution(model: Model) -> DataFrame:
 
 def top_detractor_comments(model: Model, count: int = 3) -> DataFrame:
     """The comments that detractors repeat most, word for word, in each channel and month."""
-    complaints = (
-        model.responses()
-        .where((F.col("nps_group") == DETRACTOR) & F.col("has_comment"))
-        .groupBy(channel_code(), month_of("date_key"), "comment")
-        .agg(F.count("*").alias("responses"))
-    )
-    top = top_per_group(complaints, ["channel", "month"], [F.desc("responses"), "comment"], count)
+    top = _commonest_complaints(model.responses(), count, "channel", "month")
     return top.select("channel", _year_month(), "position", "comment", "responses")
 
 
+def top_detractor_comments_over(model: Model, months: Sequence[str], count: int = 3) -> DataFrame:
+    """The same for each channel over several months (yyyy-MM) taken together, such as those of an incident."""
+    responses = model.responses().where(month_label(month_of("date_key")).isin(list(months)))
+    return _commonest_complaints(responses, count, "channel").select("channel", "position", "comment", "responses")
+
+
 def delivery_time_by_province(model: Model) -> DataFrame:
     """Delivered shipments, and the mean and exact 90th percentile of their days from order to door, by province."""
     days, shipments = F.col("days_order_to_door"), F.col("count")
@@ -80,6 +82,16 @@ def nps_by_home_province(model: Model) -> DataFrame:
     return scores.join(times, "province", "left")
 
 
+def _commonest_complaints(responses: DataFrame, count: int, *group: str) -> DataFrame:
+    complaints = (
+        responses.where((F.col("nps_group") == DETRACTOR) & F.col("has_comment"))
+        .select(channel_code(), month_of("date_key"), "comment")
+        .groupBy(*group, "comment")
+        .agg(F.count("*").alias("responses"))
+    )
+    return top_per_group(complaints, group, [F.desc("responses"), "comment"], count)
+
+
 def _online_responses(model: Model) -> DataFrame:
     return model.responses().where(F.col("channel_key") == ONLINE)
 

@@ -24,6 +24,7 @@ from tillhouse.codes import (
 from tillhouse.functions.dates import date_key, days_between, hours_between, minutes_between, seconds_between
 from tillhouse.functions.numbers import maxima, or_zero
 from tillhouse.functions.values import holds, named, translate
+from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
@@ -48,12 +49,12 @@ def accepted_orders(extract: Extract) -> DataFrame:
         staging.is_sale(extract.settings).alias("is_sale"),
     )
     payments = _payments_by_order(extract).where(~F.col("several_payments") & F.isnotnull("payment_method_key"))
-    return once(headers).join(payments.drop("several_payments"), "order_id").withColumns(_order_measures())
+    return zip_on("order_id", once(headers), payments.drop("several_payments")).withColumns(_order_measures())
 
 
 def loaded_orders(extract: Extract) -> DataFrame:
     """The orders that the warehouse holds: the accepted ones that have a line."""
-    return accepted_orders(extract).join(_orders_with_lines(extract), "order_id")
+    return zip_on("order_id", accepted_orders(extract), _orders_with_lines(extract))
 
 
 def stored_copy(orders: DataFrame) -> DataFrame:
@@ -72,10 +73,9 @@ def rejected_orders(extract: Extract) -> DataFrame:
         .when(F.col("several_payments"), "several_payments")
         .when(F.isnull("payment_method_key"), "unknown_method")
     )
+    lines = _orders_with_lines(extract).withColumn("has_lines", F.lit(True))
     return (
-        once(extract["sales_order"])
-        .join(_orders_with_lines(extract).withColumn("has_lines", F.lit(True)), "order_id", "left")
-        .join(_payments_by_order(extract), "order_id", "left")
+        zip_on("order_id", once(extract["sales_order"]), lines, _payments_by_order(extract), how="left")
         .select("order_id", reason.alias("reason"), "order_date", "status", "total_amount")
         .where(F.isnotnull("reason"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import staging
 from tillhouse.codes import UNKNOWN_KEY
 from tillhouse.functions.values import named
+from tillhouse.operators.frames import zip_on
 from tillhouse.operators.keys import with_surrogate_key
 from tillhouse.operators.repeats import once
 from tillhouse.sources.extract import Extract
@@ -81,7 +82,7 @@ class FactLoader:
             .groupBy("order_id")
             .agg(*named(item_lines=F.count("*"), units=F.sum("quantity"), discount_amount=F.sum("discount_amount")))
         )
-        return self._with_order_keys(conformed.accepted_orders(self._extract).join(line_totals, "order_id"))
+        return self._with_order_keys(zip_on("order_id", conformed.accepted_orders(self._extract), line_totals))
 
     def _with_order_keys(self, orders: DataFrame) -> DataFrame:
         return self._with_key(self._with_location_keys(orders), "customer", "sales_order")
