@@ -116,10 +116,12 @@ def write_extract(folder: Path, **tables: list[Row]) -> str:
 
 
 def write_rows(table_dir: Path, table: str, rows: list[Row]) -> None:
-    """Add a file to a table's folder."""
+    """Add a file to a table's folder. It gets its name once it is whole, since a stream may be watching."""
     table_dir.mkdir(parents=True, exist_ok=True)
     columns = {name: _column(name, [row[name] for row in rows]) for name in _DEFAULTS[table]}
-    pq.write_table(pa.table(columns), table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+    unfinished = table_dir / "_unfinished"
+    pq.write_table(pa.table(columns), unfinished)
+    unfinished.rename(table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
 
 
 def _column(name: str, values: list[Any]) -> pa.Array:

@@ -17,7 +17,7 @@ from tillhouse.operators.keys import with_dense_key
 from tillhouse.operators.periods import period_cube
 from tillhouse.operators.ranking import most_frequent
 from tillhouse.operators.repeats import count_once, first_per
-from tillhouse.operators.skew import hot_keys, lookup
+from tillhouse.operators.skew import hot_keys, lookup, lookup_ignoring_repeats
 from tillhouse.operators.timeline import latest_containing, max_so_far, outside_intervals
 from tillhouse.sources.storage import materialize
 
@@ -55,16 +55,12 @@ def test_lookup_spreads_hot_keys_over_all_partitions(static_spark):
     assert largest_partition_share(lookup(rows, table, "key")) < 0.2
 
 
-def test_a_flood_of_copies_is_split_even_when_the_table_is_an_aggregate(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    copies = session.range(0, 300_000, numPartitions=8).select(F.least("id", F.lit(50)).alias("id"))
-    table = session.range(100).groupBy(F.col("id").alias("key")).count()
-    joined = lookup(copies.withColumn("key", F.col("id")), table, "key").agg(F.sum("count"))
-    assert joined.collect() == [(300_000,)]
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+def test_a_flood_of_copies_is_removed_before_a_lookup(static_spark):
+    flooded = lopsided_rows(static_spark).withColumn("id", F.coalesce("key", "id"))
+    table = static_spark.range(30_000).toDF("key").withColumn("value", F.lit(1))
+    joined = lookup_ignoring_repeats(flooded, table, "key")
+    assert largest_partition_share(joined) < 0.2
+    assert joined.count() == flooded.distinct().count()
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -136,8 +132,8 @@ def test_side_by_side_is_a_full_outer_join(spark):
     assert rows_of(side_by_side([left, right], ["key"])) == [(1, "a", None), (2, "b", 20), (3, None, 30)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_interval_joins_equal_comparing_every_pair(either_spark, seed):
+@pytest.mark.parametrize(("seed", "flood"), [(1, 0), (2, 0), (3, 500)])
+def test_interval_joins_equal_comparing_every_pair(either_spark, seed, flood):
     chance = random.Random(seed)
 
     def key():
@@ -160,11 +156,10 @@ def test_interval_joins_equal_comparing_every_pair(either_spark, seed):
         ]
         for probe in probes
     }
+    repeated = intervals * 2 + [next(interval for interval in intervals if interval[3] == interval[2])] * flood
     arguments = (
         materialize(either_spark.createDataFrame(probes, "probe int, key int, at timestamp_ntz")),
-        materialize(
-            either_spark.createDataFrame(intervals * 2, "interval int, key int, start timestamp_ntz, end timestamp_ntz")
-        ),
+        materialize(either_spark.createDataFrame(repeated, "id int, key int, start timestamp_ntz, end timestamp_ntz")),
         *("key", "at", "start", "end"),
     )
     assert_same_rows(rows_of(outside_intervals(*arguments)), [probe for probe in probes if not containing[probe]])

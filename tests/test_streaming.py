@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, rows_of
-from tests.extracts import order, payment, write_extract, write_rows
+from tests.extracts import order, payment, session, write_extract, write_rows
 from tests.messy import messy_tables
 from tillhouse import catalog, cli
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.streaming import live_table
 from tillhouse.streaming.queries import stream_unpaid_orders
 from tillhouse.streaming.tables import LIVE_TABLES
 
@@ -25,6 +27,7 @@ def test_nothing_is_lost_or_doubled_by_late_files_and_stops(spark, tmp_path, mon
     static = {source: part for source, part in rows.items() if source not in ARRIVING}
     folder, output = write_extract(tmp_path / "source", **static), str(tmp_path / "output")
     upsert = KeyedTable.upsert
+    monkeypatch.setattr(live_table, "KeyedTable", partial(KeyedTable, snapshot_every=2))
 
     def arrive(third):
         for source in ARRIVING:
@@ -67,6 +70,18 @@ def test_a_payment_clears_its_order_however_late_and_old_its_file(spark, tmp_pat
     assert unpaid_after("payment", just_in_time, too_late, days_old=400) == [2]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    table, folder, output = LIVE_TABLES["daily_active_users"], write_extract(tmp_path), str(tmp_path / "output")
+    running = table.start(spark, folder, output, every="1 second")
+    try:
+        for count in (1, 2):
+            write_rows(tmp_path / "web_session.parquet", "web_session", [session(1), session(count)])
+            running.processAllAvailable()
+            assert table.read(spark, output).first()[1:] == (count, count, 0)
+    finally:
+        running.stop()
+
+
 def test_stream_command_reads_a_csv_file_and_leaves_the_session_as_it_was(spark, tmp_path):
     (tmp_path / "nps_response.csv").write_text(
         "nps_id,customer_id,channel_id,score,comment,responded_at\n1,,1,9,,2024-03-10 23:59:59\n"

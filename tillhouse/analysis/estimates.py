@@ -10,7 +10,7 @@ from tillhouse.codes import ALL_MEMBERS, ALL_PROVINCES, TRAFFIC_SOURCES, UNKNOWN
 from tillhouse.functions.dates import day_of, month_key, seconds_between
 from tillhouse.functions.values import named
 from tillhouse.operators.periods import labelled_cube, period_cube
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 from tillhouse.sources.extract import Extract
 
 # 2**15 registers: at most 32 KB per sketch, and a standard error of about 0.6%.
@@ -28,7 +28,7 @@ def daily_user_sketches(extract: Extract) -> DataFrame:
         {"day": day_of("started_at"), "source_key": TRAFFIC_SOURCES.key("source")}
     )
     return (
-        lookup(visits, accounts, "customer_id", "left_semi")
+        lookup_ignoring_repeats(visits, accounts, "customer_id", "left_semi")
         .groupBy("day", "source_key")
         .agg(F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("users"))
         .select("day", TRAFFIC_SOURCES.code("source_key").alias("source"), "users")

@@ -11,7 +11,7 @@ from tillhouse.functions.values import named
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 from tillhouse.sources.extract import Extract
 
 
@@ -22,7 +22,7 @@ def wrong_amounts(extract: Extract) -> DataFrame:
     def is_off(booked: str, expected: Column) -> Column:
         return F.abs(F.col(booked) - expected) > settings.amount_tolerance
 
-    priced_lines = lookup(lines, extract["product"].select("product_id", "list_price"), "product_id")
+    priced_lines = lookup_ignoring_repeats(lines, extract["product"].select("product_id", "list_price"), "product_id")
     by_line = violations(
         priced_lines,
         Check("line_total", is_off("line_total", F.col("quantity") * F.col("unit_price") - F.col("discount_amount"))),

@@ -13,7 +13,7 @@ from tillhouse.functions.values import any_of, holds, is_filled, is_listed
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, lookup_ignoring_repeats
 from tillhouse.sources.extract import Extract
 
 NO_SHIPMENT = None
@@ -97,7 +97,7 @@ def payment_conflicts(extract: Extract) -> DataFrame:
     )
     slow = seconds_between("order_date", "paid_at") > extract.settings.store_payment_seconds
     return violations(
-        lookup(extract["payment"].withColumn("is_contradictory", contradictory), orders, "order_id"),
+        lookup_ignoring_repeats(extract["payment"].withColumn("is_contradictory", contradictory), orders, "order_id"),
         Check("payment_fields", F.col("is_contradictory")),
         Check("payment_amount", F.col("amount") != F.col("total_amount")),
         Check("method_for_channel", not_accepted),
@@ -117,7 +117,7 @@ def shipment_conflicts(extract: Extract) -> DataFrame:
         "tracking_mismatch": left != is_filled("tracking_number"),
     }
     payments = staging.first_payments(extract).select("order_id", "paid_at")
-    shipments = lookup(extract["shipment"].withColumns(own_flags), payments, "order_id")
+    shipments = lookup_ignoring_repeats(extract["shipment"].withColumns(own_flags), payments, "order_id")
     flags = {
         "status_mismatch": holds("status_mismatch"),
         "tracking_mismatch": holds("tracking_mismatch"),

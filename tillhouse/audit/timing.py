@@ -14,7 +14,7 @@ from tillhouse.functions.values import holds, named
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 from tillhouse.operators.timeline import outside_intervals
 from tillhouse.sources.extract import Extract
 
@@ -66,7 +66,7 @@ def timeline_conflicts(extract: Extract) -> DataFrame:
     is_recent = F.col("at") > days_before(settings.snapshot, settings.inactive_after_days)
     field = F.lit("customer_id")
     by_customer = violations(
-        lookup(activity, accounts, "customer_id", "inner"),
+        lookup_ignoring_repeats(activity, accounts, "customer_id", "inner"),
         Check("order_after_signup", is_order & before_signup, field=field),
         Check("session_after_signup", ~is_order & before_signup, field=field),
         Check(
@@ -78,7 +78,7 @@ def timeline_conflicts(extract: Extract) -> DataFrame:
     )
     addresses = extract["address"].select("address_id", "created_at")
     by_address = violations(
-        lookup(staging.address_uses(extract), addresses, "address_id", "inner"),
+        lookup_ignoring_repeats(staging.address_uses(extract), addresses, "address_id", "inner"),
         Check("address_before_order", F.col("created_at") > F.col("order_date"), field="role"),
     )
     return by_customer.unionByName(by_address).distinct()
@@ -117,7 +117,7 @@ def early_responses(extract: Extract) -> DataFrame:
     responses = extract["nps_response"].where(F.isnotnull("customer_id"))
     too_early = ~holds(F.col("first_eligible_date") <= day_of("responded_at"))
     return violations(
-        lookup(responses, first_dates, ["customer_id", "channel_id"]),
+        lookup_ignoring_repeats(responses, first_dates, ["customer_id", "channel_id"]),
         Check("survey_after_fulfilment", too_early, first_eligible_date="first_eligible_date"),
     ).distinct()
 

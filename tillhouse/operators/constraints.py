@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ColumnOrName, any_of, named, nth
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 
 
 class ForeignKey(NamedTuple):
@@ -65,7 +65,7 @@ def duplicate_values(rows: DataFrame, text_column: str) -> DataFrame:
 def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """``table_name``, ``column_name``, ``row_id`` and ``missing_id`` of each non-null value that its parent lacks.
 
-    All columns that point to the same parent share one join.
+    All columns that point to the same parent share one join. A repeated row may be listed more than once.
     """
 
     def dangling(parent: str) -> DataFrame:
@@ -81,7 +81,7 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
             if key.parent == parent
         )
         ids = tables[parent].select(F.col(tables[parent].columns[0]).cast("bigint").alias("missing_id"))
-        return lookup(pointers.where(F.isnotnull("missing_id")), ids, "missing_id", "left_anti")
+        return lookup_ignoring_repeats(pointers.where(F.isnotnull("missing_id")), ids, "missing_id", "left_anti")
 
     return union_all(map(dangling, dict.fromkeys(key.parent for key in foreign_keys))).select(
         nth([key.table for key in foreign_keys], "position").alias("table_name"),

@@ -72,8 +72,7 @@ def lookup(
 
     A small table is left for Spark to broadcast. Otherwise the rows of each hot key are salted by a hash of their
     first column, which should be their id, and only those keys' table rows are copied for each salt. The salt is the
-    same when a task is run again. Copies of one row share a salt, but the salted join has the shape that adaptive
-    execution can split further. Without hot keys this is a plain join, which can reuse an existing partitioning.
+    same when a task is run again. Without hot keys this is a plain join, which can reuse an existing partitioning.
 
     Args:
         on: The join columns. Hot keys are sought in the first.
@@ -101,6 +100,17 @@ def lookup(
     return rows.join(table, keys, how).select(*result)
 
 
+def lookup_ignoring_repeats(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` for source rows that still have their repeats, when the number of repeats does not matter.
+
+    A few repeats are not worth a shuffle. But copies share a salt, so a flood of them is removed first.
+    """
+    first_key = on if isinstance(on, str) else on[0]
+    needs_salt = not is_small(rows) and not is_small(table) and hot_keys(rows, first_key)
+    is_flooded = needs_salt and hot_keys(rows, rows.columns[0])
+    return lookup(rows.distinct() if is_flooded else rows, table, on, how, like=rows)
+
+
 def _sample_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     partitions = shuffle_partitions(rows.sparkSession)
     total = rows.count()

@@ -15,7 +15,7 @@ from tillhouse.functions.dates import SECONDS_PER_HOUR, epoch_seconds
 from tillhouse.functions.numbers import maxima
 from tillhouse.functions.values import ColumnOrName, holds, named
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import PIECES, hot_keys, is_small, lookup, with_pieces
+from tillhouse.operators.skew import PIECES, hot_keys, is_small, lookup_ignoring_repeats, with_pieces
 from tillhouse.sources.storage import materialize
 
 _IS_PROBE = "_is_probe"
@@ -158,7 +158,7 @@ def _search_blocks(
         .select(*probes.columns, "_level", "_block")
     )
 
-    candidates = lookup(intervals, asked.select(key).distinct(), key, "left_semi")
+    candidates = lookup_ignoring_repeats(intervals, asked.select(key).distinct(), key, "left_semi")
     unpaired = F.array(F.when(first_whole % 2 != 0, first_whole), F.when(beyond % 2 != 0, beyond - 1))
     tiles = (
         at_each_level(candidates, start, end, F.ceil(F.log2(F.col("_until") - F.col("_from"))).cast("int"))

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import or_zero, sum_where
 from tillhouse.functions.values import any_of, named
 from tillhouse.marts.cells import channel_code
 from tillhouse.operators.frames import literal_table, side_by_side
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.storage import exists, materialize, read_table, table_path
@@ -44,7 +44,7 @@ def changed_months(extract: Extract, since: date) -> list[int]:
     """The months (yyyyMM) of the orders that were placed, cancelled or refunded on or after a day."""
     orders, start = extract["sales_order"], wall_clock(since)
     reversals = extract["payment"].where((F.col("cancelled_at") >= start) | (F.col("refunded_at") >= start))
-    reversed_orders = lookup(orders, reversals.select("order_id").distinct(), "order_id", "left_semi")
+    reversed_orders = lookup_ignoring_repeats(orders, reversals.select("order_id").distinct(), "order_id", "left_semi")
     changed = orders.where(F.col("order_date") >= start).unionByName(reversed_orders)
     return sorted(month for (month,) in changed.select(month_key("order_date")).distinct().collect())
 

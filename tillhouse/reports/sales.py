@@ -15,7 +15,7 @@ from tillhouse.marts.sales import monthly_product_sales
 from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.ranking import rank_within, total_within
 from tillhouse.operators.repeats import count_once
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_ignoring_repeats
 from tillhouse.sources.extract import Extract
 from tillhouse.star.model import Model
 
@@ -119,7 +119,8 @@ def growth_drivers(model: Model) -> DataFrame:
 def store_fulfilment_split(extract: Extract) -> DataFrame:
     """Each store's orders, of any status, split into those carried away and those shipped."""
     stores = extract["store"].withColumnRenamed("name", "store_name")
-    orders = lookup(extract["sales_order"].where(F.col("channel_id") == OFFLINE), stores, "store_id", "inner")
+    in_stores = extract["sales_order"].where(F.col("channel_id") == OFFLINE)
+    orders = lookup_ignoring_repeats(in_stores, stores, "store_id", "inner")
     carried = F.col("shipping_address_id") == F.col("address_id")
     kinds = {"orders": F.lit(True), "carried_away": carried, "shipped": ~carried}
     return count_once(orders, ["store_id", "store_name"], kinds).withColumn("shipped_share", share("shipped", "orders"))
