@@ -89,7 +89,7 @@ def test_dense_keys_follow_the_natural_key_without_gaps(spark, ranges):
 def test_dense_keys_are_numbered_in_many_tasks(static_spark):
     cubes = static_spark.range(40_000).select((F.col("id") ** 3).cast("bigint").alias("id"))
     numbered = with_dense_key(cubes, "id", "key")
-    assert largest_partition_share(numbered.where(F.col("key") > 0)) < 0.3
+    assert largest_partition_share(numbered.where(F.col("key") > 0)) < 0.2
 
 
 def test_count_once_is_exact_for_dense_sparse_and_negative_ids(spark):

@@ -30,13 +30,14 @@ def with_dense_key(rows: DataFrame, natural_key: str, name: str, ranges: int | N
 
     cuts = rows.approxQuantile(natural_key, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=natural_key, outputCol=_RANGE).transform(rows)
+    bucketed = Bucketizer(splits=splits, inputCol=natural_key, outputCol=_RANGE).transform(rows)
+    ranged = bucketed.withColumn(_RANGE, F.col(_RANGE).cast("int"))
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(len(splits))), initial=0))
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0))
 
-    rows_before = F.lit(offsets)[F.col(_RANGE).cast("int")].cast("bigint")
+    rows_before = F.lit(offsets)[F.col(_RANGE)].cast("bigint")
     position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(natural_key))
-    return ranged.withColumn(name, rows_before + position).drop(_RANGE)
+    return ranged.repartitionById(ranges, _RANGE).withColumn(name, rows_before + position).drop(_RANGE)
 
 
 def with_unknown_member(dimension: DataFrame, key: str, **values: Any) -> DataFrame:

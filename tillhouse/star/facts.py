@@ -65,8 +65,14 @@ class FactLoader:
         return FACTS["fact_shipment"].conform(conformed.shipments_of(self._extract, orders))
 
     def fact_web_session(self) -> DataFrame:
-        """One row per visit. ``active_customer_key`` is null for strangers, so a distinct count gives active users."""
-        sessions = self._with_key(once(conformed.session_rows(self._extract)), "customer", "web_session")
+        """One row per visit. ``active_customer_key`` is null for strangers, so a distinct count gives active users.
+
+        Most visits are anonymous. They go around the join with the customers, and so are shuffled only once.
+        """
+        rows = conformed.session_rows(self._extract)
+        logged_in = self._with_key(once(rows.where("is_logged_in")), "customer", "web_session")
+        anonymous = once(rows.where("NOT is_logged_in")).withColumn("customer_key", F.lit(UNKNOWN_KEY))
+        sessions = logged_in.unionByName(anonymous)
         active = F.when(F.col("customer_key") != UNKNOWN_KEY, F.col("customer_key"))
         return FACTS["fact_web_session"].conform(sessions.withColumn("active_customer_key", active))
 
