@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.extracts import clean_tables, loadable, order, payment
+from tests.extracts import clean_tables, loadable, order, payment, response
 from tillhouse import cli
 from tillhouse.operators.frames import literal_table
 from tillhouse.plans import milestones
@@ -42,6 +42,19 @@ def test_csv_load_stores_every_row_and_makes_it_available_to_sql(spark, messy_di
     assert_same_rows(rows_of(profile), expected)
 
 
+@pytest.mark.parametrize("last_comment", ['say "hi", twice', 'two "lines"\n"here"', "a lone\rreturn"])
+def test_a_large_csv_file_is_split_unless_a_text_holds_a_line_break(spark, source, tmp_path, last_comment):
+    responses = [*(response(key, comment='a, "b"') for key in range(500)), response(500, comment=last_comment)]
+    given = read_extract(spark, source(nps_response=responses))["nps_response"]
+    export_tables(spark, {"nps_response": given}, str(tmp_path))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    loaded = read_extract(session, str(tmp_path))["nps_response"]
+    assert rows_of(loaded) == rows_of(given)
+    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == (len(last_comment.splitlines()) == 1)
+
+
 def test_a_missing_source_fails_the_load_before_anything_is_written(spark, tmp_path):
     (tmp_path / "province.csv").write_text("province_id,name,code,shipping_tariff\n")
     assert cli.main(["load", str(tmp_path), str(tmp_path / "raw")], spark) == 1

@@ -194,6 +194,14 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, sample_dir, capsy
     assert f"ReadSchema: {read}" in capsys.readouterr().out
 
 
+def test_keys_and_salts_are_the_same_when_lost_shuffle_files_are_made_again(spark_at_scale, messy_dir):
+    fact = star.fact_sales_order_item(spark_at_scale, messy_dir)
+    first = rows_of(fact)
+    runtime = spark_at_scale._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert rows_of(fact) == first
+
+
 def test_loading_orders_shuffles_each_of_its_three_tables_once_and_broadcasts_none(spark, sample_dir, capsys):
     loaded_orders(read_extract(spark, sample_dir)).explain()
     exchanges = re.findall(r"\w*Exchange \w+\([A-Za-z_]+", capsys.readouterr().out)

@@ -169,7 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     served.add_argument("--without-tax", action="store_true")
 
     ready_made = add(query, "source")
-    ready_made.add_argument("name", choices=catalog.queries(), metavar="name", help=", ".join(catalog.queries()))
+    ready_made.add_argument("name", choices=catalog.queries(), metavar="name", help="one of the queries below")
+    ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in catalog.queries().items())
     own = add(sql, "source")
     own.add_argument("statement")
     own.add_argument("--warehouse", metavar="FOLDER", help="read the stored star and marts instead of computing")

@@ -45,8 +45,7 @@ def read_csv(
     Args:
         reader: ``spark.read`` or ``spark.readStream``.
         keep_empty_text: Read ``""`` as an empty text instead of null.
-        line_breaks: Whether texts may hold line breaks. Such a file cannot be split and is read by one task,
-            so a large table should either arrive as many files or be read without this.
+        line_breaks: Whether texts may hold line breaks. Such a file cannot be split and is read by one task.
     """
     parsers = {field.name: parse for field in schema if (parse := _PARSERS.get(type(field.dataType)))}
     as_read = StructType([StructField(item.name, StringType()) if item.name in parsers else item for item in schema])
@@ -60,6 +59,15 @@ def read_csv(
     return rows.withColumns({name: parse(schema[name]) for name, parse in parsers.items()})
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any text runs over several lines, the first of which then has an odd number of quotes.
+
+    This pass splits files freely and stops at the first such line.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.config import Settings
 from tillhouse.functions.values import translate
-from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
+from tillhouse.sources.csv_files import explore_csv, holds_line_breaks, read_csv, read_header
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import SOURCES, TableSpec
-from tillhouse.sources.storage import children, exists, run_together
+from tillhouse.sources.storage import children, exists, has_large_files, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
@@ -84,7 +84,11 @@ def _load(
     if not path.endswith(".csv"):
         return reader.schema(spec.schema).parquet(path)
     absent = set(spec.omissible) - set(read_header(spark, path)) if spec.omissible else set()
-    rows = read_csv(reader, path, StructType([field for field in spec.schema if field.name not in absent]))
+    present = StructType([field for field in spec.schema if field.name not in absent])
+
+    # Large files are worth a look at whether they can be split. A stream cannot look at the files still to come.
+    split = isinstance(reader, DataFrameReader) and has_large_files(spark, path) and not holds_line_breaks(spark, path)
+    rows = read_csv(reader, path, present, line_breaks=not split)
     return spec.conform(rows.withColumns({column: _default_value(column, settings) for column in absent}))
 
 

@@ -40,6 +40,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether the average file at a path is more than Spark would give to one task."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return content.getLength() > limit * content.getFileCount()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. That folder alone is removed when the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{purpose}-{uuid.uuid4().hex}"
