@@ -28,10 +28,12 @@ from tillhouse.config import Settings
 from tillhouse.marts import queries as marts
 from tillhouse.marts.cells import at_total
 from tillhouse.marts.growth import growth
+from tillhouse.operators.skew import hot_keys
 from tillhouse.plans.queries import order_load_rejects
 from tillhouse.reports import queries as reports
 from tillhouse.reports.experience import top_detractor_comments_over
 from tillhouse.sources.extract import read_extract
+from tillhouse.staging import order_traffic
 from tillhouse.star import queries as star
 from tillhouse.star.conformed import loaded_orders
 from tillhouse.star.model import SourceModel
@@ -194,6 +196,15 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, sample_dir, capsy
     assert f"ReadSchema: {read}" in capsys.readouterr().out
 
 
+def test_an_order_with_many_lines_makes_its_address_hot_for_lines_only(spark_at_scale, source):
+    orders = [order(key, shipping_address_id=2_000 + key) for key in range(200)]
+    lines = [line(key, order_id=key if key < 200 else 7) for key in range(300)]
+    extract = read_extract(spark_at_scale, source(**loadable(*orders, sales_order_item=lines)))
+    model = SourceModel(extract)
+    assert list(hot_keys(order_traffic(extract, model.sold_lines()), "shipping_address_id")) == [2_007]
+    assert not hot_keys(order_traffic(extract, model.orders()), "shipping_address_id")
+
+
 def test_keys_and_salts_are_the_same_when_lost_shuffle_files_are_made_again(spark_at_scale, messy_dir):
     fact = star.fact_sales_order_item(spark_at_scale, messy_dir)
     first = rows_of(fact)

@@ -15,6 +15,7 @@ from tillhouse.operators.periods import labelled_cube
 from tillhouse.operators.repeats import once
 from tillhouse.operators.timeline import max_so_far
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.storage import materialize
 
 
 def rated_deliveries(extract: Extract) -> DataFrame:
@@ -26,15 +27,15 @@ def rated_deliveries(extract: Extract) -> DataFrame:
     identified = extract["nps_response"].where(F.isnotnull("customer_id"))
     responses = once(identified.select("nps_id", "customer_id", "channel_id", "score", "responded_at"))
     asked_from = F.date_add(day_of("delivered_at"), extract.settings.survey_days_after_delivery)
-    deliveries = staging.deliveries(extract).select(
+    deliveries = staging.deliveries(extract)
+    askable = deliveries.select(
         "customer_id",
         "channel_id",
         asked_from.cast("timestamp_ntz").alias("responded_at"),
         F.struct("delivered_at", "shipment_id", "order_date", "shipping_address_id").alias("delivery"),
     )
-    linked = max_so_far(
-        responses, deliveries, ["customer_id", "channel_id"], "responded_at", like=[identified, extract["sales_order"]]
-    )
+    like = [identified, staging.order_traffic(extract, deliveries)]
+    linked = max_so_far(responses, askable, ["customer_id", "channel_id"], "responded_at", like=like)
     return (
         linked.where(F.isnotnull("delivery"))
         .select("nps_id", "score", "delivery.*")
@@ -53,7 +54,8 @@ def nps_by_delivery_delay(extract: Extract) -> DataFrame:
 
 def score_delay_regression(extract: Extract) -> DataFrame:
     """The least-squares line of valid scores on delivery days, for each destination province and for all."""
-    rated = rated_deliveries(extract).where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
+    valid = rated_deliveries(extract).where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
+    rated = materialize(valid.select("nps_id", "score", "days_to_door", "shipping_address_id"))
     score, days = F.col("score").cast("double"), F.col("days_to_door")
 
     # A computed variance of equal values need not be exactly 0, so the extremes tell whether values vary.
@@ -64,4 +66,4 @@ def score_delay_regression(extract: Extract) -> DataFrame:
         slope_per_day=F.when(days_vary, F.regr_slope(score, days)),
         r_squared=F.when(days_vary & scores_vary, F.regr_r2(score, days)),
     )
-    return labelled_cube(staging.with_destination(extract, rated), fit, totals("province"))
+    return labelled_cube(staging.with_destination(extract, rated, like=rated), fit, totals("province"))

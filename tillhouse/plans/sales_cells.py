@@ -34,8 +34,10 @@ def refresh_from_extract(extract: Extract, output_dir: str, changed_since: date
 
     The narrow refresh cannot see a row that arrives long after its own date, so run a full one from time to time.
     """
-    model = SourceModel(extract)
     months = None if changed_since is None else changed_months(extract, changed_since)
+    if months is not None:
+        extract = extract.replacing(sales_order=extract["sales_order"].where(month_key("order_date").isin(months)))
+    model = SourceModel(extract)
     orders = model.with_province(model.orders())
     return refresh_sales_cells(orders, output_dir, extract.settings.snapshot.date(), months)
 

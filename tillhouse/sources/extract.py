@@ -34,6 +34,10 @@ class Extract(LazyTables):
         self.spark = spark
         self.settings = settings or Settings.from_session(spark)
 
+    def replacing(self, **tables: DataFrame) -> Extract:
+        """The same extract with other rows in the given tables."""
+        return Extract(self.spark, lambda name: tables[name] if name in tables else self[name], self.settings)
+
     def open_all(self) -> None:
         """Open every table now, so that a long job fails at once if one is missing."""
         run_together(self.spark, lambda name: self[name], self)

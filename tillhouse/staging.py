@@ -9,8 +9,11 @@ from tillhouse.codes import PASSIVE_FROM, PROMOTER_FROM, UNKNOWN_PROVINCE
 from tillhouse.config import Settings
 from tillhouse.functions.values import holds, is_listed
 from tillhouse.operators.repeats import first_per, once
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import hot_keys, lookup
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.storage import materialize
+
+_DETAILS_BY_ID = {"order_item_id": "sales_order_item", "shipment_id": "shipment"}
 
 
 def is_sale(settings: Settings) -> Column:
@@ -46,14 +49,27 @@ def logged_in_sessions(extract: Extract) -> DataFrame:
     return extract["web_session"].where(F.isnotnull("customer_id"))
 
 
+def order_traffic(extract: Extract, rows: DataFrame) -> DataFrame:
+    """A cheap table with the same hot customers and addresses as ``rows``: orders, or their lines or shipments.
+
+    An order with a large share of all lines makes its customer and address hot, however few orders they have.
+    """
+    orders, details = extract["sales_order"], _DETAILS_BY_ID.get(rows.columns[0])
+    hot_orders = list(hot_keys(extract[details], "order_id")) if details else []
+    if not hot_orders:
+        return orders
+    heavy = materialize(once(orders.where(F.col("order_id").isin(hot_orders))))
+    return orders.unionByName(extract[details].select("order_id").join(heavy, "order_id"))
+
+
 def shipping_provinces(extract: Extract) -> DataFrame:
     """The ``province_id`` of every address, by ``shipping_address_id``."""
     return extract["address"].select(F.col("address_id").alias("shipping_address_id"), "province_id")
 
 
 def with_province_id(extract: Extract, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add the ``province_id`` of the shipping address. Hot addresses are sought in ``like``, or in the orders."""
-    like = extract["sales_order"] if like is None else like
+    """Add the ``province_id`` of the shipping address. Hot addresses are sought in ``like``, if given."""
+    like = order_traffic(extract, rows) if like is None else like
     return lookup(rows, shipping_provinces(extract), "shipping_address_id", like=like)
 
 
