@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.extracts import write_extract
 from tests.messy import messy_tables
+from tillhouse.operators.skew import TINY_TABLE_CONF
 from tillhouse.session import build_session
 
 # The tables are tiny, so optimising compilation would never pay off.
@@ -38,8 +39,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session in which no table counts as small, so jobs take the paths that they take on a cluster."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return _without_broadcasts(spark.newSession())
+
+
+@pytest.fixture(scope="session")
+def static_spark(spark: SparkSession) -> SparkSession:
+    """Neither broadcasts nor adaptive execution, so that only an operator itself can balance its partitions."""
+    session = _without_broadcasts(spark.newSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 
@@ -67,3 +74,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given tables, with the others empty, to a new source folder."""
     return lambda **tables: write_extract(tmp_path_factory.mktemp("source"), **tables)
+
+
+def _without_broadcasts(session: SparkSession) -> SparkSession:
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TINY_TABLE_CONF, "-1")
+    return session

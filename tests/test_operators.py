@@ -24,15 +24,6 @@ from tillhouse.sources.storage import materialize
 MIDNIGHT = datetime(2024, 3, 10)
 
 
-@pytest.fixture(scope="module")
-def static_spark(spark):
-    """Neither broadcasts nor adaptive execution, so that only the operator itself can balance the partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def lopsided_rows(spark, count=60_000):
     """A third of the rows have key 7 and a third have none."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
@@ -55,6 +46,14 @@ def test_lookup_spreads_hot_keys_over_all_partitions(static_spark):
     assert largest_partition_share(lookup(rows, table, "key")) < 0.2
 
 
+@pytest.mark.parametrize(("table_rows", "shuffled"), [(240, False), (30_000, True)])
+def test_without_automatic_broadcasts_only_a_tiny_table_is_still_broadcast(spark, capsys, table_rows, shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lookup(lopsided_rows(session), session.range(table_rows).toDF("key"), "key").explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffled
+
+
 def test_a_flood_of_copies_is_removed_before_a_lookup(static_spark):
     flooded = lopsided_rows(static_spark).withColumn("id", F.coalesce("key", "id"))
     table = static_spark.range(30_000).toDF("key").withColumn("value", F.lit(1))

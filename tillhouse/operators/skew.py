@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
 
+TINY_TABLE_CONF = "spark.tillhouse.tinyTableBytes"
+_TINY_TABLE_BYTES = 32 * 1024
+
 PIECES = "_pieces"
 _SALT = "_salt"
 _HOT_KEY = "_hot_key"
@@ -36,9 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Reads no rows."""
+    """Whether the table can be broadcast, by Spark's estimate of its size. Reads no rows."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit or _is_tiny(rows)
+
+
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Have a table of a few kilobytes, such as a catalogue, broadcast even where automatic broadcasts are off."""
+    return F.broadcast(rows) if _is_tiny(rows) else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -70,7 +78,7 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, without leaving a hot key to one task.
 
-    A small table is left for Spark to broadcast. Otherwise the rows of each hot key are salted by a hash of their
+    A table that proves small is broadcast. Otherwise the rows of each hot key are salted by a hash of their
     first column, which should be their id, and only those keys' table rows are copied for each salt. The salt is the
     same when a task is run again. Without hot keys this is a plain join, which can reuse an existing partitioning.
 
@@ -90,8 +98,9 @@ def lookup(
     added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
     result = [*rows.columns, *added]
 
-    hot = {} if is_small(like) or is_small(table) else hot_keys(like, keys[0])
-    if hot:
+    if is_small(table):
+        table = broadcast_if_tiny(table)
+    elif hot := hot_keys(like, keys[0]):
         salt = F.pmod(F.xxhash64(rows.columns[0]), F.col(PIECES)).cast("int")
         every_salt = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
         rows = with_pieces(rows, keys[0], hot).withColumn(_SALT, salt).drop(PIECES)
@@ -111,6 +120,14 @@ def lookup_ignoring_repeats(rows: DataFrame, table: DataFrame, on: str | Sequenc
     return lookup(rows.distinct() if is_flooded else rows, table, on, how, like=rows)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(TINY_TABLE_CONF, str(_TINY_TABLE_BYTES)))
+
+
 def _sample_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     partitions = shuffle_partitions(rows.sparkSession)
     total = rows.count()

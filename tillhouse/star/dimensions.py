@@ -16,7 +16,7 @@ from tillhouse.operators.hierarchy import flatten_hierarchy
 from tillhouse.operators.keys import with_dense_key, with_unknown_member
 from tillhouse.operators.ranking import most_frequent
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import is_small, lookup
+from tillhouse.operators.skew import broadcast_if_tiny, is_small, lookup
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import CALENDAR_COLUMNS
@@ -116,7 +116,7 @@ def dim_province(extract: Extract) -> DataFrame:
 def dim_store(extract: Extract) -> DataFrame:
     """The stores that can be placed in a province. The unknown member stands for the online shop."""
     located = (
-        extract["store"]
+        broadcast_if_tiny(extract["store"])
         .join(extract["address"].select("address_id", "city", "province_id"), "address_id")
         .join(_province_names(extract), "province_id")
         .withColumn("is_physical", F.lit(True))
