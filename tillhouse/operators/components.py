@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import named
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.storage import materialize_and_measure
+from tillhouse.sources.storage import discard, materialize_and_measure
 
 
 def edges_by_shared_value(rows: DataFrame, member: str, value: str, *, like: DataFrame | None = None) -> DataFrame:
@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, state = materialize_and_measure(edges.distinct(), *progress)
     previous = None
     while state != previous:
-        previous = state
+        earlier, previous = edges, state
         edges, state = materialize_and_measure(_small_star(_large_star(edges), like=edges), *progress)
+        discard(earlier)
 
     sizes = edges.groupBy("lower").agg((F.count("*") + 1).alias("size"))
     members = lookup(edges, sizes, "lower", "inner").unionByName(sizes.withColumn("node", F.col("lower")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import cache
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,10 @@ T = TypeVar("T")
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 _PARTITION = "partition_key"
+_ONE_MACHINE = re.compile(r"local(\[.*\])?")
+
+# The scratch folder behind each materialized copy.
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -85,7 +92,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor, and its size is known to the planner.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
+    folder = scratch_folder(rows.sparkSession, "stage")
+    copy = store(rows, folder, "rows")
+    _copies[copy] = folder
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free the space of copies that ``materialize`` returned, once nothing will read them again."""
+    for copy in copies:
+        file_system, location = _locate(copy.sparkSession, _copies.pop(copy))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple[Any, ...]]:
@@ -115,10 +133,14 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not _ONE_MACHINE.fullmatch(context.master):
         raise RuntimeError(f"Set {CHECKPOINT_CONF} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
