@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
+from tillhouse.operators import timeline
 from tillhouse.operators.components import connected_components, edges_by_shared_value
 from tillhouse.operators.frames import literal_table, side_by_side
 from tillhouse.operators.hierarchy import ancestry, flatten_hierarchy
@@ -17,7 +18,7 @@ from tillhouse.operators.keys import with_dense_key
 from tillhouse.operators.periods import period_cube
 from tillhouse.operators.ranking import most_frequent
 from tillhouse.operators.repeats import count_once, first_per
-from tillhouse.operators.skew import hot_keys, lookup, lookup_ignoring_repeats
+from tillhouse.operators.skew import TINY_TABLE_CONF, hot_keys, lookup, lookup_ignoring_repeats
 from tillhouse.operators.timeline import latest_containing, max_so_far, outside_intervals
 from tillhouse.sources.storage import materialize
 
@@ -70,14 +71,47 @@ def test_salted_lookup_equals_a_plain_join(spark_at_scale, how):
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how).select(joined.columns)))
 
 
-def test_as_of_join_spreads_a_hot_timeline_over_all_partitions(static_spark):
-    at = F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
-    probes = lopsided_rows(static_spark).withColumn("at", at)
+def after_midnight(seconds):
+    return F.lit(MIDNIGHT.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+@pytest.mark.parametrize("seconds_apart", [60, 0.01], ids=["weeks", "burst"])
+def test_as_of_join_spreads_a_hot_timeline_over_all_partitions(static_spark, seconds_apart):
+    probes = lopsided_rows(static_spark).withColumn("at", after_midnight(F.col("id") * seconds_apart))
     joined = max_so_far(probes, probes.withColumnRenamed("id", "latest"), ["key"], "at")
     assert largest_partition_share(joined.where(F.isnull("key") | (F.col("latest") == F.col("id")))) < 0.2
     assert joined.where(F.col("latest") == F.col("id")).count() == 40_000
 
 
+def test_as_of_join_spreads_a_single_hot_moment(static_spark):
+    probes = lopsided_rows(static_spark).withColumn("at", after_midnight(F.lit(0)))
+    joined = max_so_far(probes, probes.withColumnRenamed("id", "latest"), ["key"], "at")
+    assert largest_partition_share(joined.where(F.isnull("key") | (F.col("latest") >= F.col("id")))) < 0.22
+    assert joined.where(F.col("latest") == 59_997).count() == 20_001
+
+
+def test_probes_within_one_very_long_interval_are_joined_in_many_tasks(static_spark, monkeypatch):
+    def of_one_key(**seconds):
+        moments = {name: after_midnight(value) for name, value in seconds.items()}
+        return session.range(3_000).withColumn("key", F.lit(1)).withColumns(moments)
+
+    def watched_lookup(*arguments):
+        joined = lookup(*arguments)
+        shares.append(largest_partition_share(joined))
+        return joined
+
+    session, shares, start = static_spark.newSession(), [], F.col("id") * 10
+    for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", TINY_TABLE_CONF):
+        session.conf.set(name, static_spark.conf.get(name))
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    monkeypatch.setattr(timeline, "lookup", watched_lookup)
+    years = F.when(F.col("id") == 0, 10**8).otherwise(0)
+    intervals, probes = of_one_key(start=start - years, end=start + 1 + years), of_one_key(at=start + 5)
+    matched = latest_containing(probes.withColumnRenamed("id", "probe"), intervals, "key", "at", "start", "end")
+    assert rows_of(matched.groupBy("id").count()) == [(0, 3_000)]
+    assert max(shares) < 0.3
+
+
 @pytest.mark.parametrize("ranges", [1, 2, 8, 50])
 def test_dense_keys_follow_the_natural_key_without_gaps(spark, ranges):
     ids = [-(2**63), -5, 0, *range(100, 400, 3), 2**62, 2**62 + 1, 2**62 + 2, 2**63 - 1]

@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import or_zero, share, sums, total_money
 from tillhouse.functions.values import named
 from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.repeats import count_once, once
+from tillhouse.operators.skew import subset
 from tillhouse.operators.timeline import latest_containing
 from tillhouse.sources.extract import Extract
 from tillhouse.star.conformed import session_rows
@@ -18,7 +19,7 @@ from tillhouse.star.conformed import session_rows
 
 def attributed_sales(extract: Extract) -> DataFrame:
     """Each online sale with the customer's session that contains it; of several, the one that started last."""
-    online = extract["sales_order"].where((F.col("channel_id") == ONLINE) & staging.is_sale(extract.settings))
+    online = subset(extract["sales_order"], (F.col("channel_id") == ONLINE) & staging.is_sale(extract.settings))
     logins = staging.logged_in_sessions(extract)
     sales = once(online.select("order_id", "customer_id", "order_date", "total_amount"))
     sessions = logins.select(

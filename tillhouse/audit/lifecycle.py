@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import staging
 from tillhouse.audit.rule_set import RuleSet
-from tillhouse.codes import OFFLINE, ONLINE
+from tillhouse.codes import OFFLINE, ONLINE, ORDER_STATUSES, PAYMENT_STATUSES, SHIPMENT_STATUSES
 from tillhouse.functions.dates import seconds_between
-from tillhouse.functions.values import any_of, holds, is_filled, is_listed
+from tillhouse.functions.values import any_of, holds, is_filled, is_listed, translate
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import zip_on
 from tillhouse.operators.repeats import once
@@ -45,33 +45,37 @@ def fulfilment_conflicts(extract: Extract) -> DataFrame:
     source = extract["sales_order"]
     shipped = extract["shipment"].select("order_id").distinct().withColumn("has_shipment", F.lit(True))
     at_stores = staging.store_addresses(extract).withColumn("sent_to_store", F.lit(True))
-    orders = staging.with_carry_out(extract, zip_on("order_id", once(source), shipped, how="left"))
+    headers = once(source.withColumn("was_paid", F.col("status").isin("PAID", "FULFILLED", "REFUNDED")))
+    orders = staging.with_carry_out(extract, zip_on("order_id", headers, shipped, how="left"))
     orders = staging.with_destination(extract, lookup(orders, at_stores, "shipping_address_id", like=source))
 
     online, carry_out, has_shipment = F.col("channel_id") == ONLINE, F.col("is_carry_out"), holds("has_shipment")
     charged = F.col("shipping_fee") != 0
     ships_free = F.col("subtotal") >= extract.settings.free_shipping_from
     off_tariff = F.col("shipping_fee") != F.col("shipping_tariff")
-    was_paid = F.col("status").isin("PAID", "FULFILLED", "REFUNDED")
     return violations(
         orders,
         Check("store_matches_channel", online == F.isnotnull("store_id")),
         Check("carry_out_has_no_shipping", carry_out & (charged | has_shipment)),
         Check("online_not_to_store", online & F.col("sent_to_store")),
         Check("shipping_tariff", ~carry_out & charged & (ships_free | off_tariff)),
-        Check("paid_online_has_shipment", online & was_paid & ~has_shipment),
+        Check("paid_online_has_shipment", online & F.col("was_paid") & ~has_shipment),
     )
 
 
 def state_conflicts(extract: Extract) -> DataFrame:
     """Orders with the wrong number of payments or shipments, or with statuses that contradict each other."""
-    orders = once(extract["sales_order"].select("order_id", "status")).withColumn("order_exists", F.lit(True))
-    orders = zip_on("order_id", orders, staging.first_payments(extract), how="left")
-    orders = zip_on("order_id", orders, staging.first_shipments(extract), how="full")
+    # Statuses become numbers first, which Spark aggregates without sorting.
+    number = {code: key for key, code in enumerate([*ORDER_STATUSES.codes, *PAYMENT_STATUSES, *SHIPMENT_STATUSES])}
+    tables = ("sales_order", "payment", "shipment")
+    coded = extract.replacing(**{name: extract[name].withColumn("status", translate("status", number)) for name in tables})
+    orders = once(coded["sales_order"].select("order_id", "status")).withColumn("order_exists", F.lit(True))
+    orders = zip_on("order_id", orders, staging.first_payments(coded), how="left")
+    orders = zip_on("order_id", orders, staging.first_shipments(coded), how="full")
     is_valid = any_of(
-        (F.col("status") == order_status)
-        & (F.col("payment_status") == payment_status)
-        & (F.isnull("shipment_id") if shipment is NO_SHIPMENT else F.col("shipment_status") == shipment)
+        (F.col("status") == number[order_status])
+        & (F.col("payment_status") == number[payment_status])
+        & (F.isnull("shipment_id") if shipment is NO_SHIPMENT else F.col("shipment_status") == number[shipment])
         for (order_status, payment_status), shipments in VALID_STATES.items()
         for shipment in shipments
     )
@@ -96,8 +100,9 @@ def payment_conflicts(extract: Extract) -> DataFrame:
         (F.col("channel_id") == channel) & ~is_listed("method", methods) for channel, methods in CHANNEL_METHODS.items()
     )
     slow = seconds_between("order_date", "paid_at") > extract.settings.store_payment_seconds
+    payments = extract["payment"].withColumn("is_contradictory", contradictory)
     return violations(
-        lookup_ignoring_repeats(extract["payment"].withColumn("is_contradictory", contradictory), orders, "order_id"),
+        lookup_ignoring_repeats(payments, orders, "order_id", like=extract["payment"]),
         Check("payment_fields", F.col("is_contradictory")),
         Check("payment_amount", F.col("amount") != F.col("total_amount")),
         Check("method_for_channel", not_accepted),
@@ -117,7 +122,8 @@ def shipment_conflicts(extract: Extract) -> DataFrame:
         "tracking_mismatch": left != is_filled("tracking_number"),
     }
     payments = staging.first_payments(extract).select("order_id", "paid_at")
-    shipments = lookup_ignoring_repeats(extract["shipment"].withColumns(own_flags), payments, "order_id")
+    source = extract["shipment"]
+    shipments = lookup_ignoring_repeats(source.withColumns(own_flags), payments, "order_id", like=source)
     flags = {
         "status_mismatch": holds("status_mismatch"),
         "tracking_mismatch": holds("tracking_mismatch"),

@@ -14,7 +14,7 @@ from tillhouse.functions.values import holds, named
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import lookup_ignoring_repeats
+from tillhouse.operators.skew import drawn_from, lookup_ignoring_repeats, subset
 from tillhouse.operators.timeline import outside_intervals
 from tillhouse.sources.extract import Extract
 
@@ -60,6 +60,12 @@ def timeline_conflicts(extract: Extract) -> DataFrame:
     orders = extract["sales_order"].select(*named(row_id="order_id", at="order_date"), "customer_id")
     sessions = staging.logged_in_sessions(extract).select(*named(row_id="session_id", at="started_at"), "customer_id")
     activity = orders.withColumn("is_order", F.lit(True)).unionByName(sessions.withColumn("is_order", F.lit(False)))
+    sources = [extract["sales_order"], extract["web_session"]]
+    activity = drawn_from(
+        activity,
+        row_id=[(rows, rows.columns[0]) for rows in sources],
+        customer_id=[(rows, "customer_id") for rows in sources],
+    )
     accounts = extract["customer_account"].select("customer_id", "created_at", *named(inactive=F.col("status") == "I"))
 
     is_order, before_signup = F.col("is_order"), F.col("at") < F.col("created_at")
@@ -92,7 +98,7 @@ def shared_addresses(extract: Extract) -> DataFrame:
 
 def orders_outside_sessions(extract: Extract) -> DataFrame:
     """Online orders that were placed during none of their customer's web sessions."""
-    online = extract["sales_order"].where(F.col("channel_id") == ONLINE)
+    online = subset(extract["sales_order"], F.col("channel_id") == ONLINE)
     sessions = staging.logged_in_sessions(extract)
     orders = once(online.select("order_id", "customer_id", "order_date"))
     outside = outside_intervals(
@@ -114,7 +120,7 @@ def early_responses(extract: Extract) -> DataFrame:
         .groupBy("customer_id", "channel_id")
         .agg(F.min(eligible_from).alias("first_eligible_date"))
     )
-    responses = extract["nps_response"].where(F.isnotnull("customer_id"))
+    responses = subset(extract["nps_response"], F.isnotnull("customer_id"))
     too_early = ~holds(F.col("first_eligible_date") <= day_of("responded_at"))
     return violations(
         lookup_ignoring_repeats(responses, first_dates, ["customer_id", "channel_id"]),

@@ -6,26 +6,41 @@ a clock change would add or lose an hour. These expressions stay with ``timestam
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_quotient, whole_quotient
-from tillhouse.functions.values import ColumnOrName, column
+from tillhouse.functions.values import ColumnOrName, any_of, column
 
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1_440
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# The first and the last day of a period.
+Span = tuple[date, date]
+
 
 def wall_clock(moment: date | datetime) -> Column:
     """A constant ``timestamp_ntz``. A date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def month_span(year: int, first_month: int, last_month: int) -> Span:
+    return date(year, first_month, 1), date(year, last_month, monthrange(year, last_month)[1])
+
+
+def within(moment: str, spans: Iterable[Span]) -> Column:
+    """Whether a timestamp column lies in any of the spans. Unlike a test of its month, this reaches the files."""
+    bounds = ((wall_clock(first), wall_clock(datetime.combine(last, time.max))) for first, last in spans)
+    return any_of(F.col(moment).between(*pair) for pair in bounds)
+
+
 def days_before(moment: date | datetime, days: int) -> Column:
     return wall_clock(moment - timedelta(days=days))
 
@@ -80,6 +95,10 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return seconds_between(wall_clock(date(1970, 1, 1)), moment)
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    return ((column(moment) - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minutes between two timestamps that are first cut to the minute: 10:00:50 to 10:01:10 is 1."""
     return F.floor(epoch_seconds(end) / 60) - F.floor(epoch_seconds(start) / 60)

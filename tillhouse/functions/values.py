@@ -58,3 +58,19 @@ def is_listed(value: ColumnOrName, allowed: Iterable[Any]) -> Column:
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor empty."""
     return holds(column(text) != "")
+
+
+def whole_numbers(values: Sequence[int]) -> Column:
+    """A constant array of bigints. Unlike ``lit``, it takes one call to Spark however long it is."""
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")
+
+
+def count_up_to(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the constants are at most the value, by binary search. A null value is below them all."""
+    constants = whole_numbers(ascending)
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(constants, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)

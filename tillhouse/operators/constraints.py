@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ColumnOrName, any_of, named, nth
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import lookup_ignoring_repeats
+from tillhouse.operators.skew import drawn_from, lookup_ignoring_repeats
 
 
 class ForeignKey(NamedTuple):
@@ -80,8 +80,14 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
             for position, key in enumerate(foreign_keys, start=1)
             if key.parent == parent
         )
+        children = [(tables[key.table], key.column) for key in foreign_keys if key.parent == parent]
+        pointers = drawn_from(
+            pointers.where(F.isnotnull("missing_id")),
+            row_id=[(rows, rows.columns[0]) for rows, _ in children],
+            missing_id=children,
+        )
         ids = tables[parent].select(F.col(tables[parent].columns[0]).cast("bigint").alias("missing_id"))
-        return lookup_ignoring_repeats(pointers.where(F.isnotnull("missing_id")), ids, "missing_id", "left_anti")
+        return lookup_ignoring_repeats(pointers, ids, "missing_id", "left_anti")
 
     return union_all(map(dangling, dict.fromkeys(key.parent for key in foreign_keys))).select(
         nth([key.table for key in foreign_keys], "position").alias("table_name"),

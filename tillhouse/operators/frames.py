@@ -44,3 +44,8 @@ def zip_on(key: str, first: DataFrame, *others: DataFrame, how: str = "inner") -
 def as_rows(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:
     """A generator for ``select`` that turns each input row into several, each given as its columns by name."""
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+
+
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by the named columns, descending for those written with a leading minus."""
+    return rows.orderBy(*(F.desc(name[1:]) if name.startswith("-") else name for name in order)) if order else rows

@@ -1,6 +1,6 @@
 """Counting a row once however often the extract repeats it.
 
-All of these aggregate before they shuffle, so any number of copies of one row leave each task as one row.
+Where there are many copies of one row, these aggregate before they shuffle, so they leave each task as one row.
 """
 
 from __future__ import annotations
@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.bitsets import bit_of, members, word_of
 from tillhouse.functions.numbers import maxima
+from tillhouse.operators.skew import hot_keys
 
 
-def once(rows: DataFrame) -> DataFrame:
+def once(rows: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """One row per value of the first column, given that rows with the same value are copies.
 
     ``distinct`` would read every column, used or not, and ``dropDuplicates`` shuffles two fields for each.
+    Name the ``texts`` that will be used: they are grouped by, because aggregating a text makes Spark sort.
     """
-    row_id, *others = rows.columns
-    return rows.groupBy(row_id).agg(*maxima(*others)) if others else rows.distinct()
+    row_id, *others = (name for name in rows.columns if name not in texts)
+    return rows.groupBy(row_id, *texts).agg(*maxima(*others)) if others else rows.distinct()
+
+
+def once_by(rows: DataFrame, key: str, texts: Sequence[str] = (), *, like: DataFrame | None = None) -> DataFrame:
+    """``once``, within the shuffle that a following join or aggregation by ``key`` needs, unless a key is hot."""
+    if hot_keys(rows if like is None else like, key):
+        return once(rows, texts)
+    return once(rows.repartition(key), [key, *texts])
 
 
 def first_per(rows: DataFrame, key: str, several: str) -> DataFrame:

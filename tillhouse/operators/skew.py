@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from operator import itemgetter
+from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_table
+from tillhouse.operators.frames import as_rows, literal_table
 
 TINY_TABLE_CONF = "spark.tillhouse.tinyTableBytes"
 _TINY_TABLE_BYTES = 32 * 1024
@@ -28,8 +31,18 @@ _HOT_SHARE_OF_PARTITION = 0.5
 _PIECES_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_PARTITION = 500
 
-# A job joins the same source on the same column many times, but needs to sample it only once.
-_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[object, int]]] = WeakKeyDictionary()
+
+@dataclass
+class _Profile:
+    """What is known of a table's keys. A job joins the same source many times, but needs to sample it only once."""
+
+    hot: dict[str, dict[object, int]] = field(default_factory=dict)
+    together: Sequence[str] = ()
+    origins: dict[str, Sequence[tuple[DataFrame, str]]] = field(default_factory=dict)
+    lock: Lock = field(default_factory=Lock)
+
+
+_profiles: WeakKeyDictionary[DataFrame, _Profile] = WeakKeyDictionary()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,13 +65,35 @@ def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The values of ``key``, null included, that would overload one task, each with the number of pieces it needs.
 
-    The shares come from a sample of the one column. They steer where rows go and never which rows there are.
+    The shares come from a sample of the key columns. They steer where rows go and never which rows there are.
     By their definition, there are at most about two hot keys per shuffle partition.
     """
-    sampled = _sampled.setdefault(rows, {})
-    if key not in sampled:
-        sampled[key] = {} if is_small(rows) else _sample_hot_keys(rows, key)
-    return sampled[key]
+    profile = _profiles.setdefault(rows, _Profile())
+    if key in profile.origins:
+        found = sorted((item for origin in profile.origins[key] for item in hot_keys(*origin).items()), key=itemgetter(1))
+        return dict(found)
+    with profile.lock:
+        if key not in profile.hot:
+            keys = profile.together if key in profile.together else [key]
+            profile.hot |= {name: {} for name in keys} if is_small(rows) else _sample_hot_keys(rows, keys)
+    return profile.hot[key]
+
+
+def profiled_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Have all these columns sampled in the one pass that the first of them needs, if any does."""
+    _profiles.setdefault(rows, _Profile()).together = keys
+    return rows
+
+
+def drawn_from(rows: DataFrame, **origins: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Name the tables and columns that some columns' values come from, whose hot keys then stand for their own."""
+    _profiles.setdefault(rows, _Profile()).origins |= origins
+    return rows
+
+
+def subset(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows without having to sample them again."""
+    return drawn_from(rows.where(condition), **{name: [(rows, name)] for name in rows.columns})
 
 
 def with_pieces(rows: DataFrame, key: str, hot: dict[object, int]) -> DataFrame:
@@ -75,6 +110,7 @@ def lookup(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, without leaving a hot key to one task.
 
@@ -87,6 +123,7 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         like: A cheap table in which that column is distributed as in ``rows``, usually the source they were
             derived from. It spares computing ``rows`` an extra time.
+        may_broadcast: False for a table that grows with the rows, which is then joined alike at every size.
 
     Returns:
         The columns of ``rows``, in their order, followed by the other columns of ``table``.
@@ -98,7 +135,7 @@ def lookup(
     added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
     result = [*rows.columns, *added]
 
-    if is_small(table):
+    if may_broadcast and is_small(table):
         table = broadcast_if_tiny(table)
     elif hot := hot_keys(like, keys[0]):
         salt = F.pmod(F.xxhash64(rows.columns[0]), F.col(PIECES)).cast("int")
@@ -106,18 +143,34 @@ def lookup(
         rows = with_pieces(rows, keys[0], hot).withColumn(_SALT, salt).drop(PIECES)
         table = with_pieces(table, keys[0], hot).withColumn(_SALT, every_salt).drop(PIECES)
         keys.append(_SALT)
-    return rows.join(table, keys, how).select(*result)
+    return rows.join(table if may_broadcast else table.hint("merge"), keys, how).select(*result)
 
 
-def lookup_ignoring_repeats(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_ignoring_repeats(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
     """A ``lookup`` for source rows that still have their repeats, when the number of repeats does not matter.
 
     A few repeats are not worth a shuffle. But copies share a salt, so a flood of them is removed first.
     """
-    first_key = on if isinstance(on, str) else on[0]
-    needs_salt = not is_small(rows) and not is_small(table) and hot_keys(rows, first_key)
-    is_flooded = needs_salt and hot_keys(rows, rows.columns[0])
-    return lookup(rows.distinct() if is_flooded else rows, table, on, how, like=rows)
+    first_key, like = on if isinstance(on, str) else on[0], rows if like is None else like
+    needs_salt = not is_small(rows) and not is_small(table) and hot_keys(like, first_key)
+    is_flooded = needs_salt and hot_keys(like, rows.columns[0])
+    return lookup(rows.distinct() if is_flooded else rows, table, on, how, like=like)
+
+
+def in_range_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the lowest and highest of a cheap table, by a filter that reaches the files."""
+    return table.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows of a large table that no row of a cheap one can match, before a join shuffles them.
+
+    The range of the wanted keys reaches the files, and if they are few enough to broadcast, only matches remain.
+    """
+    table, keys = in_range_of(table, wanted, key), wanted.select(key)
+    return table.join(broadcast_if_tiny(keys), key, "left_semi").select(*table.columns) if is_small(keys) else table
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -128,12 +181,18 @@ def _is_tiny(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(TINY_TABLE_CONF, str(_TINY_TABLE_BYTES)))
 
 
-def _sample_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, int]]:
     partitions = shuffle_partitions(rows.sparkSession)
     total = rows.count()
+    hot: dict[str, dict[object, int]] = {key: {} for key in keys}
     if total == 0:
-        return {}
+        return hot
     per_partition = min(total / partitions, _SAMPLED_ROWS_PER_PARTITION)
-    sample = rows.select(key).sample(min(1.0, per_partition * partitions / total), seed=0)
-    heavy = sample.groupBy(key).count().where(F.col("count") > max(1, per_partition * _HOT_SHARE_OF_PARTITION))
-    return {value: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for value, count in heavy.collect()}
+    sample = rows.select(*keys).sample(min(1.0, per_partition * partitions / total), seed=0)
+    one_at_a_time = as_rows(
+        {_HOT_KEY: F.lit(key), **{name: F.when(F.lit(name == key), F.col(name)) for name in keys}} for key in keys
+    )
+    counts = sample.select(one_at_a_time).groupBy(_HOT_KEY, *keys).agg(F.count("*").alias(PIECES))
+    for row in counts.where(F.col(PIECES) > max(1, per_partition * _HOT_SHARE_OF_PARTITION)).collect():
+        hot[row[_HOT_KEY]][row[row[_HOT_KEY]]] = math.ceil(row[PIECES] / per_partition * _PIECES_PER_PARTITION)
+    return hot

@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import SECONDS_PER_HOUR, epoch_seconds
+from tillhouse.functions.dates import epoch_micros, epoch_seconds
 from tillhouse.functions.numbers import maxima
-from tillhouse.functions.values import ColumnOrName, holds, named
+from tillhouse.functions.values import ColumnOrName, count_up_to, holds, named, whole_numbers
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import PIECES, hot_keys, is_small, lookup_ignoring_repeats, with_pieces
+from tillhouse.operators.skew import PIECES, drawn_from, hot_keys, is_small, lookup, lookup_ignoring_repeats, with_pieces
 from tillhouse.sources.storage import materialize
 
 _IS_PROBE = "_is_probe"
-_SLICE = "_slice"
+_MOMENT, _SLICE, _SALT = "_moment", "_slice", "_salt"
+
+# From each cut in time on there are three slices: the events of that very moment, its probes, and all that follows.
+_EVENTS_AT_CUT, _PROBES_AT_CUT, _AFTER_CUT = range(3)
 
 # Blocks of 2**39 seconds are longer than any span between the years 1 and 9999.
 _TOP_LEVEL = 38
@@ -36,7 +39,7 @@ def max_so_far(
     """As-of join: give each probe the highest values among the events of its key at or before its time.
 
     To get the latest event, pass it as one struct that starts with its time and its tie-breaker.
-    The timeline of a hot key is cut into hours, which are scanned in parallel and then chained together.
+    The timeline of a hot key is cut into slices of similar size, which are scanned in parallel.
 
     Args:
         probes: Rows with the ``keys`` and the timestamp ``at``. All are returned.
@@ -46,25 +49,12 @@ def max_so_far(
     values = [name for name in events.columns if name not in (*keys, at)]
     events = events.dropna(subset=[*keys, at])
     timeline = union_all([events.withColumn(_IS_PROBE, F.lit(False)), probes.withColumn(_IS_PROBE, F.lit(True))])
-    hot = {key: pieces for rows in like or (probes, events) for key, pieces in hot_keys(rows, keys[0]).items()}
+    hot = hot_keys(drawn_from(timeline, **{keys[0]: [(rows, keys[0]) for rows in like or (probes, events)]}), keys[0])
     if not hot:
         return _scan(timeline, keys, at, values).select(*probes.columns, *values)
 
-    hour = F.when(F.col(PIECES) > 1, F.floor(epoch_seconds(at) / SECONDS_PER_HOUR)).otherwise(0)
-    timeline = with_pieces(timeline, keys[0], hot).withColumn(_SLICE, hour)
-
-    earlier_hours = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.where(F.col(PIECES) > 1)
-        .groupBy(*keys, _SLICE)
-        .agg(*maxima(*values))
-        .select(*keys, _SLICE, *(F.max(name).over(earlier_hours).alias(f"_carried_{name}") for name in values))
-    )
-    return (
-        _scan(timeline, [*keys, _SLICE], at, values)
-        .join(carried, [*keys, _SLICE], "left")
-        .select(*probes.columns, *(F.greatest(name, f"_carried_{name}").alias(name) for name in values))
-    )
+    sliced = _sliced(with_pieces(timeline, keys[0], hot), keys, at, values, sum(hot.values()))
+    return _scan(sliced, [*keys, _SLICE, _SALT], at, values).select(*probes.columns, *values)
 
 
 def outside_intervals(
@@ -124,6 +114,35 @@ def latest_containing(
     )
 
 
+def _sliced(timeline: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], slices: int) -> DataFrame:
+    """Cut the timelines of hot keys at quantiles of their times, into slices that can each be scanned alone.
+
+    Every slice starts with one extra event that holds the highest values of all earlier ones. A moment with very many
+    rows is itself a quantile, and its rows are spread by a salt. The inputs are computed only once.
+    """
+    is_hot = F.col(PIECES) > 1
+    timeline = materialize(timeline.withColumn(_MOMENT, F.when(is_hot, epoch_micros(at))))
+    quantiles = timeline.where(is_hot).approxQuantile(_MOMENT, [step / slices for step in range(slices)], 0.25 / slices)
+    cuts = sorted(set(map(int, quantiles)))
+
+    is_at_cut = F.get(whole_numbers(cuts), F.col(_SLICE) - 1).eqNullSafe(F.col(_MOMENT))
+    part = F.when(~is_at_cut, _AFTER_CUT).when(F.col(_IS_PROBE), _PROBES_AT_CUT).otherwise(_EVENTS_AT_CUT)
+    salt = F.when(is_hot & is_at_cut, F.pmod(F.hash(*timeline.columns), F.col(PIECES))).otherwise(0)
+    timeline = timeline.withColumn(_SLICE, F.when(is_hot, count_up_to(cuts, F.col(_MOMENT))))
+    timeline = timeline.withColumns({_SLICE: F.col(_SLICE) * 3 + part, _SALT: salt})
+
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    last_salt = F.when(F.col(_SLICE) % 3 == _PROBES_AT_CUT, F.col(PIECES) - 1).otherwise(0)
+    carried = (
+        timeline.where(is_hot)
+        .groupBy(*keys, _SLICE, PIECES)
+        .agg(*maxima(*values))
+        .withColumns({name: F.max(name).over(earlier) for name in values} | {_IS_PROBE: F.lit(False)})
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    )
+    return union_all([timeline, carried])
+
+
 def _starts(intervals: DataFrame, key: str, start: str, at: str, **values: ColumnOrName) -> DataFrame:
     """The start of each interval as an event. If a great many start at the same moment, such as the copies of
     one row, they are merged first, because no cut in time could part them."""
@@ -169,7 +188,10 @@ def _search_blocks(
     if is_small(asked.select(*block)):
         tiles = tiles.join(asked.select(*block), block, "left_semi")
     best = tiles.groupBy(*block).agg(F.max(value).alias("_found"))
-    return asked.join(best, block).groupBy(*probes.columns).agg(*maxima("_found"))
+
+    # All probes within a very long interval ask for the same few large blocks, so those are hot.
+    asked, best = (rows.withColumn("_tile", F.xxhash64(*block)) for rows in (asked, best))
+    return lookup(asked, best, ["_tile", *block], "inner").groupBy(*probes.columns).agg(*maxima("_found"))
 
 
 def _scan(timeline: DataFrame, partition: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.codes import PASSIVE_FROM, PROMOTER_FROM, UNKNOWN_PROVINCE
 from tillhouse.config import Settings
 from tillhouse.functions.values import holds, is_listed
 from tillhouse.operators.repeats import first_per, once
-from tillhouse.operators.skew import hot_keys, lookup
+from tillhouse.operators.skew import drawn_from, hot_keys, lookup, subset
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.storage import materialize
 
@@ -46,7 +46,7 @@ def deliveries(extract: Extract) -> DataFrame:
 
 def logged_in_sessions(extract: Extract) -> DataFrame:
     """The session rows that name a customer, repeats included."""
-    return extract["web_session"].where(F.isnotnull("customer_id"))
+    return subset(extract["web_session"], F.isnotnull("customer_id"))
 
 
 def order_traffic(extract: Extract, rows: DataFrame) -> DataFrame:
@@ -94,10 +94,9 @@ def store_addresses(extract: Extract) -> DataFrame:
 
 def address_uses(extract: Extract) -> DataFrame:
     """Each order row once for its billing and once for its shipping ``address_id``, with that ``role``."""
-    uses = extract["sales_order"].unpivot(
-        ["order_id", "customer_id", "order_date"], ["billing_address_id", "shipping_address_id"], "role", "address_id"
-    )
-    return uses.where(F.isnotnull("address_id"))
+    orders, roles = extract["sales_order"], ["billing_address_id", "shipping_address_id"]
+    uses = orders.unpivot(["order_id", "customer_id", "order_date"], roles, "role", "address_id").dropna(subset="address_id")
+    return drawn_from(uses, order_id=[(orders, "order_id")], address_id=[(orders, role) for role in roles])
 
 
 def customer_addresses(extract: Extract) -> DataFrame:
