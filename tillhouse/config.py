@@ -48,6 +48,14 @@ class WeekdayEvent:
     lead_days: int = 0
 
 
+@dataclass(frozen=True)
+class Tariff:
+    """The fee for sending an order to a province."""
+
+    province_id: int
+    fee: Decimal
+
+
 @dataclass(frozen=True)
 class Settings:
     """Dates, rates and limits of the business. All times are local wall-clock times."""
@@ -63,8 +71,13 @@ class Settings:
     free_shipping_from: Decimal = Decimal("45000")
     amount_tolerance: Decimal = Decimal("0.01")
 
-    # The shipping tariffs of provinces 1, 2, 3 and so on, for an extract whose province table has none.
-    default_tariffs: tuple[Decimal, ...] = (Decimal("1200"), Decimal("1500"), Decimal("1500"), Decimal("1800"))
+    # The shipping tariffs for an extract whose province table has none. They must then cover all its provinces.
+    tariffs: tuple[Tariff, ...] = (
+        Tariff(1, Decimal("1200")),
+        Tariff(2, Decimal("1500")),
+        Tariff(3, Decimal("1500")),
+        Tariff(4, Decimal("1800")),
+    )
 
     # Stores. Address ids up to the limit belong to stores, higher ones to customers.
     last_store_address_id: int = 1000
@@ -90,6 +103,9 @@ class Settings:
     survey_days_after_carry_out: int = 1
     survey_hour: int = 10
 
+    # The months of a service incident, whose complaints are reported together.
+    incident_months: tuple[str, ...] = ("2024-07", "2024-08")
+
     # Customers who have stopped buying.
     inactive_after_days: int = 90
     dormant_after_order_days: int = 120

@@ -23,6 +23,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+
 # Spark reads a quoted empty text as null unless null is given another spelling. This one is a Unicode noncharacter.
 _NULL_SPELLING = chr(0xFFFF)
 
@@ -32,7 +34,7 @@ _PLAIN_NUMBER = "0.0" + "#" * 339
 
 def read_csv(
     reader: DataFrameReader | DataStreamReader,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     *,
     keep_empty_text: bool = False,
@@ -47,25 +49,21 @@ def read_csv(
         keep_empty_text: Read ``""`` as an empty text instead of null.
         line_breaks: Whether texts may hold line breaks. Such a file cannot be split and is read by one task.
     """
-    parsers = {field.name: parse for field in schema if (parse := _PARSERS.get(type(field.dataType)))}
-    as_read = StructType([StructField(item.name, StringType()) if item.name in parsers else item for item in schema])
     rows = (
-        reader.schema(as_read)
-        .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
+        reader.schema(_as_read(schema))
+        .options(**_DIALECT, **_STRICT, enforceSchema=False)
         .option("multiLine", line_breaks and any(isinstance(field.dataType, StringType) for field in schema))
         .option("nullValue", _NULL_SPELLING if keep_empty_text else "")
         .csv(path)
     )
-    return rows.withColumns({name: parse(schema[name]) for name, parse in parsers.items()})
-
+    return _typed(rows, schema)
 
-def holds_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any text runs over several lines, the first of which then has an odd number of quotes.
 
-    This pass splits files freely and stops at the first such line.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Parse a column ``record`` of whole CSV records as strictly as ``read_csv`` parses a file."""
+    options = {**_DIALECT, **_STRICT, "header": "false"}
+    parsed = F.from_csv("record", _as_read(schema).simpleString(), options)
+    return _typed(records.select(F.inline(F.array(parsed))), schema)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -82,7 +80,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> int:
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
     written = Observation()
     plain = rows.withColumns({name: _plain_notation(f"`{name}`") for name in doubles})
-    plain.observe(written, F.count("*").alias("rows")).write.mode(mode).options(**_DIALECT).csv(path)
+    writer = plain.observe(written, F.count("*").alias("rows")).write.mode(mode).options(**_DIALECT)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path)
     return written.get["rows"]
 
 
@@ -91,6 +90,15 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     return run_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv", "overwrite"), tables)
 
 
+def _as_read(schema: StructType) -> StructType:
+    """The types that have a parser of their own are read as text."""
+    return StructType([StructField(own.name, StringType()) if type(own.dataType) in _PARSERS else own for own in schema])
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.withColumns({own.name: parse(own) for own in schema if (parse := _PARSERS.get(type(own.dataType)))})
+
+
 def _exact_decimal(field: StructField) -> Column:
     """The CSV reader would take 1,5 for 15 and quietly drop a third decimal."""
     whole_digits, scale = field.dataType.precision - field.dataType.scale, field.dataType.scale

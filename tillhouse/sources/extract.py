@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from tillhouse.config import Settings
 from tillhouse.functions.values import translate
-from tillhouse.sources.csv_files import explore_csv, holds_line_breaks, read_csv, read_header
+from tillhouse.operators.skew import profiled_together
+from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
+from tillhouse.sources.large_csv import read_csv_in_parallel
 from tillhouse.sources.lazy_tables import LazyTables
-from tillhouse.sources.schemas import SOURCES, TableSpec
-from tillhouse.sources.storage import children, exists, has_large_files, run_together
+from tillhouse.sources.schemas import SOURCES, SchemaMismatch, TableSpec
+from tillhouse.sources.storage import children, exists, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
+# Besides ids and foreign keys, the columns by which jobs shuffle a table.
+_OTHER_KEYS = {"web_session": ["started_at"]}
+
 
 class Extract(LazyTables):
     """The source tables by name.
@@ -44,11 +49,19 @@ class Extract(LazyTables):
 
 
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
-    """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files."""
+    """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files.
+
+    A Parquet table that lacks a declared column, or has it with another kind of type, is refused when it is opened.
+    """
     settings = settings or Settings.from_session(spark)
 
     def open_table(name: str) -> DataFrame:
-        return _load(spark, spark.read, source_path(spark, source_dir, name), SOURCES[name], settings)
+        path, spec = source_path(spark, source_dir, name), SOURCES[name]
+        if path.endswith(".csv"):
+            rows = _completed(read_csv_in_parallel(spark, path, _csv_columns(spark, path, spec)), spec, settings)
+        else:
+            rows = _checked_parquet(spark, path, spec)
+        return profiled_together(rows, [spec.schema.names[0], *spec.parents, *_OTHER_KEYS.get(name, ())])
 
     return Extract(spark, open_table, settings)
 
@@ -58,8 +71,11 @@ def stream_extract(spark: SparkSession, source_dir: str, files_per_batch: int |
     settings = Settings.from_session(spark)
 
     def open_table(name: str) -> DataFrame:
-        pattern = _as_pattern(source_path(spark, source_dir, name))
-        return _load(spark, _stream_reader(spark, files_per_batch), pattern, SOURCES[name], settings)
+        path, spec, reader = source_path(spark, source_dir, name), SOURCES[name], _stream_reader(spark, files_per_batch)
+        if path.endswith(".csv"):
+            return _completed(read_csv(reader, _as_pattern(path), _csv_columns(spark, path, spec)), spec, settings)
+        _checked_parquet(spark, path, spec)
+        return reader.schema(spec.schema).parquet(_as_pattern(path))
 
     return Extract(spark, open_table, settings)
 
@@ -72,28 +88,46 @@ def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{source_dir} holds none of {', '.join(file_names)}")
 
 
-def undeclared_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def undeclared_tables(spark: SparkSession, source_dir: str) -> LazyTables:
     """Any further CSV tables in a source folder, by file name, with inferred types. They are for exploring only."""
     names = [name.removesuffix(".csv") for name in children(spark, source_dir) if name.endswith(".csv")]
-    return {
-        name: explore_csv(spark, f"{source_dir}/{name}.csv")
-        for name in names
-        if name.isidentifier() and name not in SOURCES
-    }
-
-
-def _load(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec, settings: Settings
-) -> DataFrame:
-    if not path.endswith(".csv"):
-        return reader.schema(spec.schema).parquet(path)
+    names = [name for name in names if name.isidentifier() and name not in SOURCES]
+    return LazyTables(names, lambda name: explore_csv(spark, f"{source_dir}/{name}.csv"))
+
+
+def _checked_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Under a declared schema alone, a missing column would be read as nulls. Further columns do no harm."""
+    rows = spark.read.schema(spec.schema).parquet(path)
+    if any(not name.startswith(("_", ".")) for name in children(spark, path)):
+        found = {field.name: field.dataType for field in spark.read.parquet(path).schema if field.name in spec.types}
+        readable = {name: spec.types[name] for name in found if _kind(found[name]) == _kind(spec.schema[name].dataType)}
+        if differences := spec.differences({name: kind.simpleString() for name, kind in found.items()} | readable):
+            raise SchemaMismatch("; ".join(differences))
+    return rows
+
+
+def _kind(data_type: DataType) -> str:
+    """What types have in common that the Parquet reader can widen or relabel into each other."""
+    return "integer" if isinstance(data_type, IntegralType) else data_type.typeName().removesuffix("_ntz")
+
+
+def _csv_columns(spark: SparkSession, path: str, spec: TableSpec) -> StructType:
     absent = set(spec.omissible) - set(read_header(spark, path)) if spec.omissible else set()
-    present = StructType([field for field in spec.schema if field.name not in absent])
+    return StructType([field for field in spec.schema if field.name not in absent])
+
+
+def _completed(rows: DataFrame, spec: TableSpec, settings: Settings) -> DataFrame:
+    """Fill in the columns that a CSV extract has left out."""
+    absent = [name for name in spec.omissible if name not in rows.columns]
+    values = {name: _tariff(rows, settings) if name == "shipping_tariff" else F.lit(None) for name in absent}
+    return spec.conform(rows.withColumns(values))
 
-    # Large files are worth a look at whether they can be split. A stream cannot look at the files still to come.
-    split = isinstance(reader, DataFrameReader) and has_large_files(spark, path) and not holds_line_breaks(spark, path)
-    rows = read_csv(reader, path, present, line_breaks=not split)
-    return spec.conform(rows.withColumns({column: _default_value(column, settings) for column in absent}))
+
+def _tariff(provinces: DataFrame, settings: Settings) -> Column:
+    fees = {tariff.province_id: tariff.fee for tariff in settings.tariffs}
+    if uncovered := provinces.where(~F.col("province_id").isin(list(fees))).first():
+        raise SchemaMismatch(f"Neither the extract nor the settings have a tariff for province {uncovered.province_id}")
+    return translate("province_id", fees) if fees else F.lit(None)
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -107,10 +141,3 @@ def _as_pattern(path: str) -> str:
     folder, _, file_name = path.rpartition("/")
     table, _, extension = file_name.rpartition(".")
     return f"{folder}/{{{table}}}.{extension}"
-
-
-def _default_value(column: str, settings: Settings) -> Column:
-    """The value of a column that a CSV extract has left out."""
-    if column != "shipping_tariff":
-        return F.lit(None)
-    return translate("province_id", dict(enumerate(settings.default_tariffs, start=1)))

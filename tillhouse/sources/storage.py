@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
@@ -47,12 +48,58 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_large_files(spark: SparkSession, path: str) -> bool:
-    """Whether the average file at a path is more than Spark would give to one task."""
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, or a folder that Spark has marked as completely written."""
     file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return content.getLength() > limit * content.getFileCount()
+    return file_system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most that Spark gives to one task of a file that it can split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which gets its name only once it is whole."""
+    file_system, location = _locate(spark, f"{path}.unfinished")
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    _rename(spark, f"{path}.unfinished", path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a standby folder to write to, which changes places with ``folder`` only if all the writing succeeds.
+
+    Readers of ``folder`` therefore see one whole publication or the next, and never a part of each. The one that
+    steps down stays on standby until the next publication is written over it.
+    """
+    standby, parked = f"{folder}.standby", f"{folder}.parked"
+    if exists(spark, parked):
+        _rename(spark, parked, standby if exists(spark, folder) else folder)
+    yield standby
+    if replaces := exists(spark, folder):
+        _rename(spark, folder, parked)
+    _rename(spark, standby, folder)
+    if replaces:
+        _rename(spark, parked, standby)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -143,6 +190,12 @@ def _local_folder() -> str:
     return f"file://{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
