@@ -10,7 +10,7 @@ from tillhouse.config import Settings
 from tillhouse.marts.schemas import mart_specs
 from tillhouse.sources.csv_files import export_tables, read_csv
 from tillhouse.sources.lazy_tables import LazyTables
-from tillhouse.sources.storage import exists
+from tillhouse.sources.storage import is_finished
 
 
 def export_marts(
@@ -24,11 +24,11 @@ def export_marts(
 def read_marts(
     spark: SparkSession, folder: str, names: Iterable[str] | None = None, settings: Settings | None = None
 ) -> dict[str, DataFrame]:
-    """Read the named exported marts, by default all, under their declared schemas. A missing one is an error."""
+    """Read the named exported marts, by default all. One that is missing or was not finished is an error."""
     specs = mart_specs(settings or Settings.from_session(spark))
     paths = {name: f"{folder}/{name}.csv" for name in (specs if names is None else names)}
-    if missing := [name for name, path in paths.items() if not exists(spark, path)]:
-        raise FileNotFoundError(f"{folder} lacks the exported marts {', '.join(missing)}")
+    if missing := [name for name, path in paths.items() if not is_finished(spark, path)]:
+        raise FileNotFoundError(f"{folder} lacks a finished export of {', '.join(missing)}")
     return {name: read_csv(spark.read, path, specs[name].schema, keep_empty_text=True) for name, path in paths.items()}
 
 

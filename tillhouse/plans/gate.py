@@ -12,12 +12,12 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import any_of, is_listed, named
 from tillhouse.operators.constraints import duplicate_ids
-from tillhouse.operators.frames import side_by_side, union_all
+from tillhouse.operators.frames import literal_table, side_by_side, union_all
 from tillhouse.plans.raw_layer import copy_sources
 from tillhouse.sources.csv_files import read_header
 from tillhouse.sources.extract import Extract, read_extract, source_path
 from tillhouse.sources.schemas import CALENDAR_COLUMNS, SOURCES, SchemaMismatch
-from tillhouse.sources.storage import store
+from tillhouse.sources.storage import materialize, scratch_folder, store
 from tillhouse.star.conformed import rejected_orders
 
 log = logging.getLogger(__name__)
@@ -31,17 +31,27 @@ GATED_TABLES = (
     "web_session",
     "nps_response",
 )
+_REPORT = "table_name string, duplicate_keys bigint, missing_required bigint, outside_calendar bigint, accepted boolean"
 
 
 def publish_if_clean(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Copy the gated tables to ``output_dir/published`` only if all of them pass, and return the stored verdicts."""
+    """Copy the gated tables to ``output_dir/published`` only if all of them pass, and return the stored verdicts.
+
+    CSV tables are first parsed in full into a typed copy, which is what gets judged and published, so a value that
+    does not fit its type is an error before anything is published. The stored report is empty until the job is done.
+    """
+    store(literal_table(spark, [], _REPORT), output_dir, "gate_report")
     check_layouts(spark, source_dir)
-    report = store(gate_report(read_extract(spark, source_dir)), output_dir, "gate_report")
+    if any(source_path(spark, source_dir, name).endswith(".csv") for name in GATED_TABLES):
+        given_dir, source_dir = source_dir, scratch_folder(spark, "parsed")
+        copy_sources(spark, given_dir, source_dir, GATED_TABLES)
+
+    report = materialize(gate_report(read_extract(spark, source_dir)))
     if refused := sorted(verdict.table_name for verdict in report.collect() if not verdict.accepted):
         log.warning("Nothing was published. Refused: %s", ", ".join(refused))
     else:
         copy_sources(spark, source_dir, f"{output_dir}/published", GATED_TABLES)
-    return report
+    return store(report, output_dir, "gate_report")
 
 
 def check_layouts(spark: SparkSession, source_dir: str) -> None:

@@ -7,6 +7,7 @@ An output folder holds::
     controls/NAME.parquet       the reconciliations of this refresh
     export/star/NAME.csv        every table as CSV
     export/marts/NAME.csv
+    export.standby/             where the next export is written, over the one that was last replaced
     manifest.parquet            the published tables and their row counts; empty while a refresh is unfinished
 """
 
@@ -28,7 +29,7 @@ from tillhouse.sources.csv_files import export_tables
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.sources.storage import exists, read_table, store, store_all, table_path
+from tillhouse.sources.storage import exists, publishing, read_table, store, store_all, table_path
 from tillhouse.star.build import store_star
 from tillhouse.star.constraints import enforce_constraints
 from tillhouse.star.model import StarModel
@@ -63,7 +64,7 @@ def refresh_warehouse(extract: Extract, output_dir: str, *, partition_facts: boo
     """Rebuild the star and the marts, check them, and export them, replacing what an earlier run left.
 
     The first error ends the refresh, and a missing source does so before the output is touched. Exports are
-    written last, so until everything has been built and checked, a dashboard keeps reading the previous ones.
+    written last and published together, so until all thirty have succeeded, a dashboard reads the previous ones.
     ``partition_facts`` lays the facts out by month.
     """
     spark = extract.spark
@@ -79,10 +80,11 @@ def refresh_warehouse(extract: Extract, output_dir: str, *, partition_facts: boo
         for result in results.collect():
             log.info("%s: %s", name, ", ".join(f"{field}={value}" for field, value in result.asDict().items()))
 
-    exported = {
-        "star": export_tables(spark, star, f"{output_dir}/export/star"),
-        "marts": export_marts(spark, marts, mart_exports(output_dir)),
-    }
+    with publishing(spark, f"{output_dir}/export") as folder:
+        exported = {
+            "star": export_tables(spark, star, f"{folder}/star"),
+            "marts": export_marts(spark, marts, f"{folder}/marts"),
+        }
     published = [(name, layer, rows) for layer, counts in exported.items() for name, rows in counts.items()]
     _write_manifest(spark, output_dir, published)
     return open_warehouse(spark, output_dir, extract.settings)
