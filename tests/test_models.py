@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import random
 from bisect import bisect_left, bisect_right
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, database, rows_of
-from tests.extracts import loadable, order, shipment
+from tests.extracts import address, loadable, order, session, shipment
 from tillhouse.functions.dates import wall_clock
+from tillhouse.models import logistic
 from tillhouse.models import queries as models
-from tillhouse.models.repurchase import repurchase_likelihood
+from tillhouse.models.repurchase import buyer_histories, repurchase_likelihood
 from tillhouse.sources.extract import Extract, read_extract
 
 DELIVERIES = """
@@ -60,6 +63,31 @@ def test_late_deliveries_are_ranked_at_least_as_well_as_by_province(spark, histo
     assert area_under_curve([row[1:] for row in scored]) > area_under_curve([row[1:] for row in baseline]) - 0.01
 
 
+def test_every_one_of_many_provinces_counts_and_rare_carriers_do_not_mislead(either_spark, source):
+    chance, orders, shipments = random.Random(0), [], []
+    for key in range(12_000):
+        placed, destination = date(2025, 1 + 5 * (key % 2), 1), chance.randrange(150)
+        delivered = placed + timedelta(days=9 if chance.random() < destination / 150 else 2)
+        orders.append(order(key, order_date=placed, shipping_address_id=destination))
+        shipments.append(shipment(key, carrier=f"van {chance.randrange(4_000)}", delivered_at=delivered))
+    folder = source(sales_order=orders, shipment=shipments, address=[address(key, province_id=key) for key in range(150)])
+    scored, baseline = rows_of(models.late_delivery_model(either_spark, folder)), database(folder).sql(DELIVERIES).fetchall()
+    assert area_under_curve([row[1:] for row in scored]) > area_under_curve([row[1:] for row in baseline]) - 0.01
+
+
+def test_visits_of_any_age_before_the_cut_off_count(spark, source):
+    days = ["2020-01-01", "2025-06-30", "2025-06-30 12:00:00", "2025-07-01"]
+    folder = source(**loadable(order(1), web_session=[session(key, started_at=day) for key, day in enumerate(days)]))
+    history = buyer_histories(read_extract(spark, folder), [date(2025, 7, 1)]).first()
+    assert (history.visit_days, history.recent_visit_days) == (2, 1)
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_ITERATIONS", 1)
+    with pytest.raises(logistic.NotConverged):
+        models.repurchase_model(spark, sample_dir)
+
+
 def test_repurchases_are_ranked_at_least_as_well_as_by_recency(spark, history_dir):
     scored = rows_of(models.repurchase_model(spark, history_dir))
     assert [row[:4] for row in scored] == sorted(database(history_dir).sql(BUYERS).fetchall())

@@ -11,7 +11,7 @@ from tillhouse import staging
 from tillhouse.codes import PAYMENT_METHODS
 from tillhouse.functions.dates import days_between, iso_weekday, wall_clock
 from tillhouse.functions.values import column
-from tillhouse.models.logistic import category_indicators, with_probability
+from tillhouse.models.logistic import FOLDS, category_odds, with_odds, with_probability
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.storage import materialize
@@ -22,6 +22,7 @@ def late_delivery_risk(extract: Extract, cut_off: date) -> DataFrame:
 
     Returns ``shipment_id``, whether it turned out ``is_late``, and the predicted ``late_probability``.
     All features are categories, so the model trains on counts per combination, however long the history is.
+    Every destination and carrier has its own late rate, however many there are.
     """
     settings = extract.settings
     methods = extract["payment"].groupBy("order_id").agg(
@@ -44,11 +45,15 @@ def late_delivery_risk(extract: Extract, cut_off: date) -> DataFrame:
             *(F.coalesce(column(value).cast("string"), F.lit("")).alias(name) for name, value in categories.items()),
         )
     )
+    fold = F.pmod(F.xxhash64("shipment_id"), F.lit(FOLDS)).cast("int")
     history = materialize(
         examples.where(F.greatest("order_date", "delivered_at") < wall_clock(cut_off))
-        .groupBy(F.col("is_late").alias("label"), *categories)
+        .groupBy(*named(label="is_late", fold=fold), *categories)
         .agg(F.count("*").alias("weight"))
+        .select(F.xxhash64("*").alias("combination"), "*")
     )
-    upcoming = examples.where(F.col("order_date") >= wall_clock(cut_off))
-    scored = with_probability(upcoming, "late_probability", history, category_indicators(history, list(categories)))
+    upcoming = examples.where(F.col("order_date") >= wall_clock(cut_off)).withColumn("fold", F.lit(FOLDS))
+    odds = materialize(category_odds(history, list(categories)))
+    upcoming, history = (with_odds(rows, odds, list(categories)) for rows in (upcoming, history))
+    scored = with_probability(upcoming, "late_probability", materialize(history), list(map(F.col, categories)))
     return scored.select("shipment_id", "is_late", "late_probability")

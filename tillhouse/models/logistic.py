@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, sum_where, sums
 from tillhouse.functions.values import named
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.skew import lookup
 
-_MAX_ITERATIONS = 50
+_MAX_ITERATIONS = 1_000
 _TOLERANCE = 1e-3
 
-# A category's commonest values get a coefficient each. Rarer and unseen ones are predicted as average.
-_VALUES_PER_CATEGORY = 32
+# Examples are dealt into folds numbered from 0. Rows to be scored are in the one after them.
+FOLDS = 5
+# A value's rate starts from so many examples with the overall rate.
+_PRIOR_EXAMPLES = 5
+
+
+class NotConverged(RuntimeError):
+    """A fit was still moving when it ran out of iterations."""
 
 
 def with_probability(rows: DataFrame, name: str, examples: DataFrame, features: Sequence[Column]) -> DataFrame:
@@ -25,25 +31,53 @@ def with_probability(rows: DataFrame, name: str, examples: DataFrame, features:
 
     The penalty weighs as much as one example, so it steadies a small history and vanishes in a large one.
     Unless the examples show both outcomes, every row gets their smoothed base rate. The fitted model is applied
-    as a plain expression.
+    as a plain expression. A fit that does not converge raises ``NotConverged``.
 
     Args:
         examples: Stored rows with a boolean ``label`` and the ``weight`` of equal examples that each stands for.
         features: Non-null numbers that can be computed for examples and rows alike.
     """
-    total, positives = examples.agg(or_zero(F.sum("weight")), or_zero(sum_where("label", "weight"))).first()
+    total, positives = _totals(examples)
     if positives in (0, total):
         return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
 
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     learner = LogisticRegression(weightCol="weight", regParam=1 / total, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     model = learner.fit(examples.select("weight", *named(features=vector, label=F.col("label").cast("double"))))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConverged(f"The model of {name} did not converge in {_MAX_ITERATIONS} iterations")
     terms = (feature * float(coefficient) for feature, coefficient in zip(features, model.coefficients.toArray()))
     return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def category_indicators(examples: DataFrame, categories: Sequence[str]) -> list[Column]:
-    """A feature of 0 or 1 for each common value of the given non-null text columns."""
-    usage = examples.unpivot("weight", list(categories), "category", "value").groupBy("category", "value")
-    common = top_per_group(usage.agg(*sums("weight")), ["category"], [F.desc("weight"), "value"], _VALUES_PER_CATEGORY)
-    return [(F.col(row.category) == row.value).cast("double") for row in sorted(common.collect())]
+def category_odds(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """For every ``value`` of each non-null text ``category``: its smoothed log ``odds`` of the label, less the overall.
+
+    There is one row per ``fold``, computed from the examples of all other folds. So no example's feature knows its own
+    label, and a model does not come to trust values that it has seen only once. No value is left out.
+    """
+    total, positives = _totals(examples)
+    overall = (positives + 1) / (total + 2)
+    counts = (
+        examples.unpivot(["fold", "label", "weight"], list(categories), "category", "value")
+        .groupBy("category", "value", F.col("fold").alias("own_fold"))
+        .agg(*named(true=or_zero(sum_where("label", "weight")), false=or_zero(sum_where(~F.col("label"), "weight"))))
+        .withColumn("fold", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), F.col("own_fold"))))
+        .groupBy("category", "value", "fold")
+        .agg(*sums("true", "false"))
+    )
+    odds = (F.col("true") / overall + _PRIOR_EXAMPLES) / (F.col("false") / (1 - overall) + _PRIOR_EXAMPLES)
+    return counts.select("category", "value", "fold", F.log(odds).alias("odds"))
+
+
+def with_odds(rows: DataFrame, odds: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Replace each category's values by their ``category_odds``. An unseen value gets 0, the average."""
+    encoded = rows
+    for name in categories:
+        own = odds.where(F.col("category") == name).select(F.col("value").alias(name), "fold", "odds")
+        encoded = lookup(encoded, own, [name, "fold"], like=rows).withColumn(name, or_zero("odds")).drop("odds")
+    return encoded
+
+
+def _totals(examples: DataFrame) -> tuple[int, int]:
+    return examples.agg(or_zero(F.sum("weight")), or_zero(sum_where("label", "weight"))).first()

@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import staging
-from tillhouse.functions.bitsets import bit_of
-from tillhouse.functions.dates import day_of
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.dates import day_of, wall_clock
 from tillhouse.functions.values import named
 from tillhouse.models.logistic import with_probability
 from tillhouse.operators.repeats import once
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.storage import materialize
 
-# Days with a visit are kept as the bits of one number, which repeated sessions cannot change.
-_VISIT_DAYS = 60
-
 
 def repurchase_likelihood(extract: Extract, cut_off: date) -> DataFrame:
     """Score each known customer with a sale before the cut-off, beside whether they then ``repurchased``.
@@ -34,6 +29,7 @@ def repurchase_likelihood(extract: Extract, cut_off: date) -> DataFrame:
         F.log("prior_sales"),
         F.log1p("recent_sales"),
         F.log1p("visit_days"),
+        F.log1p("recent_visit_days"),
     ]
     buyers = materialize(buyer_histories(extract, [training_cut_off, cut_off]))
     earlier = buyers.where(F.col("cut_off") == training_cut_off)
@@ -66,16 +62,19 @@ def buyer_histories(extract: Extract, cut_offs: list[date]) -> DataFrame:
             )
         )
     )
+    visit_age = days_ago("day")
     visits = (
         staging.logged_in_sessions(extract)
+        .where(F.col("started_at") < wall_clock(max(cut_offs)))
+        .select("customer_id", day_of("started_at").alias("day"))
+        .distinct()
         .select("*", each_cut_off)
-        .where(days_ago("started_at").between(1, _VISIT_DAYS))
         .groupBy("customer_id", "cut_off")
-        .agg(F.bit_count(F.bit_or(bit_of(days_ago("started_at")))).alias("visit_days"))
+        .agg(*named(visit_days=F.count_if(visit_age > 0), recent_visit_days=F.count_if(visit_age.between(1, horizon))))
     )
     return (
         purchases.where(F.col("prior_sales") > 0)
         .join(visits, ["customer_id", "cut_off"], "left")
         .join(extract["customer_account"], "customer_id", "left_semi")
-        .withColumn("visit_days", or_zero("visit_days"))
+        .fillna(0, ["visit_days", "recent_visit_days"])
     )
