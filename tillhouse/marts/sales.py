@@ -68,7 +68,7 @@ def order_status(model: Model) -> DataFrame:
 def sales_product(model: Model) -> DataFrame:
     """Each product's units, line revenue, rank and share by period, channel and province. Namesakes merge."""
     cells = (
-        model.with_province(model.sold_lines())
+        model.sold_lines(located=True)
         .groupBy(month_of("order_date_key"), channel_code(), "province", "product")
         .agg(*sums("quantity", "line_total"))
     )

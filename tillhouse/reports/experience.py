@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.codes import DETRACTOR, ONLINE
-from tillhouse.functions.dates import month_label, month_of
+from tillhouse.functions.dates import month_label, month_of, month_span
 from tillhouse.functions.numbers import decile_of_tenths, mean, percent, ratio, sum_where
 from tillhouse.functions.values import named
 from tillhouse.marts.cells import channel_code
@@ -30,14 +31,15 @@ def nps_distribution(model: Model) -> DataFrame:
 
 def top_detractor_comments(model: Model, count: int = 3) -> DataFrame:
     """The comments that detractors repeat most, word for word, in each channel and month."""
-    top = _commonest_complaints(model.responses(), count, "channel", "month")
+    top = _commonest_complaints(model.comments(), count, "channel", "month")
     return top.select("channel", _year_month(), "position", "comment", "responses")
 
 
 def top_detractor_comments_over(model: Model, months: Sequence[str], count: int = 3) -> DataFrame:
     """The same for each channel over several months (yyyy-MM) taken together, such as those of an incident."""
-    responses = model.responses().where(month_label(month_of("date_key")).isin(list(months)))
-    return _commonest_complaints(responses, count, "channel").select("channel", "position", "comment", "responses")
+    firsts = [date.fromisoformat(f"{month}-01") for month in months]
+    comments = model.during([month_span(day.year, day.month, day.month) for day in firsts]).comments()
+    return _commonest_complaints(comments, count, "channel").select("channel", "position", "comment", "responses")
 
 
 def delivery_time_by_province(model: Model) -> DataFrame:
@@ -82,9 +84,9 @@ def nps_by_home_province(model: Model) -> DataFrame:
     return scores.join(times, "province", "left")
 
 
-def _commonest_complaints(responses: DataFrame, count: int, *group: str) -> DataFrame:
+def _commonest_complaints(comments: DataFrame, count: int, *group: str) -> DataFrame:
     complaints = (
-        responses.where((F.col("nps_group") == DETRACTOR) & F.col("has_comment"))
+        comments.where(F.col("nps_group") == DETRACTOR)
         .select(channel_code(), month_of("date_key"), "comment")
         .groupBy(*group, "comment")
         .agg(F.count("*").alias("responses"))

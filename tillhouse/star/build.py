@@ -12,7 +12,7 @@ from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.storage import run_together, store, store_all
 from tillhouse.star.dimensions import BUILDERS
 from tillhouse.star.facts import FactLoader
-from tillhouse.star.schemas import DIMENSIONS, FACTS, STAR
+from tillhouse.star.schemas import DIMENSIONS, FACTS, STAR, first_date_key
 
 
 def lazy_star(extract: Extract, share_orders: bool = False) -> Mapping[str, DataFrame]:
@@ -31,7 +31,6 @@ def store_star(extract: Extract, folder: str, partition_facts: bool = False) ->
     loader = FactLoader(extract, dimensions).staged()
 
     def store_fact(name: str) -> DataFrame:
-        date_key = next(key for key, parent in FACTS[name].parents.items() if parent == "dim_date")
-        return store(loader.fact(name), folder, name, month_of(date_key) if partition_facts else None)
+        return store(loader.fact(name), folder, name, month_of(first_date_key(name)) if partition_facts else None)
 
     return dimensions | run_together(extract.spark, store_fact, FACTS)

@@ -1,11 +1,14 @@
 """The conformed layer: each fact's rows, once each, with their code keys, date keys and measures.
 
 Customers, stores, addresses and products still go by their source ids here. The facts add surrogate keys to these
-rows, and a report that needs none can read them directly. Codes become numbers before anything is shuffled.
+rows, and a report that needs none can read them directly. Codes become numbers before anything is shuffled,
+and a caller names the ``texts`` that it needs as they stand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +21,15 @@ from tillhouse.codes import (
     ORDER_STATUSES,
     PASSIVE,
     PAYMENT_METHODS,
+    PAYMENT_STATUSES,
     PROMOTER,
     TRAFFIC_SOURCES,
 )
 from tillhouse.functions.dates import date_key, days_between, hours_between, minutes_between, seconds_between
 from tillhouse.functions.numbers import maxima, or_zero
-from tillhouse.functions.values import holds, named, translate
+from tillhouse.functions.values import holds, named, nth, translate
 from tillhouse.operators.frames import zip_on
-from tillhouse.operators.repeats import once
+from tillhouse.operators.repeats import once, once_by
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.storage import materialize
@@ -81,25 +85,30 @@ def rejected_orders(extract: Extract) -> DataFrame:
     )
 
 
-def payments_of(orders: DataFrame) -> DataFrame:
-    """The payments of loaded orders. Each order already carries its only one."""
-    return orders.withColumns(
-        {"paid_date_key": date_key("paid_at"), "minutes_to_pay": minutes_between("order_date", "paid_at")}
+def payments_of(extract: Extract, orders: DataFrame) -> DataFrame:
+    """The payments of loaded orders. Each order already carries its only one, but for the text of an unlisted status."""
+    unlisted = extract["payment"].where(~F.col("status").isin(*PAYMENT_STATUSES)).select("order_id", "status")
+    return orders.join(materialize(unlisted.distinct()), "order_id", "left").withColumns(
+        {
+            "payment_status": F.coalesce(nth(PAYMENT_STATUSES, "payment_status_key"), "status"),
+            "paid_date_key": date_key("paid_at"),
+            "minutes_to_pay": minutes_between("order_date", "paid_at"),
+        }
     )
 
 
 def lines_of(extract: Extract, orders: DataFrame) -> DataFrame:
     """The lines of the given orders, beside their order's columns. Lines of unknown products are still here."""
     source = extract["sales_order_item"]
-    lines = lookup(once(source), orders.drop("discount_amount"), "order_id", "inner", like=source)
+    lines = lookup(once_by(source, "order_id"), orders.drop("discount_amount"), "order_id", "inner", like=source)
     return lines.withColumn("sales_line_total", or_zero(F.when(F.col("is_sale"), F.col("line_total"))))
 
 
-def shipments_of(extract: Extract, orders: DataFrame) -> DataFrame:
+def shipments_of(extract: Extract, orders: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """The shipments of the given orders, beside their order's columns, with the spans between their milestones."""
     source = extract["shipment"]
     flagged = source.withColumn("is_delivered", F.col("status") == "DELIVERED")
-    shipments = once(flagged.withColumnRenamed("status", "shipment_status"))
+    shipments = once_by(flagged.withColumnRenamed("status", "shipment_status"), "order_id", texts, like=source)
     return lookup(shipments, orders, "order_id", "inner", like=source).select(
         "*",
         *named(
@@ -127,10 +136,10 @@ def session_rows(extract: Extract) -> DataFrame:
     )
 
 
-def responses(extract: Extract) -> DataFrame:
+def responses(extract: Extract, texts: Sequence[str] = ()) -> DataFrame:
     """The NPS responses of the two listed channels, each in its Net Promoter group."""
     points = staging.nps_points()
-    return once(extract["nps_response"].where(F.col("channel_id").isin(ONLINE, OFFLINE))).select(
+    return once(extract["nps_response"].where(F.col("channel_id").isin(ONLINE, OFFLINE)), texts).select(
         "nps_id",
         "customer_id",
         "score",
@@ -176,7 +185,7 @@ def _payments_by_order(extract: Extract) -> DataFrame:
         "paid_at",
         *named(
             payment_method_key=PAYMENT_METHODS.key("method"),
-            payment_status="status",
+            payment_status_key=translate("status", {code: key for key, code in enumerate(PAYMENT_STATUSES, start=1)}),
             is_paid=F.col("status") == "PAID",
             is_failed=F.col("status") == "FAILED",
         ),

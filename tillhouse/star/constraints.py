@@ -23,7 +23,7 @@ class _Constraint(NamedTuple):
     table: str
     rule: str
     value: str
-    holder: str | None
+    holder: str
 
 
 def enforce_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> None:
@@ -35,17 +35,15 @@ def enforce_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, Tab
 def broken_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> list[tuple[str, str]]:
     """The table and rule of the constraints that are broken. A null in an optional foreign key passes.
 
-    All are checked with one scan of each table and one shuffle. Every id and every pointer to an id is counted under
-    that id, which must then turn out to have exactly one row. A null in a required column is a pointer to nothing.
-    An id that is missing for several columns is charged to the first of them.
+    All keys are checked with one scan of each table and one shuffle. Every id and every pointer to an id is counted
+    under that id, which must then turn out to have exactly one row. An id that is missing for several columns is
+    charged to the first of them. Nulls in required columns are sought by a filter that file statistics answer.
     """
     primary_keys = [_Constraint(name, "primary_key", spec.schema.names[0], name) for name, spec in specs.items()]
     constraints = list(primary_keys)
     for name, spec in specs.items():
         for column, parent in spec.parents.items():
             constraints.append(_Constraint(name, f"foreign_key:{column}", column, parent))
-        for column in spec.required:
-            constraints.append(_Constraint(name, f"required:{column}", f"if({column} IS NULL, 0, NULL)", None))
 
     def mentions(name: str) -> DataFrame:
         values = [
@@ -55,10 +53,14 @@ def broken_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, Tabl
         ]
         return tables[name].selectExpr(*values).unpivot([], None, "number", "value")
 
-    id_spaces = [
-        list(specs).index(constraint.holder) if constraint.holder else position
-        for position, constraint in enumerate(constraints)
-    ]
+    def unfilled(name: str) -> DataFrame:
+        required = specs[name].required
+        rules = ", ".join(f"if({column} IS NULL, 'required:{column}', NULL)" for column in required)
+        suspects = tables[name].where(" OR ".join(f"{column} IS NULL" for column in required))
+        return suspects.selectExpr(f"'{name}' AS table", f"explode(array_compact(array({rules}))) AS rule")
+
+    id_spaces = [list(specs).index(constraint.holder) for constraint in constraints]
+    names, rules, *_ = zip(*constraints)
     number = F.col("number").cast("int")
     broken = (
         union_all(map(mentions, specs))
@@ -66,7 +68,7 @@ def broken_constraints(tables: Mapping[str, DataFrame], specs: Mapping[str, Tabl
         .groupBy(nth(id_spaces, number), "value")
         .agg(*named(rows_with_id=F.count_if(number <= len(primary_keys)), number=F.min(number)))
         .where(F.col("rows_with_id") != 1)
-        .select("number")
-        .distinct()
+        .select(*named(table=nth(names, "number"), rule=nth(rules, "number")))
     )
-    return sorted(constraints[row.number - 1][:2] for row in broken.collect())
+    found = union_all([broken, *(unfilled(name) for name, spec in specs.items() if spec.required)])
+    return sorted(map(tuple, found.distinct().collect()))

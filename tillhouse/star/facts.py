@@ -12,7 +12,7 @@ from tillhouse.codes import UNKNOWN_KEY
 from tillhouse.functions.values import named
 from tillhouse.operators.frames import zip_on
 from tillhouse.operators.keys import with_surrogate_key
-from tillhouse.operators.repeats import once
+from tillhouse.operators.repeats import once, once_by
 from tillhouse.sources.extract import Extract
 from tillhouse.star import conformed
 from tillhouse.star.dimensions import key_tables
@@ -57,12 +57,13 @@ class FactLoader:
     def fact_payment(self) -> DataFrame:
         """One row per payment of a loaded order."""
         orders = self._orders or conformed.loaded_orders(self._extract)
-        return FACTS["fact_payment"].conform(conformed.payments_of(orders))
+        return FACTS["fact_payment"].conform(conformed.payments_of(self._extract, orders))
 
     def fact_shipment(self) -> DataFrame:
         """One row per shipment of a loaded order."""
         orders = self._orders or self._with_location_keys(conformed.loaded_orders(self._extract))
-        return FACTS["fact_shipment"].conform(conformed.shipments_of(self._extract, orders))
+        shipments = conformed.shipments_of(self._extract, orders, texts=["carrier", "shipment_status"])
+        return FACTS["fact_shipment"].conform(shipments)
 
     def fact_web_session(self) -> DataFrame:
         """One row per visit. ``active_customer_key`` is null for strangers, so a distinct count gives active users.
@@ -78,13 +79,13 @@ class FactLoader:
 
     def fact_nps_response(self) -> DataFrame:
         """One row per response of a listed channel."""
-        responses = self._with_key(conformed.responses(self._extract), "customer", "nps_response")
+        responses = self._with_key(conformed.responses(self._extract, texts=["comment"]), "customer", "nps_response")
         return FACTS["fact_nps_response"].conform(responses)
 
     def _keyed_orders(self) -> DataFrame:
         """The loaded orders with their payment, the totals of their lines and all their keys."""
         line_totals = (
-            once(self._extract["sales_order_item"])
+            once_by(self._extract["sales_order_item"], "order_id")
             .groupBy("order_id")
             .agg(*named(item_lines=F.count("*"), units=F.sum("quantity"), discount_amount=F.sum("discount_amount")))
         )

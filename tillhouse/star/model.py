@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from tillhouse import staging
 from tillhouse.codes import UNKNOWN_KEY
 from tillhouse.config import Settings
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import Span, month_of, within
+from tillhouse.functions.values import any_of
 from tillhouse.operators.repeats import count_once, once
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract, read_extract
+from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.star import conformed, dimensions
+from tillhouse.star.schemas import FACTS, first_date_key
+
+# The timestamps by which source rows belong to a period. Lines, payments and shipments follow their orders.
+_DATED_BY = {"sales_order": "order_date", "web_session": "started_at", "nps_response": "responded_at"}
 
 
 class Model(ABC):
@@ -30,13 +36,17 @@ class Model(ABC):
     customer: str
     """The column that identifies a customer in orders, sessions and responses."""
 
+    @abstractmethod
+    def during(self, spans: Sequence[Span]) -> Model:
+        """The orders, sessions and responses of some periods, read without the files of other times."""
+
     @abstractmethod
     def orders(self) -> DataFrame:
         """The loaded orders."""
 
     @abstractmethod
-    def order_lines(self) -> DataFrame:
-        """Their lines of known products, with the ``product`` by name."""
+    def order_lines(self, located: bool = False) -> DataFrame:
+        """Their lines of known products, with the ``product`` by name and, if ``located``, the ``province``."""
 
     @abstractmethod
     def payments(self) -> DataFrame:
@@ -82,8 +92,12 @@ class Model(ABC):
         """The distinct logged-in customers for each value of ``by``, and whether each ``is_known``."""
         return self.with_known(self.session_rows().where("is_logged_in").select(self.customer, *by).distinct())
 
-    def sold_lines(self) -> DataFrame:
-        return self.order_lines().where("is_sale")
+    def sold_lines(self, located: bool = False) -> DataFrame:
+        return self.order_lines(located).where("is_sale")
+
+    def comments(self) -> DataFrame:
+        """The responses that have a ``comment``."""
+        return self.responses().where("has_comment")
 
 
 class SourceModel(Model):
@@ -100,15 +114,24 @@ class SourceModel(Model):
     def staged(self) -> SourceModel:
         """Load and locate the orders once, for a job that computes several marts from them."""
         unused = ["store_id", "shipping_address_id", "province_id", "shipping_tariff"]
-        payment_details = ["payment_id", "payment_status", "amount", "paid_at"]
+        payment_details = ["payment_id", "payment_status_key", "amount", "paid_at"]
         orders = self.with_province(self.orders()).drop(*unused, *payment_details)
         return SourceModel(self._extract, conformed.stored_copy(orders))
 
+    def during(self, spans: Sequence[Span]) -> SourceModel:
+        def open_table(name: str) -> DataFrame:
+            rows = self._extract[name]
+            return rows.where(within(_DATED_BY[name], spans)) if name in _DATED_BY else rows
+
+        orders = self._orders and self._orders.where(within("order_date", spans))
+        return SourceModel(Extract(self.spark, open_table, self.settings), orders)
+
     def orders(self) -> DataFrame:
         return self._orders or conformed.loaded_orders(self._extract)
 
-    def order_lines(self) -> DataFrame:
+    def order_lines(self, located: bool = False) -> DataFrame:
         lines = conformed.lines_of(self._extract, self._orders or conformed.accepted_orders(self._extract))
+        lines = self.with_province(lines) if located else lines
         products = self._extract["product"].select("product_id", F.col("name").alias("product"))
         return lookup(lines, products, "product_id", "inner", like=self._extract["sales_order_item"])
 
@@ -127,6 +150,9 @@ class SourceModel(Model):
     def responses(self) -> DataFrame:
         return conformed.responses(self._extract)
 
+    def comments(self) -> DataFrame:
+        return conformed.responses(self._extract, texts=["comment"]).where("has_comment")
+
     def home_provinces(self) -> DataFrame:
         return dimensions.home_provinces(self._extract).join(self._accounts(), "customer_id")
 
@@ -154,11 +180,22 @@ class StarModel(Model):
         self.settings = settings
         self._star = star
 
+    def during(self, spans: Sequence[Span]) -> StarModel:
+        bounds = [[int(f"{day:%Y%m%d}") for day in span] for span in spans]
+
+        def open_table(name: str) -> DataFrame:
+            if name not in FACTS:
+                return self._star[name]
+            return self._star[name].where(any_of(F.col(first_date_key(name)).between(*pair) for pair in bounds))
+
+        return StarModel(LazyTables(self._star, open_table), self.settings)
+
     def orders(self) -> DataFrame:
         return self._star["fact_sales_order"]
 
-    def order_lines(self) -> DataFrame:
-        return self._with_name(self._star["fact_sales_order_item"], "product")
+    def order_lines(self, located: bool = False) -> DataFrame:
+        lines = self._star["fact_sales_order_item"]
+        return self._with_name(self.with_province(lines) if located else lines, "product")
 
     def payments(self) -> DataFrame:
         status = F.col("payment_status")

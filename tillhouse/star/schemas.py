@@ -118,3 +118,8 @@ FACTS = by_name(
 )
 
 STAR = DIMENSIONS | FACTS
+
+
+def first_date_key(fact: str) -> str:
+    """The column by which a fact's rows belong to a period."""
+    return next(key for key, parent in FACTS[fact].parents.items() if parent == "dim_date")
