@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.extracts import clean_tables, loadable, order, payment, response
 from tillhouse import cli
+from tillhouse.config import Settings
 from tillhouse.operators.frames import literal_table
 from tillhouse.plans import milestones
 from tillhouse.plans.gate import GATED_TABLES, publish_if_clean
 from tillhouse.plans.raw_layer import load_raw_layer
 from tillhouse.plans.sales_cells import read_sales_cells, refresh_sales_cells
-from tillhouse.sources.csv_files import export_tables
+from tillhouse.sources.csv_files import export_tables, write_csv
 from tillhouse.sources.extract import read_extract, undeclared_tables
 from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.storage import store_all
@@ -42,17 +43,51 @@ def test_csv_load_stores_every_row_and_makes_it_available_to_sql(spark, messy_di
     assert_same_rows(rows_of(profile), expected)
 
 
-@pytest.mark.parametrize("last_comment", ['say "hi", twice', 'two "lines"\n"here"', "a lone\rreturn"])
-def test_a_large_csv_file_is_split_unless_a_text_holds_a_line_break(spark, source, tmp_path, last_comment):
-    responses = [*(response(key, comment='a, "b"') for key in range(500)), response(500, comment=last_comment)]
-    given = read_extract(spark, source(nps_response=responses))["nps_response"]
-    export_tables(spark, {"nps_response": given}, str(tmp_path))
+@pytest.mark.parametrize("comment", ['say "hi", twice', 'two "lines"\n\n"here"', "a lone\rreturn", '1,"\r\n' * 1_500])
+def test_a_large_csv_file_among_small_ones_is_split_whatever_its_texts_hold(spark, source, tmp_path, comment):
+    large = [response(key, comment=comment if key % 100 == 7 else ' a, "b" ') for key in range(500)]
+    given = [read_extract(spark, source(nps_response=rows))["nps_response"] for rows in (large, [response(-1)])]
+    path = tmp_path / "with space" / "nps_response.csv"
+    for rows in given:
+        write_csv(rows, str(path), "append")
+    for number in range(100):
+        (path / f"empty-{number}.csv").write_text(",".join(given[0].columns) + "\n")
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    loaded = read_extract(session, str(tmp_path))["nps_response"]
-    assert rows_of(loaded) == rows_of(given)
-    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == (len(last_comment.splitlines()) == 1)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    loaded = read_extract(session, str(path.parent))["nps_response"]
+    assert rows_of(loaded) == rows_of(given[0].union(given[1]))
+    assert loaded.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 250
+
+
+def test_a_large_csv_file_gives_the_same_rows_as_a_small_one_and_is_as_strict(spark, tmp_path):
+    header, row = "nps_id,customer_id,channel_id,score,comment,responded_at\r\n", '1,,1,9,"a\r\nb",2024-03-10 23:59:59\r\n'
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+
+    def read(own, name, text):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "nps_response.csv").write_bytes(text.encode("utf-8-sig"))
+        return rows_of(read_extract(own, str(tmp_path / name))["nps_response"])
+
+    text = header + row * 60 + "\r\n" + row.replace("a\r\nb", "")
+    assert read(session, "large", text) == read(spark, "small", text)
+    # These files are corrupted on purpose.
+    with pytest.raises(SchemaMismatch):
+        read(session, "header", text.replace("score", "grade"))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read(session, "value", text + row.replace(",9,", ",x,"))
+
+
+@pytest.mark.parametrize("change", [{"status": None}, {"total_amount": "string"}])
+def test_a_parquet_table_of_another_layout_fails_a_refresh_before_it_writes(spark, source, tmp_path, change):
+    tables = dict(read_extract(spark, source(**clean_tables())))
+    types = dict(tables["sales_order"].dtypes) | change
+    tables["sales_order"] = tables["sales_order"].select(*(F.col(name).cast(kind) for name, kind in types.items() if kind))
+    store_all(spark, tables, str(tmp_path))
+    assert cli.main(["refresh", str(tmp_path), str(tmp_path / "out")], spark) == 1
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_missing_source_fails_the_load_before_anything_is_written(spark, tmp_path):
@@ -84,6 +119,24 @@ def test_a_csv_extract_may_lack_tariffs_and_reversals_and_may_hold_other_tables(
     assert rows_of(undeclared_tables(spark, str(tmp_path))["channel"]) == [(1, "ONLINE")]
 
 
+def test_a_province_without_any_tariff_is_refused(spark, tmp_path):
+    (tmp_path / "province.csv").write_text("province_id,name,code\n70,Sur,S\n")
+    with pytest.raises(SchemaMismatch, match="province 70"):
+        read_extract(spark, str(tmp_path))["province"]
+    settings = Settings.from_json('{"tariffs": [{"province_id": 70, "fee": 9.5}]}')
+    assert rows_of(read_extract(spark, str(tmp_path), settings)["province"]) == [(70, "Sur", "S", 9.5)]
+
+
+def test_one_bad_csv_value_publishes_nothing_and_leaves_no_accepting_report(spark, source, tmp_path):
+    tables = dict(read_extract(spark, source(**clean_tables())))
+    tables["payment"] = tables["payment"].withColumn("amount", F.lit("abc"))
+    export_tables(spark, tables, str(tmp_path / "csv"))
+    with pytest.raises(Exception, match="amount does not fit"):
+        publish_if_clean(spark, str(tmp_path / "csv"), str(tmp_path))
+    assert not (tmp_path / "published").exists()
+    assert spark.read.parquet(str(tmp_path / "gate_report.parquet")).isEmpty()
+
+
 @pytest.mark.parametrize("csv", [False, True])
 def test_the_gate_publishes_a_clean_extract(spark, source, tmp_path, csv):
     folder = source(**clean_tables())
@@ -194,6 +247,19 @@ def test_a_narrow_refresh_looks_only_at_months_with_new_or_reversed_orders(spark
     assert sales_after() == {"2024-01": 7, "2024-02": 0, "2024-06": 131}
 
 
+@pytest.mark.parametrize(
+    ("before", "after", "event", "sales"), [("CREATED", "PAID", "paid_at", 131), ("PAID", "CANCELLED", "failed_at", 0)]
+)
+def test_a_narrow_refresh_sees_a_payment_across_the_boundary(spark, source, tmp_path, before, after, event, sales):
+    def extract(status, **times):
+        return source(**loadable(order(1, order_date="2025-06-30", status=status), payment=[payment(1, **times)]))
+
+    assert cli.main(["cells", extract(before), str(tmp_path)], spark) == 0
+    later = extract(after, **{event: "2025-07-01"})
+    assert cli.main(["cells", later, str(tmp_path), "--changed-since", "2025-07-01"], spark) == 0
+    assert read_sales_cells(spark, str(tmp_path), date.max).first().sales_amount == sales
+
+
 def test_milestones_command_merges_a_stored_feed(spark, tmp_path):
     feed = literal_table(spark, [("2024-03-04", 7, "paid_at", "2024-03-04 12:00:00")], milestones.FEED_COLUMNS)
     feed.write.parquet(str(tmp_path / "feed"))

@@ -8,17 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key, month_label, month_of, wall_clock
+from tillhouse.functions.dates import month_key, month_label, month_of, month_span, wall_clock, within
 from tillhouse.functions.numbers import or_zero, sum_where
 from tillhouse.functions.values import any_of, named
 from tillhouse.marts.cells import channel_code
 from tillhouse.operators.frames import literal_table, side_by_side
-from tillhouse.operators.skew import lookup_ignoring_repeats
+from tillhouse.operators.skew import lookup_ignoring_repeats, narrowed_to
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.storage import exists, materialize, read_table, table_path
 from tillhouse.star.model import SourceModel
 
+_PAYMENT_EVENTS = ("paid_at", "failed_at", "cancelled_at", "refunded_at")
 _CELL = ("period", "channel", "province")
 _MEASURES = ("orders_total", "sale_orders", "sales_amount")
 
@@ -36,21 +37,31 @@ def refresh_from_extract(extract: Extract, output_dir: str, changed_since: date
     """
     months = None if changed_since is None else changed_months(extract, changed_since)
     if months is not None:
-        extract = extract.replacing(sales_order=extract["sales_order"].where(month_key("order_date").isin(months)))
+        extract = orders_of_months(extract, months)
     model = SourceModel(extract)
     orders = model.with_province(model.orders())
     return refresh_sales_cells(orders, output_dir, extract.settings.snapshot.date(), months)
 
 
 def changed_months(extract: Extract, since: date) -> list[int]:
-    """The months (yyyyMM) of the orders that were placed, cancelled or refunded on or after a day."""
-    orders, start = extract["sales_order"], wall_clock(since)
-    reversals = extract["payment"].where((F.col("cancelled_at") >= start) | (F.col("refunded_at") >= start))
-    reversed_orders = lookup_ignoring_repeats(orders, reversals.select("order_id").distinct(), "order_id", "left_semi")
-    changed = orders.where(F.col("order_date") >= start).unionByName(reversed_orders)
+    """The months (yyyyMM) of the orders that were placed, paid, declined, cancelled or refunded from a day on."""
+    orders, start = extract["sales_order"].select("order_id", "order_date"), wall_clock(since)
+    events = extract["payment"].where(any_of(F.col(name) >= start for name in _PAYMENT_EVENTS))
+    touched = materialize(events.select("order_id").distinct())
+    older = narrowed_to(orders.where(F.col("order_date") < start), touched, "order_id")
+    changed = orders.where(F.col("order_date") >= start).union(lookup_ignoring_repeats(older, touched, "order_id", "inner"))
     return sorted(month for (month,) in changed.select(month_key("order_date")).distinct().collect())
 
 
+def orders_of_months(extract: Extract, months: Sequence[int]) -> Extract:
+    """The extract with only the orders of some months, and with few lines and payments other than theirs."""
+    spans = [month_span(month // 100, month % 100, month % 100) for month in months]
+    orders = extract["sales_order"].where(within("order_date", spans))
+    ids = materialize(orders.select("order_id"))
+    details = {name: narrowed_to(extract[name], ids, "order_id") for name in ("sales_order_item", "payment")}
+    return extract.replacing(sales_order=orders, **details)
+
+
 def refresh_sales_cells(
     orders: DataFrame, output_dir: str, as_of: date, months: Sequence[int] | None = None
 ) -> DataFrame:
