@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tillhouse.operators.frames import literal_table
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import CHECKPOINT_CONF, materialize, run_together, store
+from tillhouse.sources.storage import CHECKPOINT_CONF, discard, exists, materialize, publishing, run_together, store
 from tillhouse.sources.views import register_views
 
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -80,9 +80,9 @@ def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content):
         read_csv(spark.read, str(tmp_path / "in.csv"), StructType.fromDDL(TYPED)).collect()
 
 
-def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tmp_path):
+def test_keyed_table_keeps_the_latest_row_across_merges_and_replays(spark, tmp_path):
     schema = StructType.fromDDL("key int, value int")
-    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], merge_at=2)
     assert (table.last_batch(), rows_of(table.read())) == (None, [])
 
     expected = {}
@@ -91,7 +91,46 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots_and_replays(spark, tm
         assert not table.upsert("b0", literal_table(spark, [(9, 9)], schema))
         expected |= changes
         assert dict(table.read().collect()) == expected
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"b4.snapshot", "b5.changes"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"b3", "b5"}
+    assert [path.split("/")[-1] for path in table.superseded()] == ["b0", "b1", "b2", "b4"]
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_other_days_or_the_bulk_of_its_own(spark, tmp_path):
+    def rows(day, keys, value):
+        return spark.range(keys).select(F.lit(day).alias("day"), "id", F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), rows(0, 0, 0).schema, ["day", "id"], partition_by="day")
+    table.upsert("00", rows(1, 5_000, 0).union(rows(2, 5_000, 0)))
+    for number in range(1, 26):
+        table.upsert(f"{number:02d}", rows(2, 1, number))
+
+    assert [path.parent.name for path in tmp_path.rglob("part=1")] == ["00"]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "batches")).count() == 10_025
+    touched = table.read(table.touched_by("25"))
+    assert all("/part=2/" in path for path in touched.inputFiles()) and len(touched.inputFiles()) < 8
+    assert touched.agg(F.count("*"), F.sum("value")).first() == (5_000, 25)
+
+
+def test_a_publication_recovers_from_a_stop_between_its_renames(spark, tmp_path):
+    def publish(text):
+        with publishing(spark, str(tmp_path / "live")) as folder:
+            write_csv(spark.range(1).select(F.lit(text).alias("text")).coalesce(1), folder, "overwrite")
+
+    publish("first")
+    publish("second")
+    for stopped in ("live", "live.standby"):
+        (tmp_path / stopped).rename(tmp_path / "live.parked")
+        publish(stopped)
+        assert csv_text(tmp_path / "live") == f"text\n{stopped}\n"
+
+
+def test_only_a_materialized_copy_can_be_discarded(spark, tmp_path):
+    copy, table = materialize(spark.range(3)), store(spark.range(3), str(tmp_path), "numbers")
+    discard(copy)
+    assert not any(exists(spark, path) for path in copy.inputFiles())
+    with pytest.raises(KeyError):
+        discard(table)
+    assert table.count() == 3
 
 
 def test_a_failed_batch_leaves_the_keyed_table_as_it_was(spark, tmp_path):

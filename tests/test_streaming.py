@@ -27,7 +27,7 @@ def test_nothing_is_lost_or_doubled_by_late_files_and_stops(spark, tmp_path, mon
     static = {source: part for source, part in rows.items() if source not in ARRIVING}
     folder, output = write_extract(tmp_path / "source", **static), str(tmp_path / "output")
     upsert = KeyedTable.upsert
-    monkeypatch.setattr(live_table, "KeyedTable", partial(KeyedTable, snapshot_every=2))
+    monkeypatch.setattr(live_table, "KeyedTable", partial(KeyedTable, merge_at=2))
 
     def arrive(third):
         for source in ARRIVING:

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import days_between
 from tillhouse.functions.values import any_of, named
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.sources.storage import scratch_folder
+from tillhouse.sources.storage import discard, materialize, scratch_folder
 
 MILESTONES = ("ordered_at", "paid_at", "shipped_at", "delivered_at")
 FEED_COLUMNS = "batch STRING, order_id BIGINT, milestone STRING, happened_at TIMESTAMP_NTZ"
@@ -50,14 +50,11 @@ def merge_batch(table: KeyedTable, batch: str, events: DataFrame) -> None:
 
     The earliest event of each kind stands, so repeated events change nothing. Events may precede their order.
     """
-    arrived = events.groupBy("order_id").agg(
-        *(F.min(F.when(F.col("milestone") == name, F.col("happened_at"))).alias(f"new_{name}") for name in MILESTONES)
-    )
-    # Where ids rise with time, this bound keeps the scan away from the orders that were settled long ago.
-    stored = table.read().where(F.col("order_id") >= events.agg(F.min("order_id")).scalar())
+    earliest = {f"new_{name}": F.min(F.when(F.col("milestone") == name, F.col("happened_at"))) for name in MILESTONES}
+    arrived = materialize(events.groupBy("order_id").agg(*named(**earliest)))
     merged = {name: F.least(name, f"new_{name}") for name in MILESTONES}
     changes = (
-        arrived.join(stored, "order_id", "left")
+        arrived.join(table.read(among=arrived), "order_id", "left")
         .where(any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items()))
         .select(
             "order_id",
@@ -66,3 +63,4 @@ def merge_batch(table: KeyedTable, batch: str, events: DataFrame) -> None:
         .withColumn("days_order_to_door", days_between("ordered_at", "delivered_at"))
     )
     table.upsert(batch, changes)
+    discard(arrived)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,83 +13,122 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.frames import literal_table
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.sources.storage import children, exists
+from tillhouse.operators.skew import in_range_of, shuffle_partitions
+from tillhouse.sources.storage import children, discard, materialize, read_text, write_new_text
 
-_BATCH = "_batch"
-_CHANGES, _SNAPSHOT = ".changes", ".snapshot"
+_BATCH, _PART = "_batch", "part"
+_ROWS_PER_TASK = 2_000_000
+
+
+class _Layer(NamedTuple):
+    """What one batch wrote to one partition, and at most how many rows that is."""
+
+    batch: str
+    rows: int
 
 
 class KeyedTable:
     """A table with one row per key, written in named batches by a single writer.
 
-    A batch writes only the rows that it inserts or changes, into a folder of its own, and counts once Spark has
-    marked that folder as complete. A stop in the middle therefore leaves the previous state readable. Readers take
-    each key's row from its latest batch. Every ``snapshot_every`` batches the whole table is written instead,
-    which bounds the cost of reading; folders before a snapshot are not read again and may be archived.
+    A batch adds one layer to each partition that it touches, and counts once its list of all current layers is in
+    ``commits``. A stop in the middle therefore leaves the previous state readable. Readers take each key's row from
+    its latest layer. A partition that has gathered ``merge_at`` layers of a similar size gets them merged, so a row
+    is rewritten only a logarithmic number of times, and no batch ever reads or writes another partition.
 
     Batch names must sort, as text, in the order in which they are written.
+
+    Args:
+        partition_by: A SQL expression of key columns that gives a date or number. By default there is one partition.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: str = "0",
+        merge_at: int = 8,
     ):
         self._spark = spark
         self._path = path
         self._columns = schema.names
         self._stored_schema = StructType([*schema.fields, StructField(_BATCH, StringType())])
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._partition = F.expr(partition_by).cast("string").alias(_PART)
+        self._merge_at = merge_at
 
     def last_batch(self) -> str | None:
         """The name of the latest complete batch."""
-        folders = self._current_folders()
-        return _batch_of(folders[0]) if folders else None
-
-    def read(self) -> DataFrame:
-        """The current rows. A filter on key columns reaches the files."""
-        folders = self._current_folders()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            rows = top_per_group(rows, self._key, [F.desc(_BATCH)], 1)
-        return rows.select(*self._columns)
-
-    def written_by(self, batch: str) -> DataFrame:
-        """The rows that a recent batch wrote: its changes, or the whole table if it was a snapshot."""
-        folders = [folder for folder in self._current_folders() if _batch_of(folder) == batch]
-        return self._scan(folders).select(*self._columns)
+        commits = children(self._spark, f"{self._path}/commits")
+        return max((name.removesuffix(".json") for name in commits if name.endswith(".json")), default=None)
+
+    def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of some ``partitions``, or those whose key is ``among`` some stored rows'."""
+        layers = self._layers(self.last_batch())
+        layers = layers if partitions is None else {part: layers[part] for part in partitions}
+        rows = self._scan(layers)
+        if among is not None:
+            rows = in_range_of(rows, among, self._key[0]).join(among, self._key, "left_semi")
+        return (self._latest(rows) if any(len(own) > 1 for own in layers.values()) else rows).select(*self._columns)
+
+    def touched_by(self, batch: str) -> list[str]:
+        """The partitions that a complete batch wrote to."""
+        return [part for part, layers in self._layers(batch).items() if layers[-1].batch == batch]
 
     def upsert(self, batch: str, rows: DataFrame) -> bool:
         """Insert or replace rows, at most one per key. Returns false, and does nothing, for a replayed batch."""
-        folders = self._current_folders()
-        if folders and batch <= _batch_of(folders[0]):
+        last_batch = self.last_batch()
+        if last_batch is not None and batch <= last_batch:
             return False
-        rows, kind = rows.withColumn(_BATCH, F.lit(batch)), _CHANGES
-        if len(folders) >= self._snapshot_every:
-            versions = rows.unionByName(self.read(), allowMissingColumns=True)
-            rows, kind = top_per_group(versions, self._key, [F.desc_nulls_last(_BATCH)], 1), _SNAPSHOT
+        changes = materialize(rows.select(*self._columns, F.lit(batch).alias(_BATCH)))
+        layers, absorbed = self._layers(last_batch), {}
+        for part, count in changes.groupBy(self._partition).count().collect():
+            kept, absorbed[part] = self._divide(layers.get(part, []), count)
+            layers[part] = [*kept, _Layer(batch, count + sum(layer.rows for layer in absorbed[part]))]
+
+        written = self._latest(changes.unionByName(self._scan(absorbed))) if any(absorbed.values()) else changes
+        tasks = len(absorbed) + sum(layers[part][-1].rows for part in absorbed) // _ROWS_PER_TASK
         (
-            rows.select(*self._columns, F.lit(batch).alias(_BATCH))
+            written.select(*self._columns, F.lit(batch).alias(_BATCH), self._partition)
+            .repartitionByRange(min(max(tasks, 1), shuffle_partitions(self._spark)), _PART, *self._key)
+            .sortWithinPartitions(_PART, *self._key)
             .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self._path}/{batch}{kind}")
+            .option("partitionOverwriteMode", "STATIC")
+            .partitionBy(_PART)
+            .parquet(f"{self._path}/batches/{batch}")
         )
+        write_new_text(self._spark, f"{self._path}/commits/{batch}.json", json.dumps(layers))
+        discard(changes)
         return True
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders of batches whose rows have all been merged into later ones. They may be archived."""
+        last_batch, folder = self.last_batch(), f"{self._path}/batches"
+        current = {layer.batch for layers in self._layers(last_batch).values() for layer in layers}
+        earlier = [batch for batch in children(self._spark, folder) if last_batch is not None and batch < last_batch]
+        return [f"{folder}/{batch}" for batch in earlier if batch not in current]
+
+    def _divide(self, layers: list[_Layer], rows: int) -> tuple[list[_Layer], list[_Layer]]:
+        """The layers that stay, and the latest ones, which a new layer of so many rows absorbs."""
+        tier, start = int(math.log(rows, self._merge_at)), len(layers)
+        while start and int(math.log(layers[start - 1].rows, self._merge_at)) <= tier:
+            start -= 1
+        if len(layers) - start + 1 < self._merge_at:
+            return layers, []
+        kept, absorbed = self._divide(layers[:start], rows + sum(layer.rows for layer in layers[start:]))
+        return kept, absorbed + layers[start:]
+
+    def _layers(self, batch: str | None) -> dict[str, list[_Layer]]:
+        """Each partition's layers after a batch, oldest first."""
+        listed = {} if batch is None else json.loads(read_text(self._spark, f"{self._path}/commits/{batch}.json"))
+        return {part: [_Layer(*layer) for layer in layers] for part, layers in listed.items()}
+
+    def _scan(self, layers: Mapping[str, Sequence[_Layer]]) -> DataFrame:
+        folders = [f"{self._path}/batches/{layer.batch}/{_PART}={part}" for part in layers for layer in layers[part]]
         if not folders:
             return literal_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._path}/{name}" for name in folders))
-
-    def _current_folders(self) -> list[str]:
-        """The complete folders, from the latest back to the last snapshot."""
-        current = []
-        for folder in sorted(children(self._spark, self._path), key=_batch_of, reverse=True):
-            if exists(self._spark, f"{self._path}/{folder}/_SUCCESS"):
-                current.append(folder)
-                if folder.endswith(_SNAPSHOT):
-                    break
-        return current
-
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
-def _batch_of(folder: str) -> str:
-    return folder.rpartition(".")[0]
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self._key, [F.desc(_BATCH)], 1)

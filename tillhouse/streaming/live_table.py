@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.extract import Extract, read_extract, stream_extract
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.storage import discard, materialize
 
 # Used unless the session has settings of its own.
 _STATE_ON_DISK = {
@@ -25,30 +26,32 @@ _STATE_ON_DISK = {
 
 
 class Layout(NamedTuple):
-    """The key and the columns of a stored table."""
+    """The key, the columns and the partitioning of a stored table."""
 
     key: Sequence[str]
     ddl: str
+    partition_by: str = "0"
 
     def at(self, spark: SparkSession, path: str) -> KeyedTable:
-        return KeyedTable(spark, path, StructType.fromDDL(self.ddl), self.key)
+        return KeyedTable(spark, path, StructType.fromDDL(self.ddl), self.key, self.partition_by)
 
 
 class Rollup(NamedTuple):
     """A second aggregation, which a stream without a watermark cannot run itself.
 
-    The stream's rows are stored as ``parts``. For each value of their ``day`` column that a batch touches, a batch
-    job then ``combine``s all its parts into the table's rows, joining static tables as any other job would.
+    The stream's rows are stored as ``parts``, partitioned by day, after ``describe`` has added what they need from
+    static tables. For each day that a batch touches, a batch job then ``combine``s all its parts into the table's rows.
     """
 
     parts: Layout
-    day: str
-    combine: Callable[[DataFrame, Extract], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    describe: Callable[[DataFrame, Extract], DataFrame] = lambda arrived, _: arrived
 
-    def changed_totals(self, parts: KeyedTable, batch: str, static: Extract) -> DataFrame:
-        """The touched days are listed as constants, so that the scan can skip the files of all others."""
-        days = [f"DATE '{day}'" for (day,) in parts.written_by(batch).select(self.day).distinct().collect()]
-        return self.combine(parts.read().where(f"{self.day} IN ({', '.join(days)})" if days else "false"), static)
+    def take_in(self, batch: str, arrived: DataFrame, static: Extract, path: str) -> DataFrame:
+        """Store a batch's rows, and return the new totals of the days that it touched."""
+        parts = self.parts.at(static.spark, path)
+        parts.upsert(batch, self.describe(arrived, static))
+        return self.combine(parts.read(parts.touched_by(batch)))
 
 
 @dataclass(frozen=True)
@@ -80,16 +83,14 @@ class LiveTable:
         """Look for new files at the interval ``every``, such as ``1 minute``; without it, stop once caught up."""
 
         def write_batch(changed: DataFrame, number: int) -> None:
-            batch = f"{number:012d}"
-            layout, folder = (self.rollup.parts, "parts") if self.rollup else (self.layout, "table")
-            if not layout.at(changed.sparkSession, f"{output_dir}/{folder}").upsert(batch, changed):
-                # Spark commits a batch's state only while its rows are computed.
-                changed.write.format("noop").mode("overwrite").save()
+            # Spark commits a batch's state only while its rows are computed, so a replayed batch is computed too.
+            batch, staged = f"{number:012d}", materialize(changed)
+            # The stream's own session has adaptive execution turned off, so the rest runs in the caller's.
+            rows = spark.read.schema(staged.schema).parquet(*staged.inputFiles())
             if self.rollup:
-                # The stream's own session has adaptive execution turned off, so this runs in the caller's.
-                parts = layout.at(spark, f"{output_dir}/{folder}")
-                totals = self.rollup.changed_totals(parts, batch, read_extract(spark, source_dir))
-                self._table(spark, output_dir).upsert(batch, totals)
+                rows = self.rollup.take_in(batch, rows, read_extract(spark, source_dir), f"{output_dir}/parts")
+            self._table(spark, output_dir).upsert(batch, rows)
+            discard(staged)
 
         writer = (
             self.updates(stream_extract(spark, source_dir, files_per_batch))

@@ -18,6 +18,7 @@ from tillhouse.functions.numbers import maxima, or_zero, ratio, sum_where, total
 from tillhouse.functions.values import holds, named
 from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.operators.repeats import once
+from tillhouse.operators.skew import narrowed_to
 from tillhouse.sources.extract import Extract
 from tillhouse.streaming.live_table import Layout, LiveTable, Rollup
 
@@ -31,18 +32,21 @@ def orders_seen(extract: Extract) -> DataFrame:
     return once(listed.select("order_id", "channel_id", "shipping_address_id", "total_amount", "tax_amount", *derived))
 
 
-def daily_sales(orders: DataFrame, extract: Extract) -> DataFrame:
+def with_provinces(orders: DataFrame, extract: Extract) -> DataFrame:
+    """Add the destination of newly seen orders. Only their own addresses are joined."""
+    wanted = orders.select(F.col("shipping_address_id").alias("address_id"))
+    addresses = narrowed_to(extract["address"], wanted, "address_id")
+    return staging.with_destination(extract.replacing(address=addresses), orders, like=orders)
+
+
+def daily_sales(orders: DataFrame) -> DataFrame:
     """From ``orders_seen``: orders and sales by day, channel and destination. Lines and payments are not needed."""
-    return (
-        staging.with_destination(extract, orders, like=orders)
-        .groupBy("order_day", _channel(), "province")
-        .agg(
-            *named(
-                orders_total=F.count("*"),
-                sale_orders=F.count_if("is_sale"),
-                sales_amount=_sales(F.col("total_amount")),
-                sales_net_amount=_sales(F.col("total_amount") - F.col("tax_amount")),
-            )
+    return orders.groupBy("order_day", _channel(), "province").agg(
+        *named(
+            orders_total=F.count("*"),
+            sale_orders=F.count_if("is_sale"),
+            sales_amount=_sales(F.col("total_amount")),
+            sales_net_amount=_sales(F.col("total_amount") - F.col("tax_amount")),
         )
     )
 
@@ -65,20 +69,24 @@ def visits_seen(extract: Extract) -> DataFrame:
     )
 
 
-def daily_active_users(words: DataFrame, extract: Extract) -> DataFrame:
-    """From ``visits_seen``: each day's sessions, logged-in sessions and exact number of known customers."""
-    accounts = extract["customer_account"].groupBy(word_of("customer_id").alias("word")).agg(
-        *named(of_customers=F.lit(True), known=F.bit_or(bit_of("customer_id")))
+def with_known_customers(words: DataFrame, extract: Extract) -> DataFrame:
+    """Add to newly seen words of customer ids which of them are ``known``. Only those words' accounts are grouped."""
+    ids = extract["customer_account"].select("customer_id", word_of("customer_id").alias("word"))
+    accounts = (
+        narrowed_to(ids, words.where("of_customers"), "word")
+        .groupBy("word")
+        .agg(*named(of_customers=F.lit(True), known=F.bit_or(bit_of("customer_id"))))
     )
+    return words.join(accounts, ["of_customers", "word"], "left")
+
+
+def daily_active_users(words: DataFrame) -> DataFrame:
+    """From ``visits_seen``: each day's sessions, logged-in sessions and exact number of known customers."""
     of_sessions = ~F.col("of_customers")
-    return (
-        words.join(accounts, ["of_customers", "word"], "left")
-        .groupBy("session_day")
-        .agg(
-            members(F.when(of_sessions, F.col("seen"))).alias("sessions"),
-            members(F.when(of_sessions, F.col("logged_in"))).alias("logged_sessions"),
-            members(F.col("seen").bitwiseAND(F.col("known"))).alias("active_users"),
-        )
+    return words.groupBy("session_day").agg(
+        members(F.when(of_sessions, F.col("seen"))).alias("sessions"),
+        members(F.when(of_sessions, F.col("logged_in"))).alias("logged_sessions"),
+        members(F.col("seen").bitwiseAND(F.col("known"))).alias("active_users"),
     )
 
 
@@ -146,16 +154,18 @@ DAILY_SALES = LiveTable(
     rollup=Rollup(
         parts=Layout(
             ["order_day", "order_id"],
-            """order_id BIGINT, order_day DATE, channel_id INT, shipping_address_id BIGINT, is_sale BOOLEAN,
+            """order_id BIGINT, order_day DATE, channel_id INT, province STRING, is_sale BOOLEAN,
                total_amount DECIMAL(12,2), tax_amount DECIMAL(12,2)""",
+            partition_by="order_day",
         ),
-        day="order_day",
+        describe=with_provinces,
         combine=daily_sales,
     ),
     layout=Layout(
         ["order_day", "channel", "province"],
         """order_day DATE, channel STRING, province STRING, orders_total BIGINT, sale_orders BIGINT,
            sales_amount DECIMAL(22,2), sales_net_amount DECIMAL(22,2)""",
+        partition_by="year(order_day)",
     ),
 )
 
@@ -164,9 +174,10 @@ DAILY_ACTIVE_USERS = LiveTable(
     rollup=Rollup(
         parts=Layout(
             ["session_day", "of_customers", "word"],
-            "session_day DATE, of_customers BOOLEAN, word BIGINT, seen BIGINT, logged_in BIGINT",
+            "session_day DATE, of_customers BOOLEAN, word BIGINT, seen BIGINT, logged_in BIGINT, known BIGINT",
+            partition_by="session_day",
         ),
-        day="session_day",
+        describe=with_known_customers,
         combine=daily_active_users,
     ),
     layout=Layout(["session_day"], "session_day DATE, sessions BIGINT, logged_sessions BIGINT, active_users BIGINT"),
@@ -178,9 +189,9 @@ ROLLING_NPS = LiveTable(
         parts=Layout(
             ["window_start", "channel_id", "points", "word"],
             "window_start DATE, channel_id INT, points INT, word BIGINT, seen BIGINT",
+            partition_by="window_start",
         ),
-        day="window_start",
-        combine=lambda words, _: rolling_nps(words),
+        combine=rolling_nps,
     ),
     layout=Layout(["window_start", "channel"], "window_start DATE, channel STRING, responses BIGINT, nps DOUBLE"),
 )
