@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import ChainMap
+from collections.abc import Container
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.build import lazy_marts
 from tillhouse.plans.warehouse import Warehouse
@@ -41,14 +43,25 @@ SALES_BY_LAYER = """
 """
 
 
-def register_layers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> list[str]:
+def register_layers(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, *, only: Container[str] | None = None
+) -> list[str]:
     """Register the sources, the star and the marts as read-only views under their own names, which are returned.
 
     With a ``warehouse``, the star and marts are its stored tables. Without, they are computed when queried.
-    Any other CSV table in the source folder is registered too.
+    Any other CSV table in the source folder is registered too. Tables that are not in ``only``, by their names in
+    lower case, are not even opened.
     """
     extract = read_extract(spark, source_dir)
     star = warehouse.star if warehouse else lazy_star(extract)
     marts = warehouse.marts if warehouse else lazy_marts(SourceModel(extract))
     tables = ChainMap(extract, star, marts, undeclared_tables(spark, source_dir))
-    return register_views(run_together(spark, lambda name: tables[name], tables))
+    names = [name for name in tables if only is None or name.lower() in only]
+    return register_views(run_together(spark, lambda name: tables[name], names))
+
+
+def run_sql(spark: SparkSession, source_dir: str, statement: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run a statement over the layers, preparing only the tables that it names; for ``SHOW``, all of them."""
+    words = re.findall(r"\w+", statement.lower())
+    register_layers(spark, source_dir, warehouse, only=None if words[:1] == ["show"] else set(words))
+    return spark.sql(statement)

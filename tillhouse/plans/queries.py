@@ -27,6 +27,5 @@ def order_load_rejects(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def adhoc_sql_views(spark: SparkSession, source_dir: str, statement: str = console.SALES_BY_LAYER) -> DataFrame:
-    """Register every layer by name and run a statement; by default, one that follows sales through all three."""
-    console.register_layers(spark, source_dir)
-    return spark.sql(statement)
+    """Run a statement over sources, star and marts by name; by default, one that follows sales through all three."""
+    return console.run_sql(spark, source_dir, statement)
