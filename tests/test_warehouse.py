@@ -16,11 +16,13 @@ from tillhouse.dashboard import panels
 from tillhouse.dashboard.filters import Filters
 from tillhouse.marts.exports import read_marts
 from tillhouse.marts.schemas import mart_specs
-from tillhouse.operators.frames import literal_table
+from tillhouse.operators.frames import in_order, literal_table
 from tillhouse.plans import queries as plans
 from tillhouse.plans.console import SALES_BY_LAYER, register_layers
 from tillhouse.plans.warehouse import UnfinishedWarehouse, mart_exports, open_warehouse
 from tillhouse.reports import audience, experience, sales
+from tillhouse.reports.queries import DISPLAY_ORDER
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.schemas import TableSpec, by_name, foreign_keys
@@ -91,10 +93,13 @@ def test_manifest_stored_tables_and_exports_agree(spark, warehouse, output_dir):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_give_the_same_from_the_stored_star(warehouse, messy_dir, report):
-    assert_matches_sql(report(warehouse.model), catalog.sql_definition(report.__name__), messy_dir)
+    rows = in_order(report(warehouse.model), DISPLAY_ORDER.get(report.__name__, ()))
+    assert_matches_sql(rows, catalog.sql_definition(report.__name__), messy_dir)
 
 
-def test_a_failed_refresh_exports_nothing_and_the_next_leaves_nothing_stale(spark, source, output_dir, tmp_path):
+def test_a_failed_refresh_exports_nothing_and_the_next_leaves_nothing_stale(
+    spark, source, output_dir, tmp_path, monkeypatch
+):
     folder = shutil.copytree(output_dir, str(tmp_path / "warehouse"))
     before = exported_files(folder)
 
@@ -107,6 +112,16 @@ def test_a_failed_refresh_exports_nothing_and_the_next_leaves_nothing_stale(spar
     with pytest.raises(UnfinishedWarehouse):
         open_warehouse(spark, folder)
 
+    def write_all_but_one(rows, path, mode, write=csv_files.write_csv):
+        if path.endswith("mart_nps_kpi.csv"):
+            raise InterruptedError
+        return write(rows, path, mode)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(csv_files, "write_csv", write_all_but_one)
+        cli.main(["refresh", source(), folder], spark)
+    assert exported_files(folder) == before
+
     assert cli.main(["refresh", source(), folder], spark) == 0
     counts = dict(open_warehouse(spark, folder).manifest.select("table_name", "row_count").collect())
     assert {name: rows for name, rows in counts.items() if rows} == {
@@ -172,13 +187,15 @@ def test_a_choice_without_data_gives_empty_cards(exported_marts):
 
 def test_panels_follow_the_filters_that_their_marts_have(exported_marts):
     filters = Filters(month="2025-05", channel="ONLINE", province="Norte", tax_included=False)
-    served = {name: panel.serve(exported_marts, filters).collect() for name, panel in panels.PANELS.items()}
+    served = {name: in_order(own.serve(exported_marts, filters), own.order).collect() for name, own in panels.PANELS.items()}
     (card,) = served["scorecard"]
     (month,) = [row for row in served["months"] if row.is_selected]
     (bar,) = [row for row in served["rankings"] if row.member == "Norte"]
     (online,) = [row for row in served["channels"] if row.channel == "ONLINE"]
     assert card.sales_value == month.online_sales == online.sales_net_amount
     assert bar.value == float(card.sales_value)
+    assert [row.other_sales_value for row in served["scorecard_details"]] == [online.sales_amount]
+    assert set(filters.cell.values()) < {row.member for row in served["filters"]}
     assert [row.active_users for row in served["audience"]] == [card.active_users]
     assert [row.avg_days_to_deliver for row in served["deliveries"]] == [month.avg_days_to_deliver]
     assert [row[:-1] for row in served["scorecard_months"] if row.is_selected] == [tuple(card)]
@@ -192,6 +209,28 @@ def test_dashboard_command_needs_its_marts(spark, output_dir, tmp_path, capsys):
     assert "2025-05" in capsys.readouterr().out
     assert cli.main(["dashboard", str(tmp_path)], spark) == 1
 
+    unfinished = shutil.ignore_patterns("_SUCCESS", "part-*")
+    shutil.copytree(mart_exports(output_dir), mart_exports(str(tmp_path)), ignore=unfinished)
+    assert cli.main(["dashboard", str(tmp_path)], spark) == 1
+
+
+def test_commands_deliver_whole_results_in_order(spark, messy_dir, output_dir, exported_marts, tmp_path, capsys):
+    def shown(column, *arguments):
+        assert cli.main(arguments, spark.newSession()) == 0
+        header, *rows = ([cell.strip() for cell in line.split("|")] for line in capsys.readouterr().out.strip().splitlines())
+        return [float(row[header.index(column)]) for row in rows]
+
+    assert shown("id", "sql", messy_dir, "SELECT * FROM range(2500)") == list(range(2_500))
+    assert shown("id", "sql", messy_dir, "SELECT * FROM range(2500)", "--limit", "2") == [0, 1]
+    failures = shown("failed_pct", "query", messy_dir, "payment_failure_rate")
+    assert failures == sorted(failures, reverse=True)
+    assert shown("position", "complaints", messy_dir, "2024-05", "2025-05", "--top", "1") == [1, 1]
+
+    ranks = sorted(row.rank_in_period for row in panels.PANELS["products"].serve(exported_marts, Filters()).collect())
+    assert shown("rank_in_period", "dashboard", output_dir, "products") == ranks
+    assert cli.main(["dashboard", output_dir, "products", "--save", str(tmp_path / "saved")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "saved")).count() == len(ranks)
+
 
 def test_sql_sees_the_same_layers_stored_or_computed(spark, messy_dir, output_dir):
     computed = rows_of(plans.adhoc_sql_views(spark.newSession(), messy_dir))

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,30 @@ from tillhouse.config import SETTINGS_CONF
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.filters import Filters
 from tillhouse.marts.exports import read_marts
-from tillhouse.plans.console import register_layers
+from tillhouse.models.logistic import NotConverged
+from tillhouse.operators.frames import in_order
+from tillhouse.plans.console import run_sql
 from tillhouse.plans.gate import publish_if_clean
 from tillhouse.plans.milestones import FEED_COLUMNS, merge_feed
 from tillhouse.plans.raw_layer import load_raw_layer
 from tillhouse.plans.sales_cells import refresh_from_extract
 from tillhouse.plans.warehouse import UnfinishedWarehouse, mart_exports, open_warehouse, refresh_warehouse
+from tillhouse.reports.experience import top_detractor_comments_over
+from tillhouse.reports.queries import DISPLAY_ORDER
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.storage import materialize, scratch_folder
 from tillhouse.star.constraints import ConstraintError
+from tillhouse.star.model import source_model
 from tillhouse.streaming.tables import LIVE_TABLES
 
 log = logging.getLogger("tillhouse")
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
-_SHOWN_ROWS = 100
+_ROWS_PER_PAGE = 1_000
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -79,8 +85,9 @@ def cells(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def milestones(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Merge the new batches of a change feed into the table of order milestones."""
-    _show(merge_feed(spark.read.schema(FEED_COLUMNS).parquet(options.feed), options.output))
+    """Merge the new batches of a change feed into the order milestones, and count the orders by their last update."""
+    merged = merge_feed(spark.read.schema(FEED_COLUMNS).parquet(options.feed), options.output)
+    _show(merged.groupBy("updated_batch").count().orderBy("updated_batch"))
     return True
 
 
@@ -88,21 +95,29 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show a dashboard panel for one choice of filters, from a warehouse's exported marts."""
     filters = Filters(options.year, options.month, options.channel, options.province, not options.without_tax)
     panel = panels.PANELS[options.panel]
-    _show(panel.serve(read_marts(spark, mart_exports(options.warehouse), panel.marts), filters))
+    marts = read_marts(spark, mart_exports(options.warehouse), panel.marts)
+    _deliver(in_order(panel.serve(marts, filters), panel.order), options)
     return True
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one ready-made query on the sources."""
-    _deliver(catalog.queries()[options.name](spark, options.source), options.save)
+    rows = catalog.queries()[options.name](spark, options.source)
+    _deliver(in_order(rows, DISPLAY_ORDER.get(options.name, ())), options)
+    return True
+
+
+def complaints(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Show what each channel's detractors said most often over some months."""
+    rows = top_detractor_comments_over(source_model(spark, options.source), options.months, options.top)
+    _deliver(in_order(rows, DISPLAY_ORDER["incident_complaints"]), options)
     return True
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a SQL statement over the sources, the star and the marts."""
     warehouse = open_warehouse(spark, options.warehouse) if options.warehouse else None
-    register_layers(spark, options.source, warehouse)
-    _deliver(spark.sql(options.statement), options.save)
+    _deliver(run_sql(spark, options.source, options.statement, warehouse), options)
     return True
 
 
@@ -113,7 +128,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> bool:
         spark, options.source, options.output, every=options.every, files_per_batch=options.files_per_batch
     )
     running.awaitTermination()
-    _show(table.read(spark, options.output))
+    _deliver(table.read(spark, options.output).orderBy(*table.layout.key), options)
     return True
 
 
@@ -126,7 +141,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         spark.conf.set(SETTINGS_CONF, Path(options.settings).read_text(encoding="utf-8"))
     try:
         return 0 if options.command(spark, options) else 1
-    except (ConstraintError, FileNotFoundError, SchemaMismatch, UnfinishedWarehouse) as problem:
+    except (ConstraintError, FileNotFoundError, NotConverged, SchemaMismatch, UnfinishedWarehouse) as problem:
         log.error("%s", problem)
         return 1
 
@@ -175,24 +190,39 @@ def _parser() -> argparse.ArgumentParser:
     own = add(sql, "source")
     own.add_argument("statement")
     own.add_argument("--warehouse", metavar="FOLDER", help="read the stored star and marts instead of computing")
-    for command in (ready_made, own):
-        command.add_argument("--save", metavar="PATH", help="new folder for the result: Parquet, or CSV if NAME.csv")
+    said = add(complaints, "source")
+    said.add_argument("months", nargs="+", metavar="YYYY-MM")
+    said.add_argument("--top", type=int, default=3, help="comments per channel")
 
     live = add(stream, "source", "output")
     live.add_argument("table", choices=LIVE_TABLES)
     live.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, stop when caught up")
     live.add_argument("--files-per-batch", type=int)
+
+    for command in (served, ready_made, own, said, live):
+        command.add_argument("--save", metavar="PATH", help="new folder for the result: Parquet, or CSV if NAME.csv")
+        command.add_argument("--limit", type=int, metavar="ROWS", help="deliver only the first rows; by default, all")
     return parser
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
-
-
-def _deliver(rows: DataFrame, path: str | None) -> None:
-    if path is None:
+    """Print all rows, in pages whose columns line up. The driver holds one partition of them at a time."""
+    cells = rows.toDF(*(f"cell_{number}" for number in range(len(rows.columns))))
+    remaining = cells.selectExpr(*(f"ifnull(string({name}), 'NULL')" for name in cells.columns)).toLocalIterator()
+    page = [rows.columns, *islice(remaining, _ROWS_PER_PAGE)]
+    while page:
+        widths = [max(map(len, column)) for column in zip(*page)]
+        for line in page:
+            print(" | ".join(map(str.ljust, line, widths)).rstrip())
+        page = list(islice(remaining, _ROWS_PER_PAGE))
+    print()
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    rows = rows if options.limit is None else rows.limit(options.limit)
+    if options.save is None:
         _show(rows)
-    elif path.endswith(".csv"):
-        write_csv(rows, path)
+    elif options.save.endswith(".csv"):
+        write_csv(rows, options.save)
     else:
-        rows.write.parquet(path)
+        rows.write.parquet(options.save)

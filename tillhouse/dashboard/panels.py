@@ -15,17 +15,20 @@ from tillhouse.dashboard.filters import CELL, Filters, all_choices, slice_mart
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.values import ColumnOrName, named, translate
 from tillhouse.marts.cells import at_total
-from tillhouse.marts.filters import CHANNEL_CHOICES
+from tillhouse.marts.filters import CHANNEL_CHOICES, as_one_list
 from tillhouse.operators.frames import union_all
 
 Marts = Mapping[str, DataFrame]
 
+_CHOICE = (*CELL, "tax_included")
+
 
 class Panel(NamedTuple):
-    """How to serve a panel for one choice of filters, and the marts that this reads."""
+    """How to serve a panel for one choice of filters, the marts that this reads, and the order of its rows."""
 
     serve: Callable[[Marts, Filters], DataFrame]
     marts: tuple[str, ...]
+    order: tuple[str, ...] = ()
 
 
 def scorecard(marts: Marts, filters: Filters | None = None) -> DataFrame:
@@ -33,21 +36,29 @@ def scorecard(marts: Marts, filters: Filters | None = None) -> DataFrame:
 
     Sessions have neither channel nor province and responses have no province, so those cards ignore these filters.
     """
-    sales = marts["mart_sales_kpi"]
-    choices = filters.as_table(sales.sparkSession) if filters else all_choices(sales, *CELL, "tax_included")
-    with_tax = F.col("tax_included")
-    return (
-        choices.join(sales, list(CELL), "left")
-        .join(marts["mart_customer_kpi"].select("period", "active_users"), "period", "left")
-        .join(marts["mart_nps_kpi"].select("period", "channel", "nps"), ["period", "channel"], "left")
-        .select(
-            *choices.columns,
-            F.when(with_tax, F.col("sales_amount")).otherwise(F.col("sales_net_amount")).alias("sales_value"),
-            "sale_orders",
-            F.when(with_tax, F.col("ticket_amount")).otherwise(F.col("ticket_net_amount")).alias("ticket_value"),
-            "active_users",
-            "nps",
-        )
+    return _cards(marts, filters).select(
+        *_CHOICE,
+        _by_tax("sales_amount", "sales_net_amount").alias("sales_value"),
+        "sale_orders",
+        _by_tax("ticket_amount", "ticket_net_amount").alias("ticket_value"),
+        "active_users",
+        "nps",
+    )
+
+
+def card_details(marts: Marts, filters: Filters | None = None) -> DataFrame:
+    """The small print of the cards, for one choice or for every choice: sales under the other tax setting, all orders
+    and the share that are sales, the ticket without shipping, sessions and responses with their shares."""
+    return _cards(marts, filters).select(
+        *_CHOICE,
+        _by_tax("sales_net_amount", "sales_amount").alias("other_sales_value"),
+        "orders_total",
+        "sale_order_share",
+        "ticket_no_shipping",
+        "sessions",
+        "logged_share",
+        "responses",
+        "promoter_share",
     )
 
 
@@ -129,6 +140,21 @@ def growth_trend(growth: DataFrame, stable_band: Decimal) -> DataFrame:
     return growth.select("sort_order", "kpi", "change", "change_unit", trend.alias("trend"))
 
 
+def _cards(marts: Marts, filters: Filters | None) -> DataFrame:
+    """Each choice beside its cells of the sales, customer and NPS marts."""
+    sales = marts["mart_sales_kpi"]
+    choices = filters.as_table(sales.sparkSession) if filters else all_choices(sales, *_CHOICE)
+    return (
+        choices.join(sales, list(CELL), "left")
+        .join(marts["mart_customer_kpi"], "period", "left")
+        .join(marts["mart_nps_kpi"], ["period", "channel"], "left")
+    )
+
+
+def _by_tax(if_included: str, if_excluded: str) -> Column:
+    return F.when(F.col("tax_included"), F.col(if_included)).otherwise(F.col(if_excluded))
+
+
 def _months(mart: DataFrame) -> DataFrame:
     return mart.where(F.col("period_type") == "month")
 
@@ -151,8 +177,16 @@ def _bars(cells: DataFrame, breakdown: Column, member: ColumnOrName, value: str)
     return cells.select("period", "channel", *bar)
 
 
-def _cells_of(mart: str) -> Panel:
-    return Panel(lambda marts, filters: slice_mart(marts[mart], filters), (mart,))
+def _cells_of(mart: str, *order: str) -> Panel:
+    return Panel(lambda marts, filters: slice_mart(marts[mart], filters), (mart,), order)
+
+
+def _channels(marts: Marts, filters: Filters) -> DataFrame:
+    return channel_summary(marts["mart_sales_kpi"], filters)
+
+
+def _filter_members(marts: Marts, _: Filters) -> DataFrame:
+    return as_one_list(*(marts[name] for name in _LIST_MARTS))
 
 
 def _growth(marts: Marts, _: Filters) -> DataFrame:
@@ -161,20 +195,22 @@ def _growth(marts: Marts, _: Filters) -> DataFrame:
 
 
 _CARD_MARTS = ("mart_sales_kpi", "mart_customer_kpi", "mart_nps_kpi")
+_LIST_MARTS = ("mart_dim_period", "mart_dim_channel", "mart_dim_province")
+_RANKED_MARTS = ("mart_sales_kpi", "mart_order_status", "mart_payment_kpi", "mart_session_mix")
 
 PANELS = {
+    "filters": Panel(_filter_members, _LIST_MARTS, ("list_name", "sort_order")),
     "scorecard": Panel(scorecard, _CARD_MARTS),
-    "scorecard_months": Panel(scorecard_by_month, _CARD_MARTS),
-    "channels": Panel(lambda marts, filters: channel_summary(marts["mart_sales_kpi"], filters), ("mart_sales_kpi",)),
-    "months": Panel(monthly_series, (*_CARD_MARTS, "mart_delivery_kpi")),
-    "product_months": Panel(product_series, ("mart_sales_product", "mart_sales_kpi")),
-    "rankings": Panel(
-        ranked_breakdowns, ("mart_sales_kpi", "mart_order_status", "mart_payment_kpi", "mart_session_mix")
-    ),
-    "products": _cells_of("mart_sales_product"),
-    "product_leaders": _cells_of("mart_product_leaders"),
+    "scorecard_details": Panel(card_details, _CARD_MARTS),
+    "scorecard_months": Panel(scorecard_by_month, _CARD_MARTS, ("period",)),
+    "channels": Panel(_channels, ("mart_sales_kpi",), ("channel",)),
+    "months": Panel(monthly_series, (*_CARD_MARTS, "mart_delivery_kpi"), ("province", "period")),
+    "product_months": Panel(product_series, ("mart_sales_product", "mart_sales_kpi"), ("product", "period")),
+    "rankings": Panel(ranked_breakdowns, _RANKED_MARTS, ("breakdown", "position")),
+    "products": _cells_of("mart_sales_product", "rank_in_period", "product"),
+    "product_leaders": _cells_of("mart_product_leaders", "-months_top_sales", "-months_top_units", "product"),
     "audience": _cells_of("mart_customer_kpi"),
-    "nps_groups": _cells_of("mart_nps_group"),
+    "nps_groups": _cells_of("mart_nps_group", "sort_order"),
     "deliveries": _cells_of("mart_delivery_kpi"),
-    "growth": Panel(_growth, ("mart_growth",)),
+    "growth": Panel(_growth, ("mart_growth",), ("sort_order",)),
 }

@@ -30,6 +30,18 @@ def dashboard_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return panels.scorecard(_published(source_model(spark, source_dir), PANELS["scorecard"].marts))
 
 
+def dashboard_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The figures in the small print of the five cards, for every combination of filters."""
+    return panels.card_details(_stored(source_model(spark, source_dir), PANELS["scorecard_details"].marts))
+
+
+def dashboard_card_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly line behind each of the five cards, with the latest compared year selected."""
+    model = source_model(spark, source_dir)
+    marts = _stored(model, PANELS["scorecard_months"].marts)
+    return panels.scorecard_by_month(marts, Filters(year=model.settings.target_year))
+
+
 def dashboard_monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly charts of every province, with the latest compared year selected."""
     model = source_model(spark, source_dir)

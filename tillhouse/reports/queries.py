@@ -8,6 +8,28 @@ from tillhouse.reports import audience, experience, sales
 from tillhouse.sources.extract import read_extract
 from tillhouse.star.model import source_model
 
+# The order in which each report of several rows is read. A minus stands for the largest first.
+DISPLAY_ORDER = {
+    "monthly_sales_by_channel": ("year_month", "channel"),
+    "sales_by_province": ("-sales_millions", "province"),
+    "monthly_product_ranking": ("year_month", "revenue_rank", "product"),
+    "product_mix_by_channel": ("channel", "-units", "product"),
+    "orders_by_status": ("-orders", "status_code"),
+    "payment_failure_rate": ("-failed_pct", "payment_method"),
+    "growth_drivers": ("year",),
+    "store_fulfilment_split": ("store_id",),
+    "monthly_active_users": ("year_month",),
+    "traffic_by_source": ("-sessions", "source"),
+    "sessions_by_device": ("-sessions", "device"),
+    "monthly_nps_by_channel": ("year_month", "channel"),
+    "nps_distribution": ("channel", "nps_group"),
+    "top_detractor_comments": ("channel", "year_month", "position"),
+    "incident_complaints": ("channel", "position"),
+    "delivery_time_by_province": ("-avg_days_order_to_door", "province"),
+    "nps_vs_delivery": ("year_month",),
+    "nps_by_home_province": ("-nps", "province"),
+}
+
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and their breakdown, valid orders, ticket, active users and NPS for all time."""
@@ -89,6 +111,12 @@ def top_detractor_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     return experience.top_detractor_comments(source_model(spark, source_dir))
 
 
+def incident_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three most repeated complaints in each channel over the months of an incident."""
+    model = source_model(spark, source_dir)
+    return experience.top_detractor_comments_over(model, model.settings.incident_months)
+
+
 def delivery_time_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and 90th percentile of the days from order to door for each province."""
     return experience.delivery_time_by_province(source_model(spark, source_dir))
