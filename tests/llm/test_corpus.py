@@ -17,7 +17,9 @@ from tillhouse.llm.corpus import keyed, with_offsets
 from tillhouse.sources.storage import run_together
 
 QUERIES = {
-    name: query for name, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
+    name: query
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if query.__module__ == queries.__name__
 }
 
 

@@ -36,7 +36,7 @@ def strong_spans(text: str) -> list[str]:
 
 def test_strong_spans_are_the_leftmost_matches_that_are_long_enough(spark, corpus_dir, sample_dir):
     chance = random.Random(0)
-    bits = ["token", "SECRET", "Api_Key", "ſecret", "=", "=", ": ", '"', " ", "\n", "AKIA", "12345678", "abcdef01", "é😀"]
+    bits = ["token", "SECRET", "Api_Key", "ſecret", "AKIA", "12345678", "abcdef01", "é😀", ": ", *'==" \n']
     texts = ["".join(chance.choices(bits, k=60)) for _ in range(400)]
     crowded = "😀 token=0123456789abcdef user=ana " * 5_000
     docs = [*read_docs(sample_dir), *ODD_TEXTS, *ODD_IDS, *numbered([*texts, crowded], 2_000), *[Doc(1, texts[0])] * 2]
@@ -49,7 +49,8 @@ def test_strong_spans_are_the_leftmost_matches_that_are_long_enough(spark, corpu
     def strong_only(row):
         return *row[:-1], ",".join(span for span in row[-1].split(",") if span.partition(":")[0] in STRONG)
 
-    assert_same_rows(list(map(strong_only, rows_of(secret_findings(spark, corpus_dir(docs))))), list(map(expected, docs)))
+    found = rows_of(secret_findings(spark, corpus_dir(docs)))
+    assert_same_rows(list(map(strong_only, found)), list(map(expected, docs)))
 
 
 def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(corpus):
@@ -73,8 +74,8 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(corpus)
         "pg://ana:pw@db.example.test/x": [("endpoint", "pg://ana:pw@db.example.test"), ("url_login", "://ana:pw@")],
     }
     found = dict(scan_secrets(corpus(numbered(cases)), reach=50).collect())
-    spelled = {text: [(kind, text[start:end]) for kind, start, end in found[number]] for number, text in enumerate(cases)}
-    assert spelled == cases
+    for number, (text, expected) in enumerate(cases.items()):
+        assert [(kind, text[start:end]) for kind, start, end in found[number]] == expected
 
 
 def test_overlapping_spans_are_redacted_as_one(corpus):

@@ -18,7 +18,8 @@ SPACINGS = ["a b", "a  b", "a\t\r\nb", "a\x0bb", " a b", "\na b", "a b ", "A b",
 def test_verdicts_match_their_definition(either_spark, corpus_dir, sample_dir):
     docs = [*read_docs(sample_dir), *ODD_TEXTS, *ODD_IDS, *numbered([*SPACINGS, *["flood"] * 600], start=2_000)]
     folder = corpus_dir(docs)
-    expected = duckdb.read_parquet(f"{folder}/documents.parquet/*").query("documents", sql_definition("exact_duplicates"))
+    table = duckdb.read_parquet(f"{folder}/documents.parquet/*")
+    expected = table.query("documents", sql_definition("exact_duplicates"))
     assert_same_rows(rows_of(exact_duplicates(either_spark, folder)), expected.fetchall())
 
 
@@ -27,7 +28,8 @@ def test_later_batches_only_append_and_a_replay_changes_nothing(spark, corpus, t
 
     def add(batch, *docs):
         session = spark.newSession()
-        return rows_of(DigestIndex(session, folder, buckets=len(docs)).add(corpus(docs, session), batch).drop("text_sha256"))
+        reopened = DigestIndex(session, folder, buckets=len(docs))
+        return rows_of(reopened.add(corpus(docs, session), batch).drop("text_sha256"))
 
     def files() -> set[Path]:
         return set(tmp_path.rglob("part-*"))

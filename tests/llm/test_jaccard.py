@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -87,6 +87,8 @@ def test_no_link_is_lost_among_texts_of_a_tiny_vocabulary(corpus, n, threshold):
     assert rows_of(join.copies()) == list(enumerate(representative))
     between_sets = [(*pair, float(value)) for pair, value in links.items() if set(pair) <= set(representative)]
     assert_same_rows(rows_of(join.links()), between_sets)
+    degrees = Counter(end for pair in links for end in pair)
+    assert rows_of(join.link_counts()) == [(doc.doc_id, degrees[doc.doc_id]) for doc in docs]
     assert_same_rows(rows_of(join.components()), expected_rows(docs, n, threshold))
 
 
@@ -95,8 +97,12 @@ def test_a_large_family_and_a_common_passage_cost_few_comparisons(corpus, monkey
     family = [edited(base, seed, seed % 4) for seed in range(800)]
     strangers = [f"{prose(seed, 25)} {passage}" for seed in range(800)]
     verified, compared = JaccardJoin._verified, []
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs))
 
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     components = JaccardJoin(corpus(numbered([*family, *strangers]))).components()
     assert components.agg(F.count_distinct("component_id")).first()[0] == 801
     assert sum(compared) < 10 * len(family)

@@ -71,7 +71,8 @@ def test_scores_come_from_exact_code_lengths(corpus, order):
 def test_the_probabilities_of_all_bytes_add_up_to_one(context):
     grams = np.array([int.from_bytes(gram, "big") for gram in (b"abc", b"abd", b"cbe", b"cbc", b"xyz")])
     tree = context_tree(grams, np.array([5, 1, 2, 2, 9]), order=2)
-    assert np.exp2(-code_lengths(tree, (int.from_bytes(context, "big") << 8) + np.arange(256))).sum() == pytest.approx(1)
+    continuations = (int.from_bytes(context, "big") << 8) + np.arange(256)
+    assert np.exp2(-code_lengths(tree, continuations)).sum() == pytest.approx(1)
 
 
 def test_texts_without_a_letter_are_undetermined(corpus, model):

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import compress
 
 import pytest
 
@@ -45,7 +46,8 @@ def clean_by_hand(docs: list[Doc], rules: TemplateRules, keep_first: bool = Fals
     founders = {block: shape for shape in sorted(uses, key=lambda own: (uses[own], own)) for block in blocks(shape)}
     templates, holders = {}, defaultdict(dict)
     for shape in uses:
-        similar = [own for own in map(founders.get, blocks(shape)) if sum(map(str.__ne__, own, shape)) <= allowed(shape)]
+        proposed = map(founders.get, blocks(shape))
+        similar = [own for own in proposed if sum(map(str.__ne__, own, shape)) <= allowed(shape)]
         templates[shape] = max([shape, *similar], key=lambda own: (uses[own], own))
     for number, doc in enumerate(docs):
         for shape in filter(None, map(masked, (doc.text or "").split("\n"))):
@@ -54,7 +56,8 @@ def clean_by_hand(docs: list[Doc], rules: TemplateRules, keep_first: bool = Fals
     def clean(number, doc):
         lines = doc.text.split("\n") if doc.text else []
         seen = [holders[templates.get(masked(line))].values() for line in lines]
-        kept = [line for line, by in zip(lines, seen) if len(by) < rules.min_documents or keep_first and min(by) == number]
+        stays = [len(by) < rules.min_documents or keep_first and min(by) == number for by in seen]
+        kept = list(compress(lines, stays))
         return doc.doc_id, doc.text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
     return [clean(*each) for each in enumerate(docs)]
@@ -82,7 +85,8 @@ def test_what_only_looks_repetitive_stays(corpus):
 @pytest.mark.parametrize(("rules", "keep_first"), [(TemplateRules(), True), (TemplateRules(1, 0.5, 2), False)])
 def test_a_hot_leaf_and_odd_rows_are_cleaned_as_by_hand(corpus, spark_at_scale, rules, keep_first):
     chance = random.Random(1)
-    forms = ["We use cookies to serve {} better", "We use {} to build this site", "{} wrote:", "Share {} {} {} now", "***"]
+    forms = ["We use cookies to serve {} better", "We use {} to build this site"]
+    forms += ["{} wrote:", "Share {} {} {} now", "***"]
     texts = [
         "\n".join(form.format(*prose(number, 3).split()) for form in [forms[0], *chance.sample(forms, 2)])
         for number in range(300)

@@ -101,7 +101,8 @@ def test_documents_come_in_the_order_of_the_mix_with_the_words_taken(mix):
     starts = mix.pieces.where("first_word = 0").orderBy("slot", "place").collect()
     assert [row.doc_id for row in rows] == [piece.doc_id for piece in starts]
     assert all(originals[row.doc_id].startswith(row.text) and row.slot == "theirs" for row in rows)
-    assert total_by((row.doc_id, size_of(row)) for row in rows) == total_by(mix.usage().select("doc_id", "taken").collect())
+    taken = total_by(mix.usage().select("doc_id", "taken").collect())
+    assert total_by((row.doc_id, size_of(row)) for row in rows) == taken
 
     epochs = defaultdict(list)
     for piece in starts:

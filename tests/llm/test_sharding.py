@@ -26,9 +26,8 @@ def split_by_hand(docs: list[Doc], max_bytes: int, prefix: str = "") -> dict[str
 
     if len(docs) <= 1 or sum(map(size_of, docs)) <= max_bytes:
         return {prefix: docs} if docs else {}
-    low, high = (
-        split_by_hand([doc for doc in docs if bits(doc).startswith(prefix + bit)], max_bytes, prefix + bit) for bit in "01"
-    )
+    halves = {half: [doc for doc in docs if bits(doc).startswith(half)] for half in (f"{prefix}0", f"{prefix}1")}
+    low, high = (split_by_hand(own, max_bytes, half) for half, own in halves.items())
     return low | high
 
 
@@ -39,7 +38,10 @@ def test_only_oversized_buckets_are_split(corpus, max_bytes):
     sizes = {prefix: sum(map(size_of, own)) for prefix, own in expected.items()}
     assert_same_rows(
         rows_of(shards.directory),
-        [(int(f"1{bits}", 2), bits, len(bits), len(expected[bits]), size, size > max_bytes) for bits, size in sizes.items()],
+        [
+            (int(f"1{bits}", 2), bits, len(bits), len(expected[bits]), size, size > max_bytes)
+            for bits, size in sizes.items()
+        ],
     )
     placed = {doc.doc_id: int(f"1{prefix}", 2) for prefix, own in expected.items() for doc in own}
     assert dict(shards.documents.select("doc_id", "shard").collect()) == placed

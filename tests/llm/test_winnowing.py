@@ -61,7 +61,8 @@ def test_every_passage_of_eleven_words_is_traced_to_its_place_and_none_of_three(
     origin = prose("origin", 200).split(" ")
 
     def quoting(start: int, length: int) -> str:
-        return " ".join([prose((start, length), 20, "qrstu"), *origin[start : start + length], prose((length, start), 9, "vwxyz")])
+        before, after = prose((start, length), 20, "qrstu"), prose((length, start), 9, "vwxyz")
+        return " ".join([before, *origin[start : start + length], after])
 
     long, short = ([quoting(start, length) for start in range(1, 150)] for length in (11, 3))
     found = rows_of(borrowed_passages(corpus(numbered([" ".join(origin), *long, *short]))))

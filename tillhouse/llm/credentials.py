@@ -59,7 +59,7 @@ def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     Positions count code points from 0, and the end is exclusive. Matches of one kind are the leftmost that do not
     overlap; those of different kinds may. A null or clean text has an empty array. These kinds are always reported:
 
-    * ``assign``: a password, secret, token or API key set to 12 or more characters, from the keyword to the value's end;
+    * ``assign``: a password, secret, token or API key set to 12 or more characters, keyword included;
     * ``access``: an access key id; ``hex``: 16 or more lower-case hexadecimal digits.
 
     The other kinds of ``ROLES`` are reported only with a complementary part in their scope, at most ``reach`` code
@@ -129,7 +129,8 @@ def _parts(rows: DataFrame) -> DataFrame:
     texts = rows.select("key", or_empty("row.text").alias("text"))
     leads = F.concat(*(_matches(kind, pattern) for kind, pattern in _LEADS.items()))
     context = [_matches(kind, pattern) for kind, pattern in _CONTEXT.items()]
-    matches = texts.select("key", F.inline(let(leads, lambda found: F.when(F.size(found) > 0, F.concat(found, *context)))))
+    in_context = let(leads, lambda found: F.when(F.size(found) > 0, F.concat(found, *context)))
+    matches = texts.select("key", F.inline(in_context))
 
     end = F.sum("advance").over(Window.partitionBy("key", "pattern").orderBy("index"))
     scope = F.count_if(F.col("kind") == "scope").over(Window.partitionBy("key").orderBy("start"))

@@ -17,7 +17,7 @@ fewer words has them all as one shingle. A null or blank text has an empty set a
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from tillhouse.functions.values import holds, named
 from tillhouse.llm.corpus import freeing_shuffles, keyed, or_empty
 from tillhouse.llm.shingles import linkable_sets, profile_sets
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import as_rows
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.storage import discard, materialize, materialize_and_measure
 
@@ -63,28 +64,45 @@ class JaccardJoin:
         Documents that are already connected are not compared, so a large family of near copies costs about one
         comparison per member and not one per pair.
         """
-        members = self._with_ids(self._labelled(), key="doc_id", component="component_id")
+        members = self._with_ids(self._labelled, key="doc_id", component="component_id")
         return members.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
     def survivors(self) -> DataFrame:
         """The row with the smallest ``doc_id`` of each component, unchanged."""
-        firsts = self._labelled().where(F.col("key") == F.col("component"))
-        return self._rows.join(firsts, "key", "left_semi").select("row.*")
+        firsts = self._labelled.where(F.col("key") == F.col("component"))
+        return self._rows.join(firsts.hint("merge"), "key", "left_semi").select("row.*")
 
     def links(self) -> DataFrame:
-        """Every link between different sets: the ids ``left_id`` < ``right_id`` of their representatives and ``jaccard``.
+        """Every link between different sets: their representatives ``left_id`` < ``right_id``, and ``jaccard``.
 
         Together with ``copies`` this is the whole join. Its size is quadratic in a family of near copies.
         """
-        with freeing_shuffles(self._spark):
-            links = self._remaining_links(self._sets.withColumn("group", F.lit(None).cast("bigint")))
-        return self._with_ids(links, left="left_id", right="right_id").select("left_id", "right_id", "jaccard")
+        links = self._with_ids(self._all_links, left="left_id", right="right_id")
+        return links.select("left_id", "right_id", "jaccard")
+
+    def link_counts(self) -> DataFrame:
+        """Every row's ``doc_id`` and ``n_links``: the other rows that it is linked with, copies included.
+
+        This needs all ``links``, but copies are only counted and never paired.
+        """
+        holders = self._members.groupBy("node").agg(F.count("*").alias("rows"))
+        ends = self._all_links.select(as_rows([{"node": "left", "other": "right"}, {"node": "right", "other": "left"}]))
+        partners = lookup(ends, holders.withColumnRenamed("node", "other"), "other", "inner").drop("other")
+        counts = partners.unionByName(holders).groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
+        members = self._with_ids(self._members, key="doc_id")
+        return lookup(members, counts, "node", "inner", like=self._members).select("doc_id", "n_links")
 
     def copies(self) -> DataFrame:
         """Every row's ``doc_id`` and ``representative_id``, the smallest id with the same non-empty set, or its own."""
         members = self._with_ids(self._members, key="doc_id", node="representative_id")
         return members.select("doc_id", "representative_id")
 
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        with freeing_shuffles(self._spark):
+            return self._remaining_links(self._sets.withColumn("group", F.lit(None).cast("bigint")))
+
+    @cached_property
     def _labelled(self) -> DataFrame:
         """Every row's ``key`` and ``size``, and the smallest key of its ``component``."""
         with freeing_shuffles(self._spark):

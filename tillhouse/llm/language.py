@@ -150,7 +150,7 @@ def context_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Leve
 
 
 def code_lengths(tree: Sequence[Level], grams: np.ndarray) -> np.ndarray:
-    """The bits that the last byte of each n-gram costs, escaping from its longest known context to ever shorter ones."""
+    """The bits that the last byte of each n-gram costs, escaping from its longest context to ever shorter ones."""
     bits, excluded, pending = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
     for length, level in reversed(list(enumerate(tree))):
         own = _last_bytes(grams[pending], length + 1)

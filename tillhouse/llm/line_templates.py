@@ -93,7 +93,7 @@ def drop_recurring_lines(
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """What ``drop_recurring_lines`` drops: each ``template``, with ``<*>`` for variable fields, and its ``n_documents``."""
+    """Each recurring ``template``, with ``<*>`` for variable fields, and its ``n_documents``."""
     rows = keyed(docs.select("doc_id", "text"))
     with freeing_shuffles(docs.sparkSession):
         lines, members = _parse(rows, rules)
@@ -105,7 +105,8 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
         found = materialize(found.select("example.*", "variable", "n_documents"))
     discard(lines, members, assigned)
 
-    texts = rows.join(found, "key", "left_semi").select("key", F.posexplode(F.split("row.text", "\n")).alias("line", "own"))
+    each_line = F.posexplode(F.split("row.text", "\n")).alias("line", "own")
+    texts = rows.join(found, "key", "left_semi").select("key", each_line)
     words = F.transform(
         F.regexp_extract_all("own", F.lit(f"{NOT_SPACE}+"), 0),
         lambda word, position: F.when(F.array_contains("variable", position), WILDCARD).otherwise(word),

@@ -57,7 +57,7 @@ class Mix:
         words = F.split("row.text", f"(?<={NOT_SPACE})(?={SPACE})")
         head = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         text = F.when(F.col("taken") < F.col("size"), head).otherwise(F.col("row.text"))
-        used = self._rows.join(uses, "key").withColumn("row", F.col("row").withField("text", text))
+        used = self._rows.join(uses.hint("merge"), "key").withColumn("row", F.col("row").withField("text", text))
         return used.orderBy("slot", "place").select("row.*")
 
 
@@ -116,7 +116,7 @@ def _stream(source: str) -> Column:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: int) -> DataFrame:
-    """Each ``stream``'s ``source_size`` and ``target``: raise the words per unit of weight until no more sources fill."""
+    """Each ``stream``'s ``source_size`` and ``target``: raise the words per weight until no more sources fill."""
     # Decimal sums do not depend on the order of their terms.
     weight = F.sum(F.col("weight").cast("decimal(28,14)")).alias("weight")
     sources, (total, lightest) = materialize_and_measure(

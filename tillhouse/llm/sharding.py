@@ -130,7 +130,7 @@ def _split(entries: DataFrame, first: int, last: int, max_bytes: int) -> DataFra
 
 
 def _slots(shards: DataFrame, depth: int) -> DataFrame:
-    """The directory indexed by ``depth`` bits: every such prefix as a ``slot``, with the shard that is its ``owner``."""
+    """The directory indexed by ``depth`` bits: every such prefix as a ``slot``, with its ``owner`` shard."""
     width = F.call_function("shiftleft", F.lit(1).cast("bigint"), depth - F.col("depth"))
     slot = F.explode(F.sequence(F.col("shard") * width, F.col("shard") * width + (width - 1)))
     return shards.select(*named(slot=slot, owner="shard")).hint("rebalance")

@@ -30,14 +30,14 @@ _SAMPLING, _HOT_SAMPLES, _MOST_HOT_SHINGLES = 256, 8, 1 << 18
 
 
 def profile_sets(texts: DataFrame, n: int) -> DataFrame:
-    """For each ``key`` and ``text``: the ``size`` and ``digest`` of its set, a ``spread`` of the key, and a ``sample``."""
+    """For each ``key`` and ``text``: the ``size``, ``digest`` and a ``sample`` of its set, and the key's ``spread``."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shingles, offsets in _sets_of(batches, n):
             sizes = np.diff(offsets)
             draws = scramble((shingles ^ np.repeat(_spread(keys), sizes)).view(np.uint64))
             sampled = np.flatnonzero(draws % _SAMPLING == 0)
-            digests = [hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(offsets)]
+            digests = [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(shingles, offsets[1:-1])]
             sample = as_lists(shingles[sampled], np.searchsorted(sampled, offsets))
             yield pa.record_batch(
                 {"key": keys, "size": sizes, "digest": digests, "spread": _spread(keys), "sample": sample}
