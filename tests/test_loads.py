@@ -58,11 +58,13 @@ def test_a_large_csv_file_among_small_ones_is_split_whatever_its_texts_hold(spar
     session.conf.set("spark.sql.adaptive.enabled", "false")
     loaded = read_extract(session, str(path.parent))["nps_response"]
     assert rows_of(loaded) == rows_of(given[0].union(given[1]))
-    assert loaded.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 250
+    by_task = loaded.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert by_task.agg(F.max("count")).first()[0] < 250
 
 
 def test_a_large_csv_file_gives_the_same_rows_as_a_small_one_and_is_as_strict(spark, tmp_path):
-    header, row = "nps_id,customer_id,channel_id,score,comment,responded_at\r\n", '1,,1,9,"a\r\nb",2024-03-10 23:59:59\r\n'
+    header = "nps_id,customer_id,channel_id,score,comment,responded_at\r\n"
+    row = '1,,1,9,"a\r\nb",2024-03-10 23:59:59\r\n'
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
 
@@ -84,7 +86,8 @@ def test_a_large_csv_file_gives_the_same_rows_as_a_small_one_and_is_as_strict(sp
 def test_a_parquet_table_of_another_layout_fails_a_refresh_before_it_writes(spark, source, tmp_path, change):
     tables = dict(read_extract(spark, source(**clean_tables())))
     types = dict(tables["sales_order"].dtypes) | change
-    tables["sales_order"] = tables["sales_order"].select(*(F.col(name).cast(kind) for name, kind in types.items() if kind))
+    columns = [F.col(name).cast(kind) for name, kind in types.items() if kind]
+    tables["sales_order"] = tables["sales_order"].select(*columns)
     store_all(spark, tables, str(tmp_path))
     assert cli.main(["refresh", str(tmp_path), str(tmp_path / "out")], spark) == 1
     assert not (tmp_path / "out").exists()

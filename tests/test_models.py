@@ -70,8 +70,10 @@ def test_every_one_of_many_provinces_counts_and_rare_carriers_do_not_mislead(eit
         delivered = placed + timedelta(days=9 if chance.random() < destination / 150 else 2)
         orders.append(order(key, order_date=placed, shipping_address_id=destination))
         shipments.append(shipment(key, carrier=f"van {chance.randrange(4_000)}", delivered_at=delivered))
-    folder = source(sales_order=orders, shipment=shipments, address=[address(key, province_id=key) for key in range(150)])
-    scored, baseline = rows_of(models.late_delivery_model(either_spark, folder)), database(folder).sql(DELIVERIES).fetchall()
+    addresses = [address(key, province_id=key) for key in range(150)]
+    folder = source(sales_order=orders, shipment=shipments, address=addresses)
+    scored = rows_of(models.late_delivery_model(either_spark, folder))
+    baseline = database(folder).sql(DELIVERIES).fetchall()
     assert area_under_curve([row[1:] for row in scored]) > area_under_curve([row[1:] for row in baseline]) - 0.01
 
 

@@ -20,6 +20,11 @@ from tillhouse.plans.sales_cells import orders_of_months
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.keyed_table import KeyedTable
 
+WITH_TEXTS = (
+    "fact_payment", "fact_shipment", "fact_nps_response",
+    "top_detractor_comments", "audit_fulfilment", "audit_order_states",
+)
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -33,10 +38,7 @@ def bounded_in_files(plan: str) -> set[str]:
     return set(re.findall(r"LessThan(?:OrEqual)?\((\w+),", " ".join(re.findall("PushedFilters: .*", plan))))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["fact_payment", "fact_shipment", "fact_nps_response", "top_detractor_comments", "audit_fulfilment", "audit_order_states"],
-)
+@pytest.mark.parametrize("name", WITH_TEXTS)
 def test_repeats_are_removed_without_sorting(spark_at_scale, sample_dir, name):
     assert "SortAggregate" not in query_plan(spark_at_scale, sample_dir, name)
 
@@ -61,9 +63,14 @@ def test_a_narrow_refresh_reads_only_the_lines_and_payments_of_its_months(spark,
         assert narrow[name].join(narrow["sales_order"], "order_id", "left_anti").isEmpty()
 
 
-def test_the_audit_samples_each_source_at_most_once_and_a_timeline_reads_it_once(spark_at_scale, sample_dir, monkeypatch):
+def test_the_audit_samples_each_source_once_and_stages_its_timeline(spark_at_scale, sample_dir, monkeypatch):
     sample, sampled = skew._sample_hot_keys, Counter()
-    monkeypatch.setattr(skew, "_sample_hot_keys", lambda rows, keys: sampled.update(rows.inputFiles()) or sample(rows, keys))
+
+    def counting(rows, keys):
+        sampled.update(rows.inputFiles())
+        return sample(rows, keys)
+
+    monkeypatch.setattr(skew, "_sample_hot_keys", counting)
     extract = read_extract(spark_at_scale, sample_dir)
     plans = {rules.find_violations.__name__: rules.find_violations(extract) for rules in RULE_SETS}
     assert set(sampled.values()) == {1} and any("web_session" in path for path in sampled)

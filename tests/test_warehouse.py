@@ -187,7 +187,10 @@ def test_a_choice_without_data_gives_empty_cards(exported_marts):
 
 def test_panels_follow_the_filters_that_their_marts_have(exported_marts):
     filters = Filters(month="2025-05", channel="ONLINE", province="Norte", tax_included=False)
-    served = {name: in_order(own.serve(exported_marts, filters), own.order).collect() for name, own in panels.PANELS.items()}
+    served = {
+        name: in_order(panel.serve(exported_marts, filters), panel.order).collect()
+        for name, panel in panels.PANELS.items()
+    }
     (card,) = served["scorecard"]
     (month,) = [row for row in served["months"] if row.is_selected]
     (bar,) = [row for row in served["rankings"] if row.member == "Norte"]
@@ -217,7 +220,8 @@ def test_dashboard_command_needs_its_marts(spark, output_dir, tmp_path, capsys):
 def test_commands_deliver_whole_results_in_order(spark, messy_dir, output_dir, exported_marts, tmp_path, capsys):
     def shown(column, *arguments):
         assert cli.main(arguments, spark.newSession()) == 0
-        header, *rows = ([cell.strip() for cell in line.split("|")] for line in capsys.readouterr().out.strip().splitlines())
+        lines = capsys.readouterr().out.strip().splitlines()
+        header, *rows = ([cell.strip() for cell in line.split("|")] for line in lines)
         return [float(row[header.index(column)]) for row in rows]
 
     assert shown("id", "sql", messy_dir, "SELECT * FROM range(2500)") == list(range(2_500))

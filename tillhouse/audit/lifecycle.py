@@ -67,8 +67,8 @@ def state_conflicts(extract: Extract) -> DataFrame:
     """Orders with the wrong number of payments or shipments, or with statuses that contradict each other."""
     # Statuses become numbers first, which Spark aggregates without sorting.
     number = {code: key for key, code in enumerate([*ORDER_STATUSES.codes, *PAYMENT_STATUSES, *SHIPMENT_STATUSES])}
-    tables = ("sales_order", "payment", "shipment")
-    coded = extract.replacing(**{name: extract[name].withColumn("status", translate("status", number)) for name in tables})
+    tables, status = ("sales_order", "payment", "shipment"), translate("status", number)
+    coded = extract.replacing(**{name: extract[name].withColumn("status", status) for name in tables})
     orders = once(coded["sales_order"].select("order_id", "status")).withColumn("order_exists", F.lit(True))
     orders = zip_on("order_id", orders, staging.first_payments(coded), how="left")
     orders = zip_on("order_id", orders, staging.first_shipments(coded), how="full")

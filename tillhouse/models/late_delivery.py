@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import staging
 from tillhouse.codes import PAYMENT_METHODS
 from tillhouse.functions.dates import days_between, iso_weekday, wall_clock
-from tillhouse.functions.values import column
+from tillhouse.functions.values import column, named
 from tillhouse.models.logistic import FOLDS, category_odds, with_odds, with_probability
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.extract import Extract

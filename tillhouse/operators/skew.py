@@ -70,8 +70,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """
     profile = _profiles.setdefault(rows, _Profile())
     if key in profile.origins:
-        found = sorted((item for origin in profile.origins[key] for item in hot_keys(*origin).items()), key=itemgetter(1))
-        return dict(found)
+        found = (item for origin in profile.origins[key] for item in hot_keys(*origin).items())
+        return dict(sorted(found, key=itemgetter(1)))
     with profile.lock:
         if key not in profile.hot:
             keys = profile.together if key in profile.together else [key]

@@ -15,7 +15,15 @@ from tillhouse.functions.dates import epoch_micros, epoch_seconds
 from tillhouse.functions.numbers import maxima
 from tillhouse.functions.values import ColumnOrName, count_up_to, holds, named, whole_numbers
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import PIECES, drawn_from, hot_keys, is_small, lookup, lookup_ignoring_repeats, with_pieces
+from tillhouse.operators.skew import (
+    PIECES,
+    drawn_from,
+    hot_keys,
+    is_small,
+    lookup,
+    lookup_ignoring_repeats,
+    with_pieces,
+)
 from tillhouse.sources.storage import materialize
 
 _IS_PROBE = "_is_probe"

@@ -49,7 +49,8 @@ def changed_months(extract: Extract, since: date) -> list[int]:
     events = extract["payment"].where(any_of(F.col(name) >= start for name in _PAYMENT_EVENTS))
     touched = materialize(events.select("order_id").distinct())
     older = narrowed_to(orders.where(F.col("order_date") < start), touched, "order_id")
-    changed = orders.where(F.col("order_date") >= start).union(lookup_ignoring_repeats(older, touched, "order_id", "inner"))
+    newer = orders.where(F.col("order_date") >= start)
+    changed = newer.union(lookup_ignoring_repeats(older, touched, "order_id", "inner"))
     return sorted(month for (month,) in changed.select(month_key("order_date")).distinct().collect())
 
 

@@ -92,7 +92,8 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def _as_read(schema: StructType) -> StructType:
     """The types that have a parser of their own are read as text."""
-    return StructType([StructField(own.name, StringType()) if type(own.dataType) in _PARSERS else own for own in schema])
+    fields = [StructField(own.name, StringType()) if type(own.dataType) in _PARSERS else own for own in schema]
+    return StructType(fields)
 
 
 def _typed(rows: DataFrame, schema: StructType) -> DataFrame:

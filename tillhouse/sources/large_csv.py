@@ -6,6 +6,7 @@ quotes before it, so those are counted per split first. After that, every split
 
 from __future__ import annotations
 
+import csv
 from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.values import named
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.csv_files import parse_records, read_csv, read_header
+from tillhouse.sources.csv_files import parse_records, read_csv
 from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.storage import bytes_per_task, discard, materialize, total_bytes
 
@@ -55,43 +56,45 @@ def _files(spark: SparkSession, path: str) -> list[_File]:
 def _with_line_breaks(spark: SparkSession, files: tuple[_File, ...]) -> set[str]:
     """The files in which a text runs over several lines. Unchanged files are looked at only once."""
     lines = spark.read.text([file.path for file in files])
-    return {unquote(address) for (address,) in lines.where(_toggles()).select("_metadata.file_path").distinct().collect()}
+    addresses = lines.where(_toggles()).select("_metadata.file_path").distinct().collect()
+    return {unquote(address) for (address,) in addresses}
 
 
 def _records(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """The ``record``s of the files, without their headers. Only the lines of multi-line records are regrouped."""
-    for path in paths:
-        if (header := read_header(spark, path)) != schema.names:
-            raise SchemaMismatch(f"{path} has the columns {', '.join(header)}, not {', '.join(schema.names)}")
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            *named(line=F.monotonically_increasing_id(), split="_metadata.file_block_start", file="_metadata.file_path"),
-            *named(value="value", toggle=_toggles().cast("int")),
-        )
-    )
-    earlier_splits = Window.partitionBy("file").orderBy("split")
+    lines = _grouped_lines(spark, paths)
+    for (header,) in lines.where("is_header").select("value").distinct().collect():
+        if next(csv.reader([header.lower()])) != schema.names:
+            raise SchemaMismatch(f"Expected the columns {','.join(schema.names)} but found {header.strip()}")
+
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    joined = lines.dropna(subset="group").groupBy("file", "group").agg(F.array_join(pieces["value"], "\n"))
+    values = lines.where(F.isnull("group") & ~F.col("is_header")).select("value").union(joined.drop("file", "group"))
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r(?=\n|\z)", "")).otherwise(value)
+    return values.select(record.alias("record")).where(F.trim("record") != "")
+
+
+def _grouped_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' lines, materialized. Those of one multi-line record share a ``group``; the others have none."""
+    place = named(line=F.monotonically_increasing_id(), split="_metadata.file_block_start", file="_metadata.file_path")
+    text = spark.read.text(paths, lineSep="\n")
+    lines = materialize(text.select(*place, "value", _toggles().cast("int").alias("toggle")))
     splits = materialize(
         lines.groupBy("split", "file")
         .agg(*named(toggles=F.sum("toggle"), first_line=F.min("line")))
-        .withColumn("toggles", F.sum("toggles").over(earlier_splits) - F.col("toggles"))
+        .withColumn("toggles", F.sum("toggles").over(Window.partitionBy("file").orderBy("split")) - F.col("toggles"))
     )
 
     # A line starts inside a text if an odd number of lines before it have an odd number of quotes.
-    before = F.col("toggles") + F.sum("toggle").over(Window.partitionBy("split", "file").orderBy("line")) - F.col("toggle")
+    in_split = Window.partitionBy("split", "file").orderBy("line")
+    before = F.col("toggles") + F.sum("toggle").over(in_split) - F.col("toggle")
+    group = F.when((before % 2 == 1) | (F.col("toggle") == 1), F.shiftright(before, 1))
     is_header = (F.col("split") == 0) & (F.col("line") == F.col("first_line"))
-    placed = materialize(
-        lookup(lines, splits, ["split", "file"], "inner")
-        .withColumn("group", F.when((before % 2 == 1) | (F.col("toggle") == 1), F.shiftright(before, 1)))
-        .where(~is_header)
-        .select("file", "split", "line", "group", "value")
-    )
+    placed = lookup(lines, splits, ["split", "file"], "inner")
+    grouped = materialize(placed.select("file", "split", "line", "value", *named(group=group, is_header=is_header)))
     discard(lines, splits)
-
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    joined = placed.dropna(subset="group").groupBy("file", "group").agg(F.array_join(pieces["value"], "\n").alias("value"))
-    values = placed.where(F.isnull("group")).select("value").union(joined.select("value"))
-    record = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r(?=\n|\z)", "")).otherwise(F.col("value"))
-    return values.select(record.alias("record")).where(F.trim("record") != "")
+    return grouped
 
 
 def _toggles() -> Column:

@@ -95,7 +95,8 @@ def store_addresses(extract: Extract) -> DataFrame:
 def address_uses(extract: Extract) -> DataFrame:
     """Each order row once for its billing and once for its shipping ``address_id``, with that ``role``."""
     orders, roles = extract["sales_order"], ["billing_address_id", "shipping_address_id"]
-    uses = orders.unpivot(["order_id", "customer_id", "order_date"], roles, "role", "address_id").dropna(subset="address_id")
+    uses = orders.unpivot(["order_id", "customer_id", "order_date"], roles, "role", "address_id")
+    uses = uses.where(F.isnotnull("address_id"))
     return drawn_from(uses, order_id=[(orders, "order_id")], address_id=[(orders, role) for role in roles])
 
 

@@ -86,7 +86,7 @@ def rejected_orders(extract: Extract) -> DataFrame:
 
 
 def payments_of(extract: Extract, orders: DataFrame) -> DataFrame:
-    """The payments of loaded orders. Each order already carries its only one, but for the text of an unlisted status."""
+    """The payments of loaded orders. Each order carries its only one, but for the text of an unlisted status."""
     unlisted = extract["payment"].where(~F.col("status").isin(*PAYMENT_STATUSES)).select("order_id", "status")
     return orders.join(materialize(unlisted.distinct()), "order_id", "left").withColumns(
         {
