@@ -42,6 +42,7 @@ log = logging.getLogger("tillhouse")
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _ROWS_PER_PAGE = 1_000
+_ESCAPES = str.maketrans({"\n": r"\n", "\r": r"\r", "\t": r"\t"})
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -208,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
 def _show(rows: DataFrame) -> None:
     """Print all rows, in pages whose columns line up. The driver holds one partition of them at a time."""
     cells = rows.toDF(*(f"cell_{number}" for number in range(len(rows.columns))))
-    remaining = cells.selectExpr(*(f"ifnull(string({name}), 'NULL')" for name in cells.columns)).toLocalIterator()
+    texts = cells.selectExpr(*(f"ifnull(string({name}), 'NULL')" for name in cells.columns))
+    remaining = ([text.translate(_ESCAPES) for text in row] for row in texts.toLocalIterator())
     page = [rows.columns, *islice(remaining, _ROWS_PER_PAGE)]
     while page:
         widths = [max(map(len, column)) for column in zip(*page)]

@@ -36,8 +36,8 @@ def translate(value: ColumnOrName, mapping: Mapping[Any, Any], default: Any = No
 
 
 def nth(values: Sequence[Any], position: ColumnOrName) -> Column:
-    """The constant at a position counted from 1."""
-    return F.element_at(F.lit(list(values)), column(position))
+    """The constant at a position counted from 1. A null position gives null, where ``element_at`` would not."""
+    return F.try_element_at(F.lit(list(values)), column(position))
 
 
 def holds(condition: ColumnOrName) -> Column:
