@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ColumnOrName, column
 from tillhouse.llm.corpus import or_empty
-from tillhouse.llm.text_arrays import as_lists, offsets_of
+from tillhouse.llm.text_arrays import as_lists, offsets_of, slices
 
 # The split pattern of GPT-2 style vocabularies. The alternative ``\s++$`` changes no match: it takes white space at
 # the end of a chunk without backtracking, which would overflow the matcher's stack on a very long run.
@@ -42,11 +42,12 @@ class BytePairCodec:
         """The token ids of a text of any length. A null or empty text has none."""
         encoding = self._encoding
 
-        def encode_batch(texts: pa.Array) -> pa.Array:
-            ids = [_encode(encoding.value, text.as_py()) for text in texts]
-            return as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (batch[part] for batch in batches for part in slices(batch)):
+                ids = [_encode(encoding.value, text.as_py()) for text in texts]
+                yield as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
 
-        return F.arrow_udf(encode_batch, "array<int>")(or_empty(text))
+        return F.arrow_udf(encode_batches, "array<int>")(or_empty(text))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that token ids stand for, or null for a null list. An id outside the vocabulary is an error.
@@ -55,12 +56,13 @@ class BytePairCodec:
         """
         encoding = self._encoding
 
-        def decode_batch(lists: pa.Array) -> pa.Array:
+        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decode = encoding.value.decode_bytes
-            decoded = [decode(each.values.to_numpy().tolist()) if each.is_valid else None for each in lists]
-            return pa.array(decoded, pa.binary())
+            for lists in (batch[part] for batch in batches for part in slices(batch)):
+                decoded = [decode(each.values.to_numpy().tolist()) if each.is_valid else None for each in lists]
+                yield pa.array(decoded, pa.binary())
 
-        return F.arrow_udf(decode_batch, "binary")(column(ids))
+        return F.arrow_udf(decode_batches, "binary")(column(ids))
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:

@@ -20,11 +20,12 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of a few megabytes, which bounds the memory for working on them."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Cut a batch of texts or id lists into runs of a few megabytes, which bounds the memory for working on them."""
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(changes(ends // _SLICE_BYTES)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(values)])
 
 
 def flatten(texts: pa.Array) -> Texts:
