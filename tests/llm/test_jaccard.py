@@ -68,6 +68,7 @@ def test_components_of_the_sample_corpus(spark, sample_dir):
 
 def test_components_and_survivors_with_hot_shingles_and_odd_rows(corpus, spark_at_scale, monkeypatch):
     monkeypatch.setattr(shingles, "_SAMPLING", 8)
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 250)
     docs = [*families(), *ODD_TEXTS, *ODD_IDS, *numbered([prose("flood", 20)] * 100, start=1_000)]
     join = JaccardJoin(corpus(docs, spark_at_scale))
     assert_same_rows(rows_of(join.components()), expected_rows(docs))

@@ -17,13 +17,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm import text_arrays
 from tillhouse.llm.text_arrays import as_lists, changes, offsets_of, ranks_within, scramble
 from tillhouse.operators.skew import shuffle_partitions
 
+# A task works on one bucket at a time, in memory.
 _SHINGLES_PER_BUCKET = 2_000_000
 # One occurrence in so many is sampled. A shingle that is sampled so often is hot, and so many of them are broadcast.
 _SAMPLING, _HOT_SAMPLES, _MOST_HOT_SHINGLES = 256, 8, 1 << 18
@@ -60,8 +61,9 @@ def linkable_sets(
         the first of them by rarity, as many as it takes to be sure of meeting every similar set's prefix.
     """
     spark = texts.sparkSession
-    buckets = max(shuffle_partitions(spark), total // _SHINGLES_PER_BUCKET)
-    hot = spark.sparkContext.broadcast(_hot_shingles(profiles))
+    partitions = shuffle_partitions(spark)
+    buckets = partitions * max(1, round(total / _SHINGLES_PER_BUCKET / partitions))
+    hot = spark.sparkContext.broadcast(_hot_shingles(profiles, total))
 
     def deal_by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shingles, offsets in _sets_of(batches, n):
@@ -82,8 +84,8 @@ def linkable_sets(
     def assemble(packed: pa.Table, wanted: pa.Table) -> pa.Table:
         return _assemble(packed, wanted.sort_by("key"), threshold)
 
-    def by_bucket(frame: DataFrame):
-        return frame.repartitionById(buckets, "bucket").groupBy("bucket")
+    def by_bucket(frame: DataFrame) -> GroupedData:
+        return frame.repartitionById(partitions, "bucket").groupBy("bucket")
 
     packs = "bucket int, key array<bigint>, shingle array<bigint>"
     dealt = texts.mapInArrow(deal_by_shingle, packs)
@@ -140,16 +142,17 @@ def _assemble(packed: pa.Table, wanted: pa.Table, threshold: Fraction) -> pa.Tab
     return pa.table({"key": owners[linkable], "size": sizes[linkable], "shared": (ends - starts)[linkable], **lists})
 
 
-def _hot_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _hot_shingles(profiles: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest shingles, ascending, and their estimated frequencies: 4 MB at most.
 
     The estimates only decide where occurrences go and how shingles are ordered, and any order finds every link.
+    In a large corpus the bar for being hot rises, so that no more can pass it than the list has room for.
     """
     hot = (
         profiles.select(F.explode("sample").alias("shingle"))
         .groupBy("shingle")
         .count()
-        .where(F.col("count") >= _HOT_SAMPLES)
+        .where(F.col("count") >= max(_HOT_SAMPLES, total / _SAMPLING / _MOST_HOT_SHINGLES))
         .orderBy(F.desc("count"), "shingle")
         .limit(_MOST_HOT_SHINGLES)
         .toArrow()
