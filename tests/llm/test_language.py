@@ -13,6 +13,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING, ODD_IDS, ODD_TEXTS, Doc, as_docs, numbered, prose, read_docs
 from tillhouse.llm.language import (
+    LanguageModel,
     code_lengths,
     context_tree,
     identify_languages,
@@ -83,6 +84,12 @@ def test_texts_without_a_letter_are_undetermined(corpus, model):
         assert (row.lang_pred != "und", row.score > 0, row.bits_per_byte is not None) == (has_letter,) * 3
 
 
+def test_a_model_is_kept_as_its_counts(spark, corpus, model, tmp_path):
+    model.counts.write.parquet(str(tmp_path / "model"))
+    docs, reloaded = corpus(ODD_TEXTS), LanguageModel(spark.read.parquet(str(tmp_path / "model")))
+    assert rows_of(identify_languages(docs, reloaded)) == rows_of(identify_languages(docs, model))
+
+
 def test_a_tie_goes_to_the_first_language_by_name(corpus):
     docs = corpus([Doc(1, "same text", "zz"), Doc(2, "same text", "aa")])
     predicted = identify_languages(docs, train_language_model(docs))

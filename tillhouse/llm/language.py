@@ -7,20 +7,20 @@ few bytes before it, and every distinct n-gram of a batch is priced once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ColumnOrName, named
 from tillhouse.llm import text_arrays
 from tillhouse.llm.corpus import or_empty
 from tillhouse.operators.skew import lookup, shuffle_partitions
-from tillhouse.sources.storage import discard, materialize_and_measure
+from tillhouse.sources.storage import discard, materialize, materialize_and_measure
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -44,11 +44,23 @@ class Level(NamedTuple):
 
 
 class LanguageModel:
-    """The frozen context trees of some languages. Their size is bounded by the sample that they were trained on."""
+    """The frozen context trees of some languages. Their size is bounded by the sample that they were trained on.
 
-    def __init__(self, spark: SparkSession, trees: Mapping[str, Sequence[Level]]) -> None:
-        self.languages = sorted(trees)
-        self._trees = spark.sparkContext.broadcast({name: list(map(tuple, trees[name])) for name in self.languages})
+    Attributes:
+        counts: The ``count`` of each ``gram`` of the longest ``order`` in each ``lang``. This is all that a model is
+            made from, so write it to keep the model.
+    """
+
+    def __init__(self, counts: DataFrame) -> None:
+        table = counts.toArrow()
+        self.counts = counts
+        self.languages = sorted(table["lang"].unique().to_pylist())
+        trees = {}
+        for name in self.languages:
+            own = table.filter(pc.field("lang") == name)
+            tree = context_tree(own["gram"].to_numpy(), own["count"].to_numpy(), own["order"][0].as_py())
+            trees[name] = list(map(tuple, tree))
+        self._trees = counts.sparkSession.sparkContext.broadcast(trees)
 
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of the whole text's ``lang_pred``, its probability ``score`` and its ``bits_per_byte``.
@@ -94,7 +106,7 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, sample_bytes: i
     before = F.sum(size).over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))) - size
     sample = drawn.distinct().withColumn("before", before).where(F.col("before") < quota).drop("before")
 
-    def count_grams(batches):
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
@@ -102,17 +114,15 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, sample_bytes: i
                     grams, counts = np.unique(_grams(texts[part], order)[0], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
-    counted = (
+    counted = materialize(
         sample.repartition(min(shuffle_partitions(spark), 1 + (sample_bytes >> 21)), "text")
         .mapInArrow(count_grams, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
+        .withColumn("order", F.lit(order))
     )
     discard(sizes)
-    tables = {name: counted.filter(pc.field("lang") == name) for name in counted["lang"].unique().to_pylist()}
-    trees = {name: context_tree(own["gram"].to_numpy(), own["count"].to_numpy(), order) for name, own in tables.items()}
-    return LanguageModel(spark, trees)
+    return LanguageModel(counted)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
