@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,16 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, WORD, as_docs, by_id
-from tillhouse.llm import queries, text_arrays
+from tillhouse.llm import text_arrays
+from tillhouse.llm.__main__ import QUERIES, main
 from tillhouse.llm.corpus import keyed, with_offsets
 from tillhouse.sources.storage import run_together
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__
-}
-
 
 def test_sound_ids_are_their_own_keys(corpus):
     assert all(key == doc_id for key, doc_id in keyed(corpus(ODD_TEXTS)).select("key", "row.doc_id").collect())
@@ -66,3 +60,8 @@ def test_every_query_gives_one_row_per_document_with_the_same_columns_for_any_ta
             assert_same_rows([(row.doc_id,) for row in result.collect()], [(doc.doc_id,) for doc in tables[table]])
 
     assert len(run_together(spark, check, QUERIES)) >= 9
+
+
+def test_the_command_saves_a_query(spark, corpus_dir, tmp_path):
+    main(["exact_duplicates", corpus_dir(ODD_TEXTS), str(tmp_path / "verdicts")], spark)
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(ODD_TEXTS)
