@@ -86,7 +86,7 @@ def drop_recurring_lines(
     n_lines = F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("bigint")
     n_dropped = F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint")
     return (
-        rows.join(drops, "key", "left")
+        rows.join(drops.hint("merge"), "key", "left")
         .select(*named(row=F.col("row").withField("text", cleaned), n_lines=n_lines, n_dropped=n_dropped))
         .select("row.*", "n_lines", "n_dropped")
     )
@@ -124,7 +124,7 @@ def _parse(rows: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
     texts = rows.select("key", *named(content=F.xxhash64("row.text"), text=or_empty("row.text")))
     every_line = materialize(texts.mapInArrow(split, _LINES))
     full = every_line.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
-    lines = materialize(lookup(every_line, full, "leaf", "left_semi"))
+    lines = materialize(lookup(every_line, full, "leaf", "left_semi", may_broadcast=False))
     discard(every_line)
     return lines, _templates(lines, rules)
 
