@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import ColumnOrName, named
 from tillhouse.llm.corpus import SPACE, keyed, or_empty
 from tillhouse.operators.skew import lookup, shuffle_partitions
-from tillhouse.sources.storage import children, materialize
+from tillhouse.sources.storage import children, discard, materialize
 
 _BUCKETS = "buckets-"
 
@@ -76,15 +76,15 @@ class DigestIndex:
 
     def _judge(self, rows: DataFrame, batch: str) -> DataFrame:
         digests = materialize(rows.select("key", "row.doc_id", text_digest("row.text").alias("digest")))
-        groups = (
-            digests.groupBy("digest")
-            .agg(*named(first_key=F.min("key"), first_id=F.min("doc_id"), group_size=F.count("*")))
-            .repartition(self.buckets, "digest")
-        )
+        # Unless the groups are stored, Spark moves the anti-join before the aggregation and so joins every copy.
+        summary = named(first_key=F.min("key"), first_id=F.min("doc_id"), group_size=F.count("*"))
+        distinct = materialize(digests.groupBy("digest").agg(*summary))
+        groups = distinct.repartition(self.buckets, "digest")
         with self.table() as name:
             unseen = groups.join(self._spark.table(name).hint("merge"), "digest", "left_anti")
             unseen.select("digest", "first_id", F.lit(batch)).write.insertInto(name)
             owners = materialize(groups.join(self._spark.table(name).hint("merge"), "digest"))
+        discard(distinct)
 
         is_own = (F.col("batch") == batch) & F.col("first_id").eqNullSafe(F.col("keep_id"))
         kept = is_own & (F.col("key") == F.col("first_key"))
