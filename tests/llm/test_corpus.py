@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_IDS, ODD_TEXTS, WORD, as_docs, by_id
+from tests.llm.corpora import ODD_IDS, ODD_TEXTS, WORD, Doc, as_docs, by_id
 from tillhouse.llm import text_arrays
 from tillhouse.llm.__main__ import QUERIES, main
-from tillhouse.llm.corpus import keyed, with_offsets
+from tillhouse.llm.corpus import keyed, read_documents, with_offsets
 from tillhouse.sources.storage import run_together
 
 
@@ -53,6 +53,12 @@ def test_every_query_gives_one_row_per_document_with_the_same_columns_for_any_ta
     tables = {"empty": [], "blank": ODD_TEXTS[:3], "odd": [*ODD_TEXTS, *ODD_IDS]}
     folders = {name: corpus_dir(docs) for name, docs in tables.items()}
 
+    # This text is corrupted on purpose: it is not valid UTF-8.
+    broken = read_documents(spark, folders["odd"]).where("doc_id = -5")
+    broken = broken.withColumn("text", F.expr("string(X'61FF20C3')"))
+    broken.write.mode("append").parquet(f"{folders['odd']}/documents.parquet")
+    tables["odd"].append(Doc(-5, None))
+
     def check(name):
         results = {table: QUERIES[name](spark, folder) for table, folder in folders.items()}
         for table, result in results.items():

@@ -2,7 +2,7 @@
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. These rules hold for all:
 
-* A null text counts as an empty one, and every text is processed whole.
+* A null text counts as an empty one, bytes that are not valid UTF-8 as U+FFFD, and every text is processed whole.
 * Every row is a document of its own, even if its ``doc_id`` is null or repeated. Null ids sort last.
 * Other columns are ignored or passed through. One that is named like an output column is replaced.
 * An empty table gives an empty result with the usual columns.

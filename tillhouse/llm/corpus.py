@@ -30,7 +30,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(column(text).cast("string"), F.lit(""))
+    """A text that is safe to work on: empty if null, and with U+FFFD for bytes that are not valid UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column(text).cast("string")), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -89,7 +89,8 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, sample_bytes: i
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6")
     spark = labelled.sparkSession
-    rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = labelled.select(*named(text=or_empty("text"), lang=F.col("lang").cast("string")))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     size = F.octet_length("text")
     sizes, (languages,) = materialize_and_measure(
         rows.select("lang", *named(text=F.xxhash64("text"), size=size))
