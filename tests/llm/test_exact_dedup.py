@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, Doc, as_docs, numbered, plan_of, read_docs
@@ -59,6 +60,18 @@ def test_the_index_is_sorted_in_its_buckets_and_merged_without_a_shuffle(spark,
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_the_same_memory(spark, corpus, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for batch in (0, 50):
+        index.add(corpus(numbered(map(str, range(batch, batch + 50)), batch)), str(batch))
+    compacted = index.compacted(str(tmp_path / "new"), buckets=3)
+    assert len(list((tmp_path / "new").rglob("part-*"))) == 3
+    verdicts = compacted.add(corpus(numbered(["7", "77", "777"], 200)), "later")
+    assert rows_of(verdicts.select("keep_id", "kept")) == [(7, False), (77, False), (202, True)]
+    with pytest.raises(FileExistsError):
+        index.compacted(str(tmp_path / "new"))
+
+
 def test_deduplicate_returns_the_kept_rows_whole(spark, corpus, tmp_path):
     docs = corpus(ODD_IDS)
     kept = DigestIndex(spark, str(tmp_path)).deduplicate(docs, "first")

@@ -15,6 +15,7 @@ from tillhouse.operators.skew import lookup, shuffle_partitions
 from tillhouse.sources.storage import children, discard, materialize
 
 _BUCKETS = "buckets-"
+_ENTRY = "digest BINARY, keep_id BIGINT, batch STRING"
 
 
 def text_digest(text: ColumnOrName) -> Column:
@@ -60,13 +61,23 @@ class DigestIndex:
         rows = keyed(docs)
         return rows.join(self._judge(rows, batch).where("kept"), "key", "left_semi").select("row.*")
 
+    def compacted(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in a new folder, with one file per bucket where this has one per batch, and perhaps more buckets."""
+        if children(self._spark, folder):
+            raise FileExistsError(f"{folder} is not empty")
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        with copy.table() as name:
+            entries = self._spark.read.schema(_ENTRY).parquet(self._path)
+            entries.repartition(copy.buckets, "digest").write.insertInto(name)
+        return copy
+
     @contextmanager
     def table(self) -> Iterator[str]:
         """The name of a table over the index, through which Spark knows its buckets. The files outlive the name."""
         name = f"digest_index_{uuid.uuid4().hex}"
         location = self._path.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
+            f"CREATE TABLE {name} ({_ENTRY}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:
