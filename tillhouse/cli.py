@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import catalog
 from tillhouse.audit.report import audit_report
 from tillhouse.audit.summary import monthly_summary
-from tillhouse.config import SETTINGS_CONF
+from tillhouse.config import SETTINGS_CONF, Settings
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.filters import Filters
-from tillhouse.marts.exports import read_marts
+from tillhouse.marts.exports import in_display_order, read_marts
+from tillhouse.marts.schemas import mart_specs
 from tillhouse.models.logistic import NotConverged
 from tillhouse.operators.frames import in_order
 from tillhouse.plans.console import run_sql
@@ -104,6 +105,7 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> bool:
 def query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one ready-made query on the sources."""
     rows = catalog.queries()[options.name](spark, options.source)
+    rows = in_display_order(rows) if options.name in mart_specs(Settings.from_session(spark)) else rows
     _deliver(in_order(rows, DISPLAY_ORDER.get(options.name, ())), options)
     return True
 

@@ -17,7 +17,7 @@ def export_marts(
     spark: SparkSession, marts: Mapping[str, DataFrame], folder: str, names: Iterable[str] | None = None
 ) -> dict[str, int]:
     """Export the named marts, by default all, sorted for display. Returns their row counts."""
-    ordered = LazyTables(marts if names is None else names, lambda name: _in_display_order(marts[name]))
+    ordered = LazyTables(marts if names is None else names, lambda name: in_display_order(marts[name]))
     return export_tables(spark, ordered, folder)
 
 
@@ -32,7 +32,7 @@ def read_marts(
     return {name: read_csv(spark.read, path, specs[name].schema, keep_empty_text=True) for name, path in paths.items()}
 
 
-def _in_display_order(mart: DataFrame) -> DataFrame:
+def in_display_order(mart: DataFrame) -> DataFrame:
     """A list goes by its ``sort_order``, within its cell if it has one; any other mart goes by its labels."""
     if "sort_order" not in mart.columns:
         return mart.orderBy([name for name, kind in mart.dtypes if kind == "string"])
