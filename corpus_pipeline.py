@@ -58,7 +58,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids``, and say whether they decode to it. A null text has no tokens."""
+    """Replace each row's text by its ``token_ids``, and say whether they decode to it. A null text has no tokens.
+
+    Rows stay in their order within each file of the mix, and every such stretch has the mix's proportions.
+    """
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
     encoded = docs.select(*COLUMNS, codec.encode("text").alias("token_ids"))
     round_trips = codec.decode("token_ids") == or_empty("text").cast("binary")
