@@ -209,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _show(rows: DataFrame) -> None:
-    """Print all rows, in pages whose columns line up. The driver holds one partition of them at a time."""
+    """Print all rows, in pages whose columns line up. Only one partition of them is fetched at a time."""
     cells = rows.toDF(*(f"cell_{number}" for number in range(len(rows.columns))))
     texts = cells.selectExpr(*(f"ifnull(string({name}), 'NULL')" for name in cells.columns))
     remaining = ([text.translate(_ESCAPES) for text in row] for row in texts.toLocalIterator())

@@ -62,7 +62,7 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def whole_numbers(values: Sequence[int]) -> Column:
     """A constant array of bigints. Unlike ``lit``, it takes one call to Spark however long it is."""
-    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<bigint>")
 
 
 def count_up_to(ascending: Sequence[int], value: Column) -> Column:

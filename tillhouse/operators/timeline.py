@@ -22,12 +22,14 @@ from tillhouse.operators.skew import (
     is_small,
     lookup,
     lookup_ignoring_repeats,
+    shuffle_partitions,
     with_pieces,
 )
 from tillhouse.sources.storage import materialize
 
 _IS_PROBE = "_is_probe"
 _MOMENT, _SLICE, _SALT = "_moment", "_slice", "_salt"
+_SLICES_PER_PARTITION, _SAMPLES_PER_SLICE = 16, 4
 
 # From each cut in time on there are three slices: the events of that very moment, its probes, and all that follows.
 _EVENTS_AT_CUT, _PROBES_AT_CUT, _AFTER_CUT = range(3)
@@ -61,7 +63,7 @@ def max_so_far(
     if not hot:
         return _scan(timeline, keys, at, values).select(*probes.columns, *values)
 
-    sliced = _sliced(with_pieces(timeline, keys[0], hot), keys, at, values, sum(hot.values()))
+    sliced = _sliced(with_pieces(timeline, keys[0], hot), keys, at, values)
     return _scan(sliced, [*keys, _SLICE, _SALT], at, values).select(*probes.columns, *values)
 
 
@@ -122,7 +124,7 @@ def latest_containing(
     )
 
 
-def _sliced(timeline: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], slices: int) -> DataFrame:
+def _sliced(timeline: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:
     """Cut the timelines of hot keys at quantiles of their times, into slices that can each be scanned alone.
 
     Every slice starts with one extra event that holds the highest values of all earlier ones. A moment with very many
@@ -130,8 +132,9 @@ def _sliced(timeline: DataFrame, keys: Sequence[str], at: str, values: Sequence[
     """
     is_hot = F.col(PIECES) > 1
     timeline = materialize(timeline.withColumn(_MOMENT, F.when(is_hot, epoch_micros(at))))
-    quantiles = timeline.where(is_hot).approxQuantile(_MOMENT, [step / slices for step in range(slices)], 0.25 / slices)
-    cuts = sorted(set(map(int, quantiles)))
+    wanted = shuffle_partitions(timeline.sparkSession) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
+    sample = timeline.select(_MOMENT).dropna().sample(min(1.0, wanted / max(timeline.count(), 1)), seed=0)
+    cuts = sorted({moment for (moment,) in sorted(sample.collect())[::_SAMPLES_PER_SLICE]})
 
     is_at_cut = F.get(whole_numbers(cuts), F.col(_SLICE) - 1).eqNullSafe(F.col(_MOMENT))
     part = F.when(~is_at_cut, _AFTER_CUT).when(F.col(_IS_PROBE), _PROBES_AT_CUT).otherwise(_EVENTS_AT_CUT)
