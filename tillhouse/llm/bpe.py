@@ -29,7 +29,7 @@ _CHUNK_CHARS = 1 << 15
 class BytePairCodec:
     """Column functions that encode and decode by the ranks in a ``.tiktoken`` file.
 
-    The file is read on the driver and broadcast, so executors need not see it. Both directions work on Arrow
+    The file is read once and broadcast, so executors need not see it. Both directions work on Arrow
     batches and shuffle nothing. There are no special tokens: their spellings are ordinary text.
     """
 

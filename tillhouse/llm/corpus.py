@@ -61,7 +61,7 @@ def with_offsets(rows: DataFrame, amount: Column, *order: ColumnOrName) -> DataF
     """A materialized copy with the column ``offset``: the total ``amount`` of all earlier rows.
 
     The ``order`` must leave no ties. It is cut into ranges of similar size, each summed by its own task, so no
-    value of any column can overload one. The driver sees one total per range.
+    value of any column can overload one. Only one total per range is collected.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     totals = dict(ranged.groupBy(_RANGE).agg(F.sum(amount)).collect())
@@ -77,7 +77,7 @@ def with_offsets(rows: DataFrame, amount: Column, *order: ColumnOrName) -> DataF
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each job's shuffle files when the job ends, not whenever the driver collects its garbage."""
+    """Have Spark delete each job's shuffle files when the job ends, and not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_CONF)
     spark.conf.set(_SHUFFLE_CLEANUP_CONF, "true")
     try:
