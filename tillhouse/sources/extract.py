@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
 from tillhouse.sources.large_csv import read_csv_in_parallel
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import SOURCES, SchemaMismatch, TableSpec
-from tillhouse.sources.storage import children, exists, run_together
+from tillhouse.sources.storage import children, exists, modified_at, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
@@ -51,7 +53,8 @@ class Extract(LazyTables):
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
     """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files.
 
-    A Parquet table that lacks a declared column, or has it with another kind of type, is refused when it is opened.
+    A Parquet table is refused when it is opened if its first or last file lacks a declared column, or has it with
+    another kind of type.
     """
     settings = settings or Settings.from_session(spark)
 
@@ -98,14 +101,22 @@ def undeclared_tables(spark: SparkSession, source_dir: str) -> LazyTables:
 def _checked_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Under a declared schema alone, a missing column would be read as nulls. Further columns do no harm."""
     rows = spark.read.schema(spec.schema).parquet(path)
-    if any(not name.startswith(("_", ".")) for name in children(spark, path)):
-        found = {field.name: field.dataType for field in spark.read.parquet(path).schema if field.name in spec.types}
-        readable = {name: spec.types[name] for name in found if _kind(found[name]) == _kind(spec.schema[name].dataType)}
-        if differences := spec.differences({name: kind.simpleString() for name, kind in found.items()} | readable):
+    files = sorted(map(unquote, rows.inputFiles()))
+    for file in {*files[:1], *files[-1:]}:
+        if differences := _differences(spark, spec.name, file, modified_at(spark, file)):
             raise SchemaMismatch("; ".join(differences))
     return rows
 
 
+@lru_cache(maxsize=256)
+def _differences(spark: SparkSession, table: str, file: str, version: int) -> list[str]:
+    """The declared columns that a file cannot supply. Each ``version`` of a file is looked at only once."""
+    spec = SOURCES[table]
+    found = {field.name: field.dataType for field in spark.read.parquet(file).schema if field.name in spec.types}
+    readable = {name: spec.types[name] for name in found if _kind(found[name]) == _kind(spec.schema[name].dataType)}
+    return spec.differences({name: kind.simpleString() for name, kind in found.items()} | readable)
+
+
 def _kind(data_type: DataType) -> str:
     """What types have in common that the Parquet reader can widen or relabel into each other."""
     return "integer" if isinstance(data_type, IntegralType) else data_type.typeName().removesuffix("_ntz")

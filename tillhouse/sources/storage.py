@@ -59,6 +59,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def bytes_per_task(spark: SparkSession) -> int:
     """The most that Spark gives to one task of a file that it can split."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
