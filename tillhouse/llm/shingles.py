@@ -69,16 +69,14 @@ def linkable_sets(
         for keys, shingles, offsets in _sets_of(batches, n):
             keys = np.repeat(keys, np.diff(offsets))
             # A hot shingle's frequency is known everywhere, so its occurrences need not meet in one task.
-            route, is_hot = shingles.copy(), _hot_frequency(hot.value, shingles) > 0
+            route, is_hot = shingles.copy(), _frequency(shingles, hot.value) > 0
             route[is_hot] = _spread(keys[is_hot])
             yield _pack(route % buckets, key=keys, shingle=shingles)
 
     def count_and_deal_by_document(packed: pa.Table) -> pa.Table:
         keys, shingles = _unpack(packed, "key", "shingle")
-        _, inverse, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        estimate = _hot_frequency(hot.value, shingles)
-        frequency = np.where(estimate > 0, estimate, counts[inverse])
-        keys, shingles, frequency = (values[frequency > 1] for values in (keys, shingles, frequency))
+        frequency = _frequency(shingles, hot.value, _repeated(shingles))
+        keys, shingles, frequency = (values[frequency > 0] for values in (keys, shingles, frequency))
         return pa.table(_pack(_spread(keys) % buckets, key=keys, shingle=shingles, frequency=frequency))
 
     def assemble(packed: pa.Table, wanted: pa.Table) -> pa.Table:
@@ -98,7 +96,7 @@ def linkable_sets(
 def _sets_of(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For a few megabytes of texts at a time: their keys, their sorted sets end to end, and where each set starts."""
     for batch in batches:
-        for part in text_arrays.slices(batch["text"]):
+        for part in text_arrays.slices(batch["text"], megabytes=4):
             shingles, offsets = _shingles(batch["text"][part], n)
             for start, end in pairwise(offsets.tolist()):
                 shingles[start:end].sort()
@@ -161,10 +159,18 @@ def _hot_shingles(profiles: DataFrame, total: int) -> tuple[np.ndarray, np.ndarr
     return hot["shingle"].to_numpy(), hot["count"].to_numpy() * _SAMPLING
 
 
-def _hot_frequency(hot: tuple[np.ndarray, np.ndarray], shingles: np.ndarray) -> np.ndarray:
-    """The estimated frequency of each hot shingle, and 0 for the others."""
-    places = pc.index_in(shingles, value_set=pa.array(hot[0])).fill_null(-1).to_numpy()
-    return np.append(hot[1], 0)[places]
+def _repeated(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that occur more than once, and how often they do."""
+    ascending = np.sort(shingles)
+    values, repeats = np.unique(ascending[~changes(ascending)], return_counts=True)
+    return values, repeats + 1
+
+
+def _frequency(shingles: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each shingle's frequency in the first table that lists it, or 0."""
+    values, frequencies = map(np.concatenate, zip(*tables))
+    places = pc.index_in(shingles, value_set=pa.array(values)).fill_null(-1).to_numpy()
+    return np.append(frequencies, 0)[places]
 
 
 def _spread(keys: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -20,11 +19,11 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts or id lists into runs of a few megabytes, which bounds the memory for working on them."""
+def slices(values: pa.Array, megabytes: int = 1) -> Iterator[slice]:
+    """Cut a batch of texts or id lists into runs of about this size, which bounds the memory for working on them."""
     sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(changes(ends // _SLICE_BYTES)).tolist()
+    starts = np.flatnonzero(changes(ends // (megabytes << 20))).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 

@@ -132,7 +132,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
             return pa.StructArray.from_arrays(totals, COUNTS)
 
         for texts in batches:
-            yield pa.concat_arrays([count_slice(texts[part]) for part in text_arrays.slices(texts)])
+            yield pa.concat_arrays([count_slice(texts[part]) for part in text_arrays.slices(texts, megabytes=4)])
 
     counts = F.arrow_udf(count_batches, ", ".join(f"{name} bigint" for name in COUNTS))(or_empty("text"))
     return docs.drop(*COUNTS).select(*named(row=F.struct("*"), counts=counts)).select("row.*", "counts.*")
