@@ -179,7 +179,8 @@ def _assigned(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
-    counted = assigned.groupBy("template").agg(*named(n_documents=F.count_distinct("content"), first_key=F.min("key")))
+    texts = assigned.groupBy("template", "content").agg(F.min("key").alias("key"))
+    counted = texts.groupBy("template").agg(*named(n_documents=F.count("*"), first_key=F.min("key")))
     return counted.where(F.col("n_documents") >= rules.min_documents)
 
 
