@@ -18,9 +18,10 @@ from tillhouse.sources.storage import materialize
 GRAM_WORDS, WINDOW = 4, 8
 
 # Thai, Lao, Chinese and Japanese are written without spaces, so each of their characters counts as a word.
-_WORD = r"[^\s\u0E00-\u0EFF\u2E80-\u9FFF]+|\S"
+_UNSPACED = r"[\u0E00-\u0EFF\u2E80-\u9FFF]"
 # Appending to a Spark array copies it, so the hash is rolled over short runs that each start afresh.
 _RUN = 16
+_LOWER_HALF = 2**32 - 1
 
 
 def fingerprint(text: ColumnOrName, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
@@ -31,13 +32,13 @@ def fingerprint(text: ColumnOrName, k: int = GRAM_WORDS, window: int = WINDOW) -
     """
     if not 1 <= k < 64 or window < 1:
         raise ValueError("k must be between 1 and 63, and the window positive")
-    words = F.transform(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.split(F.regexp_replace(F.lower(or_empty(text)), _UNSPACED, " $0 "), r"\s+"), "")
 
     def winnow(hashes: Column) -> Column:
-        grams = F.reverse(_gram_hashes(hashes, k))
-        return F.when(F.size(hashes) > 0, let(grams, lambda backwards: _minima(backwards, window))).otherwise(F.array())
+        chosen = let(_gram_hashes(hashes, k), lambda grams: _minima(grams, window))
+        return F.when(F.size(hashes) > 0, chosen).otherwise(F.array())
 
-    return let(words, winnow)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), winnow)
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -83,7 +84,7 @@ def _gram_hashes(words: Column, k: int) -> Column:
     def run(start: Column) -> Column:
         def roll(hashes: Column, entering: Column) -> Column:
             leaving = _rotate(F.element_at(words, start + F.size(hashes)), k)
-            return F.concat(hashes, F.array(take_in(F.element_at(hashes, -1), entering).bitwiseXOR(leaving)))
+            return F.array_append(hashes, take_in(F.element_at(hashes, -1), entering).bitwiseXOR(leaving))
 
         first = F.aggregate(F.slice(words, start + 1, k), F.lit(0).cast("bigint"), take_in)
         return F.aggregate(F.slice(words, start + k + 1, _RUN - 1), F.array(first), roll)
@@ -92,18 +93,23 @@ def _gram_hashes(words: Column, k: int) -> Column:
     return F.flatten(F.transform(starts, run))
 
 
-def _minima(backwards: Column, window: int) -> Column:
-    """Each window's rightmost minimum, once. The hashes come in reverse, where it is the first that a search finds."""
+def _minima(grams: Column, window: int) -> Column:
+    """Each window's rightmost minimum, once.
 
-    def place_of_minimum(skipped: Column) -> Column:
-        hashes = F.slice(backwards, skipped + 1, window)
-        return skipped + let(hashes, lambda own: F.array_position(own, F.array_min(own))).cast("int")
+    Hashes are ranked by their upper half. The lower half of a rank counts down with the position, so one comparison
+    settles both the hash and a tie, and the least rank tells its own position.
+    """
+
+    def least_ranks(ranks: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(ranks) - (window - 1), F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, window))))
 
-    def entry(place: Column) -> Column:
-        return F.struct(*named(position=F.size(backwards) - place, hash=F.element_at(backwards, place)))
+    def entry(rank: Column) -> Column:
+        position = F.bitwise_not(rank).bitwiseAND(_LOWER_HALF).cast("int")
+        return F.struct(*named(position=position, hash=grams[position]))
 
-    windows = F.sequence(F.greatest(F.size(backwards) - window, F.lit(0)), F.lit(0), F.lit(-1))
-    return F.transform(F.array_distinct(F.transform(windows, place_of_minimum)), entry)
+    ranked = F.transform(grams, lambda gram, position: gram.bitwiseOR(_LOWER_HALF) - position)
+    return F.transform(let(ranked, least_ranks), entry)
 
 
 def _rotate(value: Column, bits: int) -> Column:
