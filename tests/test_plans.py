@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
+from tillhouse.audit.integrity import missing_parents
 from tillhouse.audit.report import RULE_SETS
+from tillhouse.audit.timing import timeline_conflicts
 from tillhouse.models.repurchase import buyer_histories
 from tillhouse.operators import skew
 from tillhouse.plans.console import run_sql
@@ -77,6 +79,13 @@ def test_the_audit_samples_each_source_once_and_stages_its_timeline(spark_at_sca
     assert "web_session" not in plan_of(plans["orders_outside_sessions"])
 
 
+def test_foreign_keys_and_sign_up_dates_share_one_join_of_sessions_to_accounts(spark_at_scale, sample_dir):
+    extract = read_extract(spark_at_scale, sample_dir)
+    keys, dates = (set(rules(extract).inputFiles()) for rules in (missing_parents, timeline_conflicts))
+    assert not any("web_session" in path or "customer_account" in path for path in keys | dates)
+    assert any(sample_dir not in path for path in keys & dates)
+
+
 def test_a_statement_prepares_only_the_tables_that_it_names(spark_at_scale, sample_dir):
     session, context, group = spark_at_scale.newSession(), spark_at_scale.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "a statement without tables")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import codes
+from tillhouse.audit.activity import ACTIVITY_TIMES, suspect_activity
 from tillhouse.audit.rule_set import RuleSet
 from tillhouse.functions.values import is_listed, named
-from tillhouse.operators.constraints import Check, duplicate_ids, duplicate_values, orphans, violations
+from tillhouse.operators.constraints import Check, ForeignKey, duplicate_ids, duplicate_values, orphans, violations
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import CHANNEL_LIST, SOURCES, foreign_keys
@@ -38,7 +39,14 @@ def repeated_keys(extract: Extract) -> DataFrame:
 
 def missing_parents(extract: Extract) -> DataFrame:
     """Rows that point to a ``missing_id``, for all sixteen foreign keys."""
-    found = orphans({**extract, CHANNEL_LIST: dim_channel(extract)}, foreign_keys(SOURCES.values()))
+    to_accounts = {ForeignKey(table, "customer_id", "customer_account") for table in ACTIVITY_TIMES}
+    others = [key for key in foreign_keys(SOURCES.values()) if key not in to_accounts]
+    found = (
+        suspect_activity(extract)
+        .where("no_account")
+        .select("table_name", "row_id", *named(column_name=F.lit("customer_id"), missing_id="customer_id"))
+        .unionByName(orphans({**extract, CHANNEL_LIST: dim_channel(extract)}, others))
+    )
     rule = F.format_string("fk:%s.%s", "table_name", "column_name")
     return found.select(*named(rule=rule, offender_id="row_id"), "missing_id").distinct()
 

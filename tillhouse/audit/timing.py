@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import staging
+from tillhouse.audit.activity import suspect_activity
 from tillhouse.audit.rule_set import RuleSet
 from tillhouse.codes import OFFLINE, ONLINE
 from tillhouse.config import Settings
-from tillhouse.functions.dates import day_of, days_before, iso_weekday, wall_clock
+from tillhouse.functions.dates import day_of, iso_weekday, wall_clock
 from tillhouse.functions.values import holds, named
 from tillhouse.operators.constraints import Check, violations
 from tillhouse.operators.frames import union_all, zip_on
 from tillhouse.operators.repeats import once
-from tillhouse.operators.skew import drawn_from, lookup_ignoring_repeats, subset
+from tillhouse.operators.skew import lookup_ignoring_repeats, subset
 from tillhouse.operators.timeline import outside_intervals
 from tillhouse.sources.extract import Extract
 
@@ -56,31 +57,12 @@ def impossible_times(extract: Extract) -> DataFrame:
 def timeline_conflicts(extract: Extract) -> DataFrame:
     """Orders and sessions that predate their customer or address, and inactive customers who ordered recently.
     ``field`` names the column that leads to the customer or address."""
-    settings = extract.settings
-    orders = extract["sales_order"].select(*named(row_id="order_id", at="order_date"), "customer_id")
-    sessions = staging.logged_in_sessions(extract).select(*named(row_id="session_id", at="started_at"), "customer_id")
-    activity = orders.withColumn("is_order", F.lit(True)).unionByName(sessions.withColumn("is_order", F.lit(False)))
-    sources = [extract["sales_order"], extract["web_session"]]
-    activity = drawn_from(
-        activity,
-        row_id=[(rows, rows.columns[0]) for rows in sources],
-        customer_id=[(rows, "customer_id") for rows in sources],
-    )
-    accounts = extract["customer_account"].select("customer_id", "created_at", *named(inactive=F.col("status") == "I"))
-
-    is_order, before_signup = F.col("is_order"), F.col("at") < F.col("created_at")
-    is_recent = F.col("at") > days_before(settings.snapshot, settings.inactive_after_days)
-    field = F.lit("customer_id")
+    table, before_signup, field = F.col("table_name"), F.col("before_signup"), F.lit("customer_id")
     by_customer = violations(
-        lookup_ignoring_repeats(activity, accounts, "customer_id", "inner"),
-        Check("order_after_signup", is_order & before_signup, field=field),
-        Check("session_after_signup", ~is_order & before_signup, field=field),
-        Check(
-            "inactive_has_no_recent_order",
-            is_order & is_recent & F.col("inactive"),
-            offender_id="customer_id",
-            field=field,
-        ),
+        suspect_activity(extract),
+        Check("order_after_signup", (table == "sales_order") & before_signup, field=field),
+        Check("session_after_signup", (table == "web_session") & before_signup, field=field),
+        Check("inactive_has_no_recent_order", F.col("despite_inactivity"), offender_id="customer_id", field=field),
     )
     addresses = extract["address"].select("address_id", "created_at")
     by_address = violations(

@@ -40,6 +40,12 @@ class Extract(LazyTables):
         super().__init__(SOURCES, open_table)
         self.spark = spark
         self.settings = settings or Settings.from_session(spark)
+        self._derived: dict[Callable[[Extract], DataFrame], LazyTables] = {}
+
+    def derived(self, build: Callable[[Extract], DataFrame]) -> DataFrame:
+        """A table that several jobs derive from this extract. It is built once, also if they run side by side."""
+        name = build.__name__
+        return self._derived.setdefault(build, LazyTables([name], lambda _: build(self)))[name]
 
     def replacing(self, **tables: DataFrame) -> Extract:
         """The same extract with other rows in the given tables."""
