@@ -30,6 +30,14 @@ def test_other_rows_are_numbered_by_id_whatever_their_order(corpus):
     assert_same_rows(as_docs(row for _, row in first), docs)
 
 
+def test_a_flood_of_one_row_is_numbered_by_many_tasks(static_spark):
+    doc_id = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(4_000)
+    rows = keyed(static_spark.range(9_000, numPartitions=12).select(doc_id.alias("doc_id"), F.lit("").alias("text")))
+    ids = sorted(number if number % 3 == 0 else 4_000 for number in range(9_000))
+    assert rows_of(rows.select("key", "row.doc_id")) == list(enumerate(ids))
+    assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 2_000
+
+
 def test_offsets_are_summed_in_many_tasks_even_if_one_group_holds_most_rows(static_spark):
     rows = static_spark.range(9_000).select("id", (F.col("id") % 10 == 0).alias("rare"))
     summed = with_offsets(rows, F.col("id"), "rare", "id")

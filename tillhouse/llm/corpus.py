@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import ColumnOrName, column, named
+from tillhouse.functions.values import ColumnOrName, column, whole_numbers
 from tillhouse.sources.storage import discard, materialize, table_path
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -18,6 +18,8 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 _SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RANGE = "_range"
+# The lower 33 bits of a monotonically increasing id count the rows of its partition.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,19 +44,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as the struct ``row``, with a unique, non-null ``key`` that ascends with ``doc_id``.
 
-    The key is the id itself if the ids are fit for that. Otherwise the rows are numbered in a stored copy. Either
-    way it is the same when a task is run again, and no column of the documents can clash with an operator's own.
+    The key is the id itself if the ids are fit for that. Otherwise the rows are shuffled once and numbered in a stored
+    copy. Either way it is the same when a task is run again, and no column of the documents can clash with an
+    operator's own.
     """
     rows = docs.select(F.struct("*").alias("row"))
     unfit = docs.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
     if unfit.count() == 0:
         return rows.select(F.col("row.doc_id").cast("bigint").alias("key"), "row")
 
-    order = {"id": F.col("row.doc_id"), "content": F.xxhash64(F.to_json("row")), "tie": F.monotonically_increasing_id()}
-    stored = materialize(rows.select("row", *named(**order)))
-    numbered = with_offsets(stored, F.lit(1), F.asc_nulls_last("id"), "content", "tie")
-    discard(stored)
-    return numbered.select(F.col("offset").alias("key"), "row")
+    # Equal rows are interchangeable, so they need no order. Their input partition lets a flood of them be split.
+    order = {"id": F.col("row.doc_id"), "content": F.xxhash64(F.to_json("row")), "origin": F.spark_partition_id()}
+    ascending = [F.asc_nulls_last(name) for name in order]
+    ranged = rows.withColumns(order).repartitionByRange(*ascending).sortWithinPartitions(*ascending)
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    stored = materialize(ranged.select("row", F.spark_partition_id().alias(_RANGE), place.alias("place")))
+    before = whole_numbers(_totals_before(stored, F.lit(1)))
+    return stored.select((before[F.col(_RANGE)] + F.col("place")).alias("key"), "row")
 
 
 def with_offsets(rows: DataFrame, amount: Column, *order: ColumnOrName) -> DataFrame:
@@ -64,13 +70,11 @@ def with_offsets(rows: DataFrame, amount: Column, *order: ColumnOrName) -> DataF
     value of any column can overload one. Only one total per range is collected.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    totals = dict(ranged.groupBy(_RANGE).agg(F.sum(amount)).collect())
-    ranges = max(totals, default=0) + 1
-    before = F.lit(list(accumulate((totals.get(index, 0) for index in range(ranges)), initial=0)))
+    before = _totals_before(ranged, amount)
 
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset = before[F.col(_RANGE)] + F.sum(amount).over(so_far) - amount
-    result = materialize(ranged.repartitionById(ranges, _RANGE).withColumn("offset", offset).drop(_RANGE))
+    offset = whole_numbers(before)[F.col(_RANGE)] + F.sum(amount).over(so_far) - amount
+    result = materialize(ranged.repartitionById(len(before), _RANGE).withColumn("offset", offset).drop(_RANGE))
     discard(ranged)
     return result
 
@@ -84,3 +88,9 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_CONF, before)
+
+
+def _totals_before(ranged: DataFrame, amount: Column) -> list[int]:
+    """For each range, the total ``amount`` of the earlier ones."""
+    totals = dict(ranged.groupBy(_RANGE).agg(F.sum(amount)).collect())
+    return list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
