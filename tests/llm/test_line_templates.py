@@ -53,14 +53,14 @@ def clean_by_hand(docs: list[Doc], rules: TemplateRules, keep_first: bool = Fals
         for shape in filter(None, map(masked, (doc.text or "").split("\n"))):
             holders[templates[shape]].setdefault(doc.text, number)
 
-    def clean(number, doc):
+    def clean(doc):
         lines = doc.text.split("\n") if doc.text else []
-        seen = [holders[templates.get(masked(line))].values() for line in lines]
-        stays = [len(by) < rules.min_documents or keep_first and min(by) == number for by in seen]
+        seen = [holders[templates.get(masked(line))] for line in lines]
+        stays = [len(by) < rules.min_documents or keep_first and min(by, key=by.get) == doc.text for by in seen]
         kept = list(compress(lines, stays))
         return doc.doc_id, doc.text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
-    return [clean(*each) for each in enumerate(docs)]
+    return [clean(doc) for doc in docs]
 
 
 def test_variable_fields_are_generalised_and_their_lines_dropped(corpus):
@@ -70,6 +70,11 @@ def test_variable_fields_are_generalised_and_their_lines_dropped(corpus):
     assert rows_of(cleaned) == [(number, f"{body}\n", 4, 2, "theirs") for number, body in enumerate(BODIES)]
 
 
+def test_copies_of_the_first_holder_remain_copies(corpus):
+    cleaned = drop_recurring_lines(corpus([*PAGES, Doc(9, PAGES[0].text)]), keep_first=True)
+    assert rows_of(cleaned.where("n_dropped = 0").select("doc_id", "text")) == [(0, PAGES[0].text), (9, PAGES[0].text)]
+
+
 def test_what_only_looks_repetitive_stays(corpus):
     texts = [
         *[prose("copied", 9)] * 9,

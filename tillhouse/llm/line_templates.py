@@ -66,14 +66,14 @@ def drop_recurring_lines(
 
     Args:
         keep_first: Leave each template's lines in the first document that has it, by ``doc_id``, so that a widely
-            quoted text is not lost altogether.
+            quoted text is not lost altogether. That document's exact copies keep them too, and so remain copies.
     """
     rows = keyed(docs.drop("n_lines", "n_dropped"))
     with freeing_shuffles(docs.sparkSession):
         lines, members = _parse(rows, rules)
         assigned = _assigned(lines, members)
         found = lookup(assigned, _recurring(assigned, rules), "template", "inner")
-        found = found.where(F.col("key") > F.col("first_key")) if keep_first else found
+        found = found.where(F.col("content") != F.col("first_content")) if keep_first else found
         drops = materialize(found.groupBy("key").agg(F.collect_list("line").alias("dropped")))
     discard(lines, members, assigned)
 
@@ -180,7 +180,7 @@ def _assigned(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
     texts = assigned.groupBy("template", "content").agg(F.min("key").alias("key"))
-    counted = texts.groupBy("template").agg(*named(n_documents=F.count("*"), first_key=F.min("key")))
+    counted = texts.groupBy("template").agg(*named(n_documents=F.count("*"), first_content=F.min_by("content", "key")))
     return counted.where(F.col("n_documents") >= rules.min_documents)
 
 
