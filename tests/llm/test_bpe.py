@@ -71,6 +71,13 @@ def test_query_digests_the_ids_of_encoding_each_text_in_one_piece(spark, corpus_
     result = bpe_round_trip(spark, corpus_dir(docs))
     assert_same_rows(rows_of(result), [expected(doc.doc_id, doc.text or "") for doc in docs])
     assert "Exchange" not in plan_of(result)
+    assert plan_of(result).count("convert_batches") == 1
+
+
+def test_a_round_trip_is_encoding_and_then_decoding(corpus, codec):
+    ids = codec.encode("text")
+    rows = corpus(ODD_TEXTS).select(codec.round_trip("text"), F.struct(ids, codec.decode(ids))).collect()
+    assert len(rows) == len(ODD_TEXTS) and all(together == apart for together, apart in rows)
 
 
 def test_a_run_of_a_million_spaces_survives_the_round_trip(corpus, codec):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Whatever surrounds them, a match of the split pattern ends before the last white space that precedes a word, and
 # between a letter or digit and punctuation. The latter serves scripts that are written without spaces.
 _SAFE_BOUNDARY = regex.compile(r"(?=\s\S)|(?<=[\p{L}\p{N}])(?=\p{P})")
-_CHUNK_CHARS = 1 << 15
+_CHUNK_CHARS = _CHUNK_IDS = 1 << 15
+
+_Conversion = Callable[[tiktoken.Encoding, pa.Array], pa.Array]
 
 
 class BytePairCodec:
@@ -40,29 +42,29 @@ class BytePairCodec:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a text of any length. A null or empty text has none."""
-        encoding = self._encoding
-
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in (batch[part] for batch in batches for part in slices(batch)):
-                ids = [_encode(encoding.value, text.as_py()) for text in texts]
-                yield as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
-
-        return F.arrow_udf(encode_batches, "array<int>")(or_empty(text))
+        return self._applied(_encode_all, or_empty(text), "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that token ids stand for, or null for a null list. An id outside the vocabulary is an error.
 
         The result is binary because a slice of a text's ids can begin or end inside a character.
         """
+        return self._applied(_decode_all, column(ids), "binary")
+
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives and the bytes ``decoded`` from them.
+
+        Asking for the two separately would take two Python workers per task, each with its own vocabulary.
+        """
+        return self._applied(_round_trip_all, or_empty(text), "ids array<int>, decoded binary")
+
+    def _applied(self, convert: _Conversion, values: Column, result_type: str) -> Column:
         encoding = self._encoding
 
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decode = encoding.value.decode_bytes
-            for lists in (batch[part] for batch in batches for part in slices(batch)):
-                decoded = [decode(each.values.to_numpy().tolist()) if each.is_valid else None for each in lists]
-                yield pa.array(decoded, pa.binary())
+        def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (convert(encoding.value, batch[part]) for batch in batches for part in slices(batch))
 
-        return F.arrow_udf(decode_batches, "binary")(column(ids))
+        return F.arrow_udf(convert_batches, result_type)(values)
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -83,5 +85,25 @@ def split_safely(text: str, chunk_chars: int = _CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_all(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
+    ids = [_encode(encoding, text.as_py()) for text in texts]
+    return as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+
+
+def _decode_all(encoding: tiktoken.Encoding, lists: pa.Array) -> pa.Array:
+    decoded = [_decode(encoding, ids.values.to_numpy()) if ids.is_valid else None for ids in lists]
+    return pa.array(decoded, pa.binary())
+
+
+def _round_trip_all(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.StructArray:
+    ids = _encode_all(encoding, texts)
+    return pa.StructArray.from_arrays([ids, _decode_all(encoding, ids)], ["ids", "decoded"])
+
+
 def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate([np.array(encoding.encode_ordinary(chunk), np.int32) for chunk in split_safely(text)])
+
+
+def _decode(encoding: tiktoken.Encoding, ids: np.ndarray) -> bytes:
+    chunks = (ids[start : start + _CHUNK_IDS] for start in range(0, len(ids), _CHUNK_IDS))
+    return b"".join(encoding.decode_bytes(chunk.tolist()) for chunk in chunks)

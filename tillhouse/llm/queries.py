@@ -26,13 +26,13 @@ WORD_PIECE_FILE = "piece_bpe_32k.model"
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    encoded = read_documents(spark, source_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, source_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
         *named(
-            n_tokens=F.size("ids").cast("bigint"),
-            ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-            decoded_sha256=F.sha2(codec.decode("ids"), 256),
+            n_tokens=F.size("coded.ids").cast("bigint"),
+            ids_sha256=F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256),
+            decoded_sha256=F.sha2("coded.decoded", 256),
         ),
     )
 
