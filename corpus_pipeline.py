@@ -63,10 +63,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows stay in their order within each file of the mix, and every such stretch has the mix's proportions.
     """
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    encoded = docs.select(*COLUMNS, codec.encode("text").alias("token_ids"))
-    round_trips = codec.decode("token_ids") == or_empty("text").cast("binary")
-    checks = named(n_tokens=F.size("token_ids").cast("bigint"), round_trips=round_trips)
-    return encoded.select("doc_id", "lang", "source", "token_ids", *checks)
+    coded = docs.select(*COLUMNS, codec.round_trip("text").alias("coded"))
+    ids, round_trips = F.col("coded.ids"), F.col("coded.decoded") == or_empty("text").cast("binary")
+    tokens = named(token_ids=ids, n_tokens=F.size(ids).cast("bigint"), round_trips=round_trips)
+    return coded.select("doc_id", "lang", "source", *tokens)
 
 
 STAGES = [
