@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, WORD, Doc, by_id, numbered, prose, read_docs
+from tillhouse.llm import line_templates
 from tillhouse.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_templates
 from tillhouse.llm.queries import deduplicated_lines
 
@@ -30,25 +32,26 @@ def masked(line: str) -> tuple[str, ...]:
     return tuple(fields if re.search(r"[A-Za-z]|[^\x00-\x7F]", "".join(fields)) else words)
 
 
+def tie_break(line: str) -> int:
+    """The hash that orders equally frequent lines."""
+    return line_templates._lines(pa.record_batch({"key": [0], "content": [0], "text": [line]}), 0)["shape"][0].as_py()
+
+
 def clean_by_hand(docs: list[Doc], rules: TemplateRules, keep_first: bool = False) -> list[tuple]:
-    """Equally frequent founders are told apart by their words here, so the corpora avoid ties that matter."""
+    """Take the lines from the most frequent down, and compare each with all templates of its leaf."""
     docs = sorted(docs, key=by_id)
-    uses = Counter(filter(None, (masked(line) for doc in docs for line in (doc.text or "").split("\n"))))
+    every_line = [line for doc in docs for line in (doc.text or "").split("\n") if masked(line)]
+    uses, examples = Counter(map(masked, every_line)), {masked(line): line for line in every_line}
 
     def allowed(shape):
         return min(len(shape) - math.ceil(len(shape) * Fraction(str(rules.similarity))), len(shape) - rules.depth - 1)
 
-    def blocks(shape):
-        tail, count = shape[rules.depth :], allowed(shape) + 1
-        leaf = len(shape), shape[: rules.depth]
-        return [(leaf, at, tail[len(tail) * at // count : len(tail) * (at + 1) // count]) for at in range(count)]
-
-    founders = {block: shape for shape in sorted(uses, key=lambda own: (uses[own], own)) for block in blocks(shape)}
-    templates, holders = {}, defaultdict(dict)
-    for shape in uses:
-        proposed = map(founders.get, blocks(shape))
-        similar = [own for own in proposed if sum(map(str.__ne__, own, shape)) <= allowed(shape)]
-        templates[shape] = max([shape, *similar], key=lambda own: (uses[own], own))
+    leaves, templates, holders = defaultdict(list), {}, defaultdict(dict)
+    for shape in sorted(uses, key=lambda own: (uses[own], tie_break(examples[own])), reverse=True):
+        founders = leaves[len(shape), shape[: rules.depth]]
+        templates[shape] = next((own for own in founders if sum(map(str.__ne__, own, shape)) <= allowed(shape)), shape)
+        if templates[shape] == shape:
+            founders.append(shape)
     for number, doc in enumerate(docs):
         for shape in filter(None, map(masked, (doc.text or "").split("\n"))):
             holders[templates[shape]].setdefault(doc.text, number)
@@ -103,6 +106,21 @@ def test_a_hot_leaf_and_odd_rows_are_cleaned_as_by_hand(corpus, spark_at_scale,
     assert_same_rows(result, clean_by_hand(docs, rules, keep_first))
 
 
+def test_a_more_frequent_dissimilar_line_hides_no_template(corpus):
+    texts = [f"Posted by admin in {word}" for word in sorted(set(prose("places", 600).split()))[:500]]
+    docs = corpus(numbered([*texts, *["Posted by admin on 1/2/2024"] * 2]))
+    assert rows_of(drop_recurring_lines(docs).groupBy("n_dropped").count()) == [(0, 2), (1, 500)]
+    assert rows_of(recurring_templates(docs)) == [("Posted by admin in <*>", 500)]
+
+
+def test_a_leaf_that_takes_several_passes_is_cleaned_as_by_hand(corpus, spark_at_scale):
+    chance, words = random.Random(2), prose("choices", 9).split()
+    texts = ["Filed under news " + " ".join(chance.choices(words, k=6)) for _ in range(3_000)]
+    docs = numbered([*texts, *texts[:200], *(f"Filed under news {prose(number, 6)}" for number in range(300))])
+    cleaned = drop_recurring_lines(corpus(docs, spark_at_scale)).select("doc_id", "text", "n_lines", "n_dropped")
+    assert_same_rows(rows_of(cleaned), clean_by_hand(docs, TemplateRules()))
+
+
 def test_lines_of_the_sample_corpus(spark, sample_dir):
     expected = clean_by_hand(read_docs(sample_dir), TemplateRules())
     assert_same_rows(rows_of(deduplicated_lines(spark, sample_dir)), expected)

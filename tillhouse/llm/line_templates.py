@@ -7,14 +7,15 @@ Lines are parsed into templates by a tree of fixed depth, after He et al., "Drai
 3. Within a leaf, a line joins the template of a founding line with which it agrees in enough positions. The positions
    in which a template's lines differ are its variable fields.
 
-Drain lets the first line to arrive found a template. Here the most frequent line does, so the result depends on no
-order or partitioning, and a leaf of any size is worked on by joins and never by one task.
+Drain takes the lines as they arrive. Here they are taken from the most frequent down, so the result depends on no order
+or partitioning: a line joins the first similar founder of its leaf, and founds a template only if there is none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import named
 from tillhouse.llm import text_arrays
 from tillhouse.llm.corpus import NOT_SPACE, freeing_shuffles, keyed, let, or_empty
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.storage import discard, materialize
 
@@ -35,6 +37,9 @@ _BYTE_CLASSES = np.array(
     np.uint8,
 )
 _LINES = "key bigint, content bigint, line int, leaf bigint, shape bigint, fields array<int>"
+_MEMBERS = "shape bigint, template bigint"
+# The shapes of a leaf that one task settles in one pass. This steers the number of passes and never the result.
+_HEAD_SHAPES = 1_000
 
 
 @dataclass(frozen=True)
@@ -99,9 +104,9 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
         lines, members = _parse(rows, rules)
         assigned = _assigned(lines, members)
         examples = assigned.groupBy("template").agg(F.min(F.struct("key", "line")).alias("example"))
-        positions = members.select("template", F.explode("variable").alias("position"))
-        variable = positions.groupBy("template").agg(F.collect_set("position").alias("variable"))
-        found = _recurring(assigned, rules).join(examples, "template").join(variable, "template", "left")
+        recurring = _recurring(assigned, rules)
+        variable = _variable_positions(lookup(_with_templates(lines, members), recurring, "template", "left_semi"))
+        found = recurring.join(examples, "template").join(variable, "template", "left")
         found = materialize(found.select("example.*", "variable", "n_documents"))
     discard(lines, members, assigned)
 
@@ -130,52 +135,112 @@ def _parse(rows: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each distinct masked line's ``shape``, the founding shape of its ``template``, and its ``variable`` positions.
+    """Distinct masked lines' ``shape`` and the founding shape of their ``template``. Those left out stand alone.
 
-    A line that may differ in d positions is cut into d + 1 blocks, so a similar line has one of them in full. Each
-    block proposes its most frequent line as a founder, and a line joins the most frequent proposal that is similar
-    enough. No two other lines are ever compared.
+    Each pass settles the most frequent waiting shapes of every leaf among themselves, and offers their founders to
+    the rest of the leaf by a join. Shapes that join none wait for the next pass, until no shape is left.
     """
-    shapes = materialize(lines.groupBy("shape", "leaf", "fields").agg(F.count("*").alias("uses")))
-    words = F.size("fields")
-    tail = (words - rules.depth).cast("bigint")
+    waiting, parts = _contested_shapes(lines, rules), []
+    while True:
+        heads = top_per_group(waiting, ["leaf"], [F.desc("uses"), F.desc("shape")], _HEAD_SHAPES)
+        in_order = F.sort_array(F.collect_list(F.struct("uses", "shape", "fields")), asc=False)
+        leaves = heads.groupBy("leaf").agg(*named(allowed=F.max("allowed"), shapes=in_order))
+        settled = materialize(leaves.mapInArrow(lambda batches: map(_settled, batches), _MEMBERS))
+        rest = materialize(waiting.join(settled.hint("merge"), "shape", "left_anti"))
+        parts.append(settled)
+        if rest.isEmpty():
+            break
+        founding = settled.where(F.col("shape") == F.col("template"))
+        founders = waiting.join(rest.select("leaf").distinct(), "leaf", "left_semi").join(founding, "shape")
+        rivals = _with_enough_in_common(rest.unionByName(founders, allowMissingColumns=True))
+        discard(waiting, rest)
+        rest = rivals.where(F.col("template").isNull()).drop("template")
+        parts.append(materialize(_joined(rest, rivals.where(F.col("template").isNotNull()), rules)))
+        waiting = materialize(rest.join(parts[-1], "shape", "left_anti"))
+        discard(rivals)
+    members = materialize(reduce(lambda earlier, later: earlier.unionByName(later), parts))
+    discard(waiting, rest, *parts)
+    return members
+
+
+def _contested_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The shapes that share a block with another, with their ``uses`` and the number of differences ``allowed``."""
+    words = F.size("fields").cast("bigint")
     agreeing = F.ceil(words * F.lit(rules.similarity).cast("decimal(7,6)")).cast("bigint")
-    allowed = F.least(words - agreeing, tail - 1)
+    lines = lines.withColumn("allowed", F.least(words - agreeing, words - rules.depth - 1)).where(F.col("allowed") > 0)
+    shapes = materialize(lines.groupBy("shape", "leaf", "fields", "allowed").agg(F.count("*").alias("uses")))
+    blocks = materialize(shapes.select("shape", _each_block(rules)))
+    shared = blocks.groupBy("block").count().where(F.col("count") > 1)
+    sharing = lookup(blocks, shared, "block", "left_semi", may_broadcast=False).select("shape").distinct()
+    sharing = materialize(sharing)
+    contested = materialize(shapes.join(sharing.hint("merge"), "shape", "left_semi"))
+    discard(shapes, blocks, sharing)
+    return contested
+
+
+def _each_block(rules: TemplateRules) -> Column:
+    """A shape that may differ in d positions is cut into d + 1 blocks, so a similar shape has one of them in full."""
+    tail, allowed = (F.size("fields") - rules.depth).cast("bigint"), F.col("allowed")
 
     def block(index: Column) -> Column:
         start, end = (F.floor(tail * bound / (allowed + 1)).cast("int") for bound in (index, index + 1))
         return F.xxhash64("leaf", index, F.slice("fields", rules.depth + 1 + start, end - start))
 
-    blocks = materialize(
-        shapes.where(allowed > 0).select(
-            "shape", "uses", F.explode(F.transform(F.sequence(F.lit(0), allowed), block)).alias("block")
-        )
-    )
-    proposals = (
-        blocks.groupBy("block")
-        .agg(*named(template=F.max(F.struct("uses", "shape"))["shape"], holders=F.count("*")))
-        .where(F.col("holders") > 1)
-    )
-    proposed = lookup(blocks.drop("uses"), proposals, "block", "inner").select("shape", "template")
-    candidates = materialize(proposed.where(F.col("shape") != F.col("template")).distinct())
-
-    founders = shapes.select(*named(template="shape", founder="fields", founder_uses="uses"))
-    compared = lookup(candidates, founders, "template", "inner").join(shapes, "shape")
-    alone = shapes.withColumns({"template": F.col("shape"), "founder": F.col("fields"), "founder_uses": F.col("uses")})
+    return F.explode(F.transform(F.sequence(F.lit(0), allowed), block)).alias("block")
+
+
+def _settled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Of each leaf's ``shapes``, the first founds a template and takes the similar ones, and so on with the others."""
+    shapes = batch["shapes"].flatten()
+    ids, fields = shapes.field("shape").to_numpy(), shapes.field("fields")
+    templates, start = ids.copy(), 0
+    for count, allowed in zip(batch["shapes"].value_lengths().to_pylist(), batch["allowed"].to_pylist()):
+        words = fields.slice(start, count).flatten().to_numpy().reshape(count, -1)
+        rows = np.arange(start, start + count)
+        while len(rows) > 1:
+            apart = (words != words[0]).sum(axis=1) > allowed
+            templates[rows[~apart]] = ids[rows[0]]
+            rows, words = rows[apart], words[apart]
+        start += count
+    return pa.record_batch({"shape": ids, "template": templates})
+
+
+def _with_enough_in_common(shapes: DataFrame) -> DataFrame:
+    """A materialized copy without the shapes that have too many words of their own to be similar to any other."""
+    shapes = materialize(shapes)
+    words = shapes.select("shape", "leaf", F.posexplode("fields").alias("position", "field"))
+    holders = words.groupBy("leaf", "position", "field").agg(*named(shape=F.min("shape"), holders=F.count("*")))
+    own = holders.where(F.col("holders") == 1).groupBy("shape").agg(F.count("*").alias("own"))
+    counted = shapes.join(own, "shape", "left").fillna({"own": 0})
+    kept = materialize(counted.where(F.col("own") <= F.col("allowed")).drop("own"))
+    discard(shapes)
+    return kept
+
+
+def _joined(shapes: DataFrame, founders: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``shape`` that is similar to some of the founders, with the most frequent of them as its ``template``."""
+    offers = founders.select("template", _each_block(rules), *named(founder="fields", founder_uses="uses"))
+    compared = lookup(shapes.select("shape", "fields", "allowed", _each_block(rules)), offers, "block", "inner")
     differing = F.size(F.filter("fields", lambda field, position: field != F.col("founder")[position]))
-    variable = F.transform(
-        "fields", lambda field, position: F.when((field == _MASKED) | (field != F.col("founder")[position]), position)
-    )
-    choice = F.max(F.struct("founder_uses", "template", F.array_compact(variable).alias("variable"))).alias("choice")
-    chosen = compared.where(differing <= allowed).unionByName(alone).groupBy("shape").agg(choice)
-    members = materialize(chosen.select("shape", "choice.template", "choice.variable"))
-    discard(shapes, blocks, candidates)
-    return members
+    first = F.max(F.struct("founder_uses", "template"))["template"]
+    return compared.where(differing <= F.col("allowed")).groupBy("shape").agg(first.alias("template"))
+
+
+def _with_templates(lines: DataFrame, members: DataFrame) -> DataFrame:
+    found = lookup(lines, members, "shape", may_broadcast=False)
+    return found.withColumn("template", F.coalesce("template", "shape"))
 
 
 def _assigned(lines: DataFrame, members: DataFrame) -> DataFrame:
-    assigned = lookup(lines, members.select("shape", "template"), "shape", "inner")
-    return materialize(assigned.select("key", "content", "line", "template"))
+    return materialize(_with_templates(lines, members).select("key", "content", "line", "template"))
+
+
+def _variable_positions(lines: DataFrame) -> DataFrame:
+    """Each ``template``'s ``variable`` positions: those that are masked or in which its lines differ."""
+    words = lines.select("template", F.posexplode("fields").alias("position", "field"))
+    varies = (F.min("field") < F.max("field")) | (F.min("field") == _MASKED)
+    positions = words.groupBy("template", "position").agg(varies.alias("varies")).where("varies")
+    return positions.groupBy("template").agg(F.collect_list("position").alias("variable"))
 
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
