@@ -59,7 +59,9 @@ def clean_by_hand(docs: list[Doc], rules: TemplateRules, keep_first: bool = Fals
     def clean(doc):
         lines = doc.text.split("\n") if doc.text else []
         seen = [holders[templates.get(masked(line))] for line in lines]
-        stays = [len(by) < rules.min_documents or keep_first and min(by, key=by.get) == doc.text for by in seen]
+        is_long = [len(masked(line)) > rules.long_words for line in lines]
+        needed = [rules.min_documents_if_long if long else rules.min_documents for long in is_long]
+        stays = [len(by) < least or keep_first and min(by, key=by.get) == doc.text for by, least in zip(seen, needed)]
         kept = list(compress(lines, stays))
         return doc.doc_id, doc.text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
@@ -121,6 +123,13 @@ def test_a_leaf_that_takes_several_passes_is_cleaned_as_by_hand(corpus, spark_at
     assert_same_rows(rows_of(cleaned), clean_by_hand(docs, TemplateRules()))
 
 
+def test_a_long_line_recurs_from_two_different_texts(corpus):
+    short, long, copied = prose("short", 50), prose("long", 51), prose("copied", 60)
+    staying = [*(f"{short}\n{body}" for body in BODIES[2:]), copied, copied]
+    docs = corpus(numbered([*(f"{long}\n{body}" for body in BODIES[:2]), *staying]))
+    assert rows_of(drop_recurring_lines(docs).select("doc_id", "text")) == list(enumerate([*BODIES[:2], *staying]))
+
+
 def test_lines_of_the_sample_corpus(spark, sample_dir):
     expected = clean_by_hand(read_docs(sample_dir), TemplateRules())
     assert_same_rows(rows_of(deduplicated_lines(spark, sample_dir)), expected)

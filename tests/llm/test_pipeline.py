@@ -19,6 +19,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
         Doc(42, FOOTER),
         Doc(43, clean[3].text),
         Doc(44, edited(clean[4].text, 0, 1)),
+        Doc(45, clean[5].text.replace(" ", "\n", 1)),
+        Doc(46, edited(clean[6].text, 0, 1).replace(" ", "\n", 1)),
     ]
     docs, results = corpus([*(doc._replace(text=f"{doc.text}\n{FOOTER}") for doc in clean), *planted]), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -28,8 +30,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
     def ids(stage):
         return sorted(row.doc_id for row in results[stage])
 
-    assert ids("language_id") == [*range(30), 42, 43, 44]
-    assert ids("line_dedup") == [*range(30), 43, 44]
+    assert ids("language_id") == [*range(30), 42, 43, 44, 45, 46]
+    assert ids("line_dedup") == [*range(30), 45, 46]
     texts = [f"{clean[0].text}\n{FOOTER}", *(doc.text for doc in clean[1:])]
     assert sorted(as_docs(results["near_duplicates"])) == [
         doc._replace(text=text, n_chars=len(text)) for doc, text in zip(clean, texts)

@@ -36,7 +36,7 @@ _BYTE_CLASSES = np.array(
     [_VARIABLE if byte in b"0123456789@/" else _LETTER * (byte >= 0x80 or chr(byte).isalpha()) for byte in range(256)],
     np.uint8,
 )
-_LINES = "key bigint, content bigint, line int, leaf bigint, shape bigint, fields array<int>"
+_LINES = "key bigint, content bigint, line int, words int, leaf bigint, shape bigint, fields array<int>"
 _MEMBERS = "shape bigint, template bigint"
 # The shapes of a leaf that one task settles in one pass. This steers the number of passes and never the result.
 _HEAD_SHAPES = 1_000
@@ -50,14 +50,19 @@ class TemplateRules:
         depth: The number of leading words that lead to a leaf.
         similarity: The share of positions in which a line must agree with its template's founder.
         min_documents: A template recurs once it is in so many different texts. Exact copies count once.
+        long_words: A line of more words than this is long, and does not repeat by chance.
+        min_documents_if_long: Takes the place of ``min_documents`` for a template of long lines.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    long_words: int = 50
+    min_documents_if_long: int = 2
 
     def __post_init__(self) -> None:
-        if self.depth < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+        fewest = min(self.min_documents, self.min_documents_if_long)
+        if self.depth < 0 or self.long_words < 0 or not 0 < self.similarity <= 1 or fewest < 2:
             raise ValueError(f"These rules describe no recurring templates: {self}")
 
 
@@ -128,7 +133,7 @@ def _parse(rows: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
 
     texts = rows.select("key", *named(content=F.xxhash64("row.text"), text=or_empty("row.text")))
     every_line = materialize(texts.mapInArrow(split, _LINES))
-    full = every_line.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
+    full = every_line.groupBy("leaf", "words").count().where(F.col("count") >= _needed_documents(rules))
     lines = materialize(lookup(every_line, full, "leaf", "left_semi", may_broadcast=False))
     discard(every_line)
     return lines, _templates(lines, rules)
@@ -165,7 +170,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _contested_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The shapes that share a block with another, with their ``uses`` and the number of differences ``allowed``."""
-    words = F.size("fields").cast("bigint")
+    words = F.col("words").cast("bigint")
     agreeing = F.ceil(words * F.lit(rules.similarity).cast("decimal(7,6)")).cast("bigint")
     lines = lines.withColumn("allowed", F.least(words - agreeing, words - rules.depth - 1)).where(F.col("allowed") > 0)
     shapes = materialize(lines.groupBy("shape", "leaf", "fields", "allowed").agg(F.count("*").alias("uses")))
@@ -232,7 +237,7 @@ def _with_templates(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _assigned(lines: DataFrame, members: DataFrame) -> DataFrame:
-    return materialize(_with_templates(lines, members).select("key", "content", "line", "template"))
+    return materialize(_with_templates(lines, members).select("key", "content", "line", "words", "template"))
 
 
 def _variable_positions(lines: DataFrame) -> DataFrame:
@@ -244,9 +249,15 @@ def _variable_positions(lines: DataFrame) -> DataFrame:
 
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
-    texts = assigned.groupBy("template", "content").agg(F.min("key").alias("key"))
-    counted = texts.groupBy("template").agg(*named(n_documents=F.count("*"), first_content=F.min_by("content", "key")))
-    return counted.where(F.col("n_documents") >= rules.min_documents)
+    texts = assigned.groupBy("template", "words", "content").agg(F.min("key").alias("key"))
+    holders = named(n_documents=F.count("*"), first_content=F.min_by("content", "key"))
+    counted = texts.groupBy("template", "words").agg(*holders)
+    return counted.where(F.col("n_documents") >= _needed_documents(rules)).drop("words")
+
+
+def _needed_documents(rules: TemplateRules) -> Column:
+    """The number of different texts from which a template of so many ``words`` recurs."""
+    return F.when(F.col("words") > rules.long_words, rules.min_documents_if_long).otherwise(rules.min_documents)
 
 
 def _lines(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
@@ -272,6 +283,7 @@ def _lines(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
             "key": batch["key"].take(rows),
             "content": batch["content"].take(rows),
             "line": numbers.astype(np.int32),
+            "words": lengths.astype(np.int32),
             "leaf": leaves.view(np.int64),
             "shape": np.add.reduceat(placed, firsts).view(np.int64),
             "fields": text_arrays.as_lists(fields.astype(np.int32), bounds),

@@ -92,5 +92,5 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template is in five or more different texts."""
+    """Each document's text without the lines whose template is in five different texts, or two if over 50 words."""
     return drop_recurring_lines(read_documents(spark, source_dir).select("doc_id", "text"))
