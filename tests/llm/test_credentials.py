@@ -78,6 +78,24 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(corpus)
         assert [(kind, text[start:end]) for kind, start, end in found[number]] == expected
 
 
+def test_an_access_id_vouches_for_bare_keys_anywhere_in_its_scope(corpus):
+    # These profiles are made up for the test.
+    access, key = f"aws_access_key_id = {ACCESS_ID}", f"aws_secret_access_key = {BARE_KEY}"
+    token = f"aws_session_token = {'MadeUpSession' * 70}"
+    cases = {
+        f"[profile a]\n{access}\n{token}\n{key}": [BARE_KEY],
+        f"[profile a]\n{key}\n{token}\n{access}": [BARE_KEY],
+        f"[profile a]\n{access}\n{key}\n{access}": [BARE_KEY],
+        f"[profile a]\n{access}\n{token}\n[profile b]\n{key}": [],
+        f"[profile a]\n{token}\n{key}": [],
+    }
+    docs = corpus(numbered(cases))
+    found, redacted = dict(scan_secrets(docs).collect()), dict(redact_secrets(docs).select("doc_id", "text").collect())
+    for number, (text, expected) in enumerate(cases.items()):
+        assert [text[start:end] for kind, start, end in found[number] if kind == "bare_key"] == expected
+        assert (BARE_KEY not in redacted[number]) == bool(expected)
+
+
 def test_overlapping_spans_are_redacted_as_one(corpus):
     cases = {
         f'😀 token = "{"ab12" * 10}" and {ACCESS_ID}.': '😀 #" and #.',

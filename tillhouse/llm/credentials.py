@@ -3,6 +3,7 @@
 Some strings are telling on their own. Others, such as a short password, a user name or a server's address, are far
 too common to report, until a complementary part stands next to them. All parts are found with their positions, and
 an interval join then keeps the weak ones that have such a partner nearby in the same paragraph or section.
+An access key id is a partner for the bare keys of its whole paragraph or section.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     * ``access``: an access key id; ``hex``: 16 or more lower-case hexadecimal digits.
 
     The other kinds of ``ROLES`` are reported only with a complementary part in their scope, at most ``reach`` code
-    points away. Only positions are shuffled or stored, never the secrets.
+    points away. An access key id vouches for a ``bare_key`` at any distance within its scope, since a long session
+    token may stand between them. Only positions are shuffled or stored, never the secrets.
     """
     rows = keyed(docs.select("doc_id", "text"))
     return _with_spans(rows, reach).select("row.doc_id", "spans")
@@ -120,8 +122,10 @@ def _reported_parts(rows: DataFrame, reach: int) -> DataFrame:
         F.col("weak.start") <= F.col("partner.end") + reach,
         any_of((F.col("weak.role") == role) & F.col("partner.role").isin(*by) for role, by in _COMPLEMENTS.items()),
     ]
-    linked = weak.join(partner, vouches, "left_semi").drop("bin").distinct()
-    return parts.where(is_strong).unionByName(linked)
+    nearby = weak.join(partner, vouches, "left_semi").drop("bin")
+    with_access = parts.where(F.col("kind") == "access").select("key", "scope").distinct()
+    bare_keys = parts.where(F.col("kind") == "bare_key").join(with_access, ["key", "scope"], "left_semi")
+    return parts.where(is_strong).unionByName(nearby.unionByName(bare_keys).distinct())
 
 
 def _parts(rows: DataFrame) -> DataFrame:
