@@ -6,11 +6,12 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.extracts import clean_tables, loadable, order, payment, response
+from tests.extracts import clean_tables, loadable, order, payment, response, write_rows
 from tillhouse import cli
 from tillhouse.config import Settings
 from tillhouse.operators.frames import literal_table
@@ -93,6 +94,25 @@ def test_a_parquet_table_of_another_layout_fails_a_refresh_before_it_writes(spar
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("damage", ["renamed", "missing", "retyped"])
+def test_a_middle_parquet_file_of_another_layout_is_refused(spark, tmp_path, damage):
+    folder = tmp_path / "sales_order.parquet"
+    for rows in ([order(1)], [order(2, status=None)], [order(3)], [], [order(4)]):
+        write_rows(folder, "sales_order", rows)
+    assert read_extract(spark, str(tmp_path))["sales_order"].count() == 4
+
+    # This file is corrupted on purpose.
+    sound = pq.read_table(folder / "part-002.parquet")
+    damaged = {
+        "renamed": sound.rename_columns({"status": "state"}),
+        "missing": sound.drop_columns("status"),
+        "retyped": sound.drop_columns("status").append_column("status", [[1]]),
+    }
+    pq.write_table(damaged[damage], folder / "part-002.parquet")
+    with pytest.raises(SchemaMismatch, match="sales_order.status"):
+        read_extract(spark, str(tmp_path))["sales_order"]
+
+
 def test_a_missing_source_fails_the_load_before_anything_is_written(spark, tmp_path):
     (tmp_path / "province.csv").write_text("province_id,name,code,shipping_tariff\n")
     assert cli.main(["load", str(tmp_path), str(tmp_path / "raw")], spark) == 1

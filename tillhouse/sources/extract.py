@@ -18,7 +18,7 @@ from tillhouse.sources.csv_files import explore_csv, read_csv, read_header
 from tillhouse.sources.large_csv import read_csv_in_parallel
 from tillhouse.sources.lazy_tables import LazyTables
 from tillhouse.sources.schemas import SOURCES, SchemaMismatch, TableSpec
-from tillhouse.sources.storage import children, exists, modified_at, run_together
+from tillhouse.sources.storage import children, exists, modified_at, parquet_layout, run_together
 
 _OTHER_FILE_NAMES = {"customer_account": ["customer.csv"]}
 
@@ -59,7 +59,7 @@ class Extract(LazyTables):
 def read_extract(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> Extract:
     """Open a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder of files.
 
-    A Parquet table is refused when it is opened if its first or last file lacks a declared column, or has it with
+    A Parquet table is refused when it is opened if any of its files lacks a declared column, or has it with
     another kind of type.
     """
     settings = settings or Settings.from_session(spark)
@@ -105,10 +105,14 @@ def undeclared_tables(spark: SparkSession, source_dir: str) -> LazyTables:
 
 
 def _checked_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Under a declared schema alone, a missing column would be read as nulls. Further columns do no harm."""
+    """Under a declared schema alone, a missing column would be read as nulls. Further columns do no harm.
+
+    Every file's footer is read, but no rows. Files of one layout are judged by one of them.
+    """
     rows = spark.read.schema(spec.schema).parquet(path)
     files = sorted(map(unquote, rows.inputFiles()))
-    for file in {*files[:1], *files[-1:]}:
+    layouts = run_together(spark, lambda file: parquet_layout(spark, file), files)
+    for file in {layout: file for file, layout in layouts.items()}.values():
         if differences := _differences(spark, spec.name, file, modified_at(spark, file)):
             raise SchemaMismatch("; ".join(differences))
     return rows

@@ -64,6 +64,14 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def parquet_layout(spark: SparkSession, file: str) -> str:
+    """The names and types of a Parquet file's columns, as its footer spells them."""
+    parquet, (_, location) = spark._jvm.org.apache.parquet, _locate(spark, file)
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    footer = parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location, schema_only)
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def bytes_per_task(spark: SparkSession) -> int:
     """The most that Spark gives to one task of a file that it can split."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
