@@ -49,6 +49,12 @@ def expected_rows(docs: list[Doc], *settings) -> list[tuple]:
     return [(doc.doc_id, size, found[first][0].doc_id) for doc, size, first in found]
 
 
+def expected_groups(docs: list[Doc]) -> list[tuple]:
+    sets = [shingle_set(doc.text, 5) for doc in sorted(docs, key=by_id)]
+    degrees = Counter(end for pair in all_links(sets, "0.75") for end in pair)
+    return [(*row, degrees[place]) for place, row in enumerate(expected_rows(docs))]
+
+
 def families() -> list[Doc]:
     """Near copies around the threshold, a chain whose ends have little in common, and texts that share a passage."""
     base, passage, story = prose("base", 120), prose("passage", 80), prose("story", 400).split(" ")
@@ -63,7 +69,14 @@ def families() -> list[Doc]:
 
 
 def test_components_of_the_sample_corpus(spark, sample_dir):
-    assert_same_rows(rows_of(near_duplicate_groups(spark, sample_dir)), expected_rows(read_docs(sample_dir)))
+    assert_same_rows(rows_of(near_duplicate_groups(spark, sample_dir)), expected_groups(read_docs(sample_dir)))
+
+
+def test_groups_come_with_every_link_counted(spark, corpus_dir):
+    docs = [*families(), *ODD_IDS, *numbered([prose("flood", 20)] * 9, start=1_000)]
+    groups = near_duplicate_groups(spark, corpus_dir(docs))
+    assert groups.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same_rows(rows_of(groups), expected_groups(docs))
 
 
 def test_components_and_survivors_with_hot_shingles_and_odd_rows(corpus, spark_at_scale, monkeypatch):

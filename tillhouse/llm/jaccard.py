@@ -85,12 +85,17 @@ class JaccardJoin:
 
         This needs all ``links``, but copies are only counted and never paired.
         """
-        holders = self._members.groupBy("node").agg(F.count("*").alias("rows"))
-        ends = self._all_links.select(as_rows([{"node": "left", "other": "right"}, {"node": "right", "other": "left"}]))
-        partners = lookup(ends, holders.withColumnRenamed("node", "other"), "other", "inner").drop("other")
-        counts = partners.unionByName(holders).groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
         members = self._with_ids(self._members, key="doc_id")
-        return lookup(members, counts, "node", "inner", like=self._members).select("doc_id", "n_links")
+        return self._with_link_counts(members).select("doc_id", "n_links")
+
+    def components_with_link_counts(self) -> DataFrame:
+        """The columns of ``components`` and each row's ``n_links``, both from all ``links``."""
+        with freeing_shuffles(self._spark):
+            groups = connected_components(self._all_links.drop("jaccard")).select("node", "component")
+            members = lookup(self._members, groups, "node").withColumn("component", F.coalesce("component", "node"))
+            counted = materialize(self._with_link_counts(members))
+        members = self._with_ids(counted, key="doc_id", component="component_id")
+        return members.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
     def copies(self) -> DataFrame:
         """Every row's ``doc_id`` and ``representative_id``, the smallest id with the same non-empty set, or its own."""
@@ -191,6 +196,14 @@ class JaccardJoin:
     def _reaches(self, overlap: Column, left_size: Column, right_size: Column) -> Column:
         return overlap * self._threshold.denominator >= (left_size + right_size - overlap) * self._threshold.numerator
 
+    def _with_link_counts(self, members: DataFrame) -> DataFrame:
+        """Add ``n_links``: the other rows of each member's ``node`` and of the nodes that are linked with it."""
+        holders = self._members.groupBy("node").agg(F.count("*").alias("rows"))
+        ends = self._all_links.select(as_rows([{"node": "left", "other": "right"}, {"node": "right", "other": "left"}]))
+        partners = lookup(ends, holders.withColumnRenamed("node", "other"), "other", "inner").drop("other")
+        counts = partners.unionByName(holders).groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
+        return lookup(members, counts, "node", "inner", like=self._members)
+
     def _with_ids(self, rows: DataFrame, **names: str) -> DataFrame:
         """Add the ``doc_id`` of each of some key columns, under a name of its own."""
         result = rows

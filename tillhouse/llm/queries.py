@@ -52,8 +52,8 @@ def word_piece_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's group of near copies: those that links of at least 0.75 on five-word shingles connect."""
-    return JaccardJoin(read_documents(spark, source_dir).select("doc_id", "text")).components()
+    """Each document's number of links of at least 0.75 on five-word shingles, and the group that they connect."""
+    return JaccardJoin(read_documents(spark, source_dir).select("doc_id", "text")).components_with_link_counts()
 
 
 def shard_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
