@@ -122,6 +122,31 @@ def test_a_large_family_and_a_common_passage_cost_few_comparisons(corpus, monkey
     assert sum(compared) < 10 * len(family)
 
 
+def test_links_of_a_large_family_are_counted_without_being_listed(spark, corpus_dir, monkeypatch):
+    base = prose("base", 150)
+    docs = numbered(edited(base, seed, seed % 5) for seed in range(400))
+    verified, compared = JaccardJoin._verified, []
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    assert_same_rows(rows_of(near_duplicate_groups(spark, corpus_dir(docs))), expected_groups(docs))
+    assert sum(compared) < 10 * len(docs)
+
+
+def test_link_counts_across_blocks_families_and_copies(corpus, spark_at_scale, monkeypatch):
+    for name, value in {"_LINKS_OF_A_HUB": 2, "_SETS_PER_BLOCK": 16, "_CHANGES_PER_STEP": 7}.items():
+        monkeypatch.setattr(f"tillhouse.llm.families.{name}", value)
+    variants = [edited(prose("root", 150), seed, 3) for seed in range(4)]
+    offspring = [edited(variants[seed % 4], (seed, "again"), seed % 3) for seed in range(90)]
+    close = [f"{prose('close', 100)} {seed}" for seed in range(20)]
+    docs = [*families(), *ODD_TEXTS, *ODD_IDS, *numbered([*offspring, *offspring[::4], *close, *close[:3]], 1_000)]
+    groups = JaccardJoin(corpus(docs, spark_at_scale)).components_with_link_counts()
+    assert_same_rows(rows_of(groups), expected_groups(docs))
+
+
 def test_the_hash_orders_refute_pairs_before_their_sets_are_compared(corpus, spark):
     join = JaccardJoin(corpus([]))
 

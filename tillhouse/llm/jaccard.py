@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import holds, named
 from tillhouse.llm.corpus import freeing_shuffles, keyed, or_empty
+from tillhouse.llm.families import both_ways, count_linked_relatives, find_families
 from tillhouse.llm.shingles import linkable_sets, profile_sets
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import as_rows
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.storage import discard, materialize, materialize_and_measure
 
@@ -83,15 +83,16 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Every row's ``doc_id`` and ``n_links``: the other rows that it is linked with, copies included.
 
-        This needs all ``links``, but copies are only counted and never paired.
+        The counts are exact, but links between copies or within a family of near copies are never listed.
         """
         members = self._with_ids(self._members, key="doc_id")
         return self._with_link_counts(members).select("doc_id", "n_links")
 
     def components_with_link_counts(self) -> DataFrame:
-        """The columns of ``components`` and each row's ``n_links``, both from all ``links``."""
+        """The columns of ``components`` and the ``n_links`` of ``link_counts``."""
         with freeing_shuffles(self._spark):
-            groups = connected_components(self._all_links.drop("jaccard")).select("node", "component")
+            edges = self._families.union(self._links_outside_families.drop("jaccard"))
+            groups = connected_components(edges).select("node", "component")
             members = lookup(self._members, groups, "node").withColumn("component", F.coalesce("component", "node"))
             counted = materialize(self._with_link_counts(members))
         members = self._with_ids(counted, key="doc_id", component="component_id")
@@ -107,6 +108,25 @@ class JaccardJoin:
         with freeing_shuffles(self._spark):
             return self._remaining_links(self._sets.withColumn("group", F.lit(None).cast("bigint")))
 
+    @cached_property
+    def _families(self) -> DataFrame:
+        with freeing_shuffles(self._spark):
+            pairs = materialize(self._pairs_with_leaders())
+            links = materialize(self._verified(pairs))
+            families = find_families(links)
+        discard(pairs, links)
+        return families
+
+    @cached_property
+    def _links_outside_families(self) -> DataFrame:
+        with freeing_shuffles(self._spark):
+            return self._remaining_links(self._sets.join(self._families, "key", "left"))
+
+    @cached_property
+    def _linked_relatives(self) -> DataFrame:
+        with freeing_shuffles(self._spark):
+            return count_linked_relatives(self._families, self._sets, self._holders(), self._threshold)
+
     @cached_property
     def _labelled(self) -> DataFrame:
         """Every row's ``key`` and ``size``, and the smallest key of its ``component``."""
@@ -196,12 +216,15 @@ class JaccardJoin:
     def _reaches(self, overlap: Column, left_size: Column, right_size: Column) -> Column:
         return overlap * self._threshold.denominator >= (left_size + right_size - overlap) * self._threshold.numerator
 
+    def _holders(self) -> DataFrame:
+        return self._members.groupBy("node").agg(F.count("*").alias("rows"))
+
     def _with_link_counts(self, members: DataFrame) -> DataFrame:
         """Add ``n_links``: the other rows of each member's ``node`` and of the nodes that are linked with it."""
-        holders = self._members.groupBy("node").agg(F.count("*").alias("rows"))
-        ends = self._all_links.select(as_rows([{"node": "left", "other": "right"}, {"node": "right", "other": "left"}]))
+        holders, ends = self._holders(), both_ways(self._links_outside_families)
         partners = lookup(ends, holders.withColumnRenamed("node", "other"), "other", "inner").drop("other")
-        counts = partners.unionByName(holders).groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
+        linked = partners.unionByName(self._linked_relatives).unionByName(holders)
+        counts = linked.groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
         return lookup(members, counts, "node", "inner", like=self._members)
 
     def _with_ids(self, rows: DataFrame, **names: str) -> DataFrame:
